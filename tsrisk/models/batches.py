@@ -1,0 +1,39 @@
+"""Reading groups of rows out of the Arrow batches that Spark hands to a task."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_RESULTS_PER_BATCH = 256
+
+
+def adjacent_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with equal keys, as its key values and its pieces. A run is never held as a whole."""
+
+    def pieces() -> Iterator[tuple[dict, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            changes = np.zeros(len(batch) - 1, dtype=bool)
+            for key in keys:
+                changes |= np.diff(batch[key].dictionary_encode("encode").indices.to_numpy()) != 0
+            for start, stop in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+                yield {key: batch[key][start].as_py() for key in keys}, batch[start:stop]
+
+    for key_values, run in groupby(pieces(), key=itemgetter(0)):
+        yield key_values, map(itemgetter(1), run)
+
+
+def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in columns]).astype(float)
+
+
+def as_batches(results: Iterable[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
+    arrow_schema = to_arrow_schema(schema)
+    for some in batched(results, _RESULTS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some, arrow_schema)
