@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,10 @@ def as_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
 
+def as_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(as_table(name, rows), SCHEMAS[name])
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():

@@ -119,7 +119,7 @@ def split_pooled(history: DataFrame, *columns: str) -> DataFrame:
 
 def standardised(split: Series) -> DataFrame:
     """Add `features`: the ten values, centred and scaled by those of their series' training rows."""
-    scaling = split.where("split = 'train'").to_frame().groupBy(*split.keys).agg(
+    scaling = split.where("split = 'train'").aggregate(
         F.array(*map(F.avg, FEATURES)).alias("means"),
         F.array(*(F.when(varies(name), F.stddev_pop(name)).otherwise(1.0) for name in FEATURES)).alias("scales"),
     )

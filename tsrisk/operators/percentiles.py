@@ -30,8 +30,8 @@ def exact_percentiles(series: Series, value: str, percents: Sequence[int]) -> Da
         above = f"max(IF(_rank = ({hundredths} + 99) div 100 + 1, {value}, NULL))"
         return f"{below} + ({above} - {below}) * ((count(*) - 1) * {percent} % 100 / 100) AS p{percent}"
 
-    ranked = series.sorted_by(value).numbered("_rank", "_count").to_frame()
-    return ranked.groupBy(*series.keys).agg(
+    ranked = series.sorted_by(value).numbered("_rank", "_count")
+    return ranked.aggregate(
         F.count("*").alias("row_count"),
         *(F.expr(percentile(percent)) for percent in percents),
         F.min(value).alias("lowest"),

@@ -61,6 +61,7 @@ class Series:
     order: list[str]
     short: DataFrame
     long: Blocks | None = None
+    hidden: tuple[str, ...] = ()
 
     @classmethod
     def of(
@@ -94,12 +95,17 @@ class Series:
         rows = rows.withColumn(_ONLY_KEY, F.lit(0))
         only_key = F.broadcast(spark.sql(f"SELECT 0 AS {_ONLY_KEY}"))
         count = _block_count(spark, total, _block_rows(spark, total))
-        return cls([_ONLY_KEY], list(order), rows.limit(0), Blocks.cut(rows, only_key, order, count))
+        blocks = Blocks.cut(rows, only_key, order, count)
+        return cls([_ONLY_KEY], list(order), rows.limit(0), blocks, hidden=(_ONLY_KEY,))
 
     def to_frame(self) -> DataFrame:
         if self.long is None:
             return self.short
-        return self.short.unionByName(self.long.rows.drop(BLOCK)).drop(_ONLY_KEY)
+        return self.short.unionByName(self.long.rows.drop(BLOCK)).drop(*self.hidden)
+
+    def aggregate(self, *columns: Column) -> DataFrame:
+        """One row per series."""
+        return self.to_frame().groupBy(*(key for key in self.keys if key not in self.hidden)).agg(*columns)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step that treats each row on its own and keeps the key, order and block columns."""

@@ -49,5 +49,5 @@ def with_valid_threshold(rows: DataFrame) -> DataFrame:
 
 
 def sites_with_invalid_threshold(sites: DataFrame, threshold: float | None = None) -> DataFrame:
-    refused = override_threshold(sites, threshold).where("risk_threshold NOT BETWEEN 0 AND 100")
+    refused = override_threshold(sites, threshold).where("risk_threshold NOT BETWEEN 0 AND 100 OR isnan(risk_threshold)")
     return refused.select("location", "risk_threshold")

@@ -142,7 +142,7 @@ def alert_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("cooldown_minutes", policy["cooldown_minutes"])
     )
     series = Series.of(times, ["location", *policy], ["ts"], sized_by=history)
-    per_site = apply_cooldown(series, F.col("cooldown_minutes")).to_frame().groupBy("location", *policy).agg(
+    per_site = apply_cooldown(series, F.col("cooldown_minutes")).aggregate(
         F.sum("triggered").alias("triggered"), F.count_if("sent").alias("sent")
     )
     totals = per_site.groupBy(*policy).agg(

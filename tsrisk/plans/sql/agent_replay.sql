@@ -2,7 +2,7 @@
 WITH decided AS (
     SELECT s.*, coalesce(risk_threshold, 70) AS threshold, coalesce(cooldown_minutes, 60) AS cooldown
     FROM scored_hours s LEFT JOIN sites USING (location)
-    WHERE threshold BETWEEN 0 AND 100
+    WHERE isfinite(threshold) AND threshold BETWEEN 0 AND 100
 ), queue AS (
     SELECT location AS series, row_number() OVER (ORDER BY ts, row_id) AS place, row_id AS id, ts, cooldown
     FROM decided WHERE risk_score >= threshold

@@ -15,7 +15,7 @@ from tsrisk.operators.scoring import score
 from tsrisk.operators.series import Series
 from tsrisk.sinks.state import StateTable
 from tsrisk.sources.tables import read_tables
-from tsrisk.storage import cached, output_folder, pin
+from tsrisk.storage import output_folder, pin
 from tsrisk.streaming.batches import CATCH_UP, AppendedTable, Pace, run_batches, table_stream
 
 _CONDITIONS = """
@@ -99,8 +99,7 @@ def _keep_current(
     current = StateTable(aggregates.sparkSession, f"{out}/current", schema)
 
     def process(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            current.upsert(finish(changed), "location", batch)
+        current.upsert(finish(pin(changed)), "location", batch)
 
     run_batches(aggregates, process, out, pace, mode="update")
     return current.read()

@@ -175,7 +175,7 @@ def stream_alert_cooldown(
         decided = apply_cooldown(numbered, F.lit(cooldown_minutes), state=earlier).pinned()
         sent = decided.where("sent").look_back(1, lambda window: {"previous_no": F.lag("request_no").over(window)})
         silenced = F.expr("request_no - coalesce(previous_no, last_sent_no, 0) - 1")
-        latest = decided.to_frame().groupBy("location").agg(
+        latest = decided.aggregate(
             F.expr("max_by(IF(sent, ts, last_sent_ts), request_no) AS last_sent_ts"),
             F.expr("max(request_no) AS seen"),
             F.expr("max(IF(sent, request_no, last_sent_no)) AS last_sent_no"),
