@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables
 from tests.helpers import data_folder
-from tsrisk.operators.series import BLOCK_ROWS_SETTING
+from tsrisk.operators.skew import BLOCK_ROWS_SETTING
 from tsrisk.session import build_session
 
 
@@ -27,15 +27,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(name: str, value: object) -> None:
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(params=["whole", "in_blocks"])

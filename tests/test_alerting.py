@@ -1,6 +1,7 @@
 """All alert requests here are made up for the tests."""
 
 import json
+import math
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -42,7 +43,8 @@ class TestDispatch:
         assert documents(tmp_path / "warnings") == [{"location": "a", "backends": ["pager"]}]
 
         write_tables(tmp_path, alert_requests=[request(4, 20), request(5, 25)])
-        assert tuples(alerting.alert_dispatch(spark, data, data), "request_id", "outcome") == [(4, "suppressed"), (5, "sent")]
+        second_run = alerting.alert_dispatch(spark, data, data)
+        assert tuples(second_run, "request_id", "outcome") == [(4, "suppressed"), (5, "sent")]
         assert len(text_lines(tmp_path / "logs" / "alerts")) == 3
         assert tuples(spark.read.parquet(f"{data}/outbox"), "request_id") == [(3,), (5,)]
 
@@ -58,8 +60,9 @@ def test_logged_alerts_parse_back(spark, tmp_path):
     requests = [request(1, 0, 'Ñ "x"', region="r", extra='{"message": "Drill | only"}')]
     data = write_tables(tmp_path, sites=[], alert_requests=requests)
     alerting.alert_payloads(spark, data, data)
-    lines = spark.read.text(f"{data}/logs/alerts").selectExpr("1 line_id", "'' location", "'alerts' log_name", "value line")
-    assert tuples(parse_alerts(lines).drop("line")) == [(1, "", at(), 'Ñ "x"', "r", 97.3, 18205.0, 84.5, 70.0, "Drill | only")]
+    logged = spark.read.text(f"{data}/logs/alerts")
+    parsed = parse_alerts(logged.selectExpr("1 AS line_id", "'' AS location", "'alerts' AS log_name", "value AS line"))
+    assert tuples(parsed.drop("line")) == [(1, "", at(), 'Ñ "x"', "r", 97.3, 18205.0, 84.5, 70.0, "Drill | only")]
 
 
 def test_webhook_bodies_hold_their_texts_unchanged(spark, awkward_data, tmp_path):
@@ -115,10 +118,11 @@ class TestReplay:
     def test_logs_and_cooldown_carry_on(self, spark, tmp_path):
         sites = [{"location": "a", "cooldown_minutes": 180}, {"location": "b", "risk_threshold": 140.0}]
         data = write_tables(tmp_path, sites=sites, site_models=[MODEL], site_hours=hours(10.0, 20.0, 20.0))
-        first = monitoring.run_monitor(spark, data, data)
-        assert tuples(first, "row_id", "alert_triggered", "alert_sent") == [(0, False, False), (1, True, True), (2, True, False)]
+        first = tuples(monitoring.run_monitor(spark, data, data), "row_id", "alert_triggered", "alert_sent")
+        assert first == [(0, False, False), (1, True, True), (2, True, False)]
         write_tables(tmp_path, site_hours=hours(20.0, 20.0, 20.0, first=2))
-        assert tuples(monitoring.run_monitor(spark, data, data), "row_id", "alert_sent") == [(2, False), (3, False), (4, True)]
+        second = tuples(monitoring.run_monitor(spark, data, data), "row_id", "alert_sent")
+        assert second == [(2, False), (3, False), (4, True)]
         assert [len(text_lines(tmp_path / "logs" / log)) for log in ("decisions", "alerts")] == [5, 2]
         assert documents(tmp_path / "warnings") == [{"location": "b", "risk_threshold": 140.0}]
 
@@ -128,7 +132,7 @@ class TestReplay:
         decisions = monitoring.run_monitor(spark, data, steps=2, threshold=30)
         assert tuples(decisions, "row_id", "threshold", "alert_sent") == [(1, 30.0, True), (2, 30.0, False)]
 
-    @pytest.mark.parametrize("option", [{"threshold": 100.5}, {"threshold": float("nan")}, {"steps": 0}, {"mode": "dry"}])
+    @pytest.mark.parametrize("option", [{"threshold": 100.5}, {"threshold": math.nan}, {"steps": 0}, {"mode": "dry"}])
     def test_bad_options_are_rejected(self, spark, small_data, option):
         with pytest.raises(InvalidSettingError):
             monitoring.run_monitor(spark, small_data, **option)

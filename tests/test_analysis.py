@@ -3,11 +3,12 @@ import math
 import numpy as np
 import pytest
 
-from tests.helpers import at, documents, expected, tuples, write_tables
+from tests.helpers import as_frame, at, documents, expected, tuples, write_tables
 from tsrisk.errors import MissingColumnsError
 from tsrisk.functions.significance import two_sided_p
 from tsrisk.operators.features import feature_series
-from tsrisk.plans import analysis, dashboard, features, feeds
+from tsrisk.operators.skew import BLOCK_ROWS_SETTING
+from tsrisk.plans import analysis, dashboard, features, feeds, forecasting
 
 
 def hourly(location, temperatures, demands, first_id=0):
@@ -39,7 +40,7 @@ def test_lag_correlations_equal_numpy(spark, medium_data, histories):
 
 @pytest.mark.parametrize("block_rows", [100_000, 1000])
 def test_the_report_equals_numpy(spark, medium_data, histories, configure, block_rows):
-    configure("spark.tsrisk.blockRows", block_rows)
+    configure(BLOCK_ROWS_SETTING, block_rows)
     reports = {row.location: row for row in analysis.correlation_report(spark, medium_data, save=False).collect()}
     assert reports.keys() == {name for name, rows in histories.items() if lag_table(rows)}
     for name, report in reports.items():
@@ -111,7 +112,7 @@ def test_a_fill_value_does_not_spoil_later_clock_means(spark, tmp_path):
 
 
 def test_features_keep_calendar_columns_that_the_history_brings(spark):
-    history = spark.createDataFrame(hourly("a", map(float, range(25)), map(float, range(25)))).selectExpr("*", "19 AS hour")
+    history = as_frame(spark, "site_hours", hourly("a", range(25), range(25))).selectExpr("*", "19 AS hour")
     assert tuples(feature_series(history).to_frame(), "hour", "temp_rolling_3h", "temp_delta_24h") == [(19, 23.0, 24.0)]
     with pytest.raises(MissingColumnsError, match="temp_f, demand_mw"):
         feature_series(history.drop("temp_f", "demand_mw"))
@@ -126,6 +127,28 @@ def test_the_dashboard_survives_a_missing_or_unreadable_history(spark, tmp_path,
 
 
 def test_the_dashboard_takes_its_time_and_spans_as_parameters(spark, small_data):
-    assert tuples(dashboard.dashboard_recent_window(spark, small_data, "2030-01-01", 1).select("stale").distinct()) == [(True,)]
-    clocks = dashboard.forecast_display(spark, small_data, "2025-08-01T01:10+02:00", 2).select("forecast_hour", "clock")
-    assert tuples(clocks.distinct()) == [(0, "23:00"), (1, "00:00")]
+    assert set(tuples(dashboard.dashboard_recent_window(spark, small_data, "2030-01-01", 1), "stale")) == {(True,)}
+    forecast = forecasting.forecast_display(spark, small_data, "2025-08-01T01:10+02:00", 2)
+    assert set(tuples(forecast, "forecast_hour", "clock")) == {(0, "23:00"), (1, "00:00")}
+
+
+def test_findings_show_what_was_saved_with_its_warnings(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        sites=[{"location": name, "region": "r"} for name in ("falling", "new")],
+        site_hours=hourly("falling", range(24), range(1240, 1000, -10)),
+        temp_readings=[{"reading_id": 1, "location": "falling", "source": "simulate"}],
+        demand_readings=[{"reading_id": 1, "region": "r", "source": "GRID"}],
+    )
+    falling, new = dashboard.dashboard_findings(spark, data).orderBy("location").collect()
+    assert (falling.n_samples, falling.pearson_r, falling.best_lag_hours) == (24, -1.0, 0)
+    assert [text.split(":")[0] for text in falling.warnings] == ["DATA SOURCE MISMATCH", "UNEXPECTED CORRELATION SIGN"]
+    assert (new.finding, new.warnings) == (None, [])
+    assert tuples(dashboard.dashboard_findings(spark, data, run_dir=data), "finding") == [(None,), (None,)]
+
+
+def test_a_single_series_in_a_csv_file_can_be_analysed(spark, tmp_path):
+    lines = ["demand_mw,timestamp,temp_f", "n/a,never,", *(f"{1000 + 10 * n},{at(n)},{n}" for n in range(24))]
+    (tmp_path / "one.csv").write_text("\n".join(lines))
+    report = analysis.correlation_report(spark, str(tmp_path), history_path=f"{tmp_path}/one.csv", save=False)
+    assert tuples(report, "location", "n_samples", "slope_mw_per_f") == [("", 24, pytest.approx(10))]

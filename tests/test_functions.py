@@ -36,7 +36,8 @@ def test_the_quick_rounding_equals_sparks_own(spark):
 
 
 def test_numbers_as_text(check):
-    check(lambda value: numbers.decimal_text(value, 1), "double", {97.25: "97.3", -0.04: "0.0", -0.25: "-0.3", 1e4: "10000.0"})
+    tenths = {97.25: "97.3", -0.04: "0.0", -0.25: "-0.3", 1e4: "10000.0"}
+    check(lambda value: numbers.decimal_text(value, 1), "double", tenths)
     check(lambda value: numbers.decimal_text(value, 2), "double", {0.045: "0.05", 1e20: f"{10**20}.00", None: None})
     check(numbers.thousands_text, "double", {18204.5: "18,205", -0.4: "0", -1234567.0: "-1,234,567", 999.5: "1,000"})
 
@@ -59,7 +60,8 @@ def test_iso_times_become_utc(check):
 
 def test_times_ignore_the_sessions_zone(check):
     before_1970 = datetime(1969, 12, 31, 23, 59, 59, 500_000)
-    check(times.floor_hour, "timestamp_ntz", {IN_THE_SPRING_GAP: datetime(2025, 3, 9, 2), before_1970: datetime(1969, 12, 31, 23)})
+    floors = {IN_THE_SPRING_GAP: datetime(2025, 3, 9, 2), before_1970: datetime(1969, 12, 31, 23)}
+    check(times.floor_hour, "timestamp_ntz", floors)
     check(times.minute_text, "timestamp_ntz", {IN_THE_SPRING_GAP: "2025-03-09 02:30"})
     check(times.epoch_micros, "timestamp_ntz", {IN_THE_SPRING_GAP: 1_741_487_401_250_000, before_1970: -500_000})
     check(times.from_epoch_micros, "bigint", {1_741_487_401_250_000: IN_THE_SPRING_GAP})
@@ -92,7 +94,7 @@ def test_only_whole_json_objects_count(spark):
 @pytest.mark.parametrize(
     ("percentiles", "scores"),
     [
-        ((10000.0, 12000.0, 14000.0, 15000.0), {-1: 0, 5000: 15, 10000: 30, 13000: 70, 15000: 90, 16500: 95, 99999: 100}),
+        ((10e3, 12e3, 14e3, 15e3), {-1: 0, 5000: 15, 10000: 30, 13000: 70, 15000: 90, 16500: 95, 99999: 100}),
         ((None, None, None, None), {100: 0.3, 12000: 42}),
         ((0.0, 0.0, 0.0, 0.0), {100: 0.3, 12000: 42}),
         ((500.0, 500.0, 500.0, 500.0), {250: 15, 500: 90}),

@@ -82,6 +82,18 @@ def test_grid_hours_and_the_system_total(spark, tmp_path):
     assert tuples(in_tokyo, "local_ts", "ts")[-1] == (at(23), at(14))
 
 
+@pytest.mark.parametrize("stray", [17, None, "text", [], [{"period": "2025-08-11T05", "value": 1}], {"value": [1]}])
+def test_a_stray_element_spoils_no_other_entry(spark, tmp_path, stray):
+    entries = [{"period": "2025-08-11T00", "value": "1.5"}, stray, {"period": "2025-08-11T01", "value": 2}]
+    pages = [
+        {"page_id": 1, "region": "r", "body": json.dumps({"response": {"data": entries, "total": 3}})},
+        {"page_id": 2, "region": "r", "body": '{"response": {"data": 5}}'},
+    ]
+    data = write_tables(tmp_path, agency_pages=pages)
+    assert tuples(ingestion.ingest_agency_pages(spark, data, data), "ts", "demand_mw") == [(at(0), 1.5), (at(1), 2.0)]
+    assert documents(tmp_path / "quarantine") == pages[1:]
+
+
 def test_each_region_falls_back_as_a_whole(spark, tmp_path):
     good = hour_ending("1", TOTAL=10)
     data = write_tables(
@@ -160,7 +172,7 @@ def test_malformed_log_lines_are_set_aside(spark, tmp_path):
     line = "[2025-08-11 00:00 UTC] [ALERT] | a / b / GRID x / GRID y | Temp=-1°F | Demand=1,204 MW | "
     line += "Risk=78.4/100 (threshold=70.0) | one | two $1\t"
     texts = [line, line.replace("08-11", "02-30"), line.replace("1,204", "12,04"), f" {line}", " \t"]
-    rows = [{"line_id": number, "location": "a", "log_name": "alerts", "line": text} for number, text in enumerate(texts)]
+    rows = [{"line_id": n, "location": "a", "log_name": "alerts", "line": text} for n, text in enumerate(texts)]
     data = write_tables(tmp_path, log_lines=rows)
     parsed = tuples(logs.parse_alert_log(spark, data, data))
     assert parsed == [(0, "a", at(), "a / b", "x / GRID y", -1.0, 1204.0, 78.4, 70.0, "one | two $1\t")]

@@ -2,7 +2,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, documents, expected, write_tables
 from tsrisk.errors import MissingInputError, NotEnoughDataError
@@ -12,7 +11,7 @@ from tsrisk.models.prediction import predict, predict_boosted
 from tsrisk.models.registry import load_models
 from tsrisk.models.trees import Boosting, fit_forests, sum_of_trees
 from tsrisk.operators.features import FEATURES
-from tsrisk.operators.series import BLOCK_ROWS_SETTING
+from tsrisk.operators.skew import BLOCK_ROWS_SETTING
 from tsrisk.plans import training
 from tsrisk.plans.features import feature_table
 
@@ -196,7 +195,7 @@ class TestPooled:
         assert linear.thresholds == close(np.percentile(rows["demand_mw"], PERCENTS))
 
         served = load_pooled_model(spark, f"{tmp_path}/pooled_model").transform(spark.createDataFrame(test))
-        assert served.agg(F.expr("sqrt(avg(pow(prediction - demand_mw, 2)))")).first()[0] == close(min(linear.rmse, boosted.rmse))
+        assert rmse(served.selectExpr("prediction - demand_mw").collect()) == close(min(linear.rmse, boosted.rmse))
         (metadata,) = documents(tmp_path / "pooled_model" / "metadata")
         assert (metadata["demand_max"], metadata["train_rows"]) == (rows["demand_mw"].max(), len(train))
 

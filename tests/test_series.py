@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, tuples
 from tsrisk.operators.percentiles import exact_percentiles
 from tsrisk.operators.ranking import first_rows, last_rows
-from tsrisk.operators.series import BLOCK, BLOCK_ROWS_SETTING, Series
+from tsrisk.operators.series import BLOCK, Series
+from tsrisk.operators.skew import BLOCK_ROWS_SETTING, attach
 
 
 def along():
@@ -74,6 +75,19 @@ def test_percentiles_equal_numpy(rows, either_way):
         assert (row.row_count, row.lowest, row.highest) == (len(own), own.min(), own.max())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_table_too_large_to_broadcast_is_joined_with_the_busy_key_spread_out(spark, configure, how):
+    copies = spark.range(0, 900, numPartitions=12).selectExpr("IF(id % 3 = 0, id, -1) AS key")
+    per_key = spark.range(-1, 450).selectExpr("id AS key", "-id AS value")
+    configure(BLOCK_ROWS_SETTING, 50)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 24)
+    joined = attach(copies, per_key, ["key"], how)
+    assert_same_rows(joined, copies.join(per_key, "key", how))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 600 / 3
+
+
 def test_top_rows_are_the_same_beyond_sparks_own_limit(rows, configure):
     def both_ends():
         order = ["time", "id"]

@@ -72,13 +72,13 @@ def clock_text(ts: ColumnOrName) -> Column:
 
 def parse_time(text: Column, pattern: str) -> Column:
     """The time in the pattern's first group; null if the text doesn't match or there is no such time."""
-    found = F.regexp_extract(text, pattern, 1)
-    return found.try_cast("timestamp_ntz")
+    return F.regexp_extract(text, pattern, 1).try_cast("timestamp_ntz")
 
 
 def parse_iso_time(text: Column) -> Column:
     """`YYYY-MM-DDTHH:MM`, with optional seconds and an optional `Z` or `±HH:MM`, as UTC."""
-    east = F.when(text.like("%+__:__"), 1).when(text.like("%-__:__"), -1)
+    sign = text.substr(-6, 1)
+    east = F.when(sign == "+", 1).when(sign == "-", -1)
     offset = east * (text.substr(-5, 2).try_cast("int") * 60 + text.substr(-2, 2).try_cast("int"))
     return parse_time(text, _ISO_TIME) - minutes(F.coalesce(offset, F.lit(0)))
 

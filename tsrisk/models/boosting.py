@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tsrisk.models.batches import adjacent_groups, as_batches, as_matrix
 from tsrisk.models.trees import Boosting, fit_forests
+from tsrisk.operators.arrow_batches import adjacent_groups, as_batches, as_matrix
 from tsrisk.operators.features import FEATURES, TARGET
 from tsrisk.operators.series import Series
 from tsrisk.sinks.tables import replace_table
@@ -47,8 +47,10 @@ def boosted_regressor(settings: Boosting) -> GBTRegressor:
     )
 
 
-def fit_boosted_per_site(training: Series, sizes: DataFrame, settings: Boosting) -> DataFrame:
-    """One forest per site. `sizes` gives each site's number of `train_rows`."""
+def fit_boosted_per_site(split: Series, settings: Boosting) -> DataFrame:
+    """One forest per site, fitted on its training rows."""
+    training = split.where("split = 'train'")
+    sizes = training.aggregate(F.count("*").alias("train_rows"))
     spark = sizes.sparkSession
     limit = int(spark.conf.get(TASK_FIT_ROWS_SETTING, str(DEFAULT_TASK_FIT_ROWS)))
     fits_a_task = F.col("train_rows") <= limit
@@ -58,7 +60,7 @@ def fit_boosted_per_site(training: Series, sizes: DataFrame, settings: Boosting)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil((ordinary_rows or 0) / limit))
     if not huge_sites:
         return _fit_in_tasks(training.to_frame(), training.order, tasks, settings)
-    rows = training.join(sizes.select("location", "train_rows")).to_frame()
+    rows = training.join(sizes).to_frame()
     ordinary = _fit_in_tasks(rows.where(fits_a_task), training.order, tasks, settings)
     return ordinary.unionByName(_fit_on_cluster(rows.where(~fits_a_task), sizes.where(~fits_a_task), limit, settings))
 
@@ -82,8 +84,9 @@ def _fit_in_tasks(rows: DataFrame, order: list[str], tasks: int, settings: Boost
             forests = fit_forests(list(samples.values()), settings)
             yield from as_batches(({"location": name, **forest} for name, forest in zip(samples, forests)), schema)
 
-    # The number of tasks is stated because the work is far greater than the size of the rows suggests to Spark.
-    by_site = rows.repartition(tasks, "location").sortWithinPartitions("location", *order)
+    # The work is far greater than the rows' size suggests, so the number of tasks is stated. Hashing the name keeps
+    # Spark from taking an earlier, coalesced shuffle by location for the same thing.
+    by_site = rows.repartition(tasks, F.xxhash64("location")).sortWithinPartitions("location", *order)
     return by_site.select("location", *columns).mapInArrow(fit, schema)
 
 
@@ -94,7 +97,7 @@ def _fit_on_cluster(rows: DataFrame, sizes: DataFrame, rows_per_task: int, setti
     narrow = rows.select("location", "position", *FEATURES, TARGET)
     stored = replace_table(narrow.sortWithinPartitions("location"), f"{folder}/rows")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    for number, site in enumerate(sizes.select("location", "train_rows").toLocalIterator()):
+    for number, site in enumerate(sizes.toLocalIterator()):
         own = repeatable(stored.where(F.col("location") == site.location), site.train_rows, rows_per_task)
         model = boosted_regressor(settings).fit(assembler.transform(own))
         forest = {"location": site.location, **_as_forest(spark, model, f"{folder}/model-{number}")}

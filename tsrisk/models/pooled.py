@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsrisk.errors import NotEnoughDataError
-from tsrisk.models.boosting import boosted_regressor, repeatable
-from tsrisk.models.linear import fit_linear
-from tsrisk.models.metrics import baseline_rmse, error_metrics
+from tsrisk.models.boosting import BOOSTED, boosted_regressor, repeatable
+from tsrisk.models.linear import LINEAR, fit_linear
+from tsrisk.models.metrics import baseline_rmse, error_metrics, with_winner
 from tsrisk.models.trees import Boosting
 from tsrisk.operators.features import FEATURES, MIN_FEATURE_ROWS, TARGET, split_pooled
+from tsrisk.operators.percentiles import demand_thresholds
+from tsrisk.operators.series import Series
+from tsrisk.parallel import side_by_side
 from tsrisk.sources.tables import require_inputs
 from tsrisk.storage import pin
 
@@ -64,9 +67,28 @@ class Pool:
         ]
         return Pipeline(stages=stages).fit(repeatable(self.train, self.train_rows))
 
-    def test_errors(self, model: PipelineModel) -> dict[str, float]:
-        """`error_metrics` and `baseline_rmse` on the test part."""
-        return model.transform(self.test).agg(*error_metrics(), baseline_rmse(F.lit(self.train_mean))).first().asDict()
+    def compare_models(self, settings: Boosting) -> tuple[PipelineModel, DataFrame]:
+        """Fit both kinds of model. Returns the winner, and one row of facts to publish with it."""
+        demands = self.rows.select("position", TARGET)
+        linear, boosted, thresholds = side_by_side(
+            self.rows.sparkSession,
+            self.fit_linear,
+            lambda: self.fit_boosted(settings),
+            lambda: demand_thresholds(Series.single(demands, ["position"])).drop("row_count").first(),
+        )
+        models = {LINEAR: linear, BOOSTED: boosted}
+        predicted = self.test
+        for name, model in models.items():
+            predicted = model.transform(predicted).withColumnRenamed("prediction", name)
+        measured = predicted.agg(
+            F.lit(self.train_rows).cast("bigint").alias("train_rows"),
+            F.count("*").alias("test_rows"),
+            baseline_rmse(F.lit(self.train_mean)),
+            *(F.struct(*error_metrics(name)).alias(name) for name in models),
+            *(F.lit(value).alias(name) for name, value in thresholds.asDict().items()),
+        )
+        facts = pin(with_winner(measured))
+        return models[facts.first().model_type], facts
 
 
 def rmse_by_trees(boosted: PipelineModel, rows: DataFrame) -> list[float]:

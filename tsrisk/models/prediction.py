@@ -7,22 +7,22 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tsrisk.functions.numbers import is_finite
 from tsrisk.functions.risk import DEFAULT_BREAK_POINTS
-from tsrisk.models.batches import as_matrix
 from tsrisk.models.boosting import BOOSTED
 from tsrisk.models.linear import LINEAR, linear_prediction
-from tsrisk.models.trees import sum_of_trees
+from tsrisk.models.trees import TREE_ARRAYS, sum_of_trees
+from tsrisk.operators.arrow_batches import as_matrix
 from tsrisk.operators.features import FEATURES, with_serving_features
+from tsrisk.operators.history import SITE
 from tsrisk.operators.scoring import RISK_COLUMNS, with_risk
+from tsrisk.operators.skew import attach
 
 ROWS_PER_PIECE = 50_000
 
-_TREE_ARRAYS = ("split_features", "split_values", "leaf_values")
-
 
 def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add the `prediction` of each feature row's site model. Rows of a site without one are dropped."""
     linear = models.where(F.col("model_type") == LINEAR).select("location", "intercept", "weights")
-    by_weights = rows.join(linear, "location").select(*rows.columns, linear_prediction().alias("prediction"))
+    by_weights = attach(rows, linear, SITE).select(*rows.columns, linear_prediction().alias("prediction"))
     return by_weights.unionByName(predict_boosted(rows, models.where(F.col("model_type") == BOOSTED)))
 
 
@@ -32,15 +32,16 @@ def predict_boosted(rows: DataFrame, forests: DataFrame, rows_per_piece: int = R
     A forest is too large to be joined onto every row. A site's rows are dealt into pieces of bounded size instead,
     and each piece meets one copy of the forest.
     """
-    sizes = rows.groupBy("location").agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
-    sized = forests.select("location", "intercept", *_TREE_ARRAYS).join(sizes, "location")
+    pieces = F.ceil(F.count("*") / rows_per_piece).alias("_pieces")
+    sizes = rows.groupBy("location").agg(pieces).join(forests, "location", "left_semi")
+    sized = forests.select("location", "intercept", *TREE_ARRAYS).join(sizes, "location")
     copies = sized.withColumn("_piece", F.expr("explode(sequence(0L, _pieces - 1))"))
-    dealt = rows.join(sized.select("location", "_pieces"), "location").select(
+    dealt = attach(rows, sizes, SITE).select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), F.col("_pieces")).alias("_piece")
     )
 
     def apply(piece: pa.Table, forest: pa.Table) -> pa.Table:
-        per_tree = (forest[name][0].values for name in _TREE_ARRAYS)
+        per_tree = (forest[name][0].values for name in TREE_ARRAYS)
         arrays = (trees.flatten().to_numpy().reshape(len(trees), -1) for trees in per_tree)
         predictions = forest["intercept"][0].as_py() + sum_of_trees(as_matrix(piece, FEATURES), *arrays)
         return piece.append_column("prediction", pa.array(predictions))
@@ -53,5 +54,5 @@ def predict_boosted(rows: DataFrame, forests: DataFrame, rows_per_piece: int = R
 def score_with_trained(rows: DataFrame, models: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Like `operators.scoring.score`, with trained models and the thresholds that were published with them."""
     predicted = predict(with_serving_features(rows.where(is_finite("temp_f"))), models)
-    curves = predicted.join(thresholds.select("location", *DEFAULT_BREAK_POINTS), "location")
+    curves = attach(predicted, thresholds.select("location", *DEFAULT_BREAK_POINTS), SITE, sized_by=rows)
     return with_risk(curves, F.col("prediction")).select(*rows.columns, *RISK_COLUMNS)

@@ -32,7 +32,8 @@ def model_paths(model_dir: str) -> dict[str, str]:
 def save_models(models: DataFrame, model_dir: str) -> None:
     """Replace the model table. Columns that a kind of model doesn't use may be absent."""
     declared = no_rows(models.sparkSession, MODEL_SCHEMA)
-    replace_table(declared.unionByName(models, allowMissingColumns=True).select(declared.columns), f"{model_dir}/models")
+    complete = declared.unionByName(models, allowMissingColumns=True)
+    replace_table(complete.select(declared.columns), f"{model_dir}/models")
 
 
 def save_metadata(facts: DataFrame, model_dir: str) -> None:

@@ -1,38 +1,76 @@
 """Scoring with either the deployed model table or a folder of trained models."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tsrisk.functions.numbers import is_finite
 from tsrisk.models.prediction import score_with_trained
 from tsrisk.models.registry import load_models, model_paths
-from tsrisk.operators.scoring import score
+from tsrisk.operators.history import SITE
+from tsrisk.operators.scoring import apply_attached_model, servable
+from tsrisk.operators.series import Series
 from tsrisk.sources.tables import read_table, table_paths
 from tsrisk.storage import pin
 
 
+class Scorer(Protocol):
+    """One model per site, which adds predicted demand, risk score and level to rows with a time and temperature."""
+
+    def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        """Score a few rows per site. Those of a site without a model are dropped, or kept at the level `unknown`."""
+
+    def score_series(self, rows: DataFrame, order: Sequence[str]) -> Series:
+        """Score any number of rows per site and put them in order. Rows that can't be scored are dropped."""
+
+    def frozen(self) -> Self:
+        """A copy that is read once and stays as it is, even if the models are replaced while a stream runs."""
+
+
 @dataclass(frozen=True)
-class Scorer:
-    """One model per site. Trained models have their `thresholds` apart; deployed ones carry their own."""
+class DeployedModels:
+    models: DataFrame
+
+    def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        return apply_attached_model(rows.join(self.models, "location", "left" if keep_unknown else "inner"))
 
+    def score_series(self, rows: DataFrame, order: Sequence[str]) -> Series:
+        measured = Series.of(rows.where(is_finite("temp_f")), SITE, order, sized_by=rows)
+        return measured.join(self.models).transform(apply_attached_model)
+
+    def frozen(self) -> Self:
+        return DeployedModels(pin(self.models))
+
+
+@dataclass(frozen=True)
+class TrainedModels:
     models: DataFrame
-    thresholds: DataFrame | None = None
+    thresholds: DataFrame
 
-    @staticmethod
-    def inputs(data_dir: str, model_dir: str | None) -> dict[str, str]:
-        """What `load` needs, for a job that checks all its inputs at once."""
-        return model_paths(model_dir) if model_dir else table_paths(data_dir, "site_models")
+    def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        rows = pin(rows)
+        scored = score_with_trained(rows, self.models, self.thresholds)
+        if not keep_unknown:
+            return scored
+        unknown = rows.join(self.models, "location", "left_anti")
+        return scored.unionByName(unknown, allowMissingColumns=True).fillna("unknown", "risk_level")
 
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, model_dir: str | None) -> Self:
-        return cls(*load_models(spark, model_dir)) if model_dir else cls(read_table(spark, data_dir, "site_models"))
+    def score_series(self, rows: DataFrame, order: Sequence[str]) -> Series:
+        return Series.of(score_with_trained(rows, self.models, self.thresholds), SITE, order, sized_by=rows)
 
     def frozen(self) -> Self:
-        """A copy that is read once and stays as it is, even if the models are replaced while a stream runs."""
-        return type(self)(pin(self.models), None if self.thresholds is None else pin(self.thresholds))
+        return TrainedModels(pin(self.models), pin(self.thresholds))
+
+
+def scorer_inputs(data_dir: str, model_dir: str | None) -> dict[str, str]:
+    """What `load_scorer` needs, for a job that checks all its inputs at once."""
+    return model_paths(model_dir) if model_dir else table_paths(data_dir, "site_models")
+
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        if self.thresholds is None:
-            return score(rows, self.models)
-        return score_with_trained(rows, self.models, self.thresholds)
+def load_scorer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Scorer:
+    """The trained models in `model_dir`, or else the deployed ones of the data folder."""
+    if model_dir:
+        return TrainedModels(*load_models(spark, model_dir))
+    return DeployedModels(servable(read_table(spark, data_dir, "site_models")))

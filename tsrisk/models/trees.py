@@ -6,9 +6,12 @@ if its feature is greater than the node's value. A node that doesn't split has t
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
+TREE_ARRAYS = ("split_features", "split_values", "leaf_values")
+
 _PREDICTION_ROWS = 1024
 
 
@@ -33,7 +36,9 @@ def fit_forests(samples: Sequence[np.ndarray], settings: Boosting) -> list[dict]
     forest = np.repeat(np.arange(len(samples)), sizes)
     position = np.concatenate([np.arange(size) for size in sizes])
     edges = np.stack([_bin_edges(sample[:, :-1], settings.bins) for sample in samples])
-    bins = np.concatenate([(sample[:, :-1, None] > own).sum(axis=2) for sample, own in zip(samples, edges)])
+    binned = [(sample[:, :-1, None] > own).sum(axis=2) for sample, own in zip(samples, edges)]
+    bins = np.ascontiguousarray(np.concatenate(binned).T)
+    cells = bins * len(bins) + np.arange(len(bins))[:, None]
     intercepts = np.array([sample[:, -1].mean() for sample in samples])
     residuals = np.concatenate([sample[:, -1] for sample in samples]) - intercepts[forest]
 
@@ -43,25 +48,23 @@ def fit_forests(samples: Sequence[np.ndarray], settings: Boosting) -> list[dict]
     leaf_values = np.zeros((len(samples), settings.trees, leaves))
     every_row = np.arange(len(forest))
     for tree in range(settings.trees):
-        drawn = np.random.default_rng([settings.seed, tree]).random(max(sizes))[position] < settings.subsample
-        drawn_bins, drawn_residuals = bins[drawn], residuals[drawn]
+        chance = np.random.default_rng([settings.seed, tree]).random(max(sizes))
+        drawn = np.flatnonzero(chance[position] < settings.subsample)
+        drawn_cells, drawn_residuals = cells.take(drawn, axis=1), np.tile(residuals[drawn], (len(bins), 1))
         node = forest
         for level in range(settings.depth):
             width = 2**level
-            nodes = len(samples) * width
-            feature, edge = _best_splits(node[drawn], nodes, drawn_bins, settings.bins, drawn_residuals)
+            feature, edge = _best_splits(node[drawn], len(samples) * width, drawn_cells, drawn_residuals, settings.bins)
             slots = np.s_[:, tree, width - 1 : 2 * width - 1]
             split_features[slots] = feature.reshape(-1, width)
-            split_values[slots] = edges[np.arange(nodes) // width, feature, edge].reshape(-1, width)
-            node = 2 * node + (bins[every_row, feature[node]] > edge[node])
-        totals = np.bincount(node[drawn], drawn_residuals, len(samples) * leaves)
+            split_values[slots] = edges[np.arange(len(edge)) // width, feature, edge].reshape(-1, width)
+            node = 2 * node + (bins.take(feature[node] * len(forest) + every_row) > edge[node])
+        totals = np.bincount(node[drawn], drawn_residuals[0], len(samples) * leaves)
         steps = settings.learning_rate * totals / np.maximum(np.bincount(node[drawn], minlength=len(totals)), 1)
         leaf_values[:, tree] = steps.reshape(-1, leaves)
         residuals -= steps[node]
-    return [
-        {"intercept": intercept, "split_features": list(features), "split_values": list(values), "leaf_values": list(ends)}
-        for intercept, features, values, ends in zip(intercepts, split_features, split_values, leaf_values)
-    ]
+    forests = zip(intercepts, map(list, split_features), map(list, split_values), map(list, leaf_values))
+    return [dict(zip(("intercept", *TREE_ARRAYS), parts)) for parts in forests]
 
 
 def sum_of_trees(
@@ -94,15 +97,24 @@ def _bin_edges(features: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    node: np.ndarray, nodes: int, row_bins: np.ndarray, bins: int, residuals: np.ndarray
+    node: np.ndarray, nodes: int, cells: np.ndarray, residuals: np.ndarray, bins: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For every node, the feature and bin edge that lower the squared error most, found from histograms."""
-    features = row_bins.shape[1]
-    shape, size = (nodes, features, bins), nodes * features * bins
-    cells = (row_bins + np.arange(features) * bins + (node * (features * bins))[:, None]).ravel()
-    left_sums = np.bincount(cells, np.repeat(residuals, features), size).reshape(shape).cumsum(axis=2)
-    left_rows = np.bincount(cells, minlength=size).reshape(shape).cumsum(axis=2).astype(float)
-    all_sums, all_rows = left_sums[..., -1:], left_rows[..., -1:]
-    gains = (left_sums * all_rows - all_sums * left_rows) ** 2 / np.maximum(left_rows * (all_rows - left_rows), 1)
-    feature, edge = np.divmod(gains.reshape(nodes, -1).argmax(axis=1), bins)
-    return feature, np.where(gains[np.arange(nodes), feature, edge] > 0, edge, bins - 1)
+    """For every node, the feature and bin edge that lower the squared error most, found from histograms.
+
+    `cells` and `residuals` have one row per feature; a cell numbers a pair of bin and feature.
+    """
+    features = len(cells)
+    slots = (cells * nodes + node).ravel()
+    left = np.empty((bins, 2, features, nodes))
+    for part, weights in enumerate([residuals.ravel(), None]):
+        left[:, part] = np.bincount(slots, weights, bins * features * nodes).reshape(bins, features, nodes)
+    # Adding whole slices is several times faster than `cumsum` along so short an axis.
+    for lower, upper in pairwise(left):
+        upper += lower
+    sums, rows = left[:, 0], left[:, 1]
+    excess = sums - rows * (sums[-1] / np.maximum(rows[-1], 1))
+    balance = rows * (rows[-1] - rows)
+    balance[balance == 0] = np.inf
+    gains = (excess * excess / balance).reshape(-1, nodes)
+    best = gains.argmax(axis=0)
+    return best % features, np.where(gains[best, np.arange(nodes)] > 0, best // features, bins - 1)

@@ -7,7 +7,9 @@ from tsrisk.functions.columns import each_once
 from tsrisk.functions.numbers import is_finite
 from tsrisk.functions.times import epoch_micros, from_epoch_micros
 from tsrisk.operators.cleaning import first_arrivals
+from tsrisk.operators.history import SITE
 from tsrisk.operators.settings import DEFAULT_POLL_SECONDS
+from tsrisk.operators.skew import attach
 
 FRESH_FOR_HOURS = 1
 
@@ -22,7 +24,7 @@ def poll_results(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """
     period = f"bigint(IF(poll_seconds > 0, poll_seconds, {DEFAULT_POLL_SECONDS})) * 1000000 AS period"
     times = each_once(measured=epoch_micros("ts"), visible=epoch_micros(F.greatest("ts", "received_at")))
-    timed = readings.where("ts IS NOT NULL").join(sites.selectExpr("location", period), "location").select("*", times)
+    timed = attach(readings.where("ts IS NOT NULL"), sites.selectExpr("location", period), SITE).select("*", times)
     expires = f"(measured + {FRESH_FOR_HOURS * 3_600_000_000})"
     sightings = timed.selectExpr(
         "location",

@@ -3,21 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsrisk.functions.columns import once
+from tsrisk.functions.columns import each_once
 from tsrisk.functions.numbers import is_finite, round_half_away
-from tsrisk.functions.risk import break_points, risk_level, risk_score
+from tsrisk.functions.risk import DEFAULT_BREAK_POINTS, break_points, risk_level, risk_score
 from tsrisk.operators.features import FEATURES, with_serving_features
+from tsrisk.operators.history import SITE
+from tsrisk.operators.skew import attach
 
 RISK_COLUMNS = ("predicted_demand_mw", "risk_score", "risk_level")
 
+_MODEL_COLUMNS = ("intercept", *(f"w_{name}" for name in FEATURES), *DEFAULT_BREAK_POINTS)
 
-def with_deployed_model(rows: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach the weights and break points of each row's site.
 
-    The model table grows with the fleet, so there is no broadcast hint. Spark broadcasts it while it measures
-    small enough, and beyond that splits a busy site's side of the join.
-    """
-    return rows.join(models.withColumns(break_points()), "location", how)
+def servable(models: DataFrame) -> DataFrame:
+    """Each site's weights and break points, with defaults for the break points that it lacks."""
+    return models.select("location", *_MODEL_COLUMNS).withColumns(break_points())
 
 
 def deployed_prediction() -> Column:
@@ -27,19 +27,25 @@ def deployed_prediction() -> Column:
 
 def with_risk(rows: DataFrame, prediction: Column) -> DataFrame:
     """Add `RISK_COLUMNS` to rows with break points. The level is judged before the score is rounded."""
-    exact = rows.withColumn("_demand", once(prediction)).withColumn("_score", risk_score("_demand"))
-    published = (round_half_away("_demand", 1), round_half_away("_score", 1), risk_level("_score"))
-    return exact.withColumns(dict(zip(RISK_COLUMNS, published))).drop("_demand", "_score")
+    exact = rows.drop(*RISK_COLUMNS).withColumn("_demand", prediction).withColumn("_score", risk_score("_demand"))
+    published = each_once(
+        predicted_demand_mw=round_half_away("_demand", 1),
+        risk_score=round_half_away("_score", 1),
+        risk_level=risk_level("_score"),
+    )
+    return exact.select("*", published).drop("_demand", "_score")
 
 
-def score(rows: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `RISK_COLUMNS` to the rows that have a temperature. Trends that they lack are taken to be steady.
+def apply_attached_model(rows: DataFrame) -> DataFrame:
+    """Replace each row's `servable` model by its `RISK_COLUMNS`. Trends that it lacks are taken to be steady."""
+    kept = [name for name in rows.columns if name not in _MODEL_COLUMNS]
+    return with_risk(with_serving_features(rows), deployed_prediction()).select(*kept, *RISK_COLUMNS)
 
-    Rows of a site without a model are dropped, or with `how="left"` kept at the level `unknown`.
-    """
-    features = with_serving_features(with_deployed_model(rows.where(is_finite("temp_f")), models, how))
-    return with_risk(features, deployed_prediction()).select(*rows.columns, *RISK_COLUMNS)
+
+def score(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add `RISK_COLUMNS` to the rows that have a temperature and whose site has a model."""
+    return apply_attached_model(attach(rows.where(is_finite("temp_f")), servable(models), SITE))
 
 
 def locations_without_model(rows: DataFrame, models: DataFrame) -> DataFrame:
-    return rows.select("location").distinct().join(models, "location", "left_anti")
+    return rows.groupBy("location").count().join(models, "location", "left_anti")

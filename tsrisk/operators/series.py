@@ -6,22 +6,17 @@ consecutive blocks of even size, and each block is lent the little that it needs
 running totals, or their last few rows. The result is that of the plain window, row for row.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tsrisk.operators.skew import block_count, find_busy_keys
 from tsrisk.storage import pin
 
 BLOCK = "_block"
-BLOCK_ROWS_SETTING = "spark.tsrisk.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
-
-# Blocks grow rather than exceed this number. It thereby bounds the long series' keys, which are broadcast.
-MAX_BLOCKS = 100_000
 
 _LENT = "_lent"
 _ONLY_KEY = "_series"
@@ -32,7 +27,10 @@ type WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 @dataclass(frozen=True)
 class Blocks:
-    """The long series. Within a key, `BLOCK` never decreases along the order."""
+    """The long series, and their keys, of which there are few enough to broadcast (see `skew.MAX_BLOCKS`).
+
+    Within a key, `BLOCK` never decreases along the order.
+    """
 
     rows: DataFrame
     keys: DataFrame
@@ -73,19 +71,14 @@ class Series:
         It may lack some of the keys.
         """
         keys, order = list(keys), list(order)
-        spark = rows.sparkSession
         sized_by = rows if sized_by is None else sized_by
         counted = [key for key in keys if key in sized_by.columns]
-        sizes = sized_by.groupBy(*counted).count()
-        over_one_block = F.when(F.col("count") > _block_rows(spark), F.col("count"))
-        total, longest, long_rows = sizes.agg(F.sum("count"), F.max("count"), F.sum(over_one_block)).first()
-        limit = _block_rows(spark, total or 0)
-        if not total or longest <= limit:
-            return cls(keys, order, rows)
-        long_keys = F.broadcast(pin(sizes.where(F.col("count") > limit).select(*counted)))
-        count = _block_count(spark, long_rows, limit)
-        blocks = Blocks.cut(rows.join(long_keys, counted, "left_semi"), long_keys, [*keys, *order], count)
-        return cls(keys, order, rows.join(long_keys, counted, "left_anti"), blocks)
+        busy = find_busy_keys(sized_by, counted)
+        if busy is None:
+            return cls(keys, order, rows.repartition(*keys))
+        long_keys = F.broadcast(busy.sizes.select(*counted))
+        blocks = Blocks.cut(rows.join(long_keys, counted, "left_semi"), long_keys, [*keys, *order], busy.blocks)
+        return cls(keys, order, rows.join(long_keys, counted, "left_anti").repartition(*keys), blocks)
 
     @classmethod
     def single(cls, rows: DataFrame, order: Sequence[str], sized_by: DataFrame | None = None) -> Self:
@@ -94,8 +87,7 @@ class Series:
         total = (rows if sized_by is None else sized_by).count()
         rows = rows.withColumn(_ONLY_KEY, F.lit(0))
         only_key = F.broadcast(spark.sql(f"SELECT 0 AS {_ONLY_KEY}"))
-        count = _block_count(spark, total, _block_rows(spark, total))
-        blocks = Blocks.cut(rows, only_key, order, count)
+        blocks = Blocks.cut(rows, only_key, order, block_count(spark, total))
         return cls([_ONLY_KEY], list(order), rows.limit(0), blocks, hidden=(_ONLY_KEY,))
 
     def to_frame(self) -> DataFrame:
@@ -138,15 +130,19 @@ class Series:
 
     def numbered(self, position: str, length: str | None = None) -> Self:
         """Number each series' rows from 1 and, if asked, give every row the `length` of its series."""
+        along = Window.partitionBy(*self.keys).orderBy(*self.order)
+        numbers = {position: F.row_number().over(along).cast("bigint")}
+        if length:
+            numbers[length] = F.count("*").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        short = self.short.withColumns(numbers)
+        if self.long is None:
+            return replace(self, short=short)
         source = self.settled()
-        series = source.running(**{position: (F.sum, F.lit(1).cast("bigint"))})
-        if length is None:
-            return series
-        short = series.short.withColumn(length, F.count("*").over(Window.partitionBy(*self.keys)))
-        if series.long is None:
-            return replace(series, short=short)
-        lengths = F.broadcast(source.long.rows.groupBy(*self.keys).agg(F.count("*").alias(length)))
-        return replace(series, short=short, long=series.long.after_shuffle(series.long.rows.join(lengths, self.keys)))
+        long = source.running(**{position: (F.sum, F.lit(1))}).long
+        if length:
+            lengths = F.broadcast(source.long.rows.groupBy(*self.keys).agg(F.count("*").alias(length)))
+            long = replace(long, rows=long.rows.join(lengths, self.keys))
+        return replace(self, short=short, long=long)
 
     def running(self, **totals: tuple[Aggregate, Column]) -> Self:
         """Add running totals up to and including each row, given as `name=(F.sum | F.min | F.max, value)`."""
@@ -197,12 +193,3 @@ class Series:
         window = Window.partitionBy(*self.keys, BLOCK).orderBy(F.desc(_LENT), *self.order)
         rows = both.withColumns(dict(columns(window))).where(~F.col(_LENT)).drop(_LENT)
         return replace(self, short=short, long=self.long.after_shuffle(rows))
-
-
-def _block_rows(spark: SparkSession, total_rows: int = 0) -> int:
-    setting = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    return max(setting, math.ceil(total_rows / MAX_BLOCKS))
-
-
-def _block_count(spark: SparkSession, rows: int, block_rows: int) -> int:
-    return min(max(math.ceil(rows / block_rows), spark.sparkContext.defaultParallelism), MAX_BLOCKS)

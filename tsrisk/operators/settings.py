@@ -1,6 +1,6 @@
 """Site settings and what stands in for those that are unset."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsrisk.errors import InvalidSettingError
@@ -13,23 +13,21 @@ DEFAULTS = {
     "temp_mode": "archive",
     "risk_threshold": DEFAULT_THRESHOLD,
     "cooldown_minutes": DEFAULT_COOLDOWN_MINUTES,
-    "poll_seconds": DEFAULT_POLL_SECONDS,
     "alert_backends": "log",
 }
 
 
-def with_settings(rows: DataFrame, sites: DataFrame, *names: str) -> DataFrame:
-    """Add the named settings of each row's location. An unset setting or an unknown site gets the default."""
-    return with_defaults(rows.join(sites.select("location", *names), "location", "left"), *names)
+def setting(name: str) -> Column:
+    """A column of `sites`, with the default where it is unset or the site is unknown."""
+    return F.coalesce(name, F.lit(DEFAULTS[name]))
 
 
-def with_defaults(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.withColumns({name: F.coalesce(name, F.lit(DEFAULTS[name])) for name in names})
+def site_threshold(override: float | None = None) -> Column:
+    return setting("risk_threshold") if override is None else F.lit(checked_threshold(override))
 
 
-def override_threshold(sites: DataFrame, threshold: float | None) -> DataFrame:
-    """Give all rows the same `risk_threshold`, if one is passed."""
-    return sites if threshold is None else sites.withColumn("risk_threshold", F.lit(checked_threshold(threshold)))
+def sites_with_invalid_threshold(sites: DataFrame, override: float | None = None) -> DataFrame:
+    return sites.where(~site_threshold(override).between(0, 100)).select("location", "risk_threshold")
 
 
 def checked_threshold(threshold: float) -> float:
@@ -42,12 +40,3 @@ def checked_count(count: int, what: str) -> int:
     if count < 1:
         raise InvalidSettingError(f"The number of {what} must be at least 1, not {count}.")
     return count
-
-
-def with_valid_threshold(rows: DataFrame) -> DataFrame:
-    return rows.where("risk_threshold BETWEEN 0 AND 100")
-
-
-def sites_with_invalid_threshold(sites: DataFrame, threshold: float | None = None) -> DataFrame:
-    refused = override_threshold(sites, threshold).where("risk_threshold NOT BETWEEN 0 AND 100 OR isnan(risk_threshold)")
-    return refused.select("location", "risk_threshold")

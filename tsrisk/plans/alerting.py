@@ -10,7 +10,7 @@ from tsrisk.operators.history import SITE
 from tsrisk.operators.scoring import score
 from tsrisk.operators.series import Series
 from tsrisk.operators.settings import DEFAULT_COOLDOWN_MINUTES
-from tsrisk.parallel import side_by_side
+from tsrisk.parallel import side_by_side, spread
 from tsrisk.sinks.documents import warn_about
 from tsrisk.sinks.logs import write_alert_log, write_outbox
 from tsrisk.sinks.state import cooldown_state
@@ -19,8 +19,7 @@ from tsrisk.sources.tables import read_table, read_tables
 from tsrisk.storage import output_folder, pin
 
 REQUEST_ORDER = ("ts", "request_id")
-SWEPT_THRESHOLDS = (50, 65, 70, 85)
-SWEPT_COOLDOWNS = (60, 180, 720)
+SWEPT_POLICIES = {"threshold": [50, 65, 70, 85], "cooldown_minutes": [60, 180, 720]}
 
 
 def alert_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,16 +48,20 @@ def alert_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def alert_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word every request as an alert, with no cooldown, and append the lines to the alert log."""
-    alerts = request_alerts(*read_tables(spark, data_dir, "alert_requests", "sites"))
+    requests, sites = read_tables(spark, data_dir, "alert_requests", "sites")
+    columns = ["request_id", "alerted_at", "location", "region", "risk_level", "message", "extra_names", "line"]
+    alerts = pin(request_alerts(spread(requests), sites).select(columns))
     write_alert_log(alerts, f"{output_folder(spark, out_dir)}/logs/alerts")
-    return alerts.select("request_id", "alerted_at", "location", "region", "risk_level", "message", "extra_names", "line")
+    return alerts
 
 
 def alert_webhook_bodies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Render every request as a structured chat message and queue it in the outbox."""
-    messages = chat_messages(request_alerts(*read_tables(spark, data_dir, "alert_requests", "sites")))
+    requests, sites = read_tables(spark, data_dir, "alert_requests", "sites")
+    messages = chat_messages(request_alerts(spread(requests), sites))
+    messages = pin(messages.select("request_id", "location", "marker", "header", "fields", "action", "body"))
     write_outbox(messages, f"{output_folder(spark, out_dir)}/outbox")
-    return messages.select("request_id", "marker", "header", "fields", "action", "body")
+    return messages.drop("location")
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str, cooldown_minutes: int = DEFAULT_COOLDOWN_MINUTES) -> DataFrame:
@@ -131,7 +134,7 @@ def send_alerts(requests: DataFrame, out_dir: str, cooldown_minutes: int = DEFAU
 def alert_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts the stored history would have sent under each of twelve thresholds and cooldowns."""
     history, models = read_tables(spark, data_dir, "site_hours", "site_models")
-    policy = {"threshold": F.explode(F.lit(list(SWEPT_THRESHOLDS))), "cooldown_minutes": F.explode(F.lit(list(SWEPT_COOLDOWNS)))}
+    policy = {name: F.explode(F.lit(values)) for name, values in SWEPT_POLICIES.items()}
     # Of a site's rows with the same time at most one is sent, so each time goes through the cooldown only once.
     times = (
         score(history, models)

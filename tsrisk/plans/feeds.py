@@ -1,8 +1,6 @@
 """Cleaning, storing and summarising the raw temperature and demand feeds."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsrisk.operators.alignment import hourly_demands, hourly_temperatures
@@ -12,14 +10,19 @@ from tsrisk.operators.history import SITE
 from tsrisk.operators.percentiles import REPORT_PERCENTS, THRESHOLD_PERCENTS, percentile_names
 from tsrisk.operators.ranking import last_rows
 from tsrisk.operators.recent import latest_with_previous
-from tsrisk.sinks.documents import replace_documents
+from tsrisk.sinks.documents import read_documents, replace_documents
 from tsrisk.sinks.tables import replace_daily_table, replace_table
 from tsrisk.sources.ranges import DateRange
 from tsrisk.sources.tables import read_table, read_tables
 from tsrisk.storage import output_folder, pin
 
-# An estimated percentile is off by at most one part in this many of the group's ranks.
+# With either of these an estimated percentile is off by about a thousandth of its group's ranks.
 PERCENTILE_ACCURACY = 1000
+SKETCH_SIZE = 2000
+
+PROVENANCE_DOCUMENT = """
+    location string, temperature_source string, demand_source string, source_mismatch boolean,
+    mismatch_message string"""
 
 
 def clean_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,7 +56,7 @@ def temperature_range_read(
     With `start` and `end` set to None the range is the 30 days before `run_date` and that day itself.
     """
     dates = DateRange.parse(start, end, run_date)
-    clean = clean_temperatures(read_table(spark, data_dir, "temp_readings")).select("location", "ts", "temp_f", "temp_c")
+    clean = clean_temperatures(read_table(spark, data_dir, "temp_readings")).drop("reading_id", "source")
     return dates.select(replace_daily_table(clean, f"{output_folder(spark, out_dir)}/temperature_by_day")).drop("day")
 
 
@@ -83,32 +86,38 @@ def source_mismatch_flags(spark: SparkSession, data_dir: str, out_dir: str | Non
     return flags
 
 
+def load_provenance(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sites' sources as a job saved them under `out_dir`; no rows if none did."""
+    return read_documents(spark, f"{out_dir}/provenance/sites", PROVENANCE_DOCUMENT)
+
+
 def approx_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's demand percentiles, estimated from mergeable summaries without sorting the feed."""
     clean = clean_demands(read_table(spark, data_dir, "demand_readings"))
+    estimates = F.percentile_approx("demand_mw", [percent / 100 for percent in THRESHOLD_PERCENTS], PERCENTILE_ACCURACY)
     return clean.groupBy("region").agg(
         F.count("*").alias("row_count"),
-        *_estimates("demand_mw", THRESHOLD_PERCENTS),
+        *(estimates[index].alias(name) for index, name in enumerate(percentile_names(THRESHOLD_PERCENTS))),
         F.min("demand_mw").alias("demand_min"),
         F.max("demand_mw").alias("demand_max"),
     )
 
 
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated temperature percentiles of every site, every region and the whole system, from one pass."""
+    """Estimated temperature percentiles of every site, every region and the whole system.
+
+    Only the sites' sketches are built from readings; those of the regions and the system are merged from them.
+    """
     readings, sites = read_tables(spark, data_dir, "temp_readings", "sites")
-    located = clean_temperatures(readings).join(sites.select("location", "region"), "location")
-    groups = located.rollup("region", "location").agg(
-        F.count("*").alias("row_count"), *_estimates("temp_f", REPORT_PERCENTS)
-    )
-    return groups.selectExpr(
-        "CASE WHEN location IS NOT NULL THEN 'site' WHEN region IS NOT NULL THEN 'region' ELSE 'all' END AS scope",
-        "coalesce(location, region, '') AS name",
-        "row_count",
-        *percentile_names(REPORT_PERCENTS),
+    sketch = F.kll_sketch_agg_double("temp_f", SKETCH_SIZE).alias("sketch")
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+    per_location = clean_temperatures(readings).groupBy("location").agg(sketch)
+    per_site = pin(per_location.join(sites.select("location", "region"), "location"))
+    per_region = per_site.groupBy(F.col("region").alias("name")).agg(merged)
+    groups = (
+        per_site.selectExpr("'site' AS scope", "location AS name", "sketch")
+        .unionByName(per_region.selectExpr("'region' AS scope", "*"))
+        .unionByName(per_region.groupBy(F.lit("all").alias("scope"), F.lit("").alias("name")).agg(merged))
     )
-
-
-def _estimates(value: str, percents: Sequence[int]) -> list[Column]:
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
-    return [estimates[index].alias(name) for index, name in enumerate(percentile_names(percents))]
+    estimates = (f"kll_sketch_get_quantile_double(sketch, {percent}e-2) AS p{percent}" for percent in REPORT_PERCENTS)
+    return groups.selectExpr("scope", "name", "kll_sketch_get_n_double(sketch) AS row_count", *estimates)

@@ -80,7 +80,7 @@ def combined_csv_roundtrip(
 ) -> DataFrame:
     """Export the history as CSV and return what reads back. A measure that is no number is an empty cell."""
     history = read_history(spark, data_dir, history_path)
-    path = f"{output_folder(spark, out_dir)}/history_csv"
+    path = f"{output_folder(spark, out_dir)}/history.csv"
     replace_csv(history.withColumns({name: finite_or_null(name) for name in ("temp_f", "demand_mw")}), path)
     # CSV reads an empty name as null, and names are never null.
     return read_csv(spark, path, history.schema).fillna("", ["location", "region"])

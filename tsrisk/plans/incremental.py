@@ -4,12 +4,12 @@ Merged readings are kept in a ledger, by day and batch. A day of the combined ta
 ledger and never from itself, so a merge that was stopped at any point can simply be run again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsrisk.functions.times import floor_hour
-from tsrisk.operators.alignment import align, combine
-from tsrisk.operators.cleaning import DEMAND, TEMPERATURE, Feed, clean_demands, clean_temperatures
+from tsrisk.functions.times import calendar
+from tsrisk.operators.alignment import COMBINED_CALENDAR, align, hourly_demands, hourly_temperatures
+from tsrisk.operators.cleaning import DEMAND, TEMPERATURE, Feed
 from tsrisk.parallel import side_by_side
 from tsrisk.sinks.tables import periods_of, read_periods, replace_partitions, replace_table, with_period
 from tsrisk.sources.ranges import instant
@@ -37,7 +37,9 @@ def combined_incremental_upsert(
     )
 
 
-def merge_readings(temperatures: DataFrame, demands: DataFrame, sites: DataFrame, out_dir: str, batch: int) -> list[str]:
+def merge_readings(
+    temperatures: DataFrame, demands: DataFrame, sites: DataFrame, out_dir: str, batch: int
+) -> list[str]:
     """Merge one numbered batch of raw readings into the table under `out_dir`; returns the days rewritten.
 
     Each row of these days records the `batch` and its `action`: `inserted`, `updated` if a reading of the batch
@@ -59,46 +61,62 @@ def merge_readings(temperatures: DataFrame, demands: DataFrame, sites: DataFrame
         lambda: record(timed[0], TEMPERATURE),
         lambda: record(timed[1], DEMAND),
     )
-    changes = pin(_changed_hours(ledger(TEMPERATURE, touched), ledger(DEMAND, touched), sites, batch))
-    days = periods_of(changes, "day")
-    rebuilt = combine(clean_temperatures(ledger(TEMPERATURE, days)), clean_demands(ledger(DEMAND, days)), sites)
+    hours = pin(_merged_hours(ledger(TEMPERATURE, touched), ledger(DEMAND, touched), sites, batch))
+    per_day = hours.groupBy("day").agg(F.bool_or("changed").alias("changed"), F.bool_or("remains").alias("remains"))
+    days = dict(per_day.where("changed").selectExpr("string(day)", "remains").collect())
     empty = no_rows(spark, MERGED_SCHEMA)
-    rows = rebuilt.join(changes, ["location", "ts"], "left").fillna("kept", "action").withColumn("batch", F.lit(batch))
-    replace_partitions(with_period(rows.select(empty.columns), "day"), f"{out_dir}/combined_by_day", "day")
+    rows = hours.where(F.col("remains") & F.col("day").cast("string").isin(list(days)))
+    replace_partitions(rows.select(*empty.columns, "day"), f"{out_dir}/combined_by_day", "day")
     # A day that lost its last row has nothing to overwrite it with, so it is emptied explicitly.
-    if shrunk := periods_of(changes.where("action = 'removed'"), "day"):
-        for day in set(shrunk) - set(periods_of(rebuilt, "day")):
+    for day, remains in days.items():
+        if not remains:
             replace_table(empty, f"{out_dir}/combined_by_day/day={day}")
-    return days
+    return sorted(days)
 
 
 def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_periods(spark, f"{out_dir}/combined_by_day", MERGED_SCHEMA, "day")
 
 
-def _changed_hours(temperatures: DataFrame, demands: DataFrame, sites: DataFrame, batch: int) -> DataFrame:
-    """The site hours in which a reading of the batch is the first for its time, with the `action` that follows."""
-    both = align(_effect(temperatures, TEMPERATURE, batch), _effect(demands, DEMAND, batch), sites).selectExpr(
-        "*", "temperature.existed AND demand.existed AS existed", "temperature.remains AND demand.remains AS remains"
+def _merged_hours(temperatures: DataFrame, demands: DataFrame, sites: DataFrame, batch: int) -> DataFrame:
+    """The combined rows with the batch's `action`, whether it `changed` them and whether each still `remains`."""
+    temperature = _first_readings(temperatures, TEMPERATURE, batch, "temp_c", "source")
+    demand = _first_readings(demands, DEMAND, batch, "region_source", "source")
+    aligned = align(
+        hourly_temperatures(temperature, _hourly_effect(TEMPERATURE)),
+        hourly_demands(demand, _hourly_effect(DEMAND)),
+        sites,
     )
-    return both.where("(temperature.touched OR demand.touched) AND (existed OR remains)").selectExpr(
-        "location",
-        "ts",
-        """CASE WHEN NOT existed THEN 'inserted' WHEN NOT remains THEN 'removed'
-                WHEN temperature.counts OR demand.counts THEN 'updated' ELSE 'kept' END AS action""",
+    judged = aligned.drop("readings", "source").selectExpr(
+        "* EXCEPT (temperature, demand)",
+        "temperature.existed AND demand.existed AS existed",
+        "temp_f IS NOT NULL AND demand_mw IS NOT NULL AS remains",
+        "(temperature.touched OR demand.touched) AND (existed OR remains) AS changed",
+        """CASE WHEN NOT existed THEN 'inserted' WHEN temperature.counts OR demand.counts THEN 'updated'
+                ELSE 'kept' END AS action""",
+        f"{batch} AS batch",
     )
+    return with_period(judged.withColumns(calendar("ts", *COMBINED_CALENDAR)), "day")
 
 
-def _effect(ledger: DataFrame, feed: Feed, batch: int) -> DataFrame:
-    """Per series and hour: whether it `existed` without the batch and `remains` with it, and the batch's part."""
+def _first_readings(ledger: DataFrame, feed: Feed, batch: int, *columns: str) -> DataFrame:
+    """The first reading of each series and time, with null values if it is invalid.
+
+    `is_new` tells whether the batch brought it, and `existed` whether there was a valid one without the batch.
+    """
+    valid = feed.is_valid()
     id_without_batch = F.when(F.col("batch") != batch, F.col("reading_id"))
-    per_time = ledger.groupBy(feed.key, "ts").agg(
-        F.min_by(feed.is_valid(), id_without_batch).alias("existed"),
-        F.min_by(feed.is_valid(), "reading_id").alias("remains"),
-        (~F.min("reading_id").eqNullSafe(F.min(id_without_batch))).alias("touched"),
-    )
-    flags = F.expr(
-        """struct(count_if(existed) > 0 AS existed, count_if(remains) > 0 AS remains,
-                  count_if(touched) > 0 AS touched, count_if(touched AND remains) > 0 AS counts)"""
+    return ledger.groupBy(feed.key, "ts").agg(
+        *(F.min_by(F.when(valid, F.col(name)), "reading_id").alias(name) for name in (feed.measure, *columns)),
+        F.min_by(valid, id_without_batch).alias("existed"),
+        (~F.min("reading_id").eqNullSafe(F.min(id_without_batch))).alias("is_new"),
     )
-    return per_time.groupBy(feed.key, floor_hour("ts").alias("ts")).agg(flags.alias(feed.name))
+
+
+def _hourly_effect(feed: Feed) -> Column:
+    """Whether an hour `existed` without the batch, was `touched` by it, and has a value from it that `counts`."""
+    return F.struct(
+        F.expr("count_if(existed) > 0 AS existed"),
+        F.expr("bool_or(is_new) AS touched"),
+        F.expr(f"bool_or(is_new AND {feed.measure} IS NOT NULL) AS counts"),
+    ).alias(feed.name)

@@ -88,11 +88,13 @@ def fetch_temperature_by_mode(
             lambda: replace_documents(choices.where("source IS NOT NULL"), f"{out}/provenance/temperature"),
             lambda: warn_about(choices.where("source IS NULL").select("location", "mode"), out, "unknown_modes"),
         )
+    pairs = temperature.archive_pairs(temperature.parse_archive(responses))
     offers = {
-        fallback.ARCHIVE: temperature.archive_temperatures(temperature.archive_pairs(temperature.parse_archive(responses))),
+        fallback.ARCHIVE: temperature.archive_temperatures(pairs),
         fallback.TILES: temperature.snapshot_temperatures(snapshots),
     }
-    return fallback.rows_of_chosen_source(offers, choices, "location").select(*TEMPERATURE_COLUMNS, "source", "fell_back")
+    chosen = fallback.rows_of_chosen_source(offers, choices, "location")
+    return chosen.select(*TEMPERATURE_COLUMNS, "source", "fell_back")
 
 
 def fetch_demand_with_fallback(

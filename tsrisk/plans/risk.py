@@ -15,11 +15,12 @@ from tsrisk.operators.scoring import (
     deployed_prediction,
     locations_without_model,
     score,
-    with_deployed_model,
+    servable,
     with_risk,
 )
 from tsrisk.operators.series import Series
 from tsrisk.operators.settings import DEFAULT_THRESHOLD, checked_threshold
+from tsrisk.operators.skew import attach
 from tsrisk.sinks.documents import warn_about
 from tsrisk.sources.tables import read_history, read_tables
 from tsrisk.storage import output_folder
@@ -46,7 +47,7 @@ def risk_scores_with_history(spark: SparkSession, data_dir: str, threshold: floa
     threshold = checked_threshold(threshold)
     rows = history.where(is_finite("temp_f")).select("row_id", "location", "ts", "temp_f")
     trends = with_trends(Series.of(rows, SITE, TIME_ORDER, sized_by=history))
-    features = with_serving_features(trends.join(models.withColumns(break_points())).to_frame())
+    features = with_serving_features(trends.join(servable(models)).to_frame())
     both = features.withColumn("informed", deployed_prediction()).withColumns(steady_trends())
     served = with_risk(both, deployed_prediction()).withColumnRenamed("risk_score", "served_score")
     differs = (F.col("risk_score") >= threshold) != (F.col("served_score") >= threshold)
@@ -70,10 +71,11 @@ def deployed_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     history, models = read_tables(spark, data_dir, "site_hours", "site_models")
     informed = feature_series(history).join(models).to_frame().withColumn("history", deployed_prediction())
     both = informed.withColumns(steady_trends()).withColumn("served", deployed_prediction())
-    errors = both.groupBy("location").agg(*(F.struct(*error_metrics(mode)).alias(mode) for mode in ("history", "served")))
-    served_wins = f"history.rmse - served.rmse >= {NEGLIGIBLE}"
-    modes = f"stack(2, 'history', history, NOT {served_wins}, 'served', served, {served_wins}) AS (mode, errors, is_best)"
-    return errors.selectExpr("location", modes).select("location", "mode", "errors.*", "is_best")
+    per_mode = (F.struct(*error_metrics(mode)).alias(mode) for mode in ("history", "served"))
+    best = F.expr(f"IF(history.rmse - served.rmse >= {NEGLIGIBLE}, 'served', 'history')")
+    errors = both.groupBy("location").agg(*per_mode).withColumn("best", best)
+    listed = errors.unpivot(["location", "best"], ["history", "served"], "mode", "errors")
+    return listed.selectExpr("location", "mode", "errors.*", "mode = best AS is_best")
 
 
 def daily_risk_summary(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -101,7 +103,8 @@ def alert_backtest(spark: SparkSession, data_dir: str, threshold: float = DEFAUL
     """Per site, how the hours that its model alerts on compare with those in which demand really was that high."""
     history, models = read_tables(spark, data_dir, "site_hours", "site_models")
     threshold = checked_threshold(threshold)
-    scored = with_risk(with_serving_features(with_deployed_model(usable_rows(history), models)), deployed_prediction())
+    features = with_serving_features(attach(usable_rows(history), servable(models), SITE))
+    scored = with_risk(features, deployed_prediction())
     verdicts = scored.withColumns(
         {"predicted": F.col("risk_score") >= threshold, "actual": risk_score("demand_mw") >= threshold}
     )

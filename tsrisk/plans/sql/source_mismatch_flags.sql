@@ -1,6 +1,7 @@
 WITH sources AS (
     SELECT location,
-           (SELECT arg_max(source, reading_id) FROM temp_readings t WHERE t.location = s.location) AS temperature_source,
+           (SELECT arg_max(source, reading_id) FROM temp_readings t WHERE t.location = s.location)
+               AS temperature_source,
            (SELECT arg_max(source, reading_id) FROM demand_readings d WHERE d.region = s.region) AS demand_source
     FROM sites s
 ), kinds AS (

@@ -6,18 +6,25 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Per-site tables grow with the fleet, so joins to them carry no broadcast hint. Once such a table is too
-    # large for Spark to broadcast it, this lets Spark split a busy site's side of the join in every plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Readings compress to a few bytes each, so a small shuffle partition can still be a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs and micro-batches repeat the same plans. These two let them share the code that Spark generates.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A local session does all its work in one JVM, where throughput matters more than short pauses.
+LOCAL_SETTINGS = {"spark.driver.defaultJavaOptions": "-XX:+UseParallelGC"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results never depend on these settings, so any other session works too."""
-    builder = SparkSession.builder.appName("tsrisk").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tsrisk").config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

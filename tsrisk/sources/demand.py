@@ -18,19 +18,19 @@ GRID = "GRID"
 AGENCY = "AGENCY"
 TOTAL_FALLBACK = "TOTAL_fallback"
 
-# Elements are read as text and parsed one by one, so that a malformed element spoils no others.
-GRID_BODY = "data: array<string>"
+# The schema of each body, around that of its entries. The grid operator names a member after the zone.
+GRID_BODY = "data: array<{entry}>"
 GRID_ENTRY = "map<string, string>"
-AGENCY_BODY = "response: struct<data: array<string>>"
-AGENCY_ENTRY = "period string, value string"
+AGENCY_BODY = "response: struct<data: array<{entry}>>"
+AGENCY_ENTRY = "struct<period: string, value: string>"
 
 
 def parse_grid(responses: DataFrame) -> DataFrame:
-    return _answers(responses, "response_id", GRID_BODY, "data")
+    return _answers(responses, "response_id", GRID_BODY, GRID_ENTRY, "data")
 
 
 def parse_agency(pages: DataFrame) -> DataFrame:
-    return _answers(pages, "page_id", AGENCY_BODY, "response.data")
+    return _answers(pages, "page_id", AGENCY_BODY, AGENCY_ENTRY, "response.data")
 
 
 def grid_entries(answers: DataFrame, time_zone: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def grid_entries(answers: DataFrame, time_zone: str | None = None) -> DataFrame:
     """
     entry = F.col("entry")
     zone_value = entry[F.col("region")]
-    entries = _elements(answers, "response_id", GRID_ENTRY).select(
+    entries = _elements(answers, "response_id").select(
         "region",
         "arrival",
         "position",
@@ -64,7 +64,7 @@ def grid_entries(answers: DataFrame, time_zone: str | None = None) -> DataFrame:
 
 def agency_entries(answers: DataFrame) -> DataFrame:
     """The agency's entries. `ts` and `demand_mw` are null where an entry has no usable time or number."""
-    entries = _elements(answers, "page_id", AGENCY_ENTRY).select(
+    entries = _elements(answers, "page_id").select(
         "region",
         "arrival",
         "position",
@@ -88,17 +88,19 @@ def provider_demand(entries: DataFrame) -> DataFrame:
     return first_entries(entries).where("demand_mw > 0")
 
 
-def _answers(responses: DataFrame, id_column: str, members: str, list_member: str) -> DataFrame:
+def _answers(responses: DataFrame, id_column: str, body: str, entry: str, list_member: str) -> DataFrame:
     """An answer is `readable` if it is a JSON object. One without a list of `elements` keeps its `body`."""
-    return with_json_object(spread(responses), "answer", "body", members).selectExpr(
+    # One element that is no object voids the whole list. Only then is it read again, one element at a time.
+    texts = f"from_json(body, 'struct<{body.format(entry='string')}>').{list_member}"
+    one_by_one = f"IF(answer IS NULL, NULL, transform({texts}, text -> from_json(text, '{entry}')))"
+    return with_json_object(spread(responses), "answer", "body", body.format(entry=entry)).selectExpr(
         id_column,
         "region",
-        f"answer.{list_member} AS elements",
+        f"coalesce(answer.{list_member}, {one_by_one}) AS elements",
         "answer IS NOT NULL AS readable",
         f"IF(answer.{list_member} IS NULL, body, NULL) AS body",
     )
 
 
-def _elements(answers: DataFrame, id_column: str, schema: str) -> DataFrame:
-    texts = answers.selectExpr("region", f"{id_column} AS arrival", "posexplode(elements) AS (position, text)")
-    return texts.withColumn("entry", once(F.from_json("text", schema)))
+def _elements(answers: DataFrame, id_column: str) -> DataFrame:
+    return answers.selectExpr("region", f"{id_column} AS arrival", "posexplode(elements) AS (position, entry)")

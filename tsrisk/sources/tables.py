@@ -39,8 +39,10 @@ def require_columns(rows: DataFrame, columns: Iterable[str], label: str) -> None
 
 def require_declared_columns(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Check the files themselves, since a read with a declared schema fills absent columns with nulls."""
-    for name, declared in zip(names, read_tables(spark, data_dir, *names)):
-        require_columns(spark.read.parquet(table_path(data_dir, name)), declared.columns, LABELS[name])
+    require_inputs(spark, table_paths(data_dir, *names))
+    for name in names:
+        stored = spark.read.parquet(table_path(data_dir, name))
+        require_columns(stored, StructType.fromDDL(SCHEMAS[name]).names, LABELS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -56,18 +58,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_history(
     spark: SparkSession, data_dir: str, history_path: str | None = None, check_columns: bool = False
 ) -> DataFrame:
-    """The hourly history: `site_hours`, or the table at `history_path`, whose columns are always checked.
-
-    A combined table has no `row_id`. Its rows are unique by location and hour, so a hash of these stands in.
+    """The hourly history: `site_hours`, or the table at `history_path`, whose columns are always checked."""
+    if history_path is None:
+        if check_columns:
+            require_declared_columns(spark, data_dir, "site_hours")
+        return read_table(spark, data_dir, "site_hours")
+    require_inputs(spark, {LABELS["site_hours"]: history_path})
+    if history_path.endswith(".csv"):
+        return as_history(spark.read.csv(history_path, header=True, escape='"'))
+    return as_history(spark.read.parquet(history_path))
+
+
+def as_history(rows: DataFrame) -> DataFrame:
+    """Give any table of times, temperatures and demands the columns and types of `site_hours`.
+
+    The time may be called `timestamp`. A table without names is one series. Without a `row_id`, a hash of the
+    location and time stands in, so the table must then hold each of a site's hours once, as a combined table does.
     """
-    label, path = LABELS["site_hours"], history_path or table_path(data_dir, "site_hours")
-    require_inputs(spark, {label: path})
-    if history_path or check_columns:
-        require_columns(spark.read.parquet(path), ["location", "ts", "temp_f", "demand_mw"], label)
-    history = spark.read.schema(SCHEMAS["site_hours"]).parquet(path)
-    if history_path:
-        return history.withColumn("row_id", F.coalesce("row_id", F.xxhash64("location", "ts"))).fillna("", "region")
-    return history
+    rows = rows if "ts" in rows.columns else rows.withColumnRenamed("timestamp", "ts")
+    require_columns(rows, ["ts", "temp_f", "demand_mw"], LABELS["site_hours"])
+    typed = (
+        (F.col(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(SCHEMAS["site_hours"])
+    )
+    named = rows.select(*typed).where("ts IS NOT NULL").fillna("", ["location", "region"])
+    return named.withColumn("row_id", F.coalesce("row_id", F.xxhash64("location", "ts")))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -56,7 +56,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
         .when(F.col("values").isNull(), "no tile list")
         .when(F.size("values") == 0, "no tile has a temperature")
     )
-    return snapshots.withColumn("values", once(values)).select(
+    return spread(snapshots).withColumn("values", once(values)).select(
         "snapshot_id",
         "location",
         "ts",

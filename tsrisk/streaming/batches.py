@@ -16,6 +16,8 @@ from tsrisk.sources.schemas import SCHEMAS
 from tsrisk.sources.tables import no_rows, require_inputs, table_path, table_paths
 from tsrisk.storage import exists, pin
 
+_ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,7 +43,19 @@ def run_batches(
     stream: DataFrame, process: Callable[[DataFrame, int], None], out_dir: str, pace: Pace, mode: str = "append"
 ) -> None:
     """Call `process` with each micro-batch and its number. After a failure the last batch comes again."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(process)
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE_EXECUTION)
+
+    def process_adaptively(rows: DataFrame, batch: int) -> None:
+        # A stream's session has adaptive execution switched off, which would leave skewed joins and writes unsplit.
+        settings = rows.sparkSession.conf
+        streams_own = settings.get(_ADAPTIVE_EXECUTION)
+        settings.set(_ADAPTIVE_EXECUTION, adaptive)
+        try:
+            process(rows, batch)
+        finally:
+            settings.set(_ADAPTIVE_EXECUTION, streams_own)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(process_adaptively)
     trigger = {"processingTime": f"{pace.trigger_seconds} seconds"} if pace.trigger_seconds else {"availableNow": True}
     query = writer.trigger(**trigger).option("checkpointLocation", f"{out_dir}/checkpoint").start()
     try:
@@ -90,7 +104,8 @@ class UniqueTable:
             earlier = self._read(periods_of(rows, self.period)).where(F.col("batch") < batch)
             rows = rows.join(earlier, list(self.keys), "left_anti")
         new = pin(rows)
-        replace_partitions(with_period(new, self.period).withColumn("batch", F.lit(batch)), self.path, self.period, "batch")
+        placed = with_period(new, self.period).withColumn("batch", F.lit(batch))
+        replace_partitions(placed, self.path, self.period, "batch")
         return new
 
     def read(self) -> DataFrame:

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsrisk.functions.numbers import is_finite
+from tsrisk.models.serving import load_scorer
 from tsrisk.operators.cleaning import first_arrivals
 from tsrisk.operators.correlation import MIN_ROWS, fit_lines
 from tsrisk.operators.features import READING_TREND_NAMES, WARM_UP_ROWS, with_default_trends, with_trends
 from tsrisk.operators.history import SITE, usable_rows
 from tsrisk.operators.ranking import last_rows
-from tsrisk.operators.scoring import score
 from tsrisk.operators.series import Series
 from tsrisk.sinks.state import StateTable
-from tsrisk.sources.tables import read_tables
 from tsrisk.storage import output_folder, pin
 from tsrisk.streaming.batches import CATCH_UP, AppendedTable, Pace, run_batches, table_stream
 
@@ -29,15 +28,15 @@ _FEATURES = f"{_RECENT_READINGS}, rolling_3 double, rolling_24 double, delta_6 d
 
 
 def stream_latest_conditions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each location's newest reading and the risk that it implies up to date, in any order of arrival."""
-    models = pin(read_tables(spark, data_dir, "site_models", "temp_readings")[0])
+    scorer = load_scorer(spark, data_dir, model_dir).frozen()
     readings = table_stream(spark, data_dir, "temp_readings", pace).where(F.col("ts").isNotNull() & is_finite("temp_f"))
     newest = readings.groupBy("location").agg(F.expr("max(struct(ts, ~reading_id, reading_id, temp_f)) AS newest"))
     latest = newest.select("location", "newest.reading_id", "newest.ts", "newest.temp_f")
     out = output_folder(spark, out_dir)
-    return _keep_current(latest, lambda changed: score(changed, models, how="left"), _CONDITIONS, out, pace)
+    return _keep_current(latest, lambda changed: scorer.score_few(changed, keep_unknown=True), _CONDITIONS, out, pace)
 
 
 def stream_running_correlation(

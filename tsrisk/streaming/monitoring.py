@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tsrisk.functions.numbers import round_half_away
 from tsrisk.functions.risk import alert_level
 from tsrisk.functions.times import hours
-from tsrisk.models.serving import Scorer
+from tsrisk.models.serving import Scorer, load_scorer, scorer_inputs
 from tsrisk.operators.alerts import decision_alerts
 from tsrisk.operators.cooldown import apply_cooldown
 from tsrisk.operators.decisions import decide, last_lines, number_new_lines, with_trigger
@@ -104,8 +104,8 @@ class LiveMonitor:
             .join(progress.select("location", "last_poll_ts", "polls"), "location", "left")
             .where(is_due & F.expr("last_poll_ts IS NULL OR ts > last_poll_ts"))
         )
-        polls = pin(polls)
-        series = Series.of(with_trigger(self.scorer.score(polls), self.sites, self.threshold), SITE, ["ts"], polls)
+        due = pin(polls.drop("last_poll_ts"))
+        series = with_trigger(self.scorer.score_series(due, ["ts"]), self.sites, self.threshold)
         if self.steps is not None:
             series = series.numbered("step").where(f"coalesce(polls, 0) + step <= {self.steps}")
         decided = self.decisions.append(decide(series, progress, progress), batch)
@@ -135,10 +135,10 @@ def stream_replay_alerts(
 
     def process(history: DataFrame, batch: int) -> None:
         earlier = state.read(batch - 1)
-        series = Series.of(with_trigger(scorer.score(history), sites, threshold), SITE, TIME_ORDER, sized_by=history)
+        series = with_trigger(scorer.score_series(history, TIME_ORDER), sites, threshold)
         decided = apply_cooldown(series, F.col("cooldown_minutes"), F.col("alert_triggered"), earlier)
-        counted = decided.running(sent_now=(F.sum, F.expr("int(sent)"))).join(earlier.select("location", "alerts"), "left")
-        numbered = counted.with_columns(
+        counted = decided.running(sent_now=(F.sum, F.expr("int(sent)")))
+        numbered = counted.join(earlier.select("location", "alerts"), "left").with_columns(
             alert_sent=F.col("sent"), alert_no=F.expr("IF(sent, coalesce(alerts, 0) + sent_now, NULL)")
         )
         sent = decisions.append(numbered.to_frame(), batch).where("alert_sent")
@@ -212,11 +212,11 @@ def _setup(
     spark: SparkSession, data_dir: str, feed: str, out: str, threshold: float | None, model_dir: str | None
 ) -> tuple[Scorer, DataFrame]:
     """Check a monitor's inputs, name the sites that it has to refuse, and load models and settings once."""
-    require_inputs(spark, table_paths(data_dir, feed, "sites") | Scorer.inputs(data_dir, model_dir))
+    require_inputs(spark, table_paths(data_dir, feed, "sites") | scorer_inputs(data_dir, model_dir))
     sites = read_table(spark, data_dir, "sites")
     scorer, settings, _ = side_by_side(
         spark,
-        Scorer.load(spark, data_dir, model_dir).frozen,
+        load_scorer(spark, data_dir, model_dir).frozen,
         lambda: pin(sites),
         lambda: warn_about(sites_with_invalid_threshold(sites, threshold), out, "thresholds_out_of_range"),
     )
