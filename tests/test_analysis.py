@@ -1,12 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import as_frame, at, documents, expected, tuples, write_tables
+from tests.helpers import as_table, assert_same_rows, at, documents, expected, tuples, write_tables
 from tsrisk.errors import MissingColumnsError
 from tsrisk.functions.significance import two_sided_p
-from tsrisk.operators.features import feature_series
+from tsrisk.operators import clock
 from tsrisk.operators.skew import BLOCK_ROWS_SETTING
 from tsrisk.plans import analysis, dashboard, features, feeds, forecasting
 
@@ -111,11 +112,20 @@ def test_a_fill_value_does_not_spoil_later_clock_means(spark, tmp_path):
     assert means == pytest.approx([70.0, 9.97e36 / 2, 9.97e36 / 3, 9.97e36 / 3, 72.0])
 
 
-def test_features_keep_calendar_columns_that_the_history_brings(spark):
-    history = as_frame(spark, "site_hours", hourly("a", range(25), range(25))).selectExpr("*", "19 AS hour")
-    assert tuples(feature_series(history).to_frame(), "hour", "temp_rolling_3h", "temp_delta_24h") == [(19, 23.0, 24.0)]
+def test_features_keep_given_calendar_columns_and_name_missing_ones(spark, tmp_path):
+    history = as_table("site_hours", hourly("a", range(25), range(25))).append_column("hour", [[19] * 25])
+    pq.write_table(history, tmp_path / "site_hours.parquet")
+    table = features.feature_table(spark, str(tmp_path))
+    assert tuples(table, "hour", "day_of_week", "temp_rolling_3h", "temp_delta_24h") == [(19, 1, 23.0, 24.0)]
+    pq.write_table(history.drop(["temp_f", "demand_mw"]), tmp_path / "site_hours.parquet")
     with pytest.raises(MissingColumnsError, match="temp_f, demand_mw"):
-        feature_series(history.drop("temp_f", "demand_mw"))
+        features.feature_table(spark, str(tmp_path))
+
+
+def test_clock_lags_reach_across_stretches_of_the_calendar(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(clock, "STRETCH_HOURS", 10)
+    actual = analysis.lag_correlations_by_clock(spark, awkward_data)
+    assert_same_rows(actual, expected("lag_correlations_by_clock", awkward_data))
 
 
 def test_the_dashboard_survives_a_missing_or_unreadable_history(spark, tmp_path, caplog):

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from tsrisk.functions.columns import ColumnOrName, as_column
 
 DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 _ISO_TIME = rf"^({DATE_PATTERN}T\d\d:\d\d(?::\d\d)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 
 _CALENDAR: dict[str, Callable[[ColumnOrName], Column]] = {
@@ -51,13 +55,11 @@ def floor_hour(ts: ColumnOrName) -> Column:
 
 
 def epoch_micros(ts: ColumnOrName) -> Column:
-    ts = as_column(ts)
-    whole_minutes = F.unix_date(ts.cast("date")).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
-    return whole_minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return F.call_function("div", as_column(ts) - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * as_column(micros)
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
 
 
 def minute_text(ts: ColumnOrName) -> Column:

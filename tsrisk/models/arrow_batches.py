@@ -11,30 +11,20 @@ from pyspark.sql.types import StructType
 _RESULTS_PER_BATCH = 256
 
 
-def with_run_starts(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each batch with a mask of the rows whose keys differ from those of the row before, in whichever batch."""
-    previous = None
-    for batch in filter(len, batches):
-        starts = np.zeros(len(batch), dtype=bool)
-        starts[0] = _keys_at(batch, keys, 0) != previous
-        for key in keys:
-            starts[1:] |= np.diff(batch[key].dictionary_encode("encode").indices.to_numpy()) != 0
-        previous = _keys_at(batch, keys, -1)
-        yield batch, starts
-
-
 def adjacent_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
     """Each run of rows with equal keys, as its key values and its pieces. A run is never held as a whole."""
-    pieces = (
-        batch[start:stop]
-        for batch, starts in with_run_starts(batches, keys)
-        for start, stop in pairwise([0, *(np.flatnonzero(starts[1:]) + 1), len(batch)])
-    )
-    return groupby(pieces, key=lambda piece: _keys_at(piece, keys, 0))
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.zeros(len(batch) - 1, dtype=bool)
+            for key in keys:
+                changes |= np.diff(batch[key].dictionary_encode("encode").indices.to_numpy()) != 0
+            for start, stop in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+                yield batch[start:stop]
+
+    return groupby(pieces(), key=lambda piece: {key: piece[key][0].as_py() for key in keys})
 
 
 def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -45,7 +35,3 @@ def as_batches(results: Iterable[dict], schema: StructType) -> Iterator[pa.Recor
     arrow_schema = to_arrow_schema(schema)
     for some in batched(results, _RESULTS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-
-def _keys_at(batch: pa.RecordBatch, keys: Sequence[str], row: int) -> dict:
-    return {key: batch[key][row].as_py() for key in keys}

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tsrisk.models.arrow_batches import adjacent_groups, as_batches, as_matrix
 from tsrisk.models.trees import Boosting, fit_forests
-from tsrisk.operators.arrow_batches import adjacent_groups, as_batches, as_matrix
 from tsrisk.operators.features import FEATURES, TARGET
 from tsrisk.operators.series import Series
 from tsrisk.sinks.tables import replace_table

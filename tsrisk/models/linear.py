@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tsrisk.functions.numbers import FLOAT_NOISE
-from tsrisk.operators.arrow_batches import adjacent_groups, as_batches, as_matrix
+from tsrisk.models.arrow_batches import adjacent_groups, as_batches, as_matrix
 from tsrisk.operators.features import FEATURES, TARGET
 
 LINEAR = "LinearRegression"

@@ -7,10 +7,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tsrisk.functions.numbers import is_finite
 from tsrisk.functions.risk import DEFAULT_BREAK_POINTS
+from tsrisk.models.arrow_batches import as_matrix
 from tsrisk.models.boosting import BOOSTED
 from tsrisk.models.linear import LINEAR, linear_prediction
 from tsrisk.models.trees import TREE_ARRAYS, sum_of_trees
-from tsrisk.operators.arrow_batches import as_matrix
 from tsrisk.operators.features import FEATURES, with_serving_features
 from tsrisk.operators.history import SITE
 from tsrisk.operators.scoring import RISK_COLUMNS, with_risk

@@ -7,7 +7,7 @@ that time is lost even though a good copy came later.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsrisk.functions.numbers import finite_or_null, is_finite
@@ -36,11 +36,13 @@ DEMAND = Feed("demand", "demand_readings", "region", "demand_mw", positive_only=
 def first_arrivals(rows: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
     """The row that arrived first for each key. Rows that are equal in `arrival` must be copies.
 
-    This is an aggregation and not a window, so copies collapse before the shuffle however many there are, and
-    columns that nothing reads later are pruned.
+    Either way below, copies collapse before the shuffle however many there are. By a single number this is a hash
+    aggregation. An order of several columns needs a sort in any case, and a ranking then costs less.
     """
-    order = F.col(arrival[0]) if len(arrival) == 1 else F.struct(*arrival)
-    others = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    if len(arrival) > 1:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*arrival))
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    others = [F.min_by(name, *arrival).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*others)
 
 

@@ -1,31 +1,35 @@
 """Looking back by clock time instead of by rows, so that gaps and repeated hours don't shift anything."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsrisk.functions.numbers import is_finite
-from tsrisk.functions.times import epoch_micros, hours
+from tsrisk.functions.times import MICROS_PER_HOUR, epoch_micros, hours
 from tsrisk.operators.features import DELTA_ROWS, LONG_MEAN_ROWS, MIN_LONG_MEAN_ROWS, SHORT_MEAN_ROWS
 from tsrisk.operators.history import SITE
-from tsrisk.operators.series import Series
+from tsrisk.operators.series import Series, WindowColumns
 
-_MICROS_PER_HOUR = 3_600_000_000
+STRETCH_HOURS = 2400
 
 
-def on_hour_grid(rows: DataFrame) -> DataFrame:
-    """Prepare rows that are unique by location and time for `hours_earlier`."""
-    micros = rows.withColumn("_micros", epoch_micros("ts"))
-    phased = micros.withColumn("_phase", F.expr(f"pmod(_micros, {_MICROS_PER_HOUR})"))
-    return phased.withColumn("_hour", F.expr(f"(_micros - _phase) div {_MICROS_PER_HOUR}")).drop("_micros")
+def look_back_hours(rows: DataFrame, reach: int, columns: WindowColumns) -> DataFrame:
+    """Add window columns over each location's rows that lie a whole number of hours, up to `reach`, earlier.
 
-
-def hours_earlier(most: int, least: int) -> WindowSpec:
-    """The location's rows that lie exactly a whole number of hours, from `most` to `least`, before this one.
-
-    Such rows share their offset within the hour. Partitioning by it leaves at most one row per hour of the
-    calendar in each partition, however densely a site reports.
+    Rows must be unique by location and time. The window is ordered by `hour_no`, so a range frame counts hours.
+    Rows that are whole hours apart share their offset within the hour. Partitioning by that offset and by a stretch
+    of the calendar bounds a partition however densely or long a site reports; the end of each stretch is repeated
+    in the next.
     """
-    return Window.partitionBy("location", "_phase").orderBy("_hour").rangeBetween(-most, -least)
+    numbered = rows.withColumn("_micros", epoch_micros("ts")).selectExpr(
+        "*",
+        f"pmod(_micros, {MICROS_PER_HOUR}) AS _offset",
+        f"(_micros - _offset) div {MICROS_PER_HOUR} AS hour_no",
+    )
+    own_stretch, last_stretch = (F.floor((F.col("hour_no") + ahead) / STRETCH_HOURS) for ahead in (0, reach))
+    repeated = numbered.withColumn("_stretch", F.explode(F.sequence(own_stretch, last_stretch)))
+    window = Window.partitionBy("location", "_offset", "_stretch").orderBy("hour_no")
+    evaluated = repeated.withColumns(dict(columns(window))).where(F.col("_stretch") == own_stretch)
+    return evaluated.drop("_micros", "_offset", "_stretch")
 
 
 def clock_features(history: DataFrame) -> DataFrame:

@@ -59,14 +59,14 @@ def with_trends(series: Series) -> Series:
     """Add the rolling means and changes of `temp_f`. They are null while a series is too short for them."""
 
     def trends(window: WindowSpec) -> dict[str, Column]:
-        temperature = F.col("temp_f")
-        long_enough = F.lag(temperature, MIN_LONG_MEAN_ROWS - 1).over(window).isNotNull()
-        short_mean, long_mean = (
-            F.avg(temperature).over(window.rowsBetween(1 - rows, 0)) for rows in (SHORT_MEAN_ROWS, LONG_MEAN_ROWS)
-        )
+        temperature, rows_so_far = F.col("temp_f"), F.row_number().over(window)
+
+        def mean(rows: int) -> Column:
+            return F.sum(temperature).over(window.rowsBetween(1 - rows, 0)) / F.least(rows_so_far, F.lit(rows))
+
         return {
-            "temp_rolling_3h": short_mean,
-            "temp_rolling_24h": F.when(long_enough, long_mean),
+            "temp_rolling_3h": mean(SHORT_MEAN_ROWS),
+            "temp_rolling_24h": F.when(rows_so_far >= MIN_LONG_MEAN_ROWS, mean(LONG_MEAN_ROWS)),
             **{f"temp_delta_{rows}h": temperature - F.lag(temperature, rows).over(window) for rows in DELTA_ROWS},
         }
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tsrisk.functions.columns import each_once
 from tsrisk.functions.numbers import is_finite
-from tsrisk.functions.times import epoch_micros, from_epoch_micros
+from tsrisk.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from tsrisk.operators.cleaning import first_arrivals
 from tsrisk.operators.history import SITE
 from tsrisk.operators.settings import DEFAULT_POLL_SECONDS
@@ -22,10 +22,10 @@ def poll_results(readings: DataFrame, sites: DataFrame) -> DataFrame:
     at which it stands for its time, and of readings with the same range only the newest is repeated per poll, so
     a site that reports every millisecond yields no more rows there than one that reports at every poll.
     """
-    period = f"bigint(IF(poll_seconds > 0, poll_seconds, {DEFAULT_POLL_SECONDS})) * 1000000 AS period"
+    period = f"bigint(IF(poll_seconds > 0, poll_seconds, {DEFAULT_POLL_SECONDS})) * {MICROS_PER_SECOND} AS period"
     times = each_once(measured=epoch_micros("ts"), visible=epoch_micros(F.greatest("ts", "received_at")))
     timed = attach(readings.where("ts IS NOT NULL"), sites.selectExpr("location", period), SITE).select("*", times)
-    expires = f"(measured + {FRESH_FOR_HOURS * 3_600_000_000})"
+    expires = f"(measured + {FRESH_FOR_HOURS * MICROS_PER_HOUR})"
     sightings = timed.selectExpr(
         "location",
         "ts",

@@ -16,13 +16,13 @@ from tsrisk.operators.features import (
 )
 from tsrisk.operators.history import SITE
 from tsrisk.operators.series import Series
-from tsrisk.sources.tables import read_history, read_table
+from tsrisk.sources.tables import open_history, read_history, read_table, table_path
 
 
 def feature_table(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
     """The ten model features and the target, for every history row that has 24 earlier ones."""
-    features = feature_series(read_history(spark, data_dir, history_path, check_columns=True)).to_frame()
-    return features.select("row_id", "location", "ts", *FEATURES, TARGET)
+    history = open_history(spark, history_path or table_path(data_dir, "site_hours"))
+    return feature_series(history).to_frame().select("row_id", "location", "ts", *FEATURES, TARGET)
 
 
 def reading_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,9 @@ SCHEMAS = {
     "log_lines": "line_id bigint, location string, log_name string, line string",
 }
 
+# Calendar columns that a history may bring along, for instance in local time.
+OPTIONAL_HISTORY_COLUMNS = "hour int, day_of_week int, month int, is_weekend boolean"
+
 # What error messages and readiness reports call each table.
 LABELS = {
     "sites": "site settings",

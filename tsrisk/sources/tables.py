@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tsrisk.errors import MissingColumnsError, MissingInputError
-from tsrisk.sources.schemas import LABELS, SCHEMAS
+from tsrisk.sources.schemas import LABELS, OPTIONAL_HISTORY_COLUMNS, SCHEMAS
 from tsrisk.storage import exists
 
 
@@ -55,34 +55,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
-def read_history(
-    spark: SparkSession, data_dir: str, history_path: str | None = None, check_columns: bool = False
-) -> DataFrame:
-    """The hourly history: `site_hours`, or the table at `history_path`, whose columns are always checked."""
-    if history_path is None:
-        if check_columns:
-            require_declared_columns(spark, data_dir, "site_hours")
-        return read_table(spark, data_dir, "site_hours")
-    require_inputs(spark, {LABELS["site_hours"]: history_path})
-    if history_path.endswith(".csv"):
-        return as_history(spark.read.csv(history_path, header=True, escape='"'))
-    return as_history(spark.read.parquet(history_path))
+def read_history(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """The hourly history: `site_hours` as declared, or whatever `open_history` finds at `history_path`."""
+    return open_history(spark, history_path) if history_path else read_table(spark, data_dir, "site_hours")
 
 
-def as_history(rows: DataFrame) -> DataFrame:
-    """Give any table of times, temperatures and demands the columns and types of `site_hours`.
+def open_history(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet or CSV table of times, temperatures and demands, with the columns and types of `site_hours`.
 
-    The time may be called `timestamp`. A table without names is one series. Without a `row_id`, a hash of the
-    location and time stands in, so the table must then hold each of a site's hours once, as a combined table does.
+    The time may be called `timestamp`, and calendar columns are kept if present. A table without names is one
+    series. Without a `row_id` a hash of location and time stands in, so each of a site's hours should then occur
+    once, as in a combined table.
     """
+    label = LABELS["site_hours"]
+    require_inputs(spark, {label: path})
+    rows = spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
     rows = rows if "ts" in rows.columns else rows.withColumnRenamed("timestamp", "ts")
-    require_columns(rows, ["ts", "temp_f", "demand_mw"], LABELS["site_hours"])
-    typed = (
-        (F.col(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(SCHEMAS["site_hours"])
-    )
-    named = rows.select(*typed).where("ts IS NOT NULL").fillna("", ["location", "region"])
-    return named.withColumn("row_id", F.coalesce("row_id", F.xxhash64("location", "ts")))
+    require_columns(rows, ["ts", "temp_f", "demand_mw"], label)
+    for name, stand_in in (("location", F.lit("")), ("region", F.lit("")), ("row_id", F.xxhash64("location", "ts"))):
+        rows = rows if name in rows.columns else rows.withColumn(name, stand_in)
+    known = StructType.fromDDL(f"{SCHEMAS['site_hours']}, {OPTIONAL_HISTORY_COLUMNS}")
+    typed = [F.col(field.name).try_cast(field.dataType) for field in known if field.name in rows.columns]
+    return rows.select(typed).where("ts IS NOT NULL")
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

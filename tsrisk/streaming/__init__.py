@@ -1,6 +1,6 @@
 """The streaming jobs.
 
-Each reads tables of the data folder as file streams, keeps its outputs and checkpoint under `out_dir`, and returns
-its result table. Run again with the same `out_dir`, it goes on with the files that have landed since. By default a
-job stops once it has caught up; `Pace` makes it run on. Where order matters, files must land in that order.
+Each reads tables of the data folder as file streams, keeps its outputs and checkpoint in an `out_dir` of its own,
+and returns its result table. Run again with that folder, it goes on with the files that have landed since. By default
+a job stops once it has caught up; `Pace` makes it run on. Where order matters, files must land in that order.
 """
