@@ -13,6 +13,7 @@ from tsrisk.models.trees import Boosting, fit_forests, sum_of_trees
 from tsrisk.operators.features import FEATURES
 from tsrisk.operators.skew import BLOCK_ROWS_SETTING
 from tsrisk.plans import training
+from tsrisk.plans.dashboard import dashboard_current_conditions
 from tsrisk.plans.features import feature_table
 
 # Spark ML needs several jobs per tree, so the tests of cluster-wide fits grow fewer and larger-stepped trees.
@@ -174,6 +175,19 @@ class TestPerSite:
         rows = feature_table(spark, medium_data)
         assert_same_rows(predict_boosted(rows, forests, rows_per_piece=150), predict_boosted(rows, forests))
 
+    def test_views_can_serve_the_published_models(self, spark, medium_data, tmp_path):
+        sites = trainable_sites(medium_data)
+        training.model_save_reload_score(spark, medium_data, str(tmp_path))
+        conditions = dashboard_current_conditions(spark, medium_data, model_dir=f"{tmp_path}/site_models").collect()
+        assert {row.location for row in conditions if row.risk_level != "unknown"} == sites.keys()
+        assert len(conditions) > len(sites)
+        for row in conditions:
+            if row.location in sites:
+                intercept, weights = least_squares(split(sites[row.location])[0])
+                features = sites[row.location][list(FEATURES)].to_numpy(float)[-1]
+                features[5:9] = row.temp_f, row.temp_f, 0, 0
+                assert row.predicted_demand_mw == pytest.approx(intercept + weights @ features, abs=0.051)
+
     def test_a_site_too_large_for_a_task_is_fitted_on_the_cluster(self, spark, small_data, tmp_path, configure):
         sizes = {name: len(split(rows)[0]) for name, rows in trainable_sites(small_data).items()}
         configure(TASK_FIT_ROWS_SETTING, max(sizes.values()) - 1)

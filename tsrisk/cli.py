@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from tsrisk import plans, streaming
 from tsrisk.errors import JobRefused
 from tsrisk.session import build_session
-from tsrisk.sinks.tables import replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +43,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = job(build_session(options["master"]), options["data_dir"], **_arguments(job, options))
         if options["result"]:
-            result = replace_table(result, options["result"])
+            result.write.parquet(options["result"])
+            result = result.sparkSession.read.parquet(options["result"])
         result.show(options["show"], truncate=False)
     except JobRefused as refusal:
         logger.error("%s", refusal)
@@ -62,7 +62,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        command.add_argument("--result", metavar="PATH", help="also store the result there as a Parquet table")
+        command.add_argument("--result", metavar="PATH", help="also store the result as a new Parquet table")
         command.add_argument("--show", type=int, default=5, metavar="ROWS", help="result rows to print")
         for parameter in _optional_parameters(job):
             if dataclasses.is_dataclass(parameter.annotation):

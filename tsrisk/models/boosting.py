@@ -20,8 +20,10 @@ from tsrisk.models.arrow_batches import adjacent_groups, as_batches, as_matrix
 from tsrisk.models.trees import Boosting, fit_forests
 from tsrisk.operators.features import FEATURES, TARGET
 from tsrisk.operators.series import Series
+from tsrisk.operators.skew import block_count
+from tsrisk.parallel import side_by_side
 from tsrisk.sinks.tables import replace_table
-from tsrisk.storage import output_folder
+from tsrisk.storage import output_folder, pin
 
 BOOSTED = "GradientBoosting"
 FOREST_COLUMNS = """
@@ -48,7 +50,7 @@ def boosted_regressor(settings: Boosting) -> GBTRegressor:
 
 
 def fit_boosted_per_site(split: Series, settings: Boosting) -> DataFrame:
-    """One forest per site, fitted on its training rows."""
+    """One forest per site, fitted on its training rows at once and not again when it is read."""
     training = split.where("split = 'train'")
     sizes = training.aggregate(F.count("*").alias("train_rows"))
     spark = sizes.sparkSession
@@ -57,12 +59,16 @@ def fit_boosted_per_site(split: Series, settings: Boosting) -> DataFrame:
     ordinary_rows, huge_sites = sizes.agg(
         F.sum(F.when(fits_a_task, F.col("train_rows"))), F.count_if(~fits_a_task)
     ).first()
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((ordinary_rows or 0) / limit))
+    tasks = block_count(spark, ordinary_rows or 0)
     if not huge_sites:
         return _fit_in_tasks(training.to_frame(), training.order, tasks, settings)
     rows = training.join(sizes).to_frame()
-    ordinary = _fit_in_tasks(rows.where(fits_a_task), training.order, tasks, settings)
-    return ordinary.unionByName(_fit_on_cluster(rows.where(~fits_a_task), sizes.where(~fits_a_task), limit, settings))
+    ordinary, huge = side_by_side(
+        spark,
+        lambda: _fit_in_tasks(rows.where(fits_a_task), training.order, tasks, settings),
+        lambda: _fit_on_cluster(rows.where(~fits_a_task), sizes.where(~fits_a_task), settings),
+    )
+    return ordinary.unionByName(huge)
 
 
 def _fit_in_tasks(rows: DataFrame, order: list[str], tasks: int, settings: Boosting) -> DataFrame:
@@ -87,10 +93,10 @@ def _fit_in_tasks(rows: DataFrame, order: list[str], tasks: int, settings: Boost
     # The work is far greater than the rows' size suggests, so the number of tasks is stated. Hashing the name keeps
     # Spark from taking an earlier, coalesced shuffle by location for the same thing.
     by_site = rows.repartition(tasks, F.xxhash64("location")).sortWithinPartitions("location", *order)
-    return by_site.select("location", *columns).mapInArrow(fit, schema)
+    return pin(by_site.select("location", *columns).mapInArrow(fit, schema))
 
 
-def _fit_on_cluster(rows: DataFrame, sizes: DataFrame, rows_per_task: int, settings: Boosting) -> DataFrame:
+def _fit_on_cluster(rows: DataFrame, sizes: DataFrame, settings: Boosting) -> DataFrame:
     spark = rows.sparkSession
     folder = output_folder(spark)
     # Stored in site order, each site's rows can be read back without scanning those of the others.
@@ -98,17 +104,16 @@ def _fit_on_cluster(rows: DataFrame, sizes: DataFrame, rows_per_task: int, setti
     stored = replace_table(narrow.sortWithinPartitions("location"), f"{folder}/rows")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     for number, site in enumerate(sizes.toLocalIterator()):
-        own = repeatable(stored.where(F.col("location") == site.location), site.train_rows, rows_per_task)
+        own = repeatable(stored.where(F.col("location") == site.location), site.train_rows)
         model = boosted_regressor(settings).fit(assembler.transform(own))
         forest = {"location": site.location, **_as_forest(spark, model, f"{folder}/model-{number}")}
         spark.createDataFrame([forest], _SCHEMA).write.mode("append").parquet(f"{folder}/forests")
     return spark.read.schema(_SCHEMA).parquet(f"{folder}/forests")
 
 
-def repeatable(rows: DataFrame, count: int, rows_per_task: int = DEFAULT_TASK_FIT_ROWS) -> DataFrame:
+def repeatable(rows: DataFrame, count: int) -> DataFrame:
     """Lay rows out by their `position` alone, so that a seeded fit draws the same subsamples after any retry."""
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / rows_per_task))
-    return rows.repartition(tasks, "position").sortWithinPartitions("position")
+    return rows.repartition(block_count(rows.sparkSession, count), "position").sortWithinPartitions("position")
 
 
 def _as_forest(spark: SparkSession, model: GBTRegressionModel, path: str) -> dict:

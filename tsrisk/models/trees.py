@@ -38,33 +38,25 @@ def fit_forests(samples: Sequence[np.ndarray], settings: Boosting) -> list[dict]
     edges = np.stack([_bin_edges(sample[:, :-1], settings.bins) for sample in samples])
     binned = [(sample[:, :-1, None] > own).sum(axis=2) for sample, own in zip(samples, edges)]
     bins = np.ascontiguousarray(np.concatenate(binned).T)
-    cells = bins * len(bins) + np.arange(len(bins))[:, None]
     intercepts = np.array([sample[:, -1].mean() for sample in samples])
     residuals = np.concatenate([sample[:, -1] for sample in samples]) - intercepts[forest]
 
-    leaves = 2**settings.depth
-    split_features = np.zeros((len(samples), settings.trees, leaves - 1), dtype=np.int8)
-    split_values = np.zeros(split_features.shape)
-    leaf_values = np.zeros((len(samples), settings.trees, leaves))
-    every_row = np.arange(len(forest))
+    leaves = len(samples) * 2**settings.depth
+    trees = []
     for tree in range(settings.trees):
         chance = np.random.default_rng([settings.seed, tree]).random(max(sizes))
         drawn = np.flatnonzero(chance[position] < settings.subsample)
-        drawn_cells, drawn_residuals = cells.take(drawn, axis=1), np.tile(residuals[drawn], (len(bins), 1))
-        node = forest
-        for level in range(settings.depth):
-            width = 2**level
-            feature, edge = _best_splits(node[drawn], len(samples) * width, drawn_cells, drawn_residuals, settings.bins)
-            slots = np.s_[:, tree, width - 1 : 2 * width - 1]
-            split_features[slots] = feature.reshape(-1, width)
-            split_values[slots] = edges[np.arange(len(edge)) // width, feature, edge].reshape(-1, width)
-            node = 2 * node + (bins.take(feature[node] * len(forest) + every_row) > edge[node])
-        totals = np.bincount(node[drawn], drawn_residuals[0], len(samples) * leaves)
-        steps = settings.learning_rate * totals / np.maximum(np.bincount(node[drawn], minlength=len(totals)), 1)
-        leaf_values[:, tree] = steps.reshape(-1, leaves)
-        residuals -= steps[node]
-    forests = zip(intercepts, map(list, split_features), map(list, split_values), map(list, leaf_values))
-    return [dict(zip(("intercept", *TREE_ARRAYS), parts)) for parts in forests]
+        split_features, split_values, leaf = _grow(forest, bins, edges, drawn, residuals[drawn], settings.depth)
+        totals, rows = (np.bincount(leaf[drawn], weights, leaves) for weights in (residuals[drawn], None))
+        leaf_values = settings.learning_rate * totals / np.maximum(rows, 1)
+        residuals -= leaf_values[leaf]
+        trees.append((split_features, split_values, leaf_values.reshape(len(samples), -1)))
+
+    arrays = dict(zip(TREE_ARRAYS, map(np.stack, zip(*trees))))
+    return [
+        {"intercept": intercept, **{name: list(array[:, number]) for name, array in arrays.items()}}
+        for number, intercept in enumerate(intercepts)
+    ]
 
 
 def sum_of_trees(
@@ -96,6 +88,27 @@ def _bin_edges(features: np.ndarray, bins: int) -> np.ndarray:
     return edges
 
 
+def _grow(
+    forest: np.ndarray, bins: np.ndarray, edges: np.ndarray, drawn: np.ndarray, residuals: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One more tree per forest, split by the residuals of the drawn rows. `bins` has one row per feature.
+
+    Returns each forest's split features and split values, and every row's leaf, numbered across all forests.
+    """
+    forests, features, bin_count = edges.shape
+    cells = bins.take(drawn, axis=1) * features + np.arange(features)[:, None]
+    weights = np.tile(residuals, (features, 1))
+    every_row = np.arange(len(forest))
+    node, split_features, split_values = forest, [], []
+    for level in range(depth):
+        nodes = forests * 2**level
+        feature, edge = _best_splits(node[drawn], nodes, cells, weights, bin_count)
+        split_features.append(feature.astype(np.int8).reshape(forests, -1))
+        split_values.append(edges[np.arange(nodes) // 2**level, feature, edge].reshape(forests, -1))
+        node = 2 * node + (bins.take(feature[node] * len(forest) + every_row) > edge[node])
+    return np.hstack(split_features), np.hstack(split_values), node
+
+
 def _best_splits(
     node: np.ndarray, nodes: int, cells: np.ndarray, residuals: np.ndarray, bins: int
 ) -> tuple[np.ndarray, np.ndarray]:

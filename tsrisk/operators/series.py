@@ -53,7 +53,10 @@ class Blocks:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by `keys` and sorted by `order`, which must be unique within a key."""
+    """Rows grouped by `keys` and sorted by `order`, which must be unique within a key.
+
+    `short` holds the series that stay whole and `long` the others. `hidden` keys are left out of results.
+    """
 
     keys: list[str]
     order: list[str]
@@ -176,6 +179,7 @@ class Series:
         return self._windowed(columns, earlier_rows)
 
     def settled(self) -> Self:
+        """The same series, with blocks that can be read more than once. See `Blocks.settled`."""
         return replace(self, long=self.long and self.long.settled())
 
     def pinned(self) -> Self:

@@ -11,6 +11,7 @@ from tsrisk.storage import pin
 
 BLOCK_ROWS_SETTING = "spark.tsrisk.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
+LARGEST_UNCUT_ROWS = 5_000_000
 
 # Blocks grow rather than exceed this number, so it also bounds the busy keys and every table with a row per block.
 MAX_BLOCKS = 100_000
@@ -28,7 +29,8 @@ class BusyKeys:
 def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> BusyKeys | None:
     """The keys with more rows than a block holds, if there are any.
 
-    Unless the block size is set explicitly, a key that is no larger than an average task is left alone.
+    Unless the block size is set explicitly, a key that is no larger than an average task is left alone, up to
+    `LARGEST_UNCUT_ROWS`: cutting it would cost more than it saves.
     """
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).count()
@@ -38,7 +40,7 @@ def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> BusyKeys | None:
     limit = _block_rows(spark, total)
     if spark.conf.get(BLOCK_ROWS_SETTING, None) is None:
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        limit = max(limit, total // tasks)
+        limit = max(limit, min(total // tasks, LARGEST_UNCUT_ROWS))
     if largest <= limit:
         return None
     busy = pin(sizes.where(F.col("count") > limit))

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,10 @@ RECOMMENDED_SETTINGS = {
 }
 
 # A local session does all its work in one JVM, where throughput matters more than short pauses.
-LOCAL_SETTINGS = {"spark.driver.defaultJavaOptions": "-XX:+UseParallelGC"}
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
