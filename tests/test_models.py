@@ -3,7 +3,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, documents, expected, write_tables
+from tests.helpers import assert_same_rows, at, documents, expected, tuples, write_tables
 from tsrisk.errors import MissingInputError, NotEnoughDataError
 from tsrisk.models.boosting import TASK_FIT_ROWS_SETTING
 from tsrisk.models.pooled import load_pooled_model
@@ -101,6 +101,15 @@ class TestLinear:
             score = np.interp(demand, [0, *curves[name], 1.2 * curves[name][3]], [0, 30, 60, 80, 90, 100])
             assert [row.p95, row.predicted_demand_mw, row.risk_score] == close([curves[name][3], demand, score])
 
+    def test_constant_demand_gives_a_flat_model_without_a_curve(self, spark, tmp_path):
+        hours = [
+            {"row_id": hour, "location": "idle", "ts": at(hour), "temp_f": 70 + hour % 7, "demand_mw": 0.0}
+            for hour in range(124)
+        ]
+        data = write_tables(tmp_path, site_hours=hours)
+        assert tuples(training.linear_fit_per_site(spark, data)) == [("idle", 80, 0, [0] * 10, 0, 0, 0, None)]
+        assert training.model_save_reload_score(spark, data).isEmpty()
+
     def test_one_error_names_both_missing_parts_of_a_model(self, spark, tmp_path):
         with pytest.raises(MissingInputError, match=r"model artifact: .*\n- model metadata: "):
             load_models(spark, str(tmp_path))

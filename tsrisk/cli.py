@@ -49,6 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except JobRefused as refusal:
         logger.error("%s", refusal)
         return 1
+    except KeyboardInterrupt:
+        logger.info("Stopped.")
+        return 130
     return 0
 
 

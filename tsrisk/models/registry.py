@@ -52,19 +52,22 @@ def load_models(spark: SparkSession, model_dir: str) -> tuple[DataFrame, DataFra
 
 
 def load_thresholds(spark: SparkSession, model_dir: str) -> DataFrame:
-    """Each document's break points and demand range, with defaults for what it lacks. No folder, no rows."""
+    """Each document's break points and demand range, with defaults for what it lacks. No folder, no rows.
+
+    `defaults_used` counts these defaults. A curve is `flat` if its first and last stored break points are equal.
+    """
     documents = read_documents(spark, f"{model_dir}/metadata", _THRESHOLD_DOCUMENT)
     stored = documents.select("location", "saved_at", f"{_THRESHOLDS}.*", *DEFAULT_DEMAND_RANGE)
     ranges = {name: F.coalesce(name, F.lit(default)) for name, default in DEFAULT_DEMAND_RANGE.items()}
     completed = break_points() | ranges
     replaced = sum((~value.eqNullSafe(F.col(name))).cast("int") for name, value in completed.items())
     curve = F.array(*DEFAULT_BREAK_POINTS)
-    return stored.withColumns({**completed, "defaults_used": replaced}).withColumn(
+    return stored.withColumns({**completed, "defaults_used": replaced, "flat": F.expr("p50 <=> p95")}).withColumn(
         "ascending", curve == F.sort_array(curve)
     )
 
 
 def site_thresholds(sites: DataFrame, model_dir: str) -> DataFrame:
     """`load_thresholds` for every site, with the `status` `missing` where nothing is published for it."""
-    loaded = load_thresholds(sites.sparkSession, model_dir).selectExpr("'ok' AS status", "*")
+    loaded = load_thresholds(sites.sparkSession, model_dir).drop("flat").selectExpr("'ok' AS status", "*")
     return sites.select("location").join(loaded, "location", "left").fillna("missing", "status")

@@ -78,8 +78,11 @@ def fetch_temperature_by_mode(
     `mode` overrides the sites' own. The choice per site is saved under `provenance`; sites with an unknown mode
     get no rows and are named in a warning.
     """
-    sites, responses, snapshots = read_tables(spark, data_dir, "sites", "weather_responses", "tile_snapshots")
-    snapshots = pin(temperature.parse_snapshots(snapshots))
+    sites, responses, maps = read_tables(spark, data_dir, "sites", "weather_responses", "tile_snapshots")
+    pairs = temperature.archive_pairs(temperature.parse_archive(responses))
+    archive, snapshots = side_by_side(
+        spark, lambda: pin(temperature.archive_temperatures(pairs)), lambda: pin(temperature.parse_snapshots(maps))
+    )
     choices = fallback.choose_temperature_sources(sites, snapshots, mode)
     if save:
         out = output_folder(spark, out_dir)
@@ -88,11 +91,7 @@ def fetch_temperature_by_mode(
             lambda: replace_documents(choices.where("source IS NOT NULL"), f"{out}/provenance/temperature"),
             lambda: warn_about(choices.where("source IS NULL").select("location", "mode"), out, "unknown_modes"),
         )
-    pairs = temperature.archive_pairs(temperature.parse_archive(responses))
-    offers = {
-        fallback.ARCHIVE: temperature.archive_temperatures(pairs),
-        fallback.TILES: temperature.snapshot_temperatures(snapshots),
-    }
+    offers = {fallback.ARCHIVE: archive, fallback.TILES: temperature.snapshot_temperatures(snapshots)}
     chosen = fallback.rows_of_chosen_source(offers, choices, "location")
     return chosen.select(*TEMPERATURE_COLUMNS, "source", "fell_back")
 

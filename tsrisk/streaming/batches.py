@@ -86,8 +86,8 @@ class AppendedTable:
 class UniqueTable:
     """An appended table that takes each key only once, however much later a repeat comes.
 
-    It is stored by the day or month of `ts`, so a batch is compared only with the periods that it touches, and
-    nothing has to be kept in memory or forgotten behind a watermark.
+    It is stored by the day or month of `ts`, and a batch is compared only with the periods that it touches, from its
+    oldest time on. So nothing has to be kept in memory or forgotten behind a watermark.
     """
 
     spark: SparkSession
@@ -101,7 +101,9 @@ class UniqueTable:
         rows = rows.select(no_rows(self.spark, self.schema).columns)
         if exists(self.spark, self.path):
             rows = pin(rows)
-            earlier = self._read(periods_of(rows, self.period)).where(F.col("batch") < batch)
+            (oldest,) = rows.selectExpr("string(min(ts))").first()
+            could_match = (F.col("batch") < batch) & (F.col("ts") >= F.lit(oldest).cast("timestamp_ntz"))
+            earlier = self._read(periods_of(rows, self.period)).where(could_match)
             rows = rows.join(earlier, list(self.keys), "left_anti")
         new = pin(rows)
         placed = with_period(new, self.period).withColumn("batch", F.lit(batch))
