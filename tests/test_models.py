@@ -6,15 +6,17 @@ import pytest
 from tests.helpers import assert_same_rows, at, documents, expected, tuples, write_tables
 from tsrisk.errors import MissingInputError, NotEnoughDataError
 from tsrisk.models.boosting import TASK_FIT_ROWS_SETTING
-from tsrisk.models.pooled import load_pooled_model
+from tsrisk.models.pooled import Pool, load_pooled_model, save_pooled_model
 from tsrisk.models.prediction import predict, predict_boosted
-from tsrisk.models.registry import load_models
+from tsrisk.models.registry import load_models, save_metadata
 from tsrisk.models.trees import Boosting, fit_forests, sum_of_trees
-from tsrisk.operators.features import FEATURES
+from tsrisk.operators.features import FEATURES, steady_trends
 from tsrisk.operators.skew import BLOCK_ROWS_SETTING
 from tsrisk.plans import training
 from tsrisk.plans.dashboard import dashboard_current_conditions
 from tsrisk.plans.features import feature_table
+from tsrisk.plans.monitoring import agent_replay
+from tsrisk.sources.tables import read_history
 
 # Spark ML needs several jobs per tree, so the tests of cluster-wide fits grow fewer and larger-stepped trees.
 FEW_TREES = Boosting(trees=12, learning_rate=0.15)
@@ -222,6 +224,18 @@ class TestPooled:
         (metadata,) = documents(tmp_path / "pooled_model" / "metadata")
         assert (metadata["demand_max"], metadata["train_rows"]) == (rows["demand_mw"].max(), len(train))
 
+    @pytest.mark.parametrize("fit", [Pool.fit_linear, lambda pool: pool.fit_boosted(Boosting(trees=2))])
+    def test_the_monitor_can_serve_either_kind(self, spark, small_data, tmp_path, fit):
+        model = fit(Pool.of(read_history(spark, small_data)))
+        save_pooled_model(model, str(tmp_path))
+        save_metadata(spark.sql("SELECT 1e5 AS p50"), str(tmp_path))
+        replayed = agent_replay(spark, small_data, threshold=70, model_dir=str(tmp_path))
+        decisions = replayed.toPandas().set_index("row_id")
+        wanted = model.transform(feature_table(spark, small_data).withColumns(steady_trends()))
+        for row_id, demand in wanted.select("row_id", "prediction").collect():
+            served = decisions.loc[row_id, ["predicted_demand_mw", "risk_score"]].tolist()
+            assert served == pytest.approx([demand, 30 * demand / 1e5], abs=0.051)
+
     def test_predictions_are_accurate_and_blind_to_test_demand(self, spark, small_data, tmp_path):
         train, test = split(feature_rows(small_data))
         predicted = training.boosted_test_predictions(spark, small_data, boosting=FEW_TREES).toArrow()

@@ -18,7 +18,7 @@ from tsrisk.operators.percentiles import demand_thresholds
 from tsrisk.operators.series import Series
 from tsrisk.parallel import side_by_side
 from tsrisk.sources.tables import require_inputs
-from tsrisk.storage import pin
+from tsrisk.storage import exists, pin
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,15 @@ def save_pooled_model(model: PipelineModel, model_dir: str) -> None:
     model.write().overwrite().save(f"{model_dir}/model")
 
 
+def holds_pooled_model(spark: SparkSession, model_dir: str) -> bool:
+    return exists(spark, f"{model_dir}/model")
+
+
+def pooled_model_paths(model_dir: str) -> dict[str, str]:
+    return {"model artifact": f"{model_dir}/model", "model metadata": f"{model_dir}/metadata"}
+
+
 def load_pooled_model(spark: SparkSession, model_dir: str) -> PipelineModel:
     """The published model. Its `transform` adds a `prediction` to rows that have the ten features."""
-    require_inputs(spark, {"model artifact": f"{model_dir}/model", "model metadata": f"{model_dir}/metadata"})
+    require_inputs(spark, pooled_model_paths(model_dir))
     return PipelineModel.load(f"{model_dir}/model")

@@ -1,23 +1,28 @@
-"""Scoring with either the deployed model table or a folder of trained models."""
+"""Scoring in the same way with the deployed models, with trained per-site models or with the pooled one."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol, Self
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tsrisk.functions.numbers import is_finite
+from tsrisk.functions.risk import DEFAULT_BREAK_POINTS
+from tsrisk.models.pooled import holds_pooled_model, load_pooled_model, pooled_model_paths
 from tsrisk.models.prediction import score_with_trained
-from tsrisk.models.registry import load_models, model_paths
+from tsrisk.models.registry import load_models, load_thresholds, model_paths
+from tsrisk.operators.features import with_serving_features
 from tsrisk.operators.history import SITE
-from tsrisk.operators.scoring import apply_attached_model, servable
+from tsrisk.operators.scoring import RISK_COLUMNS, apply_attached_model, servable, with_risk
 from tsrisk.operators.series import Series
 from tsrisk.sources.tables import read_table, table_paths
 from tsrisk.storage import pin
 
 
 class Scorer(Protocol):
-    """One model per site, which adds predicted demand, risk score and level to rows with a time and temperature."""
+    """Adds predicted demand, risk score and level to rows with a time and temperature."""
 
     def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Score a few rows per site. Those of a site without a model are dropped, or kept at the level `unknown`."""
@@ -31,14 +36,15 @@ class Scorer(Protocol):
 
 @dataclass(frozen=True)
 class DeployedModels:
+    """The linear models of `site_models`, applied as column arithmetic."""
+
     models: DataFrame
 
     def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         return apply_attached_model(rows.join(self.models, "location", "left" if keep_unknown else "inner"))
 
     def score_series(self, rows: DataFrame, order: Sequence[str]) -> Series:
-        measured = Series.of(rows.where(is_finite("temp_f")), SITE, order, sized_by=rows)
-        return measured.join(self.models).transform(apply_attached_model)
+        return _measured_series(rows, order).join(self.models).transform(apply_attached_model)
 
     def frozen(self) -> Self:
         return DeployedModels(pin(self.models))
@@ -46,6 +52,8 @@ class DeployedModels:
 
 @dataclass(frozen=True)
 class TrainedModels:
+    """One published model per site, linear or boosted."""
+
     models: DataFrame
     thresholds: DataFrame
 
@@ -64,13 +72,41 @@ class TrainedModels:
         return TrainedModels(pin(self.models), pin(self.thresholds))
 
 
-def scorer_inputs(data_dir: str, model_dir: str | None) -> dict[str, str]:
+@dataclass(frozen=True)
+class PooledModel:
+    """One model and one curve for all sites, so none is unknown. Both are held in memory."""
+
+    model: PipelineModel
+    break_points: dict[str, float]
+
+    def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        curve = {name: F.lit(demand) for name, demand in self.break_points.items()}
+        predicted = self.model.transform(with_serving_features(rows)).withColumns(curve)
+        return with_risk(predicted, F.col("prediction")).select(*rows.columns, *RISK_COLUMNS)
+
+    def score_series(self, rows: DataFrame, order: Sequence[str]) -> Series:
+        return _measured_series(rows, order).transform(self.score_few)
+
+    def frozen(self) -> Self:
+        return self
+
+
+def scorer_inputs(spark: SparkSession, data_dir: str, model_dir: str | None) -> dict[str, str]:
     """What `load_scorer` needs, for a job that checks all its inputs at once."""
-    return model_paths(model_dir) if model_dir else table_paths(data_dir, "site_models")
+    if not model_dir:
+        return table_paths(data_dir, "site_models")
+    return pooled_model_paths(model_dir) if holds_pooled_model(spark, model_dir) else model_paths(model_dir)
 
 
 def load_scorer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Scorer:
-    """The trained models in `model_dir`, or else the deployed ones of the data folder."""
-    if model_dir:
+    """The pooled or per-site models that were published to `model_dir`, or else the data folder's deployed ones."""
+    if not model_dir:
+        return DeployedModels(servable(read_table(spark, data_dir, "site_models")))
+    if not holds_pooled_model(spark, model_dir):
         return TrainedModels(*load_models(spark, model_dir))
-    return DeployedModels(servable(read_table(spark, data_dir, "site_models")))
+    model = load_pooled_model(spark, model_dir)
+    return PooledModel(model, load_thresholds(spark, model_dir).select(*DEFAULT_BREAK_POINTS).first().asDict())
+
+
+def _measured_series(rows: DataFrame, order: Sequence[str]) -> Series:
+    return Series.of(rows.where(is_finite("temp_f")), SITE, order, sized_by=rows)

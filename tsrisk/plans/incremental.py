@@ -7,6 +7,7 @@ ledger and never from itself, so a merge that was stopped at any point can simpl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tsrisk.functions.numbers import finite_or_null
 from tsrisk.functions.times import calendar
 from tsrisk.operators.alignment import COMBINED_CALENDAR, align, hourly_demands, hourly_temperatures
 from tsrisk.operators.cleaning import DEMAND, TEMPERATURE, Feed
@@ -46,7 +47,7 @@ def merge_readings(
     counts in the row's values, or `kept`.
     """
     spark = sites.sparkSession
-    timed = [readings.where("ts IS NOT NULL") for readings in (temperatures, demands)]
+    temperatures, demands = (readings.where("ts IS NOT NULL") for readings in (temperatures, demands))
 
     def record(readings: DataFrame, feed: Feed) -> None:
         entries = with_period(readings, "day").withColumn("batch", F.lit(batch))
@@ -57,9 +58,9 @@ def merge_readings(
 
     touched, *_ = side_by_side(
         spark,
-        lambda: periods_of(timed[0].select("ts").union(timed[1].select("ts")), "day"),
-        lambda: record(timed[0], TEMPERATURE),
-        lambda: record(timed[1], DEMAND),
+        lambda: periods_of(temperatures.select("ts").union(demands.select("ts")), "day"),
+        lambda: record(temperatures, TEMPERATURE),
+        lambda: record(demands, DEMAND),
     )
     hours = pin(_merged_hours(ledger(TEMPERATURE, touched), ledger(DEMAND, touched), sites, batch))
     per_day = hours.groupBy("day").agg(F.bool_or("changed").alias("changed"), F.bool_or("remains").alias("remains"))
@@ -80,6 +81,7 @@ def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _merged_hours(temperatures: DataFrame, demands: DataFrame, sites: DataFrame, batch: int) -> DataFrame:
     """The combined rows with the batch's `action`, whether it `changed` them and whether each still `remains`."""
+    temperatures = temperatures.withColumn("temp_c", finite_or_null("temp_c"))
     temperature = _first_readings(temperatures, TEMPERATURE, batch, "temp_c", "source")
     demand = _first_readings(demands, DEMAND, batch, "region_source", "source")
     aligned = align(

@@ -212,7 +212,7 @@ def _setup(
     spark: SparkSession, data_dir: str, feed: str, out: str, threshold: float | None, model_dir: str | None
 ) -> tuple[Scorer, DataFrame]:
     """Check a monitor's inputs, name the sites that it has to refuse, and load models and settings once."""
-    require_inputs(spark, table_paths(data_dir, feed, "sites") | scorer_inputs(data_dir, model_dir))
+    require_inputs(spark, table_paths(data_dir, feed, "sites") | scorer_inputs(spark, data_dir, model_dir))
     sites = read_table(spark, data_dir, "sites")
     scorer, settings, _ = side_by_side(
         spark,
