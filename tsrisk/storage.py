@@ -1,14 +1,19 @@
 """Where jobs keep their results and intermediate data, on any file system that Spark can reach."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tsrisk.errors import InvalidSettingError
 
+logger = logging.getLogger(__name__)
+
+type Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without `spark.checkpoint.dir`."""
@@ -18,13 +23,17 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise InvalidSettingError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tsrisk-"))
+    context.setCheckpointDir(_create_until_exit(spark, f"file://{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
-    """The folder that the caller chose, or else a new one inside the shared folder."""
-    return out_dir or f"{shared_folder(spark)}/tsrisk-{uuid.uuid4().hex}"
+    """The folder that the caller chose, or else a new one inside the shared folder, whose path is logged."""
+    if out_dir:
+        return out_dir
+    folder = f"{shared_folder(spark)}/tsrisk-{uuid.uuid4().hex}"
+    logger.info("No output folder was given; this job writes to %s", folder)
+    return folder
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -35,6 +44,26 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like `pin`, but as a Parquet table: later steps know its true size and read only the columns they need.
+
+    The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    return _write_inside(_create_until_exit(spark, shared_folder(spark)), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `store` for intermediate results, whose tables are removed as soon as the block ends."""
+    folder = _create_until_exit(spark, shared_folder(spark))
+    try:
+        yield lambda rows: _write_inside(folder, rows)
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several outputs are written from them."""
@@ -60,6 +89,21 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def _create_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a folder under a new random name, and have it removed when the application ends."""
+    folder = f"{parent}/tsrisk-scratch-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def _write_inside(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
