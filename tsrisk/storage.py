@@ -14,6 +14,8 @@ logger = logging.getLogger(__name__)
 
 type Store = Callable[[DataFrame], DataFrame]
 
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without `spark.checkpoint.dir`."""
@@ -99,9 +101,15 @@ def _create_until_exit(spark: SparkSession, parent: str) -> str:
 
 
 def _write_inside(folder: str, rows: DataFrame) -> DataFrame:
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Once the table is written, the shuffles behind it are of no further use, so Spark is told to drop them."""
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
+    spark.conf.set(_DROP_FINISHED_SHUFFLES, True)
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _resolve(spark: SparkSession, path: str):
