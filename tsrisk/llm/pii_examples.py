@@ -13,6 +13,7 @@ from tsrisk.llm.pii_features import KEYWORDS
 
 _DATES = ["##/##/19##", "19##-##-##", "##.##.19##", "& ##, 19##", "# & 19##", "## & 19##", "#/##/19##"]
 _KEYS = ["%" * 32, "%" * 40, "%" * 64, "*#" * 12, "*#" * 20]
+_LONG_NUMBERS = ["#" * 9, "#" * 12, "#" * 15, "#" * 16, "#### #### #### ####", "####-####-####-####"]
 
 # For each kind: the contexts in which it occurs, and the patterns of its values.
 ENTITIES = {
@@ -20,10 +21,8 @@ ENTITIES = {
         ['token = "{}"', "token: {}", "api_key={}", "secret_key = '{}'", "password: {}", "password is {}", "Bearer {}"],
         [*_KEYS, "sk-" + "*#" * 12, "~_" + "*#" * 16, "`##~", "~###"],
     ),
-    "account_number": (
-        ["{}", "{}", "account {}", "card number {}", "IBAN: {}"],
-        ["#" * 16, "#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "^^## #### #### #### #### ##"],
-    ),
+    "account_number": (["account {}", "account no. {}", "card number {}", "card: {}", "passport {}"], _LONG_NUMBERS),
+    "iban": (["{}", "IBAN: {}", "pay to {}"], ["^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##"]),
     "local_phone": (
         ["{}", "call {}", "phone: {}", "Tel. {}", "reach me on {}"],
         ["(###) ###-####", "###-###-####", "###.###.####", "### #### ####", "##### ######", "## ## ## ## ##"],
@@ -45,7 +44,8 @@ HARMLESS = [
     (["{}", "version {}", "Version {}", "^^ ^^-^^ {}", "^^^ {}", "section {}", "v{}"], ["#", "#.#", "#.#.#", "#.##.#"]),
     (["{}", "on {}", "published {}", "updated on {}", "date: {}", "deadline is {}"], [*_DATES, "19##", "19##-20##"]),
     (["{}", "${}", "{} km", "page {}", "about {} ~", "{} `", "({})"], ["#", "##", "###", "####", "#,###", "##.##"]),
-    (["{}", "order {}", "ISBN {}", "id={}"], ["######", "########", "#,###,###", "##:##", "##:##:##", "###-#-##-######-#"]),
+    (["{}", "order {}", "ISBN {}", "id={}"], ["#" * 6, "#,###,###", "##:##", "##:##:##", "###-#-##-######-#"]),
+    (["{}", "{}", "tracking {}", "serial number {}"], _LONG_NUMBERS),
     (["{}", "commit {}", "sha256: {}", 'checksum = "{}"', "model {}"], [*_KEYS, "%" * 7, "^^###", "~#", "##~"]),
     (["{}"], ["the key ~", "key is ~", "a token of ~", "name of `", "the name ~", "secret ~", "a dot ~", "## ms", "at ~"]),
     (["{}"], ["# # # # # #", "## ## ###", "#, #, ##, ##", "###.###.###.###", "#.#.#.#.#", "#-#", "#/#", "-##.####"]),
