@@ -41,8 +41,8 @@ class UnigramCounter:
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool, normaliser: SentencePieceProcessor = None):
-        if not scores or any(re.search("[^ ] ", piece) for piece in scores):
-            raise InvalidSettingError("The vocabulary needs pieces, and none may reach from one word into the next.")
+        if " " not in scores or any(re.search("[^ ] ", piece) for piece in scores):
+            raise InvalidSettingError("A space must be a piece, and no piece may reach from one word into the next.")
         self.pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             self.pieces.add_word(piece, (len(piece), score))
@@ -54,7 +54,11 @@ class UnigramCounter:
 
     @classmethod
     def from_sentencepiece(cls, model_path: str) -> "UnigramCounter":
-        """The pieces, scores and normalisation rules of a SentencePiece model file, read as a unigram model."""
+        """The pieces, scores and normalisation rules of a SentencePiece model file, read as a unigram model.
+
+        The scores of a BPE model are its negated merge ranks. It is counted as the unigram model with those scores,
+        which is not how its own encoder cuts a text.
+        """
         model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
         ids = range(model.get_piece_size())
         special = model.is_control, model.is_unknown, model.is_unused, model.is_byte
