@@ -5,12 +5,12 @@ import pytest
 
 from tests.helpers import assert_same_rows, at, documents, expected, tuples, write_tables
 from tsrisk.errors import MissingInputError, NotEnoughDataError
-from tsrisk.models.boosting import TASK_FIT_ROWS_SETTING
+from tsrisk.models.boosting import TASK_FIT_ROWS_SETTING, fit_boosted
 from tsrisk.models.pooled import Pool, load_pooled_model, save_pooled_model
 from tsrisk.models.prediction import predict, predict_boosted
 from tsrisk.models.registry import load_models, save_metadata
 from tsrisk.models.trees import Boosting, fit_forests, sum_of_trees
-from tsrisk.operators.features import FEATURES, steady_trends
+from tsrisk.operators.features import FEATURES, feature_series, split_per_site, steady_trends
 from tsrisk.operators.skew import BLOCK_ROWS_SETTING
 from tsrisk.plans import training
 from tsrisk.plans.dashboard import dashboard_current_conditions
@@ -18,8 +18,9 @@ from tsrisk.plans.features import feature_table
 from tsrisk.plans.monitoring import agent_replay
 from tsrisk.sources.tables import read_history
 
-# Spark ML needs several jobs per tree, so the tests of cluster-wide fits grow fewer and larger-stepped trees.
+# A block-wise fit needs several jobs per tree, so its tests grow fewer and larger-stepped trees.
 FEW_TREES = Boosting(trees=12, learning_rate=0.15)
+TWO_TREES = Boosting(trees=2)
 PERCENTS = [50, 60, 70, 75, 80, 85, 90, 95, 99]
 
 
@@ -199,10 +200,20 @@ class TestPerSite:
                 features[5:9] = row.temp_f, row.temp_f, 0, 0
                 assert row.predicted_demand_mw == pytest.approx(intercept + weights @ features, abs=0.051)
 
-    def test_a_site_too_large_for_a_task_is_fitted_on_the_cluster(self, spark, small_data, tmp_path, configure):
+    def test_sites_fitted_in_blocks_get_the_very_same_models(self, spark, small_data, tmp_path, configure):
+        def train(out):
+            results = training.train_and_publish_per_site(spark, small_data, str(out), boosting=FEW_TREES)
+            forests = fit_boosted(split_per_site(feature_series(read_history(spark, small_data))).to_frame(), TWO_TREES)
+            return results.toArrow(), results.collect(), tuples(forests)
+
         sizes = {name: len(split(rows)[0]) for name, rows in trainable_sites(small_data).items()}
-        configure(TASK_FIT_ROWS_SETTING, max(sizes.values()) - 1)
-        results = training.train_and_publish_per_site(spark, small_data, str(tmp_path), boosting=FEW_TREES).collect()
+        whole, _, whole_forests = train(tmp_path / "whole")
+        configure(TASK_FIT_ROWS_SETTING, min(sizes.values()))
+        configure(BLOCK_ROWS_SETTING, 500)
+        in_blocks, results, block_forests = train(tmp_path)
+        assert len(set(sizes.values())) > 2
+        assert block_forests == whole_forests
+        assert_same_rows(in_blocks, whole)
         assert self.check_published(spark, small_data, tmp_path, results)[max(sizes, key=sizes.get)] < 0.7
 
 
@@ -210,7 +221,7 @@ class TestPooled:
     def test_both_models_beat_the_mean_and_the_winner_loads(self, spark, small_data, tmp_path):
         rows = feature_rows(small_data)
         train, test = split(rows)
-        result = training.train_and_publish_pooled(spark, small_data, str(tmp_path), boosting=FEW_TREES)
+        result = training.train_and_publish_pooled(spark, small_data, str(tmp_path))
         boosted, linear = result.orderBy("model_type").collect()
         assert linear.rmse == boosted.linear_rmse == close(rmse(linear_errors(train, test)))
         assert linear.baseline_rmse == close(rmse(test["demand_mw"] - train["demand_mw"].mean()))
@@ -224,10 +235,10 @@ class TestPooled:
         (metadata,) = documents(tmp_path / "pooled_model" / "metadata")
         assert (metadata["demand_max"], metadata["train_rows"]) == (rows["demand_mw"].max(), len(train))
 
-    @pytest.mark.parametrize("fit", [Pool.fit_linear, lambda pool: pool.fit_boosted(Boosting(trees=2))])
+    @pytest.mark.parametrize("fit", [Pool.fit_linear, lambda pool: pool.fit_boosted(TWO_TREES)])
     def test_the_monitor_can_serve_either_kind(self, spark, small_data, tmp_path, fit):
         model = fit(Pool.of(read_history(spark, small_data)))
-        save_pooled_model(model, str(tmp_path))
+        save_pooled_model(spark, model, str(tmp_path))
         save_metadata(spark.sql("SELECT 1e5 AS p50"), str(tmp_path))
         replayed = agent_replay(spark, small_data, threshold=70, model_dir=str(tmp_path))
         decisions = replayed.toPandas().set_index("row_id")
@@ -238,7 +249,7 @@ class TestPooled:
 
     def test_predictions_are_accurate_and_blind_to_test_demand(self, spark, small_data, tmp_path):
         train, test = split(feature_rows(small_data))
-        predicted = training.boosted_test_predictions(spark, small_data, boosting=FEW_TREES).toArrow()
+        predicted = training.boosted_test_predictions(spark, small_data).toArrow()
         errors = predicted["predicted_demand_mw"].to_numpy() - predicted["demand_mw"].to_numpy()
         assert sorted(predicted["row_id"].to_pylist()) == sorted(test["row_id"])
         assert rmse(errors) <= 0.9 * rmse(test["demand_mw"] - train["demand_mw"].mean())
@@ -246,7 +257,7 @@ class TestPooled:
         history = pq.read_table(f"{small_data}/site_hours.parquet").to_pandas()
         history.loc[history["row_id"].isin(test["row_id"]), "demand_mw"] = 1.0
         altered = write_tables(tmp_path, site_hours=pa.Table.from_pandas(history).to_pylist())
-        again = training.boosted_test_predictions(spark, altered, boosting=FEW_TREES)
+        again = training.boosted_test_predictions(spark, altered)
         assert_same_rows(again.drop("demand_mw"), predicted.drop("demand_mw"))
 
     def test_the_learning_curve_falls(self, spark, small_data):
@@ -256,6 +267,16 @@ class TestPooled:
         assert last.train_rmse < first.train_rmse < first.baseline_rmse
         assert (first.is_best, last.is_best) == (first.test_rmse <= last.test_rmse, last.test_rmse < first.test_rmse)
 
+    def test_the_full_curve_is_that_of_the_per_site_booster(self, spark, small_data):
+        train, test = split(feature_rows(small_data))
+        (forest,) = fit_forests([train[[*FEATURES, "demand_mw"]].to_numpy(float)], Boosting())
+        errors = forest_predictions(forest, test[list(FEATURES)].to_numpy(float)) - test["demand_mw"]
+        curve = training.boosting_learning_curve(spark, small_data).orderBy("trees").collect()
+        assert [row.trees for row in curve] == list(range(10, 201, 10))
+        assert curve[-1].test_rmse == pytest.approx(rmse(errors), rel=0.02)
+        assert curve[0].train_rmse > 0.95**10 * curve[0].baseline_rmse
+        assert all(later.train_rmse < earlier.train_rmse for earlier, later in zip(curve, curve[1:]))
+
     def test_too_little_history_is_refused(self, spark, small_data, tmp_path):
         data = write_tables(tmp_path, site_hours=pq.read_table(f"{small_data}/site_hours.parquet")[:40].to_pylist())
         with pytest.raises(NotEnoughDataError, match="at least 100 feature rows"):

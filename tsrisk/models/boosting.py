@@ -1,78 +1,60 @@
 """Boosted demand models, one per site.
 
-Spark ML spreads one fit over the whole cluster and needs hundreds of jobs for it, which suits a huge site and is
-hopeless for thousands of ordinary ones. So sites that fit in a task are fitted side by side inside tasks, and each
-of the others gets the cluster to itself. Both ways use all of a site's training rows and give the same kind of row.
+There is one algorithm, that of `models.trees`, and two ways to run it. Sites that fit in a task are fitted side by
+side inside tasks. Longer ones are cut into blocks whose histograms are added up, for all such sites in the same jobs.
+Both use every training row and give the same forest, bit for bit, on a cluster of any size.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tsrisk.models.arrow_batches import adjacent_groups, as_batches, as_matrix
+from tsrisk.models.block_boosting import fit_in_blocks
 from tsrisk.models.trees import Boosting, fit_forests
 from tsrisk.operators.features import FEATURES, TARGET
-from tsrisk.operators.series import Series
-from tsrisk.operators.skew import block_count
+from tsrisk.operators.history import SITE
+from tsrisk.operators.skew import attach, block_count
 from tsrisk.parallel import side_by_side
-from tsrisk.sinks.tables import replace_table
-from tsrisk.storage import output_folder, pin
+from tsrisk.storage import pin, store
 
 BOOSTED = "GradientBoosting"
 FOREST_COLUMNS = """
     split_features array<array<tinyint>>, split_values array<array<double>>, leaf_values array<array<double>>"""
 
+# A block-wise fit needs a job for each level of each tree, and a task fits this many rows in a fraction of that time.
 TASK_FIT_ROWS_SETTING = "spark.tsrisk.taskFitRows"
-DEFAULT_TASK_FIT_ROWS = 500_000
+DEFAULT_TASK_FIT_ROWS = 250_000
 
 _SCHEMA = f"location string, intercept double, {FOREST_COLUMNS}"
 _ROWS_FITTED_TOGETHER = 4_000
 
 
-def boosted_regressor(settings: Boosting) -> GBTRegressor:
-    return GBTRegressor(
-        labelCol=TARGET,
-        lossType="squared",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.subsample,
-        maxBins=settings.bins,
-        seed=settings.seed,
-    )
-
-
-def fit_boosted_per_site(split: Series, settings: Boosting) -> DataFrame:
-    """One forest per site, fitted on its training rows at once and not again when it is read."""
-    training = split.where("split = 'train'")
-    sizes = training.aggregate(F.count("*").alias("train_rows"))
-    spark = sizes.sparkSession
+def fit_boosted(training: DataFrame, settings: Boosting) -> DataFrame:
+    """One forest per `location`, fitted at once. Each location's rows are numbered by `position`, from 1."""
+    spark, schema = training.sparkSession, StructType.fromDDL(_SCHEMA)
+    rows = training.select("location", "position", *FEATURES, TARGET)
+    sizes = rows.groupBy("location").count()
     limit = int(spark.conf.get(TASK_FIT_ROWS_SETTING, str(DEFAULT_TASK_FIT_ROWS)))
-    fits_a_task = F.col("train_rows") <= limit
-    ordinary_rows, huge_sites = sizes.agg(
-        F.sum(F.when(fits_a_task, F.col("train_rows"))), F.count_if(~fits_a_task)
-    ).first()
-    tasks = block_count(spark, ordinary_rows or 0)
-    if not huge_sites:
-        return _fit_in_tasks(training.to_frame(), training.order, tasks, settings)
-    rows = training.join(sizes).to_frame()
-    ordinary, huge = side_by_side(
+    is_long = F.col("count") > limit
+    short_rows, long_sites = sizes.agg(F.sum(F.when(~is_long, F.col("count"))), F.count_if(is_long)).first()
+    tasks = block_count(spark, short_rows or 0)
+    if not long_sites:
+        return _fit_in_tasks(rows, tasks, settings, schema)
+    marked = attach(rows, store(sizes.where(is_long)), SITE, "left")
+    short, long = side_by_side(
         spark,
-        lambda: _fit_in_tasks(rows.where(fits_a_task), training.order, tasks, settings),
-        lambda: _fit_on_cluster(rows.where(~fits_a_task), sizes.where(~fits_a_task), settings),
+        lambda: _fit_in_tasks(marked.where("count IS NULL").drop("count"), tasks, settings, schema),
+        lambda: fit_in_blocks(marked.where("count IS NOT NULL"), limit, settings, schema),
     )
-    return ordinary.unionByName(huge)
+    return short.unionByName(long)
 
 
-def _fit_in_tasks(rows: DataFrame, order: list[str], tasks: int, settings: Boosting) -> DataFrame:
-    schema = StructType.fromDDL(_SCHEMA)
+def _fit_in_tasks(rows: DataFrame, tasks: int, settings: Boosting, schema: StructType) -> DataFrame:
     columns = [*FEATURES, TARGET]
 
     def sets_of_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -92,46 +74,5 @@ def _fit_in_tasks(rows: DataFrame, order: list[str], tasks: int, settings: Boost
 
     # The work is far greater than the rows' size suggests, so the number of tasks is stated. Hashing the name keeps
     # Spark from taking an earlier, coalesced shuffle by location for the same thing.
-    by_site = rows.repartition(tasks, F.xxhash64("location")).sortWithinPartitions("location", *order)
-    return pin(by_site.select("location", *columns).mapInArrow(fit, schema))
-
-
-def _fit_on_cluster(rows: DataFrame, sizes: DataFrame, settings: Boosting) -> DataFrame:
-    spark = rows.sparkSession
-    folder = output_folder(spark)
-    # Stored in site order, each site's rows can be read back without scanning those of the others.
-    narrow = rows.select("location", "position", *FEATURES, TARGET)
-    stored = replace_table(narrow.sortWithinPartitions("location"), f"{folder}/rows")
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    for number, site in enumerate(sizes.toLocalIterator()):
-        own = repeatable(stored.where(F.col("location") == site.location), site.train_rows)
-        model = boosted_regressor(settings).fit(assembler.transform(own))
-        forest = {"location": site.location, **_as_forest(spark, model, f"{folder}/model-{number}")}
-        spark.createDataFrame([forest], _SCHEMA).write.mode("append").parquet(f"{folder}/forests")
-    return spark.read.schema(_SCHEMA).parquet(f"{folder}/forests")
-
-
-def repeatable(rows: DataFrame, count: int) -> DataFrame:
-    """Lay rows out by their `position` alone, so that a seeded fit draws the same subsamples after any retry."""
-    return rows.repartition(block_count(rows.sparkSession, count), "position").sortWithinPartitions("position")
-
-
-def _as_forest(spark: SparkSession, model: GBTRegressionModel, path: str) -> dict:
-    """A Spark ML ensemble in the layout of `models.trees`. Its saved form is the public way to its nodes."""
-    model.save(path)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
-    forest = {"intercept": 0.0, "split_features": [], "split_values": [], "leaf_values": []}
-    for tree, weight in enumerate(model.treeWeights):
-        level, features, values = [nodes[tree, 0]], [], []
-        for _ in range(model.getMaxDepth()):
-            below = []
-            for node in level:
-                is_leaf = node.leftChild < 0
-                features.append(0 if is_leaf else node.split.featureIndex)
-                values.append(math.inf if is_leaf else node.split.leftCategoriesOrThreshold[0])
-                below += [node, node] if is_leaf else [nodes[tree, node.leftChild], nodes[tree, node.rightChild]]
-            level = below
-        forest["split_features"].append(features)
-        forest["split_values"].append(values)
-        forest["leaf_values"].append([weight * node.prediction for node in level])
-    return forest
+    by_site = rows.repartition(tasks, F.xxhash64("location")).sortWithinPartitions("location", "position")
+    return pin(by_site.drop("position").mapInArrow(fit, schema))

@@ -1,26 +1,71 @@
-"""One model for all sites together, fitted on the whole cluster and kept as a Spark ML `PipelineModel`."""
+"""One model for all sites together: their rows are fitted as if they were those of a single, very long site."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsrisk.errors import NotEnoughDataError
-from tsrisk.models.boosting import BOOSTED, boosted_regressor, repeatable
+from tsrisk.models.arrow_batches import as_matrix
+from tsrisk.models.boosting import BOOSTED, fit_boosted
 from tsrisk.models.linear import LINEAR, fit_linear
 from tsrisk.models.metrics import baseline_rmse, error_metrics, with_winner
-from tsrisk.models.trees import Boosting
+from tsrisk.models.registry import MODEL_SCHEMA
+from tsrisk.models.trees import TREE_ARRAYS, Boosting, reached_leaves, sum_of_trees
 from tsrisk.operators.features import FEATURES, MIN_FEATURE_ROWS, TARGET, split_pooled
 from tsrisk.operators.percentiles import demand_thresholds
 from tsrisk.operators.series import Series
 from tsrisk.parallel import side_by_side
+from tsrisk.sinks.tables import replace_table
 from tsrisk.sources.tables import require_inputs
 from tsrisk.storage import exists, pin
 
 
+@dataclass(frozen=True)
+class PooledFit:
+    """A fitted model as one row of `MODEL_SCHEMA`.
+
+    It takes unscaled features: the scaling is folded into a linear model's weights, and changes no tree.
+    """
+
+    fields: dict
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add a `prediction` to rows that have the ten features."""
+        intercept = F.lit(self.fields["intercept"])
+        if self.fields["model_type"] == LINEAR:
+            terms = (weight * F.col(name) for weight, name in zip(self.fields["weights"], FEATURES))
+            return rows.withColumn("prediction", sum(terms, intercept))
+        forest = self._forest()
+
+        def all_trees(*features: pa.Array) -> pa.Array:
+            return pa.array(sum_of_trees(as_matrix(pa.table(features, FEATURES), FEATURES), *forest))
+
+        return rows.withColumn("prediction", intercept + F.arrow_udf(all_trees, "double")(*FEATURES))
+
+    def rmse_by_trees(self, rows: DataFrame) -> list[float]:
+        """A boosted model's error on the rows when only its first 1, 2, 3, … trees predict, all from one pass."""
+        intercept, forest = self.fields["intercept"], self._forest()
+
+        def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for sample in (as_matrix(batch, [*FEATURES, TARGET]) for batch in batches):
+                for some, leaves in reached_leaves(sample, *forest):
+                    squares = np.square(intercept + leaves.cumsum(axis=1) - sample[some, -1:]).sum(axis=0)
+                    trees, counts = np.arange(len(squares)), np.full(len(squares), len(leaves))
+                    yield pa.record_batch({"tree": trees, "squares": squares, "rows": counts})
+
+        sums = rows.select(*FEATURES, TARGET).mapInArrow(squared_errors, "tree bigint, squares double, rows bigint")
+        errors = sums.groupBy("tree").agg(F.expr("sqrt(sum(squares) / sum(rows))"))
+        return [rmse for _, rmse in sorted(errors.collect())]
+
+    def _forest(self) -> list[np.ndarray]:
+        return [np.array(self.fields[name]) for name in TREE_ARRAYS]
+
+
 @dataclass(frozen=True)
 class Pool:
     """All sites' feature rows, split by time. Fits see only the training part."""
@@ -50,24 +95,15 @@ class Pool:
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
-    def fit_linear(self) -> PipelineModel:
-        """Least squares as for a single site, with the scaling folded into the weights.
-
-        Spark ML's own solver only approximates the fit when features are collinear.
-        """
+    def fit_linear(self) -> PooledFit:
         model = fit_linear(self.train, []).first()
-        terms = [f"{model.intercept!r}D", *(f"{weight!r}D * {name}" for weight, name in zip(model.weights, FEATURES))]
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS prediction FROM __THIS__")])
-
-    def fit_boosted(self, settings: Boosting) -> PipelineModel:
-        stages = [
-            VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
-            StandardScaler(inputCol="unscaled", outputCol="features", withMean=True, withStd=True),
-            boosted_regressor(settings),
-        ]
-        return Pipeline(stages=stages).fit(repeatable(self.train, self.train_rows))
-
-    def compare_models(self, settings: Boosting) -> tuple[PipelineModel, DataFrame]:
+        return PooledFit({"model_type": LINEAR, "intercept": model.intercept, "weights": model.weights})
+
+    def fit_boosted(self, settings: Boosting) -> PooledFit:
+        model = fit_boosted(self.train.withColumn("location", F.lit("")), settings).first()
+        return PooledFit({"model_type": BOOSTED, **model.asDict()})
+
+    def compare_models(self, settings: Boosting) -> tuple[PooledFit, DataFrame]:
         """Fit both kinds of model. Returns the winner, and one row of facts to publish with it."""
         demands = self.rows.select("position", TARGET)
         linear, boosted, thresholds = side_by_side(
@@ -91,15 +127,8 @@ class Pool:
         return models[facts.first().model_type], facts
 
 
-def rmse_by_trees(boosted: PipelineModel, rows: DataFrame) -> list[float]:
-    """The error on the rows when only the first 1, 2, 3, … trees predict, all from one pass."""
-    *preparation, ensemble = boosted.stages
-    prepared = PipelineModel(preparation).transform(rows)
-    return [mean_square**0.5 for mean_square in ensemble.evaluateEachIteration(prepared, "squared")]
-
-
-def save_pooled_model(model: PipelineModel, model_dir: str) -> None:
-    model.write().overwrite().save(f"{model_dir}/model")
+def save_pooled_model(spark: SparkSession, model: PooledFit, model_dir: str) -> None:
+    replace_table(spark.createDataFrame([model.fields], MODEL_SCHEMA), f"{model_dir}/model")
 
 
 def holds_pooled_model(spark: SparkSession, model_dir: str) -> bool:
@@ -110,7 +139,6 @@ def pooled_model_paths(model_dir: str) -> dict[str, str]:
     return {"model artifact": f"{model_dir}/model", "model metadata": f"{model_dir}/metadata"}
 
 
-def load_pooled_model(spark: SparkSession, model_dir: str) -> PipelineModel:
-    """The published model. Its `transform` adds a `prediction` to rows that have the ten features."""
+def load_pooled_model(spark: SparkSession, model_dir: str) -> PooledFit:
     require_inputs(spark, pooled_model_paths(model_dir))
-    return PipelineModel.load(f"{model_dir}/model")
+    return PooledFit(spark.read.schema(MODEL_SCHEMA).parquet(f"{model_dir}/model").first().asDict())

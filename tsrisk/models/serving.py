@@ -4,18 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol, Self
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsrisk.functions.numbers import is_finite
 from tsrisk.functions.risk import DEFAULT_BREAK_POINTS
-from tsrisk.models.pooled import holds_pooled_model, load_pooled_model, pooled_model_paths
+from tsrisk.models.linear import LINEAR
+from tsrisk.models.pooled import PooledFit, holds_pooled_model, load_pooled_model, pooled_model_paths
 from tsrisk.models.prediction import score_with_trained
 from tsrisk.models.registry import load_models, load_thresholds, model_paths
 from tsrisk.operators.features import with_serving_features
 from tsrisk.operators.history import SITE
-from tsrisk.operators.scoring import RISK_COLUMNS, apply_attached_model, servable, with_risk
+from tsrisk.operators.scoring import RISK_COLUMNS, apply_attached_model, score, servable, with_risk
 from tsrisk.operators.series import Series
 from tsrisk.sources.tables import read_table, table_paths
 from tsrisk.storage import pin
@@ -24,6 +24,9 @@ from tsrisk.storage import pin
 class Scorer(Protocol):
     """Adds predicted demand, risk score and level to rows with a time and temperature."""
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Score any number of rows per site. Rows that can't be scored are dropped."""
+
     def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Score a few rows per site. Those of a site without a model are dropped, or kept at the level `unknown`."""
 
@@ -33,6 +36,9 @@ class Scorer(Protocol):
     def frozen(self) -> Self:
         """A copy that is read once and stays as it is, even if the models are replaced while a stream runs."""
 
+    def model_types(self, sites: DataFrame) -> DataFrame:
+        """Add each location's `model_type`, which is null if it has no model."""
+
 
 @dataclass(frozen=True)
 class DeployedModels:
@@ -40,6 +46,9 @@ class DeployedModels:
 
     models: DataFrame
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        return score(rows, self.models)
+
     def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         return apply_attached_model(rows.join(self.models, "location", "left" if keep_unknown else "inner"))
 
@@ -49,6 +58,9 @@ class DeployedModels:
     def frozen(self) -> Self:
         return DeployedModels(pin(self.models))
 
+    def model_types(self, sites: DataFrame) -> DataFrame:
+        return sites.join(self.models.select("location", F.lit(LINEAR).alias("model_type")), "location", "left")
+
 
 @dataclass(frozen=True)
 class TrainedModels:
@@ -57,28 +69,37 @@ class TrainedModels:
     models: DataFrame
     thresholds: DataFrame
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        return score_with_trained(rows, self.models, self.thresholds)
+
     def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         rows = pin(rows)
-        scored = score_with_trained(rows, self.models, self.thresholds)
+        scored = self.score(rows)
         if not keep_unknown:
             return scored
         unknown = rows.join(self.models, "location", "left_anti")
         return scored.unionByName(unknown, allowMissingColumns=True).fillna("unknown", "risk_level")
 
     def score_series(self, rows: DataFrame, order: Sequence[str]) -> Series:
-        return Series.of(score_with_trained(rows, self.models, self.thresholds), SITE, order, sized_by=rows)
+        return Series.of(self.score(rows), SITE, order, sized_by=rows)
 
     def frozen(self) -> Self:
         return TrainedModels(pin(self.models), pin(self.thresholds))
 
+    def model_types(self, sites: DataFrame) -> DataFrame:
+        return sites.join(self.models.select("location", "model_type"), "location", "left")
+
 
 @dataclass(frozen=True)
 class PooledModel:
     """One model and one curve for all sites, so none is unknown. Both are held in memory."""
 
-    model: PipelineModel
+    model: PooledFit
     break_points: dict[str, float]
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        return self.score_few(rows.where(is_finite("temp_f")))
+
     def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         curve = {name: F.lit(demand) for name, demand in self.break_points.items()}
         predicted = self.model.transform(with_serving_features(rows)).withColumns(curve)
@@ -90,6 +111,9 @@ class PooledModel:
     def frozen(self) -> Self:
         return self
 
+    def model_types(self, sites: DataFrame) -> DataFrame:
+        return sites.withColumn("model_type", F.lit(self.model.fields["model_type"]))
+
 
 def scorer_inputs(spark: SparkSession, data_dir: str, model_dir: str | None) -> dict[str, str]:
     """What `load_scorer` needs, for a job that checks all its inputs at once."""

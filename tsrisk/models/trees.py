@@ -1,10 +1,14 @@
-"""Gradient-boosted regression trees for many small groups at once, as they are fitted inside one task.
+"""The steps of gradient-boosted regression trees, as they run inside a task.
+
+Splits are chosen from histograms of the residuals. Residuals are kept as whole numbers of a tiny unit, so their sums
+are exact, and histograms that are added up from blocks of rows give the very same trees as one over all the rows.
 
 Trees are complete and stored level by level: node `i` has the children `2i + 1` and `2i + 2`, and a row goes right
 if its feature is greater than the node's value. A node that doesn't split has the value infinity.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,6 +17,8 @@ import numpy as np
 TREE_ARRAYS = ("split_features", "split_values", "leaf_values")
 
 _PREDICTION_ROWS = 1024
+# A sum of residuals stays this many bits long, which leaves a margin below the 53 that a double holds exactly.
+_SUM_BITS = 50
 
 
 @dataclass(frozen=True)
@@ -26,6 +32,86 @@ class Boosting:
     seed: int = 42
     bins: int = 32
 
+    def draws(self, tree: int, first: int, count: int) -> np.ndarray:
+        """Whether a tree learns from each of `count` rows, from the position `first` in their series on."""
+        generator = np.random.Generator(np.random.PCG64([self.seed, tree]).advance(first))
+        return generator.random(count) < self.subsample
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """How one forest sees its rows: each feature as a bin below one of its `edges`, and the target in units."""
+
+    edges: np.ndarray
+    lowest: float
+    unit: float
+
+    @classmethod
+    def of(cls, columns: Sequence[tuple[np.ndarray, np.ndarray]], bins: int) -> "Encoding":
+        """From each column's ascending distinct values with the number of rows up to each; the target comes last.
+
+        Edges lie between a feature's values if it has few, else at its quantiles. Of many values, it is enough to
+        pass the first `bins`, those at the quantiles and the last.
+        """
+        *features, (targets, (*_, rows)) = columns
+        edges = np.full((len(features), bins), np.inf)
+        for own, (values, ranks) in zip(edges, features):
+            if len(values) <= bins:
+                own[: len(values) - 1] = (values[:-1] + values[1:]) / 2
+            else:
+                own[:-1] = values[np.searchsorted(ranks, np.arange(1, bins) * rows // bins, "right")]
+        return cls(edges, targets[0], 2.0 ** (math.frexp((targets[-1] - targets[0]) * rows)[1] - _SUM_BITS))
+
+    def encode(self, sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bins, with one row per feature, and the targets."""
+        bins = np.array([np.searchsorted(own, values) for own, values in zip(self.edges, sample.T)])
+        return bins, np.rint((sample[:, -1] - self.lowest) / self.unit)
+
+    def forest(self, start: float, features: np.ndarray, edges: np.ndarray, leaves: np.ndarray) -> dict:
+        """The stored form of a forest, from arrays with one row per tree."""
+        arrays = features.astype(np.int8), self.edges[features, edges], leaves * self.unit
+        return {"intercept": self.lowest + start * self.unit, **dict(zip(TREE_ARRAYS, map(list, arrays)))}
+
+
+class Histograms:
+    """The sums and counts of the drawn rows' residuals, by [bin, sum or count, feature, node]."""
+
+    def __init__(self, bins: np.ndarray, residuals: np.ndarray, drawn: np.ndarray, bin_count: int):
+        self.drawn, self.shape = np.flatnonzero(drawn), (bin_count, len(bins))
+        self.cells = bins.take(self.drawn, axis=1) * len(bins) + np.arange(len(bins))[:, None]
+        self.weights = np.tile(residuals[self.drawn], len(bins))
+
+    def by(self, node: np.ndarray, nodes: int) -> np.ndarray:
+        slots, size = (self.cells * nodes + node[self.drawn]).ravel(), math.prod(self.shape) * nodes
+        parts = [np.bincount(slots, weights, size).reshape(*self.shape, nodes) for weights in (self.weights, None)]
+        return np.stack(parts, axis=1, dtype=float)
+
+
+def best_splits(histograms: np.ndarray, learning_rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every node, the feature and bin edge that lower the squared error most; and its children's leaf values.
+
+    The histograms are turned into running totals in place.
+    """
+    bins, _, features, nodes = histograms.shape
+    # Adding whole slices is several times faster than `cumsum` along so short an axis.
+    for lower, upper in pairwise(histograms):
+        upper += lower
+    sums, rows, every_node = histograms[:, 0], histograms[:, 1], np.arange(nodes)
+    excess = sums - rows * (sums[-1] / np.maximum(rows[-1], 1))
+    balance = rows * (rows[-1] - rows)
+    balance[balance == 0] = np.inf
+    gains = (excess * excess / balance).reshape(-1, nodes)
+    best = gains.argmax(axis=0)
+    feature, edge = best % features, np.where(gains[best, every_node] > 0, best // features, bins - 1)
+    left = histograms[edge, :, feature, every_node]
+    child_sums, child_rows = np.hstack([left, histograms[-1, :, 0].T - left]).reshape(-1, 2).T
+    return feature, edge, np.rint(learning_rate * child_sums / np.maximum(child_rows, 1))
+
+
+def descend(bins: np.ndarray, node: np.ndarray, feature: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    """Each row's node on the next level."""
+    return 2 * node + (bins.take(feature[node] * len(node) + np.arange(len(node))) > edge[node])
+
 
 def fit_forests(samples: Sequence[np.ndarray], settings: Boosting) -> list[dict]:
     """One forest for each sample, a matrix whose last column is the target.
@@ -35,99 +121,44 @@ def fit_forests(samples: Sequence[np.ndarray], settings: Boosting) -> list[dict]
     sizes = [len(sample) for sample in samples]
     forest = np.repeat(np.arange(len(samples)), sizes)
     position = np.concatenate([np.arange(size) for size in sizes])
-    edges = np.stack([_bin_edges(sample[:, :-1], settings.bins) for sample in samples])
-    binned = [(sample[:, :-1, None] > own).sum(axis=2) for sample, own in zip(samples, edges)]
-    bins = np.ascontiguousarray(np.concatenate(binned).T)
-    intercepts = np.array([sample[:, -1].mean() for sample in samples])
-    residuals = np.concatenate([sample[:, -1] for sample in samples]) - intercepts[forest]
+    counted = ((np.unique(column, return_counts=True) for column in sample.T) for sample in samples)
+    encodings = [Encoding.of([(values, rows.cumsum()) for values, rows in own], settings.bins) for own in counted]
+    bins, targets = map(np.hstack, zip(*(own.encode(sample) for own, sample in zip(encodings, samples))))
+    starts = np.rint(np.bincount(forest, targets) / sizes)
+    residuals = targets - starts[forest]
 
-    leaves = len(samples) * 2**settings.depth
     trees = []
     for tree in range(settings.trees):
-        chance = np.random.default_rng([settings.seed, tree]).random(max(sizes))
-        drawn = np.flatnonzero(chance[position] < settings.subsample)
-        split_features, split_values, leaf = _grow(forest, bins, edges, drawn, residuals[drawn], settings.depth)
-        totals, rows = (np.bincount(leaf[drawn], weights, leaves) for weights in (residuals[drawn], None))
-        leaf_values = settings.learning_rate * totals / np.maximum(rows, 1)
-        residuals -= leaf_values[leaf]
-        trees.append((split_features, split_values, leaf_values.reshape(len(samples), -1)))
-
-    arrays = dict(zip(TREE_ARRAYS, map(np.stack, zip(*trees))))
-    return [
-        {"intercept": intercept, **{name: list(array[:, number]) for name, array in arrays.items()}}
-        for number, intercept in enumerate(intercepts)
-    ]
-
-
-def sum_of_trees(
+        histograms = Histograms(bins, residuals, settings.draws(tree, 0, max(sizes))[position], settings.bins)
+        node, splits = forest, []
+        for level in range(settings.depth):
+            *split, leaves = best_splits(histograms.by(node, len(samples) << level), settings.learning_rate)
+            node = descend(bins, node, *split)
+            splits.append(np.reshape(split, (2, len(samples), -1)))
+        residuals -= leaves[node]
+        trees.append((*np.concatenate(splits, axis=2), leaves.reshape(len(samples), -1)))
+    per_forest = (np.stack(arrays, axis=1) for arrays in zip(*trees))
+    return [own.forest(*fitted) for own, *fitted in zip(encodings, starts, *per_forest)]
+
+
+def reached_leaves(
     features: np.ndarray, split_features: np.ndarray, split_values: np.ndarray, leaf_values: np.ndarray
-) -> np.ndarray:
-    """For each row, the sum of the leaves that it reaches. The three model arrays have one row per tree."""
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For one stretch of rows after another, each row's leaf value in each tree. Model arrays have a row per tree."""
     trees, inner_nodes = split_features.shape
     tree = np.arange(trees)
-    sums = np.empty(len(features))
     for start in range(0, len(features), _PREDICTION_ROWS):
         rows = features[start : start + _PREDICTION_ROWS]
         node = np.zeros((len(rows), trees), dtype=np.intp)
         for _ in range(inner_nodes.bit_length()):
             slot = tree * inner_nodes + node
             node = 2 * node + 1 + (np.take_along_axis(rows, split_features.take(slot), 1) > split_values.take(slot))
-        sums[start : start + len(rows)] = leaf_values[tree, node - inner_nodes].sum(axis=1)
-    return sums
-
-
-def _bin_edges(features: np.ndarray, bins: int) -> np.ndarray:
-    """Per feature, the upper edges of its bins: between its values if it has few, else at its quantiles."""
-    edges = np.full((features.shape[1], bins), np.inf)
-    for own, values in zip(edges, np.sort(features, axis=0).T):
-        distinct = np.unique(values)
-        if len(distinct) <= bins:
-            own[: len(distinct) - 1] = (distinct[:-1] + distinct[1:]) / 2
-        else:
-            own[:-1] = values[np.arange(1, bins) * len(values) // bins]
-    return edges
-
+        yield slice(start, start + len(rows)), leaf_values[tree, node - inner_nodes]
 
-def _grow(
-    forest: np.ndarray, bins: np.ndarray, edges: np.ndarray, drawn: np.ndarray, residuals: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One more tree per forest, split by the residuals of the drawn rows. `bins` has one row per feature.
 
-    Returns each forest's split features and split values, and every row's leaf, numbered across all forests.
-    """
-    forests, features, bin_count = edges.shape
-    cells = bins.take(drawn, axis=1) * features + np.arange(features)[:, None]
-    weights = np.tile(residuals, (features, 1))
-    every_row = np.arange(len(forest))
-    node, split_features, split_values = forest, [], []
-    for level in range(depth):
-        nodes = forests * 2**level
-        feature, edge = _best_splits(node[drawn], nodes, cells, weights, bin_count)
-        split_features.append(feature.astype(np.int8).reshape(forests, -1))
-        split_values.append(edges[np.arange(nodes) // 2**level, feature, edge].reshape(forests, -1))
-        node = 2 * node + (bins.take(feature[node] * len(forest) + every_row) > edge[node])
-    return np.hstack(split_features), np.hstack(split_values), node
-
-
-def _best_splits(
-    node: np.ndarray, nodes: int, cells: np.ndarray, residuals: np.ndarray, bins: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For every node, the feature and bin edge that lower the squared error most, found from histograms.
-
-    `cells` and `residuals` have one row per feature; a cell numbers a pair of bin and feature.
-    """
-    features = len(cells)
-    slots = (cells * nodes + node).ravel()
-    left = np.empty((bins, 2, features, nodes))
-    for part, weights in enumerate([residuals.ravel(), None]):
-        left[:, part] = np.bincount(slots, weights, bins * features * nodes).reshape(bins, features, nodes)
-    # Adding whole slices is several times faster than `cumsum` along so short an axis.
-    for lower, upper in pairwise(left):
-        upper += lower
-    sums, rows = left[:, 0], left[:, 1]
-    excess = sums - rows * (sums[-1] / np.maximum(rows[-1], 1))
-    balance = rows * (rows[-1] - rows)
-    balance[balance == 0] = np.inf
-    gains = (excess * excess / balance).reshape(-1, nodes)
-    best = gains.argmax(axis=0)
-    return best % features, np.where(gains[best, np.arange(nodes)] > 0, best // features, bins - 1)
+def sum_of_trees(features: np.ndarray, *forest: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the leaves that it reaches."""
+    sums = np.empty(len(features))
+    for rows, leaves in reached_leaves(features, *forest):
+        sums[rows] = leaves.sum(axis=1)
+    return sums
