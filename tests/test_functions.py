@@ -86,6 +86,7 @@ def test_only_whole_json_objects_count(spark):
     # Deliberately corrupted bodies, made up for the test.
     valid = ["{}", ' {"n": 1} ', '{"n": "not a number"}', '{"n": 1, "n": 2}']
     invalid = [None, "", "null", "5", '[{"n": 1}]', '{"n": 1', '{"n": 1} x', '{"n": 1},{}', "{'n': 1}", '{"n": NaN}']
+    invalid += ['{"n": 1},{"_end":true}] junk', '{"n": 1},{"_end":""}] junk']
     texts = spark.createDataFrame([(text,) for text in valid + invalid], "text string")
     parsed = with_json_object(texts, "parsed", "text", "n: int")
     assert [row.text for row in parsed.where("parsed IS NOT NULL").collect()] == valid

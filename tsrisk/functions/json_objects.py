@@ -1,5 +1,7 @@
 """Strict parsing of JSON text against a declared schema."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from tsrisk.functions.columns import once
 
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Drawn anew in every run, so that no text can bring the closing item along itself.
+_END = secrets.token_hex(16)
+
 
 def with_json_object(rows: DataFrame, name: str, text: str, members: str) -> DataFrame:
     """Add the struct `name` with the declared `members`, null unless all of `text` is one valid JSON object.
@@ -15,7 +20,7 @@ def with_json_object(rows: DataFrame, name: str, text: str, members: str) -> Dat
     is therefore parsed as the first item of a list, and counts only if the parser also reaches the second item.
     A member of an unexpected type is null and leaves the object valid.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    items = F.from_json(framed, f"array<struct<{members}, _end: boolean>>", _STANDARD_JSON_ONLY)
-    whole = F.expr(f"IF(size({name}) = 2 AND get({name}, 1)._end, get({name}, 0), NULL)")
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END}"}}]'))
+    items = F.from_json(framed, f"array<struct<{members}, _end: string>>", _STANDARD_JSON_ONLY)
+    whole = F.expr(f"IF(size({name}) = 2 AND get({name}, 1)._end = '{_END}', get({name}, 0), NULL)")
     return rows.withColumn(name, once(items)).withColumn(name, whole)

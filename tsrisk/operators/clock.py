@@ -11,6 +11,8 @@ from tsrisk.operators.series import Series, WindowColumns
 
 STRETCH_HOURS = 2400
 
+_BAND_DIGITS = 11
+
 
 def look_back_hours(rows: DataFrame, reach: int, columns: WindowColumns) -> DataFrame:
     """Add window columns over each location's rows that lie a whole number of hours, up to `reach`, earlier.
@@ -36,30 +38,27 @@ def clock_features(history: DataFrame) -> DataFrame:
     """Rolling means over the last 3 and 24 hours and changes over exactly 6 and 24, per location and time.
 
     Each temperature is repeated at the times when it is looked back at or leaves a mean's span. The means are then
-    running sums of what enters less what leaves, so the cost per row doesn't grow with the rows in a span.
+    running sums of what enters less what leaves, so the cost per row doesn't grow with the rows in a span. The sums
+    are decimals, one for each band of magnitudes that occurs, so even an absurd value cancels exactly when it leaves.
     """
     spans = (SHORT_MEAN_ROWS, LONG_MEAN_ROWS)
     ages = sorted({0, *spans, *DELTA_ROWS})
-    aged = history.where(is_finite("temp_f")).withColumn("age", F.explode(F.lit(ages)))
+    measured = history.where(is_finite("temp_f"))
+    bands = sorted(band for (band,) in measured.select(_band("temp_f")).distinct().collect())
+    aged = measured.withColumn("age", F.explode(F.lit(ages)))
     moments = aged.groupBy("location", (F.col("ts") + hours(F.col("age"))).alias("ts")).agg(
         *(F.expr(f"min_by(temp_f, row_id) FILTER (WHERE age = {age}) AS ago_{age}") for age in ages)
     )
-    # Decimal sums cancel exactly, so nothing drifts. Absurd values that fit no decimal are summed on their own.
-    parts = {}
-    for age in (0, *spans):
-        value = f"ago_{age}"
-        parts[f"rows_{age}"] = F.expr(f"bigint({value} IS NOT NULL)")
-        parts[f"exact_{age}"] = F.expr(f"IF(abs({value}) < 1e12, CAST({value} AS decimal(27, 15)), 0)")
-        parts[f"absurd_{age}"] = F.expr(f"IF(abs({value}) >= 1e12, {value}, 0)")
-    balances = {
-        f"{part}_{span}h": (F.sum, F.expr(f"{part}_0 - {part}_{span}"))
-        for part in ("rows", "exact", "absurd")
-        for span in spans
-    }
-    totals = Series.of(moments, SITE, ["ts"], sized_by=history).with_columns(**parts).running(**balances)
+    balances = {}
+    for span in spans:
+        balances[f"rows_{span}h"] = F.sum, F.expr(f"bigint(ago_0 IS NOT NULL) - bigint(ago_{span} IS NOT NULL)")
+        for band in bands:
+            balances[f"sum_{span}h_{band}"] = F.sum, _in_band("ago_0", band) - _in_band(f"ago_{span}", band)
+    totals = Series.of(moments, SITE, ["ts"], sized_by=history).running(**balances)
 
     def mean(span: int) -> Column:
-        return F.expr(f"(double(exact_{span}h) + absurd_{span}h) / rows_{span}h")
+        shares = (F.expr(f"double(sum_{span}h_{band}) / rows_{span}h * 1e{band * _BAND_DIGITS}") for band in bands)
+        return sum(shares, F.lit(0.0))
 
     return totals.where("ago_0 IS NOT NULL").to_frame().select(
         "location",
@@ -70,3 +69,13 @@ def clock_features(history: DataFrame) -> DataFrame:
         "rows_24h",
         *(F.expr(f"ago_0 - ago_{age} AS temp_delta_{age}h") for age in DELTA_ROWS),
     )
+
+
+def _band(value: str) -> Column:
+    """0 for every plausible temperature, and at most 28."""
+    return F.floor(F.log10(F.greatest(F.abs(value), F.lit(1.0))) / _BAND_DIGITS)
+
+
+def _in_band(value: str, band: int) -> Column:
+    scaled = F.when(_band(value) == band, F.expr(f"{value} / 1e{band * _BAND_DIGITS}"))
+    return F.coalesce(scaled, F.lit(0.0)).cast("decimal(27, 15)")
