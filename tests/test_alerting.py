@@ -4,13 +4,12 @@ import json
 import math
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests.helpers import as_frame, at, documents, expected, text_lines, tuples, write_tables
 from tsrisk.errors import InvalidSettingError, MissingInputError
 from tsrisk.operators.features import FEATURES
 from tsrisk.plans import alerting, monitoring
-from tsrisk.sinks.state import cooldown_state
+from tsrisk.sinks.state import StateTable, cooldown_state
 from tsrisk.sources.logs import parse_alerts
 
 # Under this model a temperature of 20 scores 80, and one of 10 scores 30.
@@ -48,13 +47,37 @@ class TestDispatch:
         assert len(text_lines(tmp_path / "logs" / "alerts")) == 3
         assert tuples(spark.read.parquet(f"{data}/outbox"), "request_id") == [(3,), (5,)]
 
-    def test_a_broken_outbox_does_not_stop_the_log(self, spark, tmp_path):
-        data = write_tables(tmp_path, sites=self.SITES, alert_requests=[request(1, 0)])
+    def test_a_broken_outbox_refuses_and_stops_neither_the_log_nor_the_cooldown(self, spark, tmp_path):
+        sites = [*self.SITES, {"location": "b", "region": "r", "alert_backends": "webhook"}]
+        requests = [request(1, 0), request(2, 0, "b"), request(3, 1, "b")]
+        data = write_tables(tmp_path, sites=sites, alert_requests=requests)
         (tmp_path / "outbox").write_text("a file where the folder should be")
-        with pytest.raises(Py4JJavaError):
-            alerting.alert_dispatch(spark, data, data)
+        assert tuples(alerting.alert_dispatch(spark, data, data), "request_id", "outcome", "accepted", "refused") == [
+            (1, "sent", ["log"], ["pager", "webhook"]),
+            (2, "failed", [], ["webhook"]),
+            (3, "failed", [], ["webhook"]),
+        ]
+        assert tuples(cooldown_state(spark, data).read()) == [("a", at(0))]
+        assert tuples(alerting.alert_dispatch(spark, data, data), "request_id", "outcome")[0] == (1, "suppressed")
         assert len(text_lines(tmp_path / "logs" / "alerts")) == 1
 
+    def test_with_a_broken_log_the_cooldown_follows_the_webhook(self, spark, tmp_path):
+        data = write_tables(tmp_path, sites=self.SITES, alert_requests=[request(1, 0, webhook_up=False), request(2, 5)])
+        (tmp_path / "logs").write_text("a file where the folder should be")
+        assert tuples(alerting.alert_dispatch(spark, data, data), "request_id", "outcome", "accepted") == [
+            (1, "failed", []),
+            (2, "sent", ["webhook"]),
+        ]
+        assert tuples(spark.read.parquet(f"{data}/outbox"), "request_id") == [(2,)]
+
+    def test_a_run_that_could_not_save_its_state_is_safe_to_repeat(self, spark, tmp_path, monkeypatch):
+        data = write_tables(tmp_path, sites=self.SITES, alert_requests=[request(1, 0)])
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(StateTable, "write", lambda *_: 1 / 0)
+            alerting.alert_dispatch(spark, data, data)
+        assert tuples(alerting.alert_dispatch(spark, data, data), "outcome") == [("sent",)]
+        assert len(text_lines(tmp_path / "logs" / "alerts")) == spark.read.parquet(f"{data}/outbox").count() == 1
+
 
 def test_logged_alerts_parse_back(spark, tmp_path):
     requests = [request(1, 0, 'Ñ "x"', region="r", extra='{"message": "Drill | only"}')]

@@ -1,5 +1,11 @@
 """The ways in which a job refuses to run."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# What a failed read or write raises.
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
+
 
 class JobRefused(Exception):
     """A job cannot run as asked; the message says what to put right."""

@@ -1,8 +1,11 @@
 """The alert service, and studies of its cooldown."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tsrisk.errors import SPARK_ERRORS
 from tsrisk.functions.times import minutes
 from tsrisk.operators.alerts import LOG, WEBHOOK, chat_messages, dispatch, request_alerts, sites_with_unknown_backends
 from tsrisk.operators.cooldown import apply_cooldown, last_sent_times
@@ -12,12 +15,14 @@ from tsrisk.operators.series import Series
 from tsrisk.operators.settings import DEFAULT_COOLDOWN_MINUTES
 from tsrisk.parallel import side_by_side, spread
 from tsrisk.sinks.documents import warn_about
-from tsrisk.sinks.logs import write_alert_log, write_outbox
+from tsrisk.sinks.logs import append_once, write_alert_log, write_outbox
 from tsrisk.sinks.state import cooldown_state
 from tsrisk.sources.ranges import instant
 from tsrisk.sources.tables import read_table, read_tables
 from tsrisk.storage import output_folder, pin
 
+logger = logging.getLogger(__name__)
+
 REQUEST_ORDER = ("ts", "request_id")
 SWEPT_POLICIES = {"threshold": [50, 65, 70, 85], "cooldown_minutes": [60, 180, 720]}
 
@@ -26,23 +31,33 @@ def alert_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Take every request through its site's cooldown and backends, and record what each backend did.
 
     Accepted alerts go to the alert log and the webhook outbox. Cooldowns carry on from the last run in `out_dir`.
+    A backend whose write fails has refused all its alerts, and the cooldowns follow from what the others accepted.
+    Repeating a run that was cut short delivers nothing twice.
     """
     requests, sites = read_tables(spark, data_dir, "alert_requests", "sites")
     out = output_folder(spark, out_dir)
     state = cooldown_state(spark, out)
     earlier = state.read_or_start_afresh()
-    handled = pin(dispatch(requests, sites, earlier))
-
-    def accepted_by(backend: str) -> DataFrame:
-        return request_alerts(handled.where(F.array_contains("accepted", backend)), sites)
-
-    side_by_side(
-        spark,
-        lambda: write_alert_log(accepted_by(LOG), f"{out}/logs/alerts"),
-        lambda: write_outbox(chat_messages(accepted_by(WEBHOOK)), f"{out}/outbox"),
-        lambda: warn_about(sites_with_unknown_backends(sites), out, "unknown_backends"),
-    )
-    state.write(last_sent_times(handled.where("outcome = 'sent'"), earlier))
+    # The log comes first: it takes every alert of its sites, so what it gets never depends on the webhook.
+    deliveries = {
+        LOG: lambda alerts: append_once(alerts.select("line"), f"{out}/logs/alerts", "text"),
+        WEBHOOK: lambda alerts: write_outbox(chat_messages(alerts), f"{out}/outbox"),
+    }
+
+    def deliver() -> DataFrame:
+        handled, broken = pin(dispatch(requests, sites, earlier)), []
+        for backend, send in deliveries.items():
+            try:
+                send(request_alerts(handled.where(F.array_contains("accepted", backend)), sites))
+            except SPARK_ERRORS as error:
+                logger.error("The %s backend failed and refuses its alerts: %.500s", backend, error)
+                broken.append(backend)
+                handled = pin(dispatch(requests, sites, earlier, broken))
+        state.write(last_sent_times(handled.where("outcome = 'sent'"), earlier))
+        return handled
+
+    unknown = sites_with_unknown_backends(sites)
+    handled, _ = side_by_side(spark, deliver, lambda: warn_about(unknown, out, "unknown_backends"))
     return handled.select("request_id", "location", "ts", "outcome", "accepted", "refused")
 
 
@@ -67,15 +82,14 @@ def alert_webhook_bodies(spark: SparkSession, data_dir: str, out_dir: str | None
 def alert_cooldown(spark: SparkSession, data_dir: str, cooldown_minutes: int = DEFAULT_COOLDOWN_MINUTES) -> DataFrame:
     """Which requests each location's cooldown lets through; for the others, what blocks them and how long."""
     series = Series.of(_requests(spark, data_dir), SITE, REQUEST_ORDER)
-    decided = apply_cooldown(series, F.lit(cooldown_minutes))
-    traced = decided.running(last_sent=(F.max, F.expr("IF(sent, struct(ts, request_id), NULL)"))).to_frame()
+    decided = apply_cooldown(series, F.lit(cooldown_minutes), row_id="request_id").to_frame()
     remaining = F.col("last_sent_ts") + minutes(cooldown_minutes) - F.col("ts")
-    return traced.select(
+    return decided.select(
         "request_id",
         "location",
         "ts",
         "sent",
-        F.expr("IF(sent, NULL, last_sent.request_id) AS blocked_by"),
+        "blocked_by",
         F.when(F.col("suppressed"), remaining.cast("decimal(24, 6)").cast("double")).alias("remaining_seconds"),
     )
 

@@ -1,10 +1,12 @@
 """Where jobs keep their results and intermediate data, on any file system that Spark can reach."""
 
+import hashlib
 import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,6 +87,26 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that a scan of the path would open, at any depth. Spark lists a large folder on the cluster."""
+    if not exists(spark, path):
+        return []
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
+    return sorted(unquote(file).replace(":///", ":/", 1) for file in listed)
+
+
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """A name that changes whenever a file under the path comes, goes or is rewritten. No file is opened."""
+    file_system, location = _resolve(spark, path)
+    files = []
+    if file_system.exists(location):
+        listing = file_system.listFiles(location, True)
+        while listing.hasNext():
+            status = listing.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:16]
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose presence tells later runs that a step was finished."""
     file_system, location = _resolve(spark, path)
