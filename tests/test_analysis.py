@@ -112,6 +112,16 @@ def test_a_fill_value_does_not_spoil_later_clock_means(spark, tmp_path):
     assert means == pytest.approx([70.0, 9.97e36 / 2, 9.97e36 / 3, 9.97e36 / 3, 72.0])
 
 
+def test_absurd_values_of_different_sizes_leave_no_trace_in_clock_means(spark, tmp_path):
+    values = [70.0, 9.97e36, 1e20, -1.7e308, 1e11, 71.0, *[72.0] * 40]
+    data = write_tables(tmp_path, site_hours=hourly("a", values, range(len(values))))
+    rows = tuples(features.features_by_clock(spark, data), "ts", "temp_rolling_3h", "temp_rolling_24h")
+    assert [mean for _, mean, _ in rows[2:]] == pytest.approx(
+        [sum(values[n : n + 3]) / 3 for n in range(44)], rel=1e-12
+    )
+    assert rows[-1][1:] == (72.0, 72.0)
+
+
 def test_features_keep_given_calendar_columns_and_name_missing_ones(spark, tmp_path):
     history = as_table("site_hours", hourly("a", range(25), range(25))).append_column("hour", [[19] * 25])
     pq.write_table(history, tmp_path / "site_hours.parquet")
@@ -157,8 +167,9 @@ def test_findings_show_what_was_saved_with_its_warnings(spark, tmp_path):
     assert tuples(dashboard.dashboard_findings(spark, data, run_dir=data), "finding") == [(None,), (None,)]
 
 
-def test_a_single_series_in_a_csv_file_can_be_analysed(spark, tmp_path):
+def test_a_single_series_in_a_csv_file_can_be_analysed(spark, tmp_path, caplog):
     lines = ["demand_mw,timestamp,temp_f", "n/a,never,", *(f"{1000 + 10 * n},{at(n)},{n}" for n in range(24))]
     (tmp_path / "one.csv").write_text("\n".join(lines))
     report = analysis.correlation_report(spark, str(tmp_path), history_path=f"{tmp_path}/one.csv", save=False)
     assert tuples(report, "location", "n_samples", "slope_mw_per_f") == [("", 24, pytest.approx(10))]
+    assert "1 rows of the history have no readable time" in caplog.text

@@ -7,6 +7,19 @@ import pytest
 from tests.helpers import at, documents, tuples, write_tables
 from tsrisk.errors import InvalidSettingError
 from tsrisk.plans import history, ingestion, logs
+from tsrisk.sources import demand, temperature
+
+
+@pytest.fixture
+def parsed_keys(monkeypatch):
+    """Watch a parser: the list that is returned fills with the keys of the answers that it is given."""
+
+    def watch(module, name, key):
+        parse, keys = getattr(module, name), []
+        monkeypatch.setattr(module, name, lambda rows: keys.extend(own for (own,) in tuples(rows, key)) or parse(rows))
+        return keys
+
+    return watch
 
 
 def archive(response_id, location, times, values):
@@ -94,7 +107,8 @@ def test_a_stray_element_spoils_no_other_entry(spark, tmp_path, stray):
     assert documents(tmp_path / "quarantine") == pages[1:]
 
 
-def test_each_region_falls_back_as_a_whole(spark, tmp_path):
+def test_each_region_falls_back_as_a_whole(spark, tmp_path, parsed_keys):
+    asked = parsed_keys(demand, "parse_agency", "region")
     good = hour_ending("1", TOTAL=10)
     data = write_tables(
         tmp_path,
@@ -112,9 +126,11 @@ def test_each_region_falls_back_as_a_whole(spark, tmp_path):
     sources = {row["region"]: row["source"] for row in documents(tmp_path / "provenance")}
     assert sources == {"fine": "GRID", "broken": "AGENCY", "only zero": "GRID"}
     assert documents(tmp_path / "warnings") == [{"region": "nobody"}]
+    assert asked == ["broken", "nobody"]
 
 
-def test_each_site_uses_its_mode(spark, tmp_path):
+def test_each_site_uses_its_mode(spark, tmp_path, parsed_keys):
+    asked = parsed_keys(temperature, "parse_archive", "location")
     modes = {"unset": None, "working": "TILES", "failing": "tiles", "strange": "satellite"}
     data = write_tables(
         tmp_path,
@@ -130,6 +146,7 @@ def test_each_site_uses_its_mode(spark, tmp_path):
     assert chosen == [("failing", "archive", True), ("unset", "archive", False), ("working", "tiles", False)]
     assert documents(tmp_path / "warnings") == [{"location": "strange", "mode": "satellite"}]
     assert [row["location"] for row in documents(tmp_path / "provenance") if "warning" in row] == ["failing"]
+    assert asked == ["failing", "unset"]
     overridden = ingestion.fetch_temperature_by_mode(spark, data, mode="archive", save=False)
     assert tuples(overridden, "source") == [("archive",)] * 4
     with pytest.raises(InvalidSettingError, match="radar"):

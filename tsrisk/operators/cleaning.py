@@ -36,8 +36,9 @@ DEMAND = Feed("demand", "demand_readings", "region", "demand_mw", positive_only=
 def first_arrivals(rows: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
     """The row that arrived first for each key. Rows that are equal in `arrival` must be copies.
 
-    Either way below, copies collapse before the shuffle however many there are. By a single number this is a hash
-    aggregation. An order of several columns needs a sort in any case, and a ranking then costs less.
+    Either way below, copies collapse before the shuffle however many there are. By a single number this is an
+    aggregation, which needs no sort as long as only keys are texts (see `operators.labels`). An order of several
+    columns needs a sort in any case, and a ranking then costs less.
     """
     if len(arrival) > 1:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*arrival))

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tsrisk.operators.alignment import hourly_demands, hourly_temperatures
+from tsrisk.operators.alignment import hourly_temperatures, roll_up_demands, with_region_as_default
 from tsrisk.operators.cleaning import DEMAND, TEMPERATURE, audit, clean_demands, clean_temperatures
 from tsrisk.operators.fallback import feed_sources, with_mismatch_flag
 from tsrisk.operators.history import SITE
+from tsrisk.operators.labels import with_numbered_labels
 from tsrisk.operators.percentiles import REPORT_PERCENTS, THRESHOLD_PERCENTS, percentile_names
 from tsrisk.operators.ranking import last_rows
 from tsrisk.operators.recent import latest_with_previous
 from tsrisk.sinks.documents import read_documents, replace_documents
-from tsrisk.sinks.tables import replace_daily_table, replace_table
+from tsrisk.sinks.tables import read_periods, replace_daily_table, replace_table
 from tsrisk.sources.ranges import DateRange
-from tsrisk.sources.tables import read_table, read_tables
-from tsrisk.storage import output_folder, pin
+from tsrisk.sources.tables import read_table, read_tables, table_path
+from tsrisk.storage import content_stamp, exists, output_folder, pin, write_marker
 
 # With either of these an estimated percentile is off by about a thousandth of its group's ranks.
 PERCENTILE_ACCURACY = 1000
@@ -27,13 +28,13 @@ PROVENANCE_DOCUMENT = """
 
 def clean_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the temperature feed without repeats and empty readings, each location in time order."""
-    clean = clean_temperatures(read_table(spark, data_dir, "temp_readings"))
+    clean = with_numbered_labels(read_table(spark, data_dir, "temp_readings"), clean_temperatures)
     return replace_table(clean.orderBy("location", "ts"), f"{output_folder(spark, out_dir)}/clean_temperature")
 
 
 def clean_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the demand feed without repeats, empty and non-positive readings, each region in time order."""
-    clean = clean_demands(read_table(spark, data_dir, "demand_readings"))
+    clean = with_numbered_labels(read_table(spark, data_dir, "demand_readings"), clean_demands)
     return replace_table(clean.orderBy("region", "ts"), f"{output_folder(spark, out_dir)}/clean_demand")
 
 
@@ -51,23 +52,32 @@ def temperature_range_read(
     end: str | None = "2025-08-26",
     run_date: str = "2025-09-07",
 ) -> DataFrame:
-    """Store the clean temperatures by day and read one range of dates back, touching only its days.
+    """Read one range of dates from the store of clean temperatures, opening only its days.
 
-    With `start` and `end` set to None the range is the 30 days before `run_date` and that day itself.
+    The store in `out_dir` is built by the first read, and again only when the feed's files have changed. With `start`
+    and `end` set to None the range is the 30 days before `run_date` and that day itself.
     """
     dates = DateRange.parse(start, end, run_date)
     clean = clean_temperatures(read_table(spark, data_dir, "temp_readings")).drop("reading_id", "source")
-    return dates.select(replace_daily_table(clean, f"{output_folder(spark, out_dir)}/temperature_by_day")).drop("day")
+    path = f"{output_folder(spark, out_dir)}/temperature_by_day"
+    built = f"{path}/_built_from_{content_stamp(spark, table_path(data_dir, 'temp_readings'))}"
+    if not exists(spark, built):
+        replace_daily_table(clean, path)
+        write_marker(spark, built)
+    return dates.select(read_periods(spark, path, clean.schema, "day", dates.days(), keep_period=True)).drop("day")
 
 
 def hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean temperature readings of any cadence as one row per location and hour."""
-    return hourly_temperatures(clean_temperatures(read_table(spark, data_dir, "temp_readings")))
+    readings = read_table(spark, data_dir, "temp_readings")
+    return with_numbered_labels(readings, lambda rows: hourly_temperatures(clean_temperatures(rows)))
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean demand readings as one row per region and hour, with where the value came from."""
-    return hourly_demands(clean_demands(read_table(spark, data_dir, "demand_readings"))).drop("source")
+    readings = read_table(spark, data_dir, "demand_readings")
+    hours = with_numbered_labels(readings, lambda rows: roll_up_demands(clean_demands(rows)).drop("source"))
+    return with_region_as_default(hours)
 
 
 def latest_reading_change(spark: SparkSession, data_dir: str) -> DataFrame:

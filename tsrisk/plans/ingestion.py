@@ -1,15 +1,21 @@
 """From the providers' landed answers to clean temperature and demand tables."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsrisk.operators import fallback
+from tsrisk.operators.history import SITE
+from tsrisk.operators.skew import attach
 from tsrisk.parallel import side_by_side
 from tsrisk.sinks.documents import quarantine, replace_documents, warn_about
 from tsrisk.sinks.tables import replace_table
 from tsrisk.sources import demand, temperature
+from tsrisk.sources.ranges import DateRange
 from tsrisk.sources.tables import read_table, read_tables
-from tsrisk.storage import cached, output_folder, pin
+from tsrisk.storage import cached, output_folder, pin, store
 
 TEMPERATURE_COLUMNS = ("location", "ts", "temp_f", "temp_c")
 DEMAND_COLUMNS = ("region", "ts", "region_source", "demand_mw")
@@ -78,22 +84,36 @@ def fetch_temperature_by_mode(
     `mode` overrides the sites' own. The choice per site is saved under `provenance`; sites with an unknown mode
     get no rows and are named in a warning.
     """
+    return chosen_temperatures(spark, data_dir, output_folder(spark, out_dir) if save else None, mode)
+
+
+def chosen_temperatures(
+    spark: SparkSession, data_dir: str, out: str | None, mode: str | None, dates: DateRange | None = None
+) -> DataFrame:
+    """Choose first, then parse: a provider's answers are opened only for the sites that need them.
+
+    The choice sees all dates, while readings outside `dates` are dropped before any shuffle.
+    """
     sites, responses, maps = read_tables(spark, data_dir, "sites", "weather_responses", "tile_snapshots")
-    pairs = temperature.archive_pairs(temperature.parse_archive(responses))
-    archive, snapshots = side_by_side(
-        spark, lambda: pin(temperature.archive_temperatures(pairs)), lambda: pin(temperature.parse_snapshots(maps))
-    )
-    choices = fallback.choose_temperature_sources(sites, snapshots, mode)
-    if save:
-        out = output_folder(spark, out_dir)
+    modes = fallback.temperature_modes(sites, mode)
+    wanting_tiles = modes.where(F.col("mode") == fallback.TILES).select("location")
+    snapshots = pin(temperature.parse_snapshots(attach(maps, wanting_tiles, SITE)))
+    choices = store(fallback.choose_temperature_sources(modes, snapshots))
+    if out:
         side_by_side(
             spark,
             lambda: replace_documents(choices.where("source IS NOT NULL"), f"{out}/provenance/temperature"),
             lambda: warn_about(choices.where("source IS NULL").select("location", "mode"), out, "unknown_modes"),
         )
-    offers = {fallback.ARCHIVE: archive, fallback.TILES: temperature.snapshot_temperatures(snapshots)}
-    chosen = fallback.rows_of_chosen_source(offers, choices, "location")
-    return chosen.select(*TEMPERATURE_COLUMNS, "source", "fell_back")
+
+    def chosen(rows: DataFrame, source: str) -> DataFrame:
+        return attach(rows, choices.where(F.col("source") == source).select("location"), SITE)
+
+    pairs = temperature.archive_pairs(temperature.parse_archive(chosen(responses, fallback.ARCHIVE)))
+    archive = temperature.archive_temperatures(_within(dates, pairs))
+    tiles = temperature.snapshot_temperatures(_within(dates, chosen(snapshots, fallback.TILES)))
+    readings = archive.select(*TEMPERATURE_COLUMNS).union(tiles.select(*TEMPERATURE_COLUMNS))
+    return attach(readings, choices.select("location", "source", "fell_back"), SITE, sized_by=responses)
 
 
 def fetch_demand_with_fallback(
@@ -104,28 +124,35 @@ def fetch_demand_with_fallback(
     The choice per region is saved under `provenance`; regions that both failed get no rows and are named in a
     warning.
     """
+    return chosen_demands(spark, data_dir, output_folder(spark, out_dir) if save else None)
+
+
+def chosen_demands(spark: SparkSession, data_dir: str, out: str | None, dates: DateRange | None = None) -> DataFrame:
+    """The agency's pages are opened only for the regions that the grid operator has failed.
+
+    The choice sees all dates, while entries outside `dates` are dropped before any shuffle.
+    """
     responses, pages = read_tables(spark, data_dir, "grid_responses", "agency_pages")
-    with cached(demand.parse_grid(responses)) as grid, cached(demand.parse_agency(pages)) as agency:
-        grid_entries, agency_entries = side_by_side(
-            spark,
-            lambda: pin(demand.first_entries(demand.grid_entries(grid))),
-            lambda: pin(demand.first_entries(demand.agency_entries(agency))),
-        )
-        verdicts = {
-            demand.GRID: fallback.provider_verdicts(grid, grid_entries),
-            demand.AGENCY: fallback.provider_verdicts(agency, agency_entries),
-        }
-        choices = pin(fallback.choose_demand_sources(verdicts))
-    if save:
-        out = output_folder(spark, out_dir)
+    verdicts, offers = {}, []
+
+    def consider(source: str, answers: DataFrame, entries_of: Callable[[DataFrame], DataFrame]) -> None:
+        with cached(answers):
+            entries = pin(demand.usable_entries(entries_of(answers)))
+            verdicts[source] = store(fallback.provider_verdicts(answers, entries))
+        qualified = attach(_within(dates, entries), verdicts[source].where("qualifies"), ["region"])
+        offers.append(qualified.withColumn("source", F.lit(source)))
+
+    consider(demand.GRID, demand.parse_grid(responses), demand.grid_entries)
+    needed_pages = fallback.unanswered(pages, verdicts[demand.GRID])
+    consider(demand.AGENCY, demand.parse_agency(needed_pages), demand.agency_entries)
+    if out:
+        choices = fallback.choose_demand_sources(verdicts)
         side_by_side(
             spark,
             lambda: replace_documents(choices.where("source IS NOT NULL"), f"{out}/provenance/demand"),
             lambda: warn_about(choices.where("source IS NULL"), out, "all_demand_providers_failed"),
         )
-    offers = {demand.GRID: grid_entries, demand.AGENCY: agency_entries}
-    chosen = fallback.rows_of_chosen_source(offers, choices, "region")
-    return chosen.where("demand_mw > 0").select(*DEMAND_COLUMNS, "source")
+    return demand.provider_demand(reduce(DataFrame.unionByName, offers)).select(*DEMAND_COLUMNS, "source")
 
 
 def grid_demand_local_time(spark: SparkSession, data_dir: str, time_zone: str = "America/Chicago") -> DataFrame:
@@ -177,5 +204,9 @@ def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _within(dates: DateRange | None, rows: DataFrame) -> DataFrame:
+    return dates.select(rows) if dates else rows
+
+
 def _unreadable(answers: DataFrame, *identity: str) -> DataFrame:
     return answers.where("NOT readable").select(*identity, "body")

@@ -27,11 +27,13 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_daily_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_daily_table(rows: DataFrame, path: str) -> None:
     """Like `replace_table`, with a folder for each `day` so that a range read opens no other days."""
-    rows = with_period(rows, "day")
-    _write_partitions(rows, path, ["day"], "static")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    replace_partitioned_table(with_period(rows, "day"), path, "day")
+
+
+def replace_partitioned_table(rows: DataFrame, path: str, *partitions: str) -> None:
+    _write_partitions(rows, path, partitions, "static")
 
 
 def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
@@ -40,14 +42,23 @@ def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
 
 
 def read_periods(
-    spark: SparkSession, path: str, schema: StructType | str, period: str, starts: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    period: str,
+    starts: Sequence[str] | None = None,
+    keep_period: bool = False,
 ) -> DataFrame:
     """The given days or months of a table stored by that period, or all of them. No other folder is listed."""
-    wanted = "*" if starts is None else f"{{{','.join(starts)}}}"
-    folders = matching_paths(spark, f"{path}/{period}={wanted}")
-    if not folders:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop(period)
+    folders = period_folders(spark, path, period, starts)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else no_rows(spark, schema)
+    return rows if keep_period else rows.drop(period)
+
+
+def period_folders(spark: SparkSession, path: str, period: str, starts: Sequence[str] | None) -> list[str]:
+    wanted = None if starts is None else set(starts)
+    folders = matching_paths(spark, f"{path}/{period}=*")
+    return [folder for folder in folders if wanted is None or folder.rpartition("=")[2] in wanted]
 
 
 def with_period(rows: DataFrame, period: str) -> DataFrame:

@@ -77,15 +77,15 @@ def agency_entries(answers: DataFrame) -> DataFrame:
     return entries.withColumn("demand_mw", finite_or_null("demand_mw"))
 
 
-def first_entries(entries: DataFrame) -> DataFrame:
-    """The first usable entry for each region and time, whatever the sign of its value."""
-    usable = entries.where("ts IS NOT NULL AND demand_mw IS NOT NULL")
-    return first_arrivals(usable, ["region", "ts"], ["arrival", "position"]).drop("arrival", "position")
+def usable_entries(entries: DataFrame) -> DataFrame:
+    """The entries with a time and a number, whatever its sign."""
+    return entries.where("ts IS NOT NULL AND demand_mw IS NOT NULL")
 
 
 def provider_demand(entries: DataFrame) -> DataFrame:
-    """The clean demand table. A first entry that is not positive takes its hour with it."""
-    return first_entries(entries).where("demand_mw > 0")
+    """The clean demand table: the first usable entry of each region and time, unless that is not positive."""
+    firsts = first_arrivals(usable_entries(entries), ["region", "ts"], ["arrival", "position"])
+    return firsts.drop("arrival", "position").where("demand_mw > 0")
 
 
 def _answers(responses: DataFrame, id_column: str, body: str, entry: str, list_member: str) -> DataFrame:

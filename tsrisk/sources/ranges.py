@@ -28,6 +28,9 @@ class DateRange:
             raise InvalidSettingError(f"The range starts on {first}, after its end on {last}.")
         return cls(first, last)
 
+    def days(self) -> list[str]:
+        return [f"{self.first + timedelta(days=number)}" for number in range((self.last - self.first).days + 1)]
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose `ts` is in the range. Of a table stored by `day`, only the range's days are read."""
         if "day" in rows.columns:

@@ -3,16 +3,21 @@
 A data folder holds each table as `<name>.parquet`, either a single file or a folder of files.
 """
 
+import logging
 from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tsrisk.errors import MissingColumnsError, MissingInputError
 from tsrisk.sources.schemas import LABELS, OPTIONAL_HISTORY_COLUMNS, SCHEMAS
 from tsrisk.storage import exists
 
+logger = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -61,17 +66,23 @@ def read_history(spark: SparkSession, data_dir: str, history_path: str | None =
 
 
 def open_history(spark: SparkSession, path: str) -> DataFrame:
-    """Any Parquet or CSV table of times, temperatures and demands, with the columns and types of `site_hours`.
+    """Any Parquet or CSV table of times, temperatures and demands, as `as_history` reads it."""
+    require_inputs(spark, {LABELS["site_hours"]: path})
+    is_csv = path.endswith(".csv")
+    return as_history(spark.read.csv(path, header=True, escape='"') if is_csv else spark.read.parquet(path))
+
+
+def as_history(rows: DataFrame) -> DataFrame:
+    """The rows with the columns and types of `site_hours`.
 
-    The time may be called `timestamp`, and calendar columns are kept if present. A table without names is one
-    series. Without a `row_id` a hash of location and time stands in, so each of a site's hours should then occur
-    once, as in a combined table.
+    The time may be called `timestamp`, and calendar columns are kept if present. Rows whose time is text that can't
+    be parsed are left out and counted in a warning. A table without names is one series. Without a `row_id` a hash of
+    location and time stands in, so each of a site's hours should then occur once, as in a combined table.
     """
-    label = LABELS["site_hours"]
-    require_inputs(spark, {label: path})
-    rows = spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
     rows = rows if "ts" in rows.columns else rows.withColumnRenamed("timestamp", "ts")
-    require_columns(rows, ["ts", "temp_f", "demand_mw"], label)
+    require_columns(rows, ["ts", "temp_f", "demand_mw"], LABELS["site_hours"])
+    if ("ts", "string") in rows.dtypes and (lost := rows.where("try_cast(ts AS timestamp_ntz) IS NULL").count()):
+        logger.warning("%d rows of the history have no readable time and are left out.", lost)
     for name, stand_in in (("location", F.lit("")), ("region", F.lit("")), ("row_id", F.xxhash64("location", "ts"))):
         rows = rows if name in rows.columns else rows.withColumn(name, stand_in)
     known = StructType.fromDDL(f"{SCHEMAS['site_hours']}, {OPTIONAL_HISTORY_COLUMNS}")
@@ -79,6 +90,13 @@ def open_history(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(typed).where("ts IS NOT NULL")
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table from the application's own values. Sent as Arrow, it needs no Python worker to be read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. The limit lets the optimiser see that it is empty and leave out joins with it."""
     return spark.createDataFrame([], schema).limit(0)
