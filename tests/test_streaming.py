@@ -26,6 +26,7 @@ STREAMS = {
     "stream_running_correlation": {"site_hours": ["row_id"]},
 }
 FILES = 3
+LAST_RUN = {"agent_live_stream": {"close_feed": True}}
 
 
 class Landing:
@@ -72,7 +73,7 @@ def test_batches_restarts_and_a_repeated_batch_change_nothing(spark, awkward_dat
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
         patch.setattr(importlib.import_module(landing.job.__module__), "run_batches", crash_before_the_commit)
         landing.run(spark)
-    result = landing.run(spark)
+    result = landing.run(spark, **LAST_RUN.get(job, {}))
     assert_same_rows(result, expected(job, awkward_data))
     if job in OTHER_OUTPUTS:
         OTHER_OUTPUTS[job](spark, awkward_data, landing.out, result)
@@ -114,6 +115,13 @@ def test_a_stream_without_files_has_an_empty_result(spark, small_data, tmp_path)
     assert Landing(small_data, tmp_path, "stream_log_append").run(spark).isEmpty()
 
 
+def test_the_live_monitor_takes_a_backlog_in_any_order(spark, small_data, tmp_path):
+    landing = Landing(small_data, tmp_path, "agent_live_stream")
+    landing.land(FILES)
+    os.utime(landing.folder / "temp_readings.parquet" / "1.parquet", (1.1e9, 1.1e9))
+    assert_same_rows(landing.run(spark), expected("agent_live_stream", small_data))
+
+
 def test_the_live_monitor_stops_each_site_after_its_steps(spark, small_data, tmp_path):
     landing = Landing(small_data, tmp_path, "agent_live_stream")
     landing.land(FILES)

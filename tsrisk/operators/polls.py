@@ -17,14 +17,17 @@ FRESH_FOR_HOURS = 1
 def poll_results(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per site and poll (`ts`) that finds a temperature, with the `reading_ts` and `temp_f` found.
 
-    A site polls at every multiple of its `poll_seconds` since 1970. A poll sees the readings of the last hour that
-    have been received, cleans them as usual and takes the newest. Each reading is reduced to the range of polls
-    at which it stands for its time, and of readings with the same range only the newest is repeated per poll, so
-    a site that reports every millisecond yields no more rows there than one that reports at every poll.
+    A site polls at every multiple of its `poll_seconds` since 1970, and one without settings at the default rate.
+    A poll sees the readings of the last hour that have been received, cleans them as usual and takes the newest.
+
+    Each reading is reduced to the range of polls at which it stands for its time, and of readings with the same range
+    only the newest is repeated per poll, so a site that reports every millisecond yields no more rows there than one
+    that reports at every poll.
     """
     period = f"bigint(IF(poll_seconds > 0, poll_seconds, {DEFAULT_POLL_SECONDS})) * {MICROS_PER_SECOND} AS period"
     times = each_once(measured=epoch_micros("ts"), visible=epoch_micros(F.greatest("ts", "received_at")))
-    timed = attach(readings.where("ts IS NOT NULL"), sites.selectExpr("location", period), SITE).select("*", times)
+    configured = attach(readings.where("ts IS NOT NULL"), sites.select("location", "poll_seconds"), SITE, "left")
+    timed = configured.select("*", F.expr(period), times)
     expires = f"(measured + {FRESH_FOR_HOURS * MICROS_PER_HOUR})"
     sightings = timed.selectExpr(
         "location",

@@ -5,16 +5,18 @@ that holds much of a backlog, so order-dependent jobs run the batch operators in
 state in tables numbered by batch. Jobs whose state is a plain aggregate use Spark's own state store.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tsrisk.sinks.tables import periods_of, read_periods, replace_partitions, replace_table, with_period
+from tsrisk.sinks.tables import period_folders, periods_of, replace_partitions, replace_table, with_period
 from tsrisk.sources.schemas import SCHEMAS
 from tsrisk.sources.tables import no_rows, require_inputs, table_path, table_paths
-from tsrisk.storage import exists, pin
+from tsrisk.storage import exists, matching_paths, pin
 
 _ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
@@ -32,11 +34,17 @@ CATCH_UP = Pace()
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     require_inputs(spark, table_paths(data_dir, name))
-    reader = spark.readStream.schema(SCHEMAS[name])
+    return file_stream(spark, table_path(data_dir, name), name, pace)
+
+
+def file_stream(spark: SparkSession, path: str, table: str, pace: Pace, **options) -> DataFrame:
+    """The files under the path as they land, with a table's declared schema. None is too old to be taken."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", **options)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a pattern the path may be a single file; as a plain path it would have to be a folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def run_batches(
@@ -72,14 +80,20 @@ class AppendedTable:
     path: str
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the declared columns of the rows and return the stored copy."""
-        return replace_table(rows.select(no_rows(self.spark, self.schema).columns), batch_folder(self.path, batch))
+        return replace_table(rows.select(self.columns), batch_folder(self.path, batch))
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before the given one."""
         if not exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
+        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -87,7 +101,8 @@ class UniqueTable:
     """An appended table that takes each key only once, however much later a repeat comes.
 
     It is stored by the day or month of `ts`, and a batch is compared only with the periods that it touches, from its
-    oldest time on. So nothing has to be kept in memory or forgotten behind a watermark.
+    oldest time on. So nothing has to be kept in memory or forgotten behind a watermark. Each batch adds a folder to
+    its periods, until `compact` merges them.
     """
 
     spark: SparkSession
@@ -106,15 +121,28 @@ class UniqueTable:
             earlier = self._read(periods_of(rows, self.period)).where(could_match)
             rows = rows.join(earlier, list(self.keys), "left_anti")
         new = pin(rows)
-        placed = with_period(new, self.period).withColumn("batch", F.lit(batch))
-        replace_partitions(placed, self.path, self.period, "batch")
+        placed = with_period(new, self.period).withColumns({"batch": F.lit(batch), "part": F.lit(batch)})
+        replace_partitions(placed, self.path, self.period, "part")
         return new
 
-    def read(self) -> DataFrame:
-        return self._read(None).drop("batch")
+    def read(self, starts: Sequence[str] | None = None) -> DataFrame:
+        return self._read(starts).drop("batch")
+
+    def fragmented(self, before: str) -> list[str]:
+        """The periods that start before the date and have the folders of several batches."""
+        folders = matching_paths(self.spark, f"{self.path}/{self.period}=*/part=*")
+        parts = Counter(folder.rsplit("/", 2)[1].partition("=")[2] for folder in folders)
+        return sorted(start for start, count in parts.items() if count > 1 and start < before)
+
+    def compact(self, starts: Sequence[str]) -> None:
+        """Replace these periods' folders by a few large files. Rows keep the number of their batch."""
+        if starts:
+            replace_partitions(with_period(pin(self._read(starts)), self.period), self.path, self.period)
 
     def _read(self, starts: Sequence[str] | None) -> DataFrame:
-        return read_periods(self.spark, self.path, f"{self.schema}, batch bigint", self.period, starts)
+        schema, folders = f"{self.schema}, batch int", period_folders(self.spark, self.path, self.period, starts)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders) if folders else no_rows(self.spark, schema)
 
 
 def batch_folder(path: str, batch: int) -> str:

@@ -1,6 +1,10 @@
 """Ingesting, cleaning and aligning readings as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Collection
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsrisk.functions.times import floor_hour
@@ -8,11 +12,12 @@ from tsrisk.operators.alignment import align
 from tsrisk.operators.cleaning import DEMAND, TEMPERATURE, Feed, first_arrivals, first_readings, is_on_time
 from tsrisk.parallel import side_by_side
 from tsrisk.sinks.documents import quarantine
-from tsrisk.sinks.tables import periods_of, read_periods, replace_partitions, with_period
+from tsrisk.sinks.tables import read_periods, replace_partitioned_table, replace_partitions, with_period
+from tsrisk.sources.ranges import instant
 from tsrisk.sources.schemas import SCHEMAS
 from tsrisk.sources.tables import read_tables
 from tsrisk.sources.temperature import archive_pairs, archive_temperatures, parse_archive
-from tsrisk.storage import cached, output_folder
+from tsrisk.storage import cached, exists, output_folder, write_marker
 from tsrisk.streaming.batches import CATCH_UP, AppendedTable, Pace, UniqueTable, batch_folder, run_batches, table_stream
 
 LATE_AFTER_HOURS = 2
@@ -21,7 +26,6 @@ _TEMPERATURES = "location string, ts timestamp_ntz, temp_f double, temp_c double
 _LEDGER = "response_id bigint, location string, status string, pairs bigint, new_rows bigint"
 _READINGS = "location string, ts timestamp_ntz, reading_id bigint, temp_f double"
 _MEASUREMENTS = "feed string, series string, ts timestamp_ntz, value double"
-_HOURLY_SUMS = "feed string, series string, ts timestamp_ntz, total double, readings bigint"
 _ALIGNED = """
     location string, ts timestamp_ntz, region string, temp_f double, temp_count bigint, demand_mw double,
     demand_count bigint"""
@@ -96,6 +100,9 @@ def stream_hourly_alignment(
 
     An hour appears as soon as both sides have a reading and is refined as more come, so nothing waits for a
     watermark and one feed may run any distance ahead of the other. Ignored readings are counted per batch.
+
+    A live batch rewrites only the hours that it touches, each in its own folder. A backlog is written by whole days,
+    and so are the days that the feeds have left behind.
     """
     sites, *_ = read_tables(spark, data_dir, "sites", TEMPERATURE.table, DEMAND.table)
     out = output_folder(spark, out_dir)
@@ -112,22 +119,13 @@ def stream_hourly_alignment(
             lambda: firsts.append_new(first_arrivals(readings.where(on_time), firsts.keys, ["reading_id"]), batch),
             lambda: ignored.append(counts, batch),
         )
-        sums = new.where("value IS NOT NULL").groupBy("feed", "series", floor_hour("ts").alias("ts")).agg(
-            F.sum("value").alias("total"), F.count("*").alias("readings"), F.lit(batch).alias("batch")
-        )
-        days, _ = side_by_side(
-            spark,
-            lambda: periods_of(new, "day"),
-            lambda: replace_partitions(with_period(sums, "day"), f"{out}/hourly_sums", "day", "batch"),
-        )
-        aligned = _align_sums(read_periods(spark, f"{out}/hourly_sums", _HOURLY_SUMS, "day", days), sites)
-        replace_partitions(with_period(aligned, "day"), f"{out}/combined", "day")
+        _refresh_hours(new, firsts, sites, f"{out}/combined")
 
     temperatures, demands = (
         _measurements(table_stream(spark, data_dir, feed.table, pace), feed) for feed in (TEMPERATURE, DEMAND)
     )
     run_batches(temperatures.unionByName(demands), process, out, pace)
-    return read_periods(spark, f"{out}/combined", _ALIGNED, "day")
+    return read_periods(spark, f"{out}/combined", _ALIGNED, "day").drop("hours")
 
 
 def _measurements(readings: DataFrame, feed: Feed) -> DataFrame:
@@ -137,10 +135,44 @@ def _measurements(readings: DataFrame, feed: Feed) -> DataFrame:
     return readings.select(*labels, "ts", value, "reading_id", "received_at")
 
 
-def _align_sums(sums: DataFrame, sites: DataFrame) -> DataFrame:
+def _refresh_hours(new: DataFrame, firsts: UniqueTable, sites: DataFrame, path: str) -> None:
+    """Align the hours of the new readings again, in a table with the folders `day=<date>/hours=<hour or all>`."""
+    spark, touched = new.sparkSession, defaultdict(set)
+    for day, hour in new.selectExpr("string(date(ts))", "hour(ts)").distinct().collect():
+        touched[day].add(hour)
+    if not touched:
+        return
+    left_behind = firsts.fragmented(before=_day_before(min(touched)))
+    live = {day for day, hours in touched.items() if len(hours) <= 12 and day >= _day_before(max(touched))}
+    whole = {*left_behind, *touched} - live
+    stored_by_hours = {day for day in whole | live if exists(spark, f"{path}/day={day}/_by_hours")}
+
+    def aligned(days: Collection[str], folder: Column, only: Column | None = None) -> DataFrame:
+        readings = firsts.read(days).where("value IS NOT NULL")
+        return _align_readings(readings if only is None else readings.where(only), sites).withColumn("hours", folder)
+
+    all_hours, own_hour = F.lit("all"), F.format_string("%02d", F.hour("ts"))
+    if days := whole - stored_by_hours:
+        replace_partitions(with_period(aligned(days, all_hours), "day"), path, "day", "hours")
+    for day in whole & stored_by_hours:
+        replace_partitioned_table(aligned([day], all_hours), f"{path}/day={day}", "hours")
+    for day in live - stored_by_hours:
+        replace_partitioned_table(aligned([day], own_hour), f"{path}/day={day}", "hours")
+        write_marker(spark, f"{path}/day={day}/_by_hours")
+    for day in live & stored_by_hours:
+        only = (F.col("ts") >= instant(f"{day} {min(touched[day]):02}:00")) & F.hour("ts").isin(touched[day])
+        replace_partitions(aligned([day], own_hour, only), f"{path}/day={day}", "hours")
+    firsts.compact(left_behind)
+
+
+def _day_before(day: str) -> str:
+    return f"{date.fromisoformat(day) - timedelta(days=1)}"
+
+
+def _align_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     def means(feed: Feed, count: str) -> DataFrame:
-        return sums.where(F.col("feed") == feed.name).groupBy(F.col("series").alias(feed.key), "ts").agg(
-            (F.sum("total") / F.sum("readings")).alias(feed.measure), F.sum("readings").alias(count)
-        )
+        own = readings.where(F.col("feed") == feed.name)
+        per_hour = own.groupBy(F.col("series").alias(feed.key), floor_hour("ts").alias("ts"))
+        return per_hour.agg(F.avg("value").alias(feed.measure), F.count("*").alias(count))
 
     return align(means(TEMPERATURE, "temp_count"), means(DEMAND, "demand_count"), sites)

@@ -1,35 +1,29 @@
 """Deciding, logging and alerting on live streams, with cooldowns and logs that survive a restart."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tsrisk.functions.numbers import round_half_away
 from tsrisk.functions.risk import alert_level
-from tsrisk.functions.times import hours
 from tsrisk.models.serving import Scorer, load_scorer, scorer_inputs
-from tsrisk.operators.alerts import decision_alerts
 from tsrisk.operators.cooldown import apply_cooldown
-from tsrisk.operators.decisions import decide, last_lines, number_new_lines, with_trigger
+from tsrisk.operators.decisions import last_lines, number_new_lines, with_trigger
 from tsrisk.operators.history import SITE, TIME_ORDER
-from tsrisk.operators.polls import FRESH_FOR_HOURS, poll_results
 from tsrisk.operators.scoring import RISK_COLUMNS
 from tsrisk.operators.series import Series
-from tsrisk.operators.settings import DEFAULT_COOLDOWN_MINUTES, checked_count, sites_with_invalid_threshold
+from tsrisk.operators.settings import DEFAULT_COOLDOWN_MINUTES, sites_with_invalid_threshold
 from tsrisk.parallel import side_by_side
 from tsrisk.sinks.documents import warn_about
-from tsrisk.sinks.logs import DECISION_LOG_SCHEMA, write_alert_log, write_decision_log
+from tsrisk.sinks.logs import DECISION_LOG_SCHEMA
 from tsrisk.sinks.state import StateTable
-from tsrisk.sources.schemas import SCHEMAS
-from tsrisk.sources.tables import read_table, require_inputs, table_paths
+from tsrisk.sources.files import source_file
+from tsrisk.sources.schemas import LABELS
+from tsrisk.sources.tables import read_table, require_inputs, table_path, table_paths
 from tsrisk.storage import output_folder, pin
-from tsrisk.streaming.batches import CATCH_UP, AppendedTable, Pace, batch_folder, run_batches, table_stream
-
-_DECISION = """
-    location string, region string, ts timestamp_ntz, temp_f double, predicted_demand_mw double, risk_score double,
-    risk_level string, threshold double, alert_triggered boolean, alert_sent boolean"""
-_POLL_DECISIONS = f"{_DECISION}, reading_ts timestamp_ntz, line string, line_no bigint"
-_POLL_PROGRESS = f"{DECISION_LOG_SCHEMA}, last_sent_ts timestamp_ntz, last_poll_ts timestamp_ntz, polls bigint"
-_REPLAY_DECISIONS = f"{_DECISION}, row_id bigint, demand_mw double, alert_no bigint"
+from tsrisk.streaming.batches import CATCH_UP, AppendedTable, Pace, file_stream, run_batches, table_stream
+from tsrisk.streaming.live import DECISION, LiveMonitor
+
+_REPLAY_DECISIONS = f"{DECISION}, row_id bigint, demand_mw double, alert_no bigint"
 _REPLAY_ALERTS = """
     location string, alert_no bigint, row_id bigint, ts timestamp_ntz, predicted_demand_mw double,
     risk_score double, threshold double, alert_level string"""
@@ -43,21 +37,32 @@ def agent_live_stream(
     steps: int | None = None,
     threshold: float | None = None,
     model_dir: str | None = None,
-    drain: bool = True,
+    feed_path: str | None = None,
+    close_feed: bool = False,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """At every poll, score each site's newest reading of the last hour, log the decision and alert.
 
-    Time is told by the feed, which must land in order of `received_at`: a poll is decided once a reading has been
-    received after it. With `drain`, the polls that remain when the feed ends are decided too; should the feed go
-    on after all, the next run decides those anew in their place. `steps` stops each site after that many polls.
+    Time is told by the feed: a poll is final, and only then logged, once a reading has been received after it. The
+    result also holds the polls after the last arrival, as they stand so far. `close_feed` makes those final too and
+    ends the feed in `out_dir` for good. `steps` stops each site after that many polls.
+
+    The feed is the data folder's unless `feed_path` names another. An unreadable file is named and passed over. Files
+    may be taken in any order. If one lands only after later polls are final, the polls that it makes possible are
+    decided then, and its readings that would have changed a final one are listed under `warnings`.
     """
-    out = output_folder(spark, out_dir)
-    monitor = LiveMonitor(*_setup(spark, data_dir, "temp_readings", out, threshold, model_dir), out, steps, threshold)
-    run_batches(table_stream(spark, data_dir, "temp_readings", pace), monitor.process, out, pace)
-    if drain:
-        monitor.drain()
-    return monitor.decisions.read().select(
+    out, feed = output_folder(spark, out_dir), feed_path or table_path(data_dir, "temp_readings")
+    scorer, sites = _setup(spark, data_dir, {LABELS["temp_readings"]: feed}, out, threshold, model_dir)
+    monitor = LiveMonitor(scorer, sites, feed, out, steps, threshold)
+    if not monitor.is_closed:
+        readings = file_stream(spark, feed, "temp_readings", pace, ignoreCorruptFiles=True, recursiveFileLookup=True)
+        run_batches(readings.select(source_file().alias("file")), monitor.process, out, pace)
+    if close_feed or monitor.is_closed:
+        monitor.close()
+        decisions = monitor.decisions.read()
+    else:
+        decisions = monitor.decisions.read().unionByName(monitor.open_tail())
+    return decisions.select(
         "location",
         F.col("ts").alias("polled_at"),
         "reading_ts",
@@ -68,56 +73,6 @@ def agent_live_stream(
     )
 
 
-class LiveMonitor:
-    """The state of `agent_live_stream`: the readings that coming polls can still see, and each site's progress."""
-
-    def __init__(self, scorer: Scorer, sites: DataFrame, out: str, steps: int | None, threshold: float | None):
-        spark = sites.sparkSession
-        self.scorer, self.sites, self.out, self.threshold = scorer, sites, out, threshold
-        self.steps = None if steps is None else checked_count(steps, "steps")
-        self.decisions = AppendedTable(spark, f"{out}/decisions", _POLL_DECISIONS)
-        self.fresh_readings = StateTable(spark, f"{out}/state/fresh_readings", SCHEMAS["temp_readings"])
-        self.progress = StateTable(spark, f"{out}/state/progress", _POLL_PROGRESS)
-
-    def process(self, arrived: DataFrame, batch: int) -> None:
-        readings = arrived.unionByName(self.fresh_readings.read(batch - 1))
-        (last_arrival,) = readings.selectExpr("string(max(received_at))").first()
-        clock = F.lit(last_arrival).cast("timestamp_ntz")
-        still_fresh = readings.where(F.col("ts") >= clock - hours(FRESH_FOR_HOURS))
-        decided, _ = side_by_side(
-            self.sites.sparkSession,
-            lambda: self._decide(readings, F.col("ts") < clock, batch),
-            lambda: self.fresh_readings.write(still_fresh, batch),
-        )
-        self.progress.write(_advanced(self.progress.read(batch - 1), decided), batch)
-
-    def drain(self) -> None:
-        """Decide the remaining polls as if they were the next batch, but without advancing the state."""
-        last_batch = self.progress.latest_version()
-        self._decide(self.fresh_readings.read(last_batch), F.lit(True), last_batch + 1)
-
-    def _decide(self, readings: DataFrame, is_due: Column, batch: int) -> DataFrame:
-        progress = self.progress.read(batch - 1)
-        polls = (
-            poll_results(readings, self.sites)
-            .join(self.sites.select("location", "region"), "location")
-            .join(progress.select("location", "last_poll_ts", "polls"), "location", "left")
-            .where(is_due & F.expr("last_poll_ts IS NULL OR ts > last_poll_ts"))
-        )
-        due = pin(polls.drop("last_poll_ts"))
-        series = with_trigger(self.scorer.score_series(due, ["ts"]), self.sites, self.threshold)
-        if self.steps is not None:
-            series = series.numbered("step").where(f"coalesce(polls, 0) + step <= {self.steps}")
-        decided = self.decisions.append(decide(series, progress, progress), batch)
-        alerts = decision_alerts(decided.where("alert_sent"))
-        side_by_side(
-            self.sites.sparkSession,
-            lambda: write_decision_log(decided, batch_folder(f"{self.out}/logs/decisions", batch), "overwrite"),
-            lambda: write_alert_log(alerts, batch_folder(f"{self.out}/logs/alerts", batch), "overwrite"),
-        )
-        return decided
-
-
 def stream_replay_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -128,7 +83,7 @@ def stream_replay_alerts(
 ) -> DataFrame:
     """Replay the history as a stream in time order: keep every decision, and return the alerts that were sent."""
     out = output_folder(spark, out_dir)
-    scorer, sites = _setup(spark, data_dir, "site_hours", out, threshold, model_dir)
+    scorer, sites = _setup(spark, data_dir, table_paths(data_dir, "site_hours"), out, threshold, model_dir)
     decisions = AppendedTable(spark, f"{out}/decisions", _REPLAY_DECISIONS)
     alerts = AppendedTable(spark, f"{out}/alerts", _REPLAY_ALERTS)
     state = StateTable(spark, f"{out}/state/alerts", "location string, last_sent_ts timestamp_ntz, alerts bigint")
@@ -209,10 +164,10 @@ def stream_log_append(
 
 
 def _setup(
-    spark: SparkSession, data_dir: str, feed: str, out: str, threshold: float | None, model_dir: str | None
+    spark: SparkSession, data_dir: str, feed: dict[str, str], out: str, threshold: float | None, model_dir: str | None
 ) -> tuple[Scorer, DataFrame]:
     """Check a monitor's inputs, name the sites that it has to refuse, and load models and settings once."""
-    require_inputs(spark, table_paths(data_dir, feed, "sites") | scorer_inputs(spark, data_dir, model_dir))
+    require_inputs(spark, feed | table_paths(data_dir, "sites") | scorer_inputs(spark, data_dir, model_dir))
     sites = read_table(spark, data_dir, "sites")
     scorer, settings, _ = side_by_side(
         spark,
@@ -221,14 +176,3 @@ def _setup(
         lambda: warn_about(sites_with_invalid_threshold(sites, threshold), out, "thresholds_out_of_range"),
     )
     return scorer, settings
-
-
-def _advanced(progress: DataFrame, decided: DataFrame) -> DataFrame:
-    steps = decided.selectExpr(
-        "location", "line_no", "line", "IF(alert_sent, ts, NULL) AS last_sent_ts", "ts AS last_poll_ts", "1L AS polls"
-    )
-    return progress.unionByName(steps).groupBy("location").agg(
-        *(F.max(name).alias(name) for name in ("line_no", "last_sent_ts", "last_poll_ts")),
-        F.max_by("line", "line_no").alias("line"),
-        F.sum("polls").alias("polls"),
-    )

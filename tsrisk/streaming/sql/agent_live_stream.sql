@@ -1,7 +1,7 @@
 WITH settings AS (
     SELECT location, if(poll_seconds > 0, poll_seconds, 300)::BIGINT * 1000000 AS period,
            coalesce(risk_threshold, 70) AS threshold, coalesce(cooldown_minutes, 60) AS cooldown
-    FROM sites WHERE isfinite(threshold) AND threshold BETWEEN 0 AND 100
+    FROM site_models LEFT JOIN sites USING (location) WHERE isfinite(threshold) AND threshold BETWEEN 0 AND 100
 ), nearby_polls AS (
     SELECT *, make_timestamp(unnest(generate_series(epoch_us(ts) // period * period,
                                                     epoch_us(ts) + 3600000000, period))) AS polled_at
