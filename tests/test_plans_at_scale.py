@@ -9,11 +9,14 @@ import pytest
 
 from tsrisk.cli import find_jobs
 from tsrisk.errors import InvalidSettingError
+from tsrisk.plans import dashboard
 from tsrisk.storage import output_folder, shared_folder
 
 
 @pytest.fixture
-def plan_of(spark, small_data):
+def plan_of(spark, small_data, monkeypatch):
+    monkeypatch.setattr(dashboard, "pin", lambda view: view)
+
     def explain(job):
         with contextlib.redirect_stdout(io.StringIO()) as text:
             find_jobs()[job](spark, small_data).explain("formatted")
@@ -33,12 +36,18 @@ def plan_of(spark, small_data):
         ("deployed_model_metrics", 1),
         ("dashboard_current_conditions", 1),
         ("hourly_temperature", 2),
+        ("alert_cooldown", 1),
     ],
 )
 def test_number_of_shuffles(plan_of, job, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(job), re.MULTILINE)) <= shuffles
 
 
+@pytest.mark.parametrize("job", ["hourly_temperature", "hourly_demand"])
+def test_roll_ups_never_sort_the_feed(plan_of, job):
+    assert "Sort" not in plan_of(job)
+
+
 def test_a_range_read_prunes_days_and_pushes_its_bounds_down(plan_of):
     plan = plan_of("temperature_range_read")
     assert re.search(r"PartitionFilters: .*day#\d+ >= 2025-08-20", plan)

@@ -67,6 +67,13 @@ def load_thresholds(spark: SparkSession, model_dir: str) -> DataFrame:
     )
 
 
+def load_test_results(spark: SparkSession, model_dir: str) -> DataFrame:
+    """Each published model's type, its errors on the test rows and its break points as stored, without defaults."""
+    schema = f"{_THRESHOLD_DOCUMENT}, model_type string, test_rmse double, test_r2 double"
+    documents = read_documents(spark, f"{model_dir}/metadata", schema)
+    return documents.select("location", "model_type", "test_rmse", "test_r2", f"{_THRESHOLDS}.*")
+
+
 def site_thresholds(sites: DataFrame, model_dir: str) -> DataFrame:
     """`load_thresholds` for every site, with the `status` `missing` where nothing is published for it."""
     loaded = load_thresholds(sites.sparkSession, model_dir).drop("flat").selectExpr("'ok' AS status", "*")

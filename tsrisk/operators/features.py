@@ -96,12 +96,17 @@ def with_serving_features(rows: DataFrame) -> DataFrame:
     return with_default_trends(with_calendar_features(rows))
 
 
-def feature_series(history: DataFrame) -> Series:
-    """Each site's rows with all ten features. Its first 24 rows only serve as history for the others."""
+def feature_series(history: DataFrame, keep_warm_up: bool = False) -> Series:
+    """`with_features` for each site's usable rows."""
     require_columns(history, ["row_id", "location", "ts", "temp_f", TARGET], "history")
     given = [name for name in (*_CLOCK_FEATURES, "is_weekend") if name in history.columns]
-    complete = with_trends(site_series(history, *given)).where("temp_delta_24h IS NOT NULL")
-    return complete.transform(with_calendar_features)
+    return with_features(site_series(history, *given), keep_warm_up)
+
+
+def with_features(series: Series, keep_warm_up: bool) -> Series:
+    """Add all ten features. A series' first 24 rows lack some; they are dropped, or kept and flagged as `warm_up`."""
+    rows, is_warm_up = with_trends(series).transform(with_calendar_features), F.isnull("temp_delta_24h")
+    return rows.with_columns(warm_up=is_warm_up) if keep_warm_up else rows.where(~is_warm_up)
 
 
 def split_per_site(features: Series) -> Series:

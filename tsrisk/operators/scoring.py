@@ -45,7 +45,3 @@ def apply_attached_model(rows: DataFrame) -> DataFrame:
 def score(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add `RISK_COLUMNS` to the rows that have a temperature and whose site has a model."""
     return apply_attached_model(attach(rows.where(is_finite("temp_f")), servable(models), SITE))
-
-
-def locations_without_model(rows: DataFrame, models: DataFrame) -> DataFrame:
-    return rows.groupBy("location").count().join(models, "location", "left_anti")

@@ -12,17 +12,38 @@ from tsrisk.operators.features import (
     split_per_site,
     split_pooled,
     standardised,
+    with_features,
     with_trends,
 )
 from tsrisk.operators.history import SITE
 from tsrisk.operators.series import Series
+from tsrisk.plans.history import csv_history_load
 from tsrisk.sources.tables import open_history, read_history, read_table, table_path
 
 
-def feature_table(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
-    """The ten model features and the target, for every history row that has 24 earlier ones."""
+def feature_table(
+    spark: SparkSession, data_dir: str, history_path: str | None = None, keep_warm_up: bool = False
+) -> DataFrame:
+    """The ten model features and the target, for every history row that has 24 earlier ones.
+
+    With `keep_warm_up` the other rows stay too, flagged as `warm_up` and with nulls for the features they lack.
+    """
     history = open_history(spark, history_path or table_path(data_dir, "site_hours"))
-    return feature_series(history).to_frame().select("row_id", "location", "ts", *FEATURES, TARGET)
+    rows = feature_series(history, keep_warm_up).to_frame()
+    return rows.select("row_id", "location", "ts", *FEATURES, TARGET, *(["warm_up"] if keep_warm_up else []))
+
+
+def upload_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_warm_up: bool = True
+) -> DataFrame:
+    """The ten model features for operators' uploaded files, each a history of its own that keeps its own hours.
+
+    A file's first 24 rows are flagged as `warm_up`, or dropped if `keep_warm_up` is off.
+    """
+    files = Series.of(csv_history_load(spark, data_dir, out_dir), ["file_id"], ["ts", "line_no"])
+    rows = with_features(files, keep_warm_up=True).to_frame()
+    rows = rows.select("file_id", "line_no", "location", "ts", *FEATURES, TARGET, "warm_up")
+    return rows if keep_warm_up else rows.where("NOT warm_up")
 
 
 def reading_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,23 +6,18 @@ from pyspark.sql import functions as F
 from tsrisk.functions.numbers import is_finite
 from tsrisk.functions.risk import break_points, risk_level, risk_score
 from tsrisk.models.metrics import NEGLIGIBLE, error_metrics
+from tsrisk.models.serving import load_scorer, scorer_inputs
 from tsrisk.operators.decisions import episodes
 from tsrisk.operators.features import feature_series, steady_trends, with_serving_features, with_trends
 from tsrisk.operators.history import SITE, TIME_ORDER, usable_rows
 from tsrisk.operators.percentiles import demand_thresholds, exact_percentiles
-from tsrisk.operators.scoring import (
-    RISK_COLUMNS,
-    deployed_prediction,
-    locations_without_model,
-    score,
-    servable,
-    with_risk,
-)
+from tsrisk.operators.scoring import RISK_COLUMNS, deployed_prediction, score, servable, with_risk
 from tsrisk.operators.series import Series
 from tsrisk.operators.settings import DEFAULT_THRESHOLD, checked_threshold
 from tsrisk.operators.skew import attach
 from tsrisk.sinks.documents import warn_about
-from tsrisk.sources.tables import read_history, read_tables
+from tsrisk.sources.schemas import LABELS
+from tsrisk.sources.tables import read_history, read_tables, require_inputs, table_path
 from tsrisk.storage import output_folder
 
 # Demand often equals one of its own percentiles; a score this little below a level's bound has reached it.
@@ -34,11 +29,20 @@ def risk_thresholds(spark: SparkSession, data_dir: str, history_path: str | None
     return demand_thresholds(feature_series(read_history(spark, data_dir, history_path)))
 
 
-def risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def risk_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    history_path: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Predicted demand, risk score and level of every stored hour. Sites without a model are named in a warning."""
-    history, models = read_tables(spark, data_dir, "site_hours", "site_models")
-    warn_about(locations_without_model(history, models), output_folder(spark, out_dir), "sites_without_model")
-    return score(history, models).select("row_id", "location", "ts", *RISK_COLUMNS)
+    stored = {LABELS["site_hours"]: history_path or table_path(data_dir, "site_hours")}
+    require_inputs(spark, stored | scorer_inputs(spark, data_dir, model_dir))
+    history, scorer = read_history(spark, data_dir, history_path), load_scorer(spark, data_dir, model_dir)
+    unknown = scorer.model_types(history.groupBy("location").count()).where("model_type IS NULL").drop("model_type")
+    warn_about(unknown, output_folder(spark, out_dir), "sites_without_model")
+    return scorer.score(history).select("row_id", "location", "ts", *RISK_COLUMNS)
 
 
 def risk_scores_with_history(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
