@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsrisk.errors import InvalidSettingError
@@ -90,14 +90,15 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 def _shared_windows(texts: DataFrame, search: PassageSearch, scratch: Store) -> DataFrame:
     """The windows whose signature another document has too, with the earliest holder and the `shift` to its place."""
     find = text_function(
-        "windows array<struct<signature: long, root: int, first: int, stop: int>>", lambda batch: _windows(batch, search)
+        "windows array<struct<function: long, signature: long, root: int, first: int, stop: int>>",
+        lambda batch: _windows(batch, search),
     )
     windows = scratch(with_fields(texts, find("text")).select("doc_id", F.inline("windows")))
     holders = F.min("doc_id").alias("source_id"), F.min_by("root", "doc_id").alias("at"), F.max("doc_id").alias("last")
     sources = scratch(windows.groupBy("signature").agg(*holders).where("source_id < last").drop("last"))
     # Neither side is grouped, so adaptive execution splits the partition of a very frequent signature.
     shared = BloomFilter(sources, "signature").possible_hits(windows).join(sources, "signature")
-    return shared.selectExpr("doc_id", "source_id", "at - root AS shift", "first", "stop")
+    return shared.selectExpr("doc_id", "function", "source_id", "at - root AS shift", "first", "stop")
 
 
 def _agreeing_intervals(windows: DataFrame, search: PassageSearch) -> DataFrame:
@@ -106,7 +107,7 @@ def _agreeing_intervals(windows: DataFrame, search: PassageSearch) -> DataFrame:
     It gives the starts from `first` up to `stop` where `min_hashes` windows agree on `source_id` and `shift`, and,
     with both null, those where the windows of all hashes are shared with anyone.
     """
-    per_doc = windows.groupBy("doc_id").agg(F.collect_set(F.struct("source_id", "shift", "first", "stop")).alias("own"))
+    per_doc = windows.groupBy("doc_id").agg(F.collect_set(F.struct(*windows.drop("doc_id").columns)).alias("own"))
     lanes = F.expr("if(source_id < doc_id, array(NULL, struct(source_id, shift)), array(NULL))")
     ends = F.expr("array(struct(first AS at, 1 AS step), struct(stop AS at, -1 AS step))")
     steps = (
@@ -165,13 +166,14 @@ def _windows(texts: pa.Array, search: PassageSearch) -> dict:
     shingles = words.shingles(search.shingle_words)
     lefts, rights = words.bounds[:-1], words.bounds[1:] - search.shingle_words + 1
     found = []
-    for seed in np.arange(search.n_hashes, dtype=np.uint64) * GOLDEN:
+    for function, seed in enumerate(np.arange(search.n_hashes, dtype=np.uint64) * GOLDEN):
         values = scramble(shingles + seed)
-        windows = compact_windows(values, lefts, rights, search.width)
-        found.append(np.column_stack([values[windows[:, 0]].view(np.int64), windows]))
-    found = np.concatenate(found)
-    signatures, roots, firsts, stops = found[np.argsort(found[:, 1], kind="stable")].T
-    return {"windows": _per_text(words, {"signature": signatures}, root=roots, first=firsts, stop=stops)}
+        roots, firsts, stops = compact_windows(values, lefts, rights, search.width).T
+        found.append([np.full_like(roots, function), values[roots].view(np.int64), roots, firsts, stops])
+    found = np.hstack(found)
+    functions, signatures, roots, firsts, stops = found[:, np.argsort(found[2], kind="stable")]
+    named = {"function": functions, "signature": signatures}
+    return {"windows": _per_text(words, named, root=roots, first=firsts, stop=stops)}
 
 
 def _shingles(texts: pa.Array, search: PassageSearch) -> dict:
