@@ -49,7 +49,8 @@ def test_the_whole_dashboard_over_a_run(spark, small_data, tmp_path):
 def test_every_job_that_scores_can_use_freshly_published_models(spark, small_data, tmp_path):
     forecast = forecasting.forecast_with_trained_models(spark, small_data, out_dir=str(tmp_path))
     trained = training.train_and_publish_per_site(spark, small_data, save=False)
-    assert_same_rows(forecast.select("location", "model_type", "test_rmse").distinct(), trained.select("location", "model_type", "test_rmse"))
+    winner = ["location", "model_type", "test_rmse", "test_r2"]
+    assert_same_rows(forecast.select(winner).distinct(), trained.select(winner))
     curves = {row.location: [row.thresholds[at] for at in (0, 3, 6, 7)] for row in trained.collect()}
     assert tuples(forecast, "location", "forecast_hour") == [
         (name, hour) for name in sorted(curves) for hour in range(24)

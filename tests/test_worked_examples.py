@@ -70,8 +70,8 @@ class TestFeeds:
             temperature(2, None, None, source="SIMULATE"),
             temperature(3, 0, 1.0, "b"),
         ]
-        sites = [site(), site("b"), site("c", "unknown")]
-        a, b, c = run("source_mismatch_flags", sites=sites, temp_readings=temperatures, demand_readings=[demand(1, 0, 1.0, source="simulated")])
+        sites, demands = [site(), site("b"), site("c", "unknown")], [demand(1, 0, 1.0, source="simulated")]
+        a, b, c = run("source_mismatch_flags", sites=sites, temp_readings=temperatures, demand_readings=demands)
         assert a[:4] == ("a", "SIMULATE", "simulated", True)
         assert a[4].startswith(
             "DATA SOURCE MISMATCH: temperature is SYNTHETIC (SIMULATE) but demand is REAL (simulated)."
@@ -94,7 +94,8 @@ class TestFeeds:
         values = [{"r": 100}, {"r": 100}, {"TOTAL": 900}, {"r": 7}]
         grid = [{"OprDt": "2025-08-11", "HourEnding": f"{hour}:00", **value} for hour, value in enumerate(values, 1)]
         agency = [{"period": f"2025-08-11T0{hour}", "value": value} for hour, value in enumerate([110, 70, 5])]
-        pages = [{"page_id": n, "region": name, "body": json.dumps({"response": {"data": agency}})} for n, name in enumerate("rs")]
+        body = json.dumps({"response": {"data": agency}})
+        pages = [{"page_id": number, "region": name, "body": body} for number, name in enumerate("rs")]
         responses = [{"response_id": 1, "region": "r", "body": json.dumps({"data": grid})}]
         assert run("provider_agreement", grid_responses=responses, agency_pages=pages) == [
             ("r", 3, 3, 2, -10.0, 20.0, 30.0),

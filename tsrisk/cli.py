@@ -5,10 +5,11 @@ import dataclasses
 import importlib
 import inspect
 import logging
-import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,20 +23,24 @@ type Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of `plans` and `streaming` that needs only a session and a data folder."""
+    """The jobs of `plans` and `streaming`."""
+    found = (own for package in (plans, streaming) for own in iter_modules(package.__path__, f"{package.__name__}."))
+    return {name: job for module in found for name, job in jobs_in(importlib.import_module(module.name)).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of the module that needs only a session and a data folder."""
     jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if function.__module__ == found.name and name[0] != "_" and required == ["spark", "data_dir"]:
-                    jobs[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        parameters = inspect.signature(function).parameters.values()
+        required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+        if function.__module__ == module.__name__ and name[0] != "_" and required == ["spark", "data_dir"]:
+            jobs[name] = function
     return jobs
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
+    jobs = jobs or find_jobs()
     options = vars(_parser(jobs).parse_args(argv))
     job = jobs[options["job"]]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

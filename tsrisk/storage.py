@@ -1,6 +1,5 @@
 """Where jobs keep their results and intermediate data, on any file system that Spark can reach."""
 
-import hashlib
 import logging
 import tempfile
 import uuid
@@ -9,6 +8,7 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tsrisk.errors import InvalidSettingError
 
@@ -59,10 +59,22 @@ def store(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A `store` for intermediate results, whose tables are removed as soon as the block ends."""
+    """A `store` for intermediate results, whose tables are removed as soon as the block ends.
+
+    Once such a table is written, the shuffles behind it are of no further use, so Spark is told to drop them.
+    """
     folder = _create_until_exit(spark, shared_folder(spark))
+
+    def write(rows: DataFrame) -> DataFrame:
+        before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
+        spark.conf.set(_DROP_FINISHED_SHUFFLES, True)
+        try:
+            return _write_inside(folder, rows)
+        finally:
+            spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
+
     try:
-        yield lambda rows: _write_inside(folder, rows)
+        yield write
     finally:
         file_system, location = _resolve(spark, folder)
         file_system.delete(location, True)
@@ -91,20 +103,18 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     """The files that a scan of the path would open, at any depth. Spark lists a large folder on the cluster."""
     if not exists(spark, path):
         return []
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
-    return sorted(unquote(file).replace(":///", ":/", 1) for file in listed)
+    return sorted(unquote(file).replace(":///", ":/", 1) for file in _listing(spark, path).inputFiles())
 
 
 def content_stamp(spark: SparkSession, path: str) -> str:
-    """A name that changes whenever a file under the path comes, goes or is rewritten. No file is opened."""
-    file_system, location = _resolve(spark, path)
-    files = []
-    if file_system.exists(location):
-        listing = file_system.listFiles(location, True)
-        while listing.hasNext():
-            status = listing.next()
-            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:16]
+    """A name that changes whenever a data file under the path comes, goes or is rewritten. No file is opened."""
+    return digest(_listing(spark, path)) if exists(spark, path) else "absent"
+
+
+def digest(rows: DataFrame) -> str:
+    """A name for the rows' content that doesn't depend on their order."""
+    (total,) = rows.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return f"x{int(total or 0) % 2**64:016x}"
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
@@ -123,15 +133,13 @@ def _create_until_exit(spark: SparkSession, parent: str) -> str:
 
 
 def _write_inside(folder: str, rows: DataFrame) -> DataFrame:
-    """Once the table is written, the shuffles behind it are of no further use, so Spark is told to drop them."""
-    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
-    before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
-    spark.conf.set(_DROP_FINISHED_SHUFFLES, True)
-    try:
-        rows.write.parquet(path)
-    finally:
-        spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
 
 
 def _resolve(spark: SparkSession, path: str):
