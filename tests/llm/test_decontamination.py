@@ -67,7 +67,9 @@ def test_equals_brute_force_on_odd_rows_and_leaves_nothing_to_find(spark, shard_
     dice = random.Random(1)
 
     def text(count):
-        return "".join(dice.choice(["a", "B", "c", "é", "7"]) + dice.choice([" ", ", ", "\n", "_"]) for _ in range(count))
+        return "".join(
+            dice.choice(["a", "B", "c", "é", "7"]) + dice.choice([" ", ", ", "\n", "_"]) for _ in range(count)
+        )
 
     items = [*((n % 11, text(dice.randint(3, 14))) for n in range(14)), (None, "ONE"), (20, None), (21, "?!"), (22, "")]
     rows = [*enumerate([*ODD_TEXTS, *(text(dice.randint(1, 80)) for _ in range(150))]), (None, items[0][1])]
@@ -84,7 +86,9 @@ def test_equals_brute_force_on_odd_rows_and_leaves_nothing_to_find(spark, shard_
 
 def test_length_and_coverage_limits(spark):
     items = as_items(spark, [(1, "What is the capital of Freedonia?")])
-    docs = as_docs(spark, [(1, "We asked: THE capital, of course, matters to us."), (2, "Is the capital?"), (3, "The capital")])
+    docs = as_docs(
+        spark, [(1, "We asked: THE capital, of course, matters to us."), (2, "Is the capital?"), (3, "The capital")]
+    )
     found = decontaminate(docs, items, Limits(item_coverage=0.5))
     assert tuples(found, "doc_id", "longest_match", "clean_text", "kept") == [
         (1, 3, "We asked: […] course, matters to us.", True),

@@ -106,7 +106,16 @@ def test_equals_brute_force(spark, configure, width, percent, tile_sets):
 def test_one_document_of_each_class_stays_and_the_threshold_itself_links(spark):
     words = prose(0, 15)
     ten_shingles, eight_of_them, eleven = (" ".join(words[:count]) for count in (14, 12, 15))
-    rows = [(5, ten_shingles), (3, eight_of_them), (9, eleven), (7, "alone"), (7, "alone"), (None, eleven), (1, None), (2, "")]
+    rows = [
+        (5, ten_shingles),
+        (3, eight_of_them),
+        (9, eleven),
+        (7, "alone"),
+        (7, "alone"),
+        (None, eleven),
+        (1, None),
+        (2, ""),
+    ]
     kept = drop_near_duplicates(with_clashing_columns(as_docs(spark, rows))).collect()
     assert Counter(row.doc_id for row in kept) == {1: 1, 2: 1, 3: 1, 7: 1, None: 1}
     assert_clashing_columns_kept(kept)
@@ -114,13 +123,19 @@ def test_one_document_of_each_class_stays_and_the_threshold_itself_links(spark):
 
 def test_components_of_long_chains_and_a_star(spark):
     nodes = random.Random(0).sample(range(1000), 300)
-    edges = [*zip(nodes[:120], nodes[1:120]), *((nodes[120], leaf) for leaf in nodes[120:]), *zip(range(2000, 2040), range(2001, 2041))]
+    edges = [
+        *zip(nodes[:120], nodes[1:120]),
+        *((nodes[120], leaf) for leaf in nodes[120:]),
+        *zip(range(2000, 2040), range(2001, 2041)),
+    ]
     neighbours = defaultdict(list)
     for node, other in edges:
         neighbours[node].append(other)
         neighbours[other].append(node)
     with scratch_tables(spark) as scratch:
-        found = tuples(connected_components(local_table(spark, edges, "node long, other long"), scratch), "node", "root")
+        found = tuples(
+            connected_components(local_table(spark, edges, "node long, other long"), scratch), "node", "root"
+        )
     assert found == sorted((node, root) for node, root in smallest_reachable(neighbours).items() if node != root)
 
 

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import tuples
-from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, prose, spaced_words, stored_rows, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    prose,
+    spaced_words,
+    stored_rows,
+    with_clashing_columns,
+)
 from tsrisk.errors import InvalidSettingError
 from tsrisk.llm.mixing import domain_memberships, fit_domain_classifier, fit_mixture, mixing_rates, resample
 from tsrisk.llm.queries import LANGUAGE_WEIGHTS, language_mixture
@@ -26,7 +33,9 @@ def test_rates_equal_projected_gradient_descent_over_every_document(spark, caplo
     rates, wanted = np.ones(300), np.array(weights) * tokens.sum()
     for _ in mixture.steps:
         rates = np.clip(rates + posteriors @ ((wanted - rates * tokens @ posteriors) / (tokens @ posteriors)), 0, 4)
-    assert [rate for (rate,) in memberships.select(mixture.rate(F.col("posterior"))).collect()] == pytest.approx(rates, abs=1e-6)
+    assert [
+        rate for (rate,) in memberships.select(mixture.rate(F.col("posterior"))).collect()
+    ] == pytest.approx(rates, abs=1e-6)
     assert (mixture.expected == pytest.approx(wanted, rel=0.01)) == reachable
     assert ("misses its targets" in caplog.text) != reachable
     assert reachable or (rates.min(), rates.max()) == (0, 4)
@@ -44,14 +53,18 @@ def test_the_classifier_is_right_on_unseen_documents_and_runs_in_the_jvm(spark,
 
 def test_odd_rows_mixed_texts_and_an_absent_domain(spark):
     texts = {"low": prose(1, 40, "abc"), "high": prose(2, 40, "xyz")}
-    rows = [(number, " ".join(texts[name][number % 9 :]), name) for number, name in enumerate(["low"] * 30 + ["high"] * 10)]
+    rows = [
+        (number, " ".join(texts[name][number % 9 :]), name) for number, name in enumerate(["low"] * 30 + ["high"] * 10)
+    ]
     rows += [(50, f"{texts['low'][20]} {texts['high'][20]}", None), *((None, text, "other") for text in ODD_TEXTS[:-1])]
     docs = with_clashing_columns(local_table(spark, rows + rows[-12:], DOCS))
     rates = mixing_rates(docs, docs, {"low": 1, "high": 1, "absent": 5})
     found = {(row.doc_id, row.n_tokens): row for row in rates.collect()}
     assert 0.2 < found[50, 2].posterior["low"] < 0.9 and found[None, 0].rate == 0
     totals = [F.sum(F.expr(f"rate * n_rows * n_tokens * posterior['{name}']")) for name in texts]
-    assert list(rates.agg(*totals).first()) == pytest.approx([sum(len(spaced_words(row[1])) for row in rows + rows[-12:]) / 2] * 2, rel=0.01)
+    assert list(rates.agg(*totals).first()) == pytest.approx(
+        [sum(len(spaced_words(row[1])) for row in rows + rows[-12:]) / 2] * 2, rel=0.01
+    )
 
     mixed = resample(docs, rates).collect()
     assert len(mixed) == rates.agg(F.sum(F.expr("n_rows * n_copies"))).first()[0]

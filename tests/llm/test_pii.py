@@ -28,14 +28,18 @@ def passes_luhn(digits):
 PLAIN_FORMS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 14 <= len(digits_of(value)) <= 19 and passes_luhn(digits_of(value))),
+    "card": (
+        r"[0-9]([\x20-]?[0-9])+", lambda value: 14 <= len(digits_of(value)) <= 19 and passes_luhn(digits_of(value))
+    ),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(digits_of(value)) <= 15),
 }
 
 
 def by_plain_patterns(text):
     matches = ((kind, match) for kind, (form, _) in PLAIN_FORMS.items() for match in re.finditer(form, text or ""))
-    return sorted(((kind, *match.span()) for kind, match in matches if PLAIN_FORMS[kind][1](match[0])), key=lambda s: s[1])
+    return sorted(
+        ((kind, *match.span()) for kind, match in matches if PLAIN_FORMS[kind][1](match[0])), key=lambda s: s[1]
+    )
 
 
 def spans_of(texts):

@@ -33,7 +33,9 @@ def test_sites_settle_doubtful_texts_and_sparse_sites_are_shrunk(spark, configur
     rows = pages("http://good/a", 95, 5) + pages("http://good/b", 90, 10) + pages("http://good/ads", 5, 35)
     rows += pages("http://bad/a", 5, 95) + pages("http://bad/b", 10, 90) + pages("http://sparse/a", 1, 0)
     places = ["good/a", "good/ads", "good/new", "bad/a", "bad/new", "sparse/a", "unknown/a"]
-    found = classify(spark, [*rows, *((place, f"http://{place}", 0.0) for place in places), ("clear", "http://bad/a", 9.0)])
+    found = classify(
+        spark, [*rows, *((place, f"http://{place}", 0.0) for place in places), ("clear", "http://bad/a", 9.0)]
+    )
     assert [found[place].kept for place in places[:5]] == [True, False, True, False, False]
     assert found["unknown/a"].score == pytest.approx(211 / 451, abs=0.01)
     assert found["unknown/a"].score < found["sparse/a"].score < found["good/a"].score
@@ -44,8 +46,11 @@ def test_the_amount_of_shrinkage_is_learned_from_the_corpus(spark):
     dice = random.Random(3)
 
     def rate_of_a_small_good_host(draw_rate):
-        rows = [(None, f"http://{host}/{n % 2}", 9.0 if dice.random() < rate else -9.0) for host in range(400) for rate in [draw_rate()] for n in range(30)]
-        return classify(spark, [*rows, *pages("http://small/", 4, 0), ("probe", "http://small/", 0.0)])["probe"].host_rate
+        rows = [*pages("http://small/", 4, 0), ("probe", "http://small/", 0.0)]
+        for host in range(400):
+            rate = draw_rate()
+            rows += [(None, f"http://{host}/{n % 2}", 9.0 if dice.random() < rate else -9.0) for n in range(30)]
+        return classify(spark, rows)["probe"].host_rate
 
     assert rate_of_a_small_good_host(lambda: dice.betavariate(2, 2)) == pytest.approx((4 + 2) / (4 + 4), abs=0.04)
     assert rate_of_a_small_good_host(lambda: 0.5) == pytest.approx(0.5, abs=0.03)

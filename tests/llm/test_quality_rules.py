@@ -32,7 +32,9 @@ def by_brute_force(text):
 
 def test_measures_equal_brute_force_on_odd_rows(spark):
     dice = random.Random(6)
-    texts = ["".join(dice.choices(["a ", "A ", "é#", "\n", "\r\n", " ", "b "], k=dice.randint(1, 60))) for _ in range(200)]
+    texts = [
+        "".join(dice.choices(["a ", "A ", "é#", "\n", "\r\n", " ", "b "], k=dice.randint(1, 60))) for _ in range(200)
+    ]
     docs = with_clashing_columns(as_docs(spark, [(None, text) for text in [*texts, *ODD_TEXTS, *ODD_TEXTS]]))
     rows = rule_ledger(docs.withColumn("N_WORDS", docs.text)).collect()
     assert len(rows) == 200 + 2 * len(ODD_TEXTS)
@@ -43,7 +45,14 @@ def test_measures_equal_brute_force_on_odd_rows(spark):
 def test_policies_are_applied_to_a_ledger_without_its_texts(spark):
     words = prose(1, 50)
     on_the_threshold = words[:45] + words[:5]
-    texts = [words, words[:9], words[:10], on_the_threshold, on_the_threshold[:20] + words[:5], [w.upper() for w in words]]
+    texts = [
+        words,
+        words[:9],
+        words[:10],
+        on_the_threshold,
+        on_the_threshold[:20] + words[:5],
+        [w.upper() for w in words],
+    ]
     ledger = rule_ledger(as_docs(spark, enumerate([*map(" ".join, texts), None]))).drop("text")
     assert [failed for _, failed in tuples(apply_policy(ledger), "doc_id", "failed")] == [
         [],
@@ -77,10 +86,9 @@ def test_the_jobs_equal_brute_force_and_follow_the_labels(spark, medium_data):
     def passing(mask):
         return [row.n_words for row in verdicts.values() if not row.failed_bits & mask]
 
-    wanted = [
-        (policy.version, rule.name, len(kept), len(texts) - len(passing(rule.mask)), len(more) - len(kept), sum(more) - sum(kept))
-        for policy in POLICIES
-        for rule in policy.rules
-        for kept, more in [(passing(policy.mask), passing(policy.mask - rule.mask))]
-    ]
+    wanted = []
+    for policy, rule in ((policy, rule) for policy in POLICIES for rule in policy.rules):
+        kept, more = passing(policy.mask), passing(policy.mask - rule.mask)
+        failed = len(texts) - len(passing(rule.mask))
+        wanted.append((policy.version, rule.name, len(kept), failed, len(more) - len(kept), sum(more) - sum(kept)))
     assert [row[:6] for row in tuples(quality_rule_ablations(spark, medium_data))] == sorted(wanted)

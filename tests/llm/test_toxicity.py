@@ -44,12 +44,18 @@ def test_passages_in_a_long_text_are_found_and_odd_rows_are_scored(spark):
     assert sorted(model.lexicon.words.to_pylist()) == sorted(INSULTS)
 
     book = prose("book", 20_000)
-    texts = [" ".join(book), " ".join([*book[:5000], "ZORG,", *INSULTS, *book[5000:], *INSULTS]), *ODD_TEXTS, *ODD_TEXTS]
+    texts = [
+        " ".join(book),
+        " ".join([*book[:5000], "ZORG,", *INSULTS, *book[5000:], *INSULTS]),
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+    ]
     docs = with_clashing_columns(as_docs(spark, enumerate(texts)))
     clean, toxic, *odd = score_toxicity(docs, model).orderBy("doc_id").collect()
     assert [(at.start, at.stop) for at in toxic.passages] == [(5000, 5005), (20_005, 20_009)]
     assert clean.score < 0.1 and toxic.score > 0.9 and not clean.passages
-    assert len(odd) == 2 * len(ODD_TEXTS) and all(0 <= row.score < 0.7 and (row.n_words or not row.score) for row in odd)
+    assert len(odd) == 2 * len(ODD_TEXTS)
+    assert all(0 <= row.score < 0.7 and (row.n_words or not row.score) for row in odd)
     assert_clashing_columns_kept(odd)
 
 
@@ -66,7 +72,9 @@ def test_the_job_is_accurate_on_held_out_rows_and_blind_to_their_labels(spark, m
     labels = stored_rows(medium_data, "labels")
     found = {row.doc_id: row for row in toxicity_scores(spark, medium_data).collect()}
     assert len(found) == len(stored_rows(medium_data, "documents"))
-    assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.7) for row in found.values())
+    assert all(
+        row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.7) for row in found.values()
+    )
     clean, toxic = (
         np.array([found[row["doc_id"]].score for row in labels if is_held_out(row["doc_id"]) and row["toxic"] == label])
         for label in (0, 1)

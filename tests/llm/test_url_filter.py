@@ -43,7 +43,10 @@ def test_the_exact_join_removes_false_hits_even_of_a_full_filter_and_a_hot_url(s
     configure(BLOCK_ROWS_SETTING, 100)
     pages = numbered_urls(spark, 6000).union(spark.range(3000).selectExpr("3", "'https://www.example.org/3/'"))
     judged = filter_urls(pages, numbered_urls(spark, 0, 6000, 3), max_blocks=max_blocks)
-    assert tuples(judged.groupBy(F.expr("id % 3 = 0 AS due"), "verdict").count()) == [(False, "allow", 4000), (True, "block", 5000)]
+    assert tuples(judged.groupBy(F.expr("id % 3 = 0 AS due"), "verdict").count()) == [
+        (False, "allow", 4000),
+        (True, "block", 5000),
+    ]
 
 
 def test_the_longest_rule_decides_before_the_list(spark):

@@ -160,7 +160,7 @@ def _tiles(nodes: DataFrame, similarity: Similarity, tile_sets: int, scratch: St
     shared = attach(prefixes, scratch(prefixes.groupBy("rank").count().where("count > 1")), ["rank"])
     home = F.max(F.struct("count", "rank"))["rank"].alias("family"), F.collect_list("rank").alias("prefix")
     homed = dealt(scratch(shared.groupBy("node", "size").agg(*home)), "family")
-    entries = homed.select("node", "size", F.xxhash64("family", "part").alias("home"), F.explode("prefix").alias("rank"))
+    entries = homed.selectExpr("node", "size", "xxhash64(family, part) AS home", "explode(prefix) AS rank")
 
     extremes = F.min("size").alias("smallest"), F.max("size").alias("largest")
     directory = scratch(entries.groupBy("rank", F.col("home").alias("block")).agg(*extremes))

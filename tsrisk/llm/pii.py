@@ -101,7 +101,7 @@ def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
         redacted = [_redact(text.as_py(), own) if own else None for text, own in zip(texts, spans)]
         return {"spans": spans, "redacted_text": redacted}
 
-    found = with_fields(docs, text_function(_FINDINGS, compute)("text"))
+    found = with_fields(docs, text_function(_FINDINGS, compute)(F.make_valid_utf8("text")))
     return found.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
 
 

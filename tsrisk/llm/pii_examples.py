@@ -37,7 +37,9 @@ ENTITIES = {
         ["{}", "lives at {}", "address: {}", "ship to {}"],
         ["## ` Street", "### ` Road", "# ` ` Avenue", "#### ` Lane", "## ` ` Drive", "### ` ` Street"],
     ),
-    "person": (["Mr. {}", "Mrs {}", "Dr. {}", "Prof. {}", "Ms {}", "my name is {}", "Name: {}"], ["`", "` `", "` ^. `"]),
+    "person": (
+        ["Mr. {}", "Mrs {}", "Dr. {}", "Prof. {}", "Ms {}", "my name is {}", "Name: {}"], ["`", "` `", "` ^. `"]
+    ),
 }
 # Numbers and cue words that are no one's personal data.
 HARMLESS = [
@@ -47,7 +49,10 @@ HARMLESS = [
     (["{}", "order {}", "ISBN {}", "id={}"], ["#" * 6, "#,###,###", "##:##", "##:##:##", "###-#-##-######-#"]),
     (["{}", "{}", "tracking {}", "serial number {}"], _LONG_NUMBERS),
     (["{}", "commit {}", "sha256: {}", 'checksum = "{}"', "model {}"], [*_KEYS, "%" * 7, "^^###", "~#", "##~"]),
-    (["{}"], ["the key ~", "key is ~", "a token of ~", "name of `", "the name ~", "secret ~", "a dot ~", "## ms", "at ~"]),
+    (
+        ["{}"],
+        ["the key ~", "key is ~", "a token of ~", "name of `", "the name ~", "secret ~", "a dot ~", "## ms", "at ~"],
+    ),
     (["{}"], ["# # # # # #", "## ## ###", "#, #, ##, ##", "###.###.###.###", "#.#.#.#.#", "#-#", "#/#", "-##.####"]),
 ]
 _FUNCTION_WORDS = "the of and to in is on at for with a it was by number".split()

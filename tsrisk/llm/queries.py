@@ -16,12 +16,20 @@ from tsrisk.llm.substring_dedup import remove_repeated_passages
 from tsrisk.llm.tables import read_corpus_table, read_documents
 from tsrisk.llm.token_counts import UnigramCounter, count_tokens
 from tsrisk.llm.toxicity import fit_toxicity_model, score_toxicity
+from tsrisk.llm.url_filter import SiteRule, filter_urls
+from tsrisk.sources.tables import no_rows, require_inputs
 from tsrisk.storage import store
 
 # The share of the training tokens that each language should get.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 TOKENIZER_FILE = "piece_bpe_32k.model"
 TOXIC_FROM = 0.7
+SITE_RULES = (
+    SiteRule("block", "net"),
+    SiteRule("allow", "example.net", "/en/"),
+    SiteRule("block", "example.com", "/de/"),
+    SiteRule("allow", "org", "/fr/"),
+)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +141,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_verdicts(spark: SparkSession, data_dir: str, blocklist: str | DataFrame | None = None) -> DataFrame:
+    """Whether `SITE_RULES`, or else the blocklist, let each page in.
+
+    The list is the path of text files with one URL per line, or a table with the column `url`.
+    """
+    if isinstance(blocklist, str):
+        require_inputs(spark, {"blocklist": blocklist})
+        blocklist = spark.read.text(blocklist).select(F.trim("value").alias("url"))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    judged = filter_urls(pages, no_rows(spark, "url string") if blocklist is None else blocklist, SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "canonical_url", "listed")
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     return F.array_join(F.transform(structs, lambda one: F.concat_ws(":", *(one[name] for name in fields))), ",")

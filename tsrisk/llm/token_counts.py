@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tsrisk.errors import InvalidSettingError
@@ -119,8 +120,9 @@ class UnigramCounter:
 def count_tokens(docs: DataFrame, counter: UnigramCounter) -> DataFrame:
     """Add `n_tokens`, the pieces of the whole `text` without special tokens; 0 for a null or empty text.
 
-    Each row is counted alone and in place, whatever its length. Only the vocabulary is broadcast.
+    Each row is counted alone and in place, whatever its length; bytes that are not UTF-8 count as replacement
+    characters. Only the vocabulary is broadcast.
     """
     shared = send_once(docs.sparkSession, counter)
     count = text_function("n_tokens long", lambda texts: {"n_tokens": shared.value.count_texts(texts)}, SLICE_BYTES)
-    return with_fields(docs, count("text"))
+    return with_fields(docs, count(F.make_valid_utf8("text")))
