@@ -16,13 +16,23 @@ from pyspark.sql.types import StructType
 # Working arrays take some tens of bytes for each byte of text. At this size they stay near the processor's caches.
 SLICE_BYTES = 1 << 19
 
+# A batch of texts is held several times over, in the JVM and in Python, so Spark's default of 64 MB is too much.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
-def text_function(schema: str, compute: Callable[..., Mapping], slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
+
+def text_function(
+    schema: str, compute: Callable[..., Mapping], slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function of a text and any further columns, which gives a struct with the fields of `schema`.
 
     `compute` gets Arrow arrays holding about `slice_bytes` of whole texts, and returns each field's values by name.
-    Only the arguments travel to Python; the table's other columns stay in the JVM.
+    Only the arguments travel to Python; the table's other columns stay in the JVM. A session that has no limit of its
+    own on the size of Arrow batches is given `BATCH_BYTES`.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
