@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tsrisk.functions.times import DATE_PATTERN
 from tsrisk.sinks.state import StateTable
-from tsrisk.sources.files import read_files, survey_files
+from tsrisk.sources.files import read_files, readable_files
 from tsrisk.sources.schemas import SCHEMAS
 from tsrisk.sources.tables import local_table, no_rows
 from tsrisk.storage import data_files, exists
@@ -23,7 +23,7 @@ _LEDGER = """
 
 @dataclass(frozen=True)
 class Delivery:
-    """One landed file. Once the stream has taken it in, it has the number of its `batch` and that batch's `clock`."""
+    """One landed file, with the `batch` that took it in, if any has, and the feed's `clock` when it was recorded."""
 
     file: str
     readable: bool
@@ -41,8 +41,7 @@ def clock_of(deliveries: list[Delivery]) -> datetime | None:
 
 
 class Ledger:
-    """One row per file of the feed, saved with each batch. Like the stream's own file list, it lives in the
-    application while a batch runs."""
+    """One row per file of the feed, saved with each batch. It is as long as the stream's own list of files."""
 
     def __init__(self, spark: SparkSession, feed_path: str, out_dir: str):
         self.spark, self.feed_path = spark, feed_path
@@ -51,21 +50,23 @@ class Ledger:
     def after(self, batch: int) -> list[Delivery]:
         return [Delivery(*row) for row in self.table.read(batch).collect()]
 
-    def enter(self, batch: int, files: set[str]) -> list[Delivery]:
-        """Record the newly landed files and those that the batch holds. A repeated batch keeps its first record.
+    def enter(self, batch: int, known: list[Delivery], files: set[str]) -> list[Delivery]:
+        """Add the newly landed files to those `known`, and take the batch's in. A repeated batch keeps its record.
 
-        The clock moves up to the latest arrival taken in, but not past the earliest in any file that is still
-        waiting, so it doesn't matter in which order the stream picks up a backlog.
+        The clock moves up to the latest arrival in the batch's files. Any landed file with an earlier arrival is taken
+        in along with them, so it doesn't matter in which order the stream picks up a backlog.
         """
         if self.table.latest_version() >= batch:
             return self.after(batch)
-        known = self.after(batch - 1)
-        known += self._survey(self.unknown_files(known))
-        timed = [one for one in known if one.last_received]
-        latest = max((one.last_received for one in timed if one.batch is not None or one.file in files), default=None)
-        waiting = [one.first_received for one in timed if one.batch is None and one.file not in files]
-        stamp = {"batch": batch, "clock": latest and min([latest, *waiting])}
-        deliveries = [replace(one, **stamp) if one.file in files else one for one in known]
+        known = [one for one in known if one.readable or one.file not in files]
+        known += self._inspect(self.unknown_files(known))
+        arrivals = [clock_of(known), *(one.last_received for one in known if one.file in files)]
+        clock = max(filter(None, arrivals), default=None)
+
+        def is_due(one: Delivery) -> bool:
+            return one.batch is None and (one.file in files or bool(clock and (one.first_received or clock) < clock))
+
+        deliveries = [replace(one, batch=batch if is_due(one) else one.batch, clock=clock) for one in known]
         self.table.write(local_table(self.spark, map(astuple, deliveries), _LEDGER), batch)
         return deliveries
 
@@ -77,10 +78,10 @@ class Ledger:
         files = [one.file for one in deliveries if one.readings and exists(self.spark, one.file)]
         return read_files(self._reader(), files) if files else no_rows(self.spark, SCHEMAS["temp_readings"])
 
-    def _survey(self, files: list[str]) -> list[Delivery]:
+    def _inspect(self, files: list[str]) -> list[Delivery]:
         spans = F.min("received_at"), F.max("received_at"), F.max("ts")
         named = (span.alias(name) for span, name in zip(spans, ("first", "last", "last_ts")))
-        found = survey_files(self._reader(), files, *named) if files else {}
+        found = readable_files(self._reader(), files, *named) if files else {}
         for file in sorted(set(files) - found.keys()):
             logger.error("This delivery is unreadable and is passed over: %s", file)
         return [

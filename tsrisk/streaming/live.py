@@ -57,12 +57,13 @@ class LiveMonitor:
 
         `streamed` has the file of each of the batch's readings.
         """
-        deliveries = self.ledger.enter(batch, {file for (file,) in streamed.distinct().collect()})
+        known = self.ledger.after(batch - 1)
+        deliveries = self.ledger.enter(batch, known, {file for (file,) in streamed.distinct().collect()})
         earlier = [one for one in deliveries if one.batch is not None and one.batch < batch]
         # The stream has to pass over damaged files, and so could pass over a passing fault too. This read can't.
         arrived = self.ledger.readings([one for one in deliveries if one.batch == batch])
         readings = arrived.unionByName(self.fresh_readings.read(batch - 1))
-        since, until = clock_of(earlier), _literal(clock_of(deliveries))
+        since, until = clock_of(known), _literal(clock_of(deliveries))
         polls = poll_results(readings, self.sites).where(F.col("ts") < until)
         if since:
             missed = self._missed_polls(arrived, earlier, since, batch)
@@ -87,8 +88,9 @@ class LiveMonitor:
         batch = self.fresh_readings.latest_version()
         if self.progress.latest_version() == batch:
             self._settle(self._remaining_polls(batch), batch + 1)
-        for file in self.ledger.unknown_files(self.ledger.after(batch)):
-            logger.warning("The feed was closed before this delivery landed, so it is ignored: %s", file)
+        settled = [one for one in self.ledger.after(batch) if one.batch is not None or not one.readings]
+        for file in self.ledger.unknown_files(settled):
+            logger.warning("The feed was closed before this delivery was taken in, so it is ignored: %s", file)
 
     def _remaining_polls(self, batch: int) -> DataFrame:
         clock = _literal(clock_of(self.ledger.after(batch)))
