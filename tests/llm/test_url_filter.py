@@ -23,7 +23,7 @@ def test_canonical_urls(spark):
     wanted = {
         "HTTPS://me:pw@WWW.Example.ORG.:443/A/b//?utm_source=x&b=2&&a=1&ref=y#top": "example.org/A/b?a=1&b=2",
         "http://example.org:8080?utm_id=1": "example.org:8080",
-        "http://example.org/?reference=1": "example.org?reference=1",
+        "http://example.org/?refresh=1": "example.org?refresh=1",
         "file:///etc/hosts": None,
         "example.org/a": None,
         None: None,

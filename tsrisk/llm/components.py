@@ -10,8 +10,8 @@ from tsrisk.storage import Store
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """From edges (`node`, `other`), the rows (`node`, `root`) with the smallest node that each node can reach.
 
-    The smallest node of a component has no row. Each round hooks every node to its smallest neighbour, flattens the
-    resulting trees and contracts them, so the rounds grow with the logarithm of the largest component. A node's
+    The smallest node of a component has no row. Each pass hooks every node to its smallest neighbour, flattens the
+    resulting trees and contracts them, so the passes grow with the logarithm of the largest component. A node's
     neighbours are only ever reduced to their minimum, never gathered.
     """
     edges = _downwards(edges)

@@ -163,6 +163,7 @@ def mixing_rates(
     budget: float = 1.0,
     max_rate: float = 4.0,
     seed: int = 0,
+    max_labelled: int = MAX_LABELLED,
 ) -> DataFrame:
     """The rows of `domain_memberships`, with the posterior as a map, the likeliest `domain`, `rate` and `n_copies`.
 
@@ -172,7 +173,7 @@ def mixing_rates(
     """
     if min(weights.values(), default=0) < 0 or not sum(weights.values()) > 0 or budget <= 0 or max_rate <= 0:
         raise InvalidSettingError("Weights must not be negative or all 0, and budget and max_rate must be above 0.")
-    classifier = fit_domain_classifier(labelled, list(weights))
+    classifier = fit_domain_classifier(labelled, list(weights), max_labelled)
     memberships = store(domain_memberships(docs, classifier))
     mixture = fit_mixture(memberships, [weights[name] for name in classifier.domains], budget, max_rate)
     names, posterior = F.lit(list(classifier.domains)), F.col("posterior")

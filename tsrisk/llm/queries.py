@@ -49,7 +49,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that the expected tokens of each language meet `LANGUAGE_WEIGHTS`."""
-    docs = read_documents(spark, data_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
     rates = mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
     posteriors = (F.coalesce(F.col("posterior")[name], F.lit(0.0)).alias(f"p_{name}") for name in LANGUAGE_WEIGHTS)
     return rates.select("doc_id", "n_tokens", "domain", *posteriors, "rate", "n_copies")
