@@ -1,6 +1,6 @@
 """Small aids for writing column expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 type ColumnOrName = Column | str
@@ -10,6 +10,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def spare_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that none of the table's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def once(value: Column) -> Column:
     """The same value, computed a single time per row. Use it as a whole column, one per `select`.
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tsrisk.functions.columns import spare_name
 from tsrisk.storage import pin
 
 BLOCK_ROWS_SETTING = "spark.tsrisk.blockRows"
@@ -67,12 +68,13 @@ def attach(
     busy = find_busy_keys(rows if sized_by is None else sized_by, keys)
     if busy is None:
         return rows.join(per_key, keys, how)
-    shares = F.broadcast(busy.sizes.select(*keys, F.ceil(F.col("count") / busy.rows * busy.blocks).alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
+    share, salt = spare_name(rows, "salts"), spare_name(rows, "salt")
+    shares = F.broadcast(busy.sizes.select(*keys, F.ceil(F.col("count") / busy.rows * busy.blocks).alias(share)))
+    salts = F.coalesce(share, F.lit(1))
     # A row's input partition stays the same when a task is retried, and differs even between exact copies.
-    salted = rows.join(shares, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copies = per_key.join(shares, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salted = rows.join(shares, keys, "left").withColumn(salt, F.spark_partition_id() % salts)
+    copies = per_key.join(shares, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop(share).join(copies.drop(share), [*keys, salt], how).drop(salt)
 
 
 def _fits_a_broadcast(rows: DataFrame) -> bool:
