@@ -3,6 +3,7 @@
 import hashlib
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +117,15 @@ def test_very_long_runs_take_linear_time():
     assert time.process_time() - began < 20
 
 
+def test_a_table_of_numbers_needs_little_memory():
+    default_pii_model()
+    tracemalloc.start()
+    spans_of(["1 22 3 " * 20_000])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
 def test_the_job_equals_the_plain_patterns_and_adds_only_to_documents_with_secrets(spark, medium_data):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(medium_data, "documents")}
     rows = personal_data_spans(spark, medium_data).collect()

@@ -68,13 +68,14 @@ def train_pii_model(examples: Sequence[Example], epochs: int = 3, batch_size: in
     batches = []
     for batch in batched(examples, batch_size):
         found = Candidates([example.text for example in batch])
+        lattice = found.lattice()
         truth = {
             (offset + start, offset + end): 1 + kinds.index(kind)
             for offset, example in zip(found.offsets.tolist(), batch)
             for kind, start, end in example.spans
         }
-        places = zip(found.starts[found.lattice.starts].tolist(), found.stops[found.lattice.stops - 1].tolist())
-        batches.append((found.lattice, np.array([truth.get(place, 0) for place in places], np.int64)))
+        places = zip(found.starts[lattice.starts].tolist(), found.stops[lattice.stops - 1].tolist())
+        batches.append((lattice, np.array([truth.get(place, 0) for place in places], np.int64)))
     field = SemiMarkovCrf(1 << SLOT_BITS, len(kinds))
     field.fit(batches * epochs)
     return PiiModel(kinds, field)
@@ -124,8 +125,9 @@ def find_spans(texts: pa.Array, model: PiiModel) -> list[list[tuple[str, int, in
         if passes(match[0])
     ]
     candidates = Candidates(lines, [span[:3] for span in found])
-    for first, stop, label in model.field.decode(candidates.lattice):
-        number = np.searchsorted(candidates.lattice.bounds, first, "right") - 1
+    lattice = candidates.lattice(lambda slots: model.field.promising(slots).any(axis=1))
+    for first, stop, label in model.field.decode(lattice):
+        number = np.searchsorted(candidates.bounds, first, "right") - 1
         start, end = np.array([candidates.starts[first], candidates.stops[stop - 1]]) - candidates.offsets[number]
         found.append((number, start, end, model.kinds[label - 1], False))
 

@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -29,50 +29,57 @@ CUE_REACH = 3
 
 _ROLES = {word: role for role, words in KEYWORDS.items() for word in words.split()}
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
+_STARTS_AT_ONCE = 16_384
 
 
 class Candidates:
-    """The tokens of some lines, and the `lattice` of the segments that could be personal data.
+    """The tokens of some lines, and the segments of them that could be personal data.
 
     A token is a run of letters and digits or one other character. Token j is `text[starts[j]:stops[j]]`, where `text`
-    is the lines, each closed by a line feed; line i begins at `offsets[i]`. No candidate touches a span in `taken`.
+    is the lines, each closed by a line feed. Line i begins at `offsets[i]` and with token `bounds[i]`. No candidate
+    touches a span (line, start, stop) of `taken`.
     """
 
     def __init__(self, lines: Sequence[str], taken: Sequence[tuple[int, int, int]] = ()):
-        text = "".join(f"{line}\n" for line in lines)
-        self.offsets = bounds_of([len(line) + 1 for line in lines])
-        spans = [match.span() for match in _TOKEN.finditer(text)]
-        self.starts, self.stops = np.array(spans, np.int64).reshape(-1, 2).T
-        numbers = {}
-        uses = [numbers.setdefault(text[a:b], len(numbers)) for a, b in spans]
+        self.offsets, numbers = bounds_of([len(line) + 1 for line in lines]), {}
+        matches = _TOKEN.finditer("".join(f"{line}\n" for line in lines))
+        tokens = ((*match.span(), numbers.setdefault(match[0], len(numbers))) for match in matches)
+        self.starts, self.stops, uses = np.fromiter(tokens, (np.int64, 3)).T.copy()
         described = np.array([_describe(token) for token in numbers], np.int64).reshape(-1, 7)[uses].T
         self._word, self._shape, self._outline, self._digits, self._edge, self._is_word, self._is_cue = described
-        self._spaced = self.starts > np.append(-1, self.stops[:-1])
 
-        bounds = np.searchsorted(self.starts, self.offsets)
-        self._line_end = np.zeros(len(spans), bool)
-        self._line_end[bounds[1:] - 1] = True
-        self._spaced |= self._line_end | np.roll(self._line_end, 1)
-        barred = self._line_end.copy()
+        self.bounds = np.searchsorted(self.starts, self.offsets)
+        self._barred = np.zeros(len(uses), bool)
+        self._barred[self.bounds[1:] - 1] = True
+        self._spaced = (self.starts > np.append(-1, self.stops[:-1])) | self._barred | np.roll(self._barred, 1)
         for line, start, stop in taken:
             first = np.searchsorted(self.stops, self.offsets[line] + start, "right")
-            barred[first : np.searchsorted(self.starts, self.offsets[line] + stop)] = True
-        self.lattice = Lattice(bounds, *map(np.concatenate, zip(*self._segments(barred))))
+            self._barred[first : np.searchsorted(self.starts, self.offsets[line] + stop)] = True
 
-    def _segments(self, barred: np.ndarray):
-        """Starts, stops and feature slots, grown from the tokens near a cue one token at a time."""
-        everywhere = np.arange(len(barred))
+    def lattice(self, worth_keeping: Callable[[np.ndarray], np.ndarray] | None = None) -> Lattice:
+        """The segments near a cue. They are made a few at a time, so with a filter on their slots even a table of
+        numbers needs little memory."""
+        everywhere = np.arange(len(self.starts))
         cues, cue_words = bounds_of(self._is_cue | (self._digits > 0)), bounds_of(self._is_cue)
-        line_starts = np.maximum.accumulate(np.where(np.roll(self._line_end, 1), everywhere, 0))
+        line_starts = np.repeat(self.bounds[:-1], np.diff(self.bounds))
         introduced = cue_words[:-1] > cue_words[np.maximum(everywhere - CUE_REACH, line_starts)]
-        approaching = cues[np.minimum(everywhere + MAX_ENTITY_TOKENS, len(barred))] > cues[:-1]
-        first = np.flatnonzero((introduced | approaching) & (self._edge > 0))
-        context = self._words_before(first, line_starts)
+        shortest = np.where(introduced, 1, np.searchsorted(cues, cues[:-1], "right") - everywhere)
+        firsts = np.flatnonzero((shortest <= MAX_ENTITY_TOKENS) & (self._edge > 0))
+        openings = np.array([firsts, shortest[firsts], *self._words_before(firsts, line_starts)])
+        kept = []
+        for some in np.array_split(openings, len(firsts) // _STARTS_AT_ONCE + 1, axis=1):
+            for starts, stops, slots in self._segments(*some):
+                wanted = worth_keeping(slots) if worth_keeping else slice(None)
+                kept.append((starts[wanted], stops[wanted], slots[wanted]))
+        return Lattice(self.bounds, *map(np.concatenate, zip(*kept)))
+
+    def _segments(self, first: np.ndarray, shortest: np.ndarray, *context: np.ndarray) -> Iterator[tuple]:
+        """Starts, stops and feature slots, grown from the `first` tokens one token at a time."""
         shape, outline, digits, spaces = np.zeros((4, len(first)), np.int64)
         for length in range(1, MAX_ENTITY_TOKENS + 1):
-            free = ~barred[first + length - 1]
-            first, shape, outline, digits, spaces, *context = (
-                column[free] for column in (first, shape, outline, digits, spaces, *context)
+            free = ~self._barred[first + length - 1]
+            first, shortest, shape, outline, digits, spaces, *context = (
+                column[free] for column in (first, shortest, shape, outline, digits, spaces, *context)
             )
             last = first + length - 1
             spaced = self._spaced[last] & (length > 1)
@@ -92,7 +99,7 @@ class Candidates:
                 *context,
                 *(_pair(word, outline) for word in context),
             ]
-            whole = (self._edge[last] == 2) & (introduced[first] | (cues[last + 1] > cues[first]))
+            whole = (self._edge[last] == 2) & (length >= shortest)
             slots = [_pair(feature[whole], number) & ((1 << SLOT_BITS) - 1) for number, feature in enumerate(features)]
             yield first[whole], last[whole] + 1, np.column_stack(slots).astype(np.int32)
 

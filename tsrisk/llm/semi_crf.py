@@ -31,9 +31,15 @@ class SemiMarkovCrf:
         self.weights = np.zeros((n_slots, n_kinds), np.float32)
         self.transitions = np.zeros((n_kinds + 1, n_kinds + 1))
 
-    def scores(self, lattice: Lattice) -> np.ndarray:
+    def scores(self, slots: np.ndarray) -> np.ndarray:
         """The score of each candidate under each label from 1 on."""
-        return sum(self.weights[column] for column in lattice.slots.T).astype(np.float64)
+        return sum(self.weights[column] for column in slots.T).astype(np.float64)
+
+    def promising(self, slots: np.ndarray) -> np.ndarray:
+        """For each candidate and label, false if it scores so low that no transitions could put it on a best path."""
+        into = (self.transitions[:, 1:] - self.transitions[:, :1]).max(axis=0)
+        out_of = (self.transitions[1:] - self.transitions[:1]).max(axis=1)
+        return self.scores(slots) + into + out_of > 0
 
     def fit(self, batches: Iterable[tuple[Lattice, np.ndarray]], learning_rate: float = 0.3) -> None:
         """Climb the conditional log-likelihood with AdaGrad. A batch gives each candidate its true label, or 0."""
@@ -62,7 +68,7 @@ class SemiMarkovCrf:
         starts, lengths = lattice.starts - lattice.bounds[owners], lattice.stops - lattice.starts
         n_steps, longest = np.diff(lattice.bounds).max(), lengths.max(initial=1)
         shape = len(lattice.bounds) - 1, len(self.transitions)
-        odds, moves = np.exp(self.scores(lattice)), np.exp(self.transitions)
+        odds, moves = np.exp(self.scores(lattice.slots)), np.exp(self.transitions)
         segments = np.zeros((n_steps, longest, *shape))
         segments[:, 0, :, 0] = 1
         segments[starts, lengths - 1, owners, 1:] = odds
@@ -83,13 +89,9 @@ class SemiMarkovCrf:
     def decode(self, lattice: Lattice) -> list[tuple[int, int, int]]:
         """The entities (start, stop, label) of the best segmentation, chosen jointly by dynamic programming.
 
-        A candidate that scores below what any transitions could make up for is on no best path. Leaving those out
-        keeps the table small. On a tie, a token stays outside.
+        Only the promising candidates enter the table, which keeps it small.
         """
-        scores = self.scores(lattice)
-        into = (self.transitions[:, 1:] - self.transitions[:, :1]).max(axis=0)
-        out_of = (self.transitions[1:] - self.transitions[:1]).max(axis=1)
-        numbers, kinds = np.nonzero(scores + into + out_of > 0)
+        scores, (numbers, kinds) = self.scores(lattice.slots), np.nonzero(self.promising(lattice.slots))
         starts, stops = lattice.starts[numbers].tolist(), lattice.stops[numbers].tolist()
         cuts = sorted({-1, *starts, *stops, int(lattice.bounds[-1])})
         entities = zip(starts, stops, (kinds + 1).tolist(), scores[numbers, kinds].tolist())
