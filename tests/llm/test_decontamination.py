@@ -59,7 +59,7 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, stream):
         for stop in range(width, len(stream) + 1)
         if tuple(stream[stop - width : stop]) in stretches[number]
     }
-    assert set(SuffixAutomaton(sequences, widths).scan(stream)) == wanted
+    assert sorted(SuffixAutomaton(sequences, widths).scan(stream)) == sorted(wanted)
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 150])

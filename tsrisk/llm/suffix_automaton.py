@@ -85,9 +85,10 @@ class SuffixAutomaton:
                 state = self._move(state, symbol)
                 while self.length[self.link[state]] >= width:
                     state = self.link[state]
-                if stop >= width:
+                latest = self.first_window[state]
+                if stop >= width and (latest < 0 or self.window_sequence[latest] != number):
                     list_ends.setdefault(state, len(self.next_window))
-                    self.next_window.append(self.first_window[state])
+                    self.next_window.append(latest)
                     self.first_window[state] = len(self.window_width)
                     self.window_width.append(width)
                     self.window_sequence.append(number)
