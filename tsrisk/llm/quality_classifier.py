@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsrisk.llm.columns import sigmoid, spare_name
+from tsrisk.functions.columns import spare_name
+from tsrisk.llm.columns import sigmoid
 from tsrisk.llm.learning import MAX_LABELLED, fit_logistic, labelled_texts
 from tsrisk.llm.text_measures import text_measures
 from tsrisk.operators.skew import attach

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tsrisk.errors import InvalidSettingError
-from tsrisk.functions.columns import once
+from tsrisk.functions.columns import once, spare_name
 from tsrisk.llm.bloom import MAX_BLOCKS, sparse_left_join
-from tsrisk.llm.columns import ascii_lower, spare_name
+from tsrisk.llm.columns import ascii_lower
 from tsrisk.storage import store
 
 # Host, path and query, in the order in which they follow the first "://".
