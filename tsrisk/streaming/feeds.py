@@ -12,7 +12,7 @@ from tsrisk.operators.alignment import align
 from tsrisk.operators.cleaning import DEMAND, TEMPERATURE, Feed, first_arrivals, first_readings, is_on_time
 from tsrisk.parallel import side_by_side
 from tsrisk.sinks.documents import quarantine
-from tsrisk.sinks.tables import read_periods, replace_partitioned_table, replace_partitions, with_period
+from tsrisk.sinks.tables import periods_of, read_periods, replace_partitioned_table, replace_partitions, with_period
 from tsrisk.sources.ranges import instant
 from tsrisk.sources.schemas import SCHEMAS
 from tsrisk.sources.tables import read_tables
@@ -84,6 +84,8 @@ def stream_clean_readings(
             lambda: set_aside.append(readings.where(~on_time), batch),
         )
         clean.append(new.where(TEMPERATURE.is_valid()), batch)
+        if batch and (days := periods_of(new, "day")):
+            firsts.compact(firsts.fragmented(before=_day_before(days[0])))
 
     run_batches(table_stream(spark, data_dir, "temp_readings", pace), process, out, pace)
     return clean.read()
