@@ -19,6 +19,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly parsing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Deal out rows whose files are too small to give every core a split, ahead of costly parsing."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scanned = sum(scans.apply(number).stats().sizeInBytes() for number in range(scans.size()))
+    return rows.repartition(cores) if scanned < cores * smallest_split else rows
