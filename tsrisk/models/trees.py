@@ -63,9 +63,9 @@ class Encoding:
         return cls(edges, targets[0], 2.0 ** (math.frexp((targets[-1] - targets[0]) * rows)[1] - _SUM_BITS))
 
     def encode(self, sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bins, with one row per feature, and the targets."""
-        bins = np.array([np.searchsorted(own, values) for own, values in zip(self.edges, sample.T)])
-        return bins, np.rint((sample[:, -1] - self.lowest) / self.unit)
+        """The rows' bins and targets."""
+        bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(self.edges, sample.T)])
+        return bins.astype(np.uint16), np.rint((sample[:, -1] - self.lowest) / self.unit)
 
     def forest(self, start: float, features: np.ndarray, edges: np.ndarray, leaves: np.ndarray) -> dict:
         """The stored form of a forest, from arrays with one row per tree."""
@@ -73,44 +73,40 @@ class Encoding:
         return {"intercept": self.lowest + start * self.unit, **dict(zip(TREE_ARRAYS, map(list, arrays)))}
 
 
-class Histograms:
-    """The sums and counts of the drawn rows' residuals, by [bin, sum or count, feature, node]."""
-
-    def __init__(self, bins: np.ndarray, residuals: np.ndarray, drawn: np.ndarray, bin_count: int):
-        self.drawn, self.shape = np.flatnonzero(drawn), (bin_count, len(bins))
-        self.cells = bins.take(self.drawn, axis=1) * len(bins) + np.arange(len(bins))[:, None]
-        self.weights = np.tile(residuals[self.drawn], len(bins))
-
-    def by(self, node: np.ndarray, nodes: int) -> np.ndarray:
-        slots, size = (self.cells * nodes + node[self.drawn]).ravel(), math.prod(self.shape) * nodes
-        parts = [np.bincount(slots, weights, size).reshape(*self.shape, nodes) for weights in (self.weights, None)]
-        return np.stack(parts, axis=1, dtype=float)
-
-
-def best_splits(histograms: np.ndarray, learning_rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every node, the feature and bin edge that lower the squared error most; and its children's leaf values.
-
-    The histograms are turned into running totals in place.
-    """
-    bins, _, features, nodes = histograms.shape
+def histograms(
+    bins: np.ndarray, residuals: np.ndarray, rows: np.ndarray, node: np.ndarray, nodes: int, bin_count: int
+) -> np.ndarray:
+    """The given rows' residuals in total up to each bin, by [bin, sum or count, feature, node]."""
+    features = bins.shape[1]
+    slots = bins.take(rows, axis=0) * np.intp(features * nodes)
+    slots += (np.arange(features) * nodes + np.arange(nodes)[:, None]).take(node, axis=0)
+    totals = np.empty((bin_count, 2, features, nodes))
+    for part, weights in enumerate([np.repeat(residuals[rows], features), None]):
+        totals[:, part] = np.bincount(slots.ravel(), weights, totals.size // 2).reshape(bin_count, features, nodes)
     # Adding whole slices is several times faster than `cumsum` along so short an axis.
-    for lower, upper in pairwise(histograms):
+    for lower, upper in pairwise(totals):
         upper += lower
-    sums, rows, every_node = histograms[:, 0], histograms[:, 1], np.arange(nodes)
+    return totals
+
+
+def best_splits(totals: np.ndarray, learning_rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every node, the feature and bin edge that lower the squared error most; and its children's leaf values."""
+    bins, _, features, nodes = totals.shape
+    sums, rows, every_node = totals[:, 0], totals[:, 1], np.arange(nodes)
     excess = sums - rows * (sums[-1] / np.maximum(rows[-1], 1))
     balance = rows * (rows[-1] - rows)
     balance[balance == 0] = np.inf
     gains = (excess * excess / balance).reshape(-1, nodes)
     best = gains.argmax(axis=0)
     feature, edge = best % features, np.where(gains[best, every_node] > 0, best // features, bins - 1)
-    left = histograms[edge, :, feature, every_node]
-    child_sums, child_rows = np.hstack([left, histograms[-1, :, 0].T - left]).reshape(-1, 2).T
+    left = totals[edge, :, feature, every_node]
+    child_sums, child_rows = np.hstack([left, totals[-1, :, 0].T - left]).reshape(-1, 2).T
     return feature, edge, np.rint(learning_rate * child_sums / np.maximum(child_rows, 1))
 
 
 def descend(bins: np.ndarray, node: np.ndarray, feature: np.ndarray, edge: np.ndarray) -> np.ndarray:
     """Each row's node on the next level."""
-    return 2 * node + (bins.take(feature[node] * len(node) + np.arange(len(node))) > edge[node])
+    return 2 * node + (bins.take(feature.take(node) + np.arange(0, bins.size, bins.shape[1])) > edge.take(node))
 
 
 def fit_forests(samples: Sequence[np.ndarray], settings: Boosting) -> list[dict]:
@@ -123,24 +119,47 @@ def fit_forests(samples: Sequence[np.ndarray], settings: Boosting) -> list[dict]
     position = np.concatenate([np.arange(size) for size in sizes])
     counted = ((np.unique(column, return_counts=True) for column in sample.T) for sample in samples)
     encodings = [Encoding.of([(values, rows.cumsum()) for values, rows in own], settings.bins) for own in counted]
-    bins, targets = map(np.hstack, zip(*(own.encode(sample) for own, sample in zip(encodings, samples))))
+    bins, targets = map(np.concatenate, zip(*(own.encode(sample) for own, sample in zip(encodings, samples))))
     starts = np.rint(np.bincount(forest, targets) / sizes)
     residuals = targets - starts[forest]
 
     trees = []
     for tree in range(settings.trees):
-        histograms = Histograms(bins, residuals, settings.draws(tree, 0, max(sizes))[position], settings.bins)
+        drawn = np.flatnonzero(settings.draws(tree, 0, max(sizes))[position])
         node, splits = forest, []
-        for level in range(settings.depth):
-            *split, leaves = best_splits(histograms.by(node, len(samples) << level), settings.learning_rate)
+        totals = histograms(bins, residuals, drawn, forest[drawn], len(samples), settings.bins)
+        for levels_left in reversed(range(settings.depth)):
+            *split, leaves = best_splits(totals, settings.learning_rate)
             node = descend(bins, node, *split)
             splits.append(np.reshape(split, (2, len(samples), -1)))
+            if levels_left:
+                totals = _child_histograms(totals, *split, bins, residuals, drawn, node[drawn])
         residuals -= leaves[node]
         trees.append((*np.concatenate(splits, axis=2), leaves.reshape(len(samples), -1)))
     per_forest = (np.stack(arrays, axis=1) for arrays in zip(*trees))
     return [own.forest(*fitted) for own, *fitted in zip(encodings, starts, *per_forest)]
 
 
+def _child_histograms(
+    parents: np.ndarray,
+    feature: np.ndarray,
+    edge: np.ndarray,
+    bins: np.ndarray,
+    residuals: np.ndarray,
+    rows: np.ndarray,
+    child: np.ndarray,
+) -> np.ndarray:
+    """Where rows outnumber cells, only each node's smaller child is counted: the other is the parent less that one."""
+    if len(rows) * bins.shape[1] < 4 * parents.size:
+        return histograms(bins, residuals, rows, child, 2 * len(feature), len(parents))
+    every_node = np.arange(len(feature))
+    smaller = 2 * every_node + (2 * parents[edge, 1, feature, every_node] > parents[-1, 1, 0])
+    is_smaller = np.bincount(smaller, minlength=2 * len(feature)) > 0
+    chosen = np.flatnonzero(is_smaller[child])
+    counted = histograms(bins, residuals, rows[chosen], child[chosen] >> 1, len(feature), len(parents))
+    return np.concatenate([counted, parents - counted], axis=3).take(np.argsort([*smaller, *smaller ^ 1]), axis=3)
+
+
 def reached_leaves(
     features: np.ndarray, split_features: np.ndarray, split_values: np.ndarray, leaf_values: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray]]:
