@@ -19,7 +19,7 @@ from tsrisk.sinks.logs import append_once, write_alert_log, write_outbox
 from tsrisk.sinks.state import cooldown_state
 from tsrisk.sources.ranges import instant
 from tsrisk.sources.tables import read_table, read_tables
-from tsrisk.storage import output_folder, pin
+from tsrisk.storage import digest, output_folder, pin
 
 logger = logging.getLogger(__name__)
 
@@ -40,15 +40,17 @@ def alert_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     earlier = state.read_or_start_afresh()
     # The log comes first: it takes every alert of its sites, so what it gets never depends on the webhook.
     deliveries = {
-        LOG: lambda alerts: append_once(alerts.select("line"), f"{out}/logs/alerts", "text"),
-        WEBHOOK: lambda alerts: write_outbox(chat_messages(alerts), f"{out}/outbox"),
+        LOG: lambda alerts, name: append_once(alerts.select("line"), f"{out}/logs/alerts", "text", name),
+        WEBHOOK: lambda alerts, name: write_outbox(chat_messages(alerts), f"{out}/outbox", name),
     }
 
     def deliver() -> DataFrame:
         handled, broken = pin(dispatch(requests, sites, earlier)), []
         for backend, send in deliveries.items():
+            accepted = handled.where(F.array_contains("accepted", backend)).select(requests.columns)
+            alerts, name = request_alerts(accepted, sites), digest(accepted)
             try:
-                send(request_alerts(handled.where(F.array_contains("accepted", backend)), sites))
+                send(alerts, name)
             except SPARK_ERRORS as error:
                 logger.error("The %s backend failed and refuses its alerts: %.500s", backend, error)
                 broken.append(backend)
@@ -75,7 +77,7 @@ def alert_webhook_bodies(spark: SparkSession, data_dir: str, out_dir: str | None
     requests, sites = read_tables(spark, data_dir, "alert_requests", "sites")
     messages = chat_messages(request_alerts(spread(requests), sites))
     messages = pin(messages.select("request_id", "location", "marker", "header", "fields", "action", "body"))
-    write_outbox(messages, f"{output_folder(spark, out_dir)}/outbox")
+    write_outbox(messages, f"{output_folder(spark, out_dir)}/outbox", digest(messages))
     return messages.drop("location")
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ class LiveMonitor:
         `streamed` has the file of each of the batch's readings.
         """
         known = self.ledger.after(batch - 1)
-        deliveries = self.ledger.enter(batch, known, {file for (file,) in streamed.distinct().collect()})
+        deliveries = self.ledger.enter(batch, known, {unquote(file) for (file,) in streamed.distinct().collect()})
         earlier = [one for one in deliveries if one.batch is not None and one.batch < batch]
         # The stream has to pass over damaged files, and so could pass over a passing fault too. This read can't.
         arrived = self.ledger.readings([one for one in deliveries if one.batch == batch])
@@ -86,8 +87,9 @@ class LiveMonitor:
         """End the feed for good: settle the remaining polls, and only name the files that land later."""
         write_marker(self.spark, f"{self.out}/state/_closed")
         batch = self.fresh_readings.latest_version()
-        if self.progress.latest_version() == batch:
+        if not exists(self.spark, f"{self.out}/state/_settled"):
             self._settle(self._remaining_polls(batch), batch + 1)
+            write_marker(self.spark, f"{self.out}/state/_settled")
         settled = [one for one in self.ledger.after(batch) if one.batch is not None or not one.readings]
         for file in self.ledger.unknown_files(settled):
             logger.warning("The feed was closed before this delivery was taken in, so it is ignored: %s", file)
@@ -137,8 +139,8 @@ class LiveMonitor:
             self.spark,
             lambda: write_decision_log(decided, batch_folder(f"{self.out}/logs/decisions", batch), "overwrite"),
             lambda: write_alert_log(alerts, batch_folder(f"{self.out}/logs/alerts", batch), "overwrite"),
+            lambda: self.progress.write(_advanced(progress, decided), batch),
         )
-        self.progress.write(_advanced(progress, decided), batch)
 
     def _name_unreadable(self, deliveries: list[Delivery]) -> None:
         if files := [(one.file,) for one in deliveries if not one.readable]:

@@ -56,7 +56,7 @@ def agent_live_stream(
     monitor = LiveMonitor(scorer, sites, feed, out, steps, threshold)
     if not monitor.is_closed:
         readings = file_stream(spark, feed, "temp_readings", pace, ignoreCorruptFiles=True, recursiveFileLookup=True)
-        run_batches(readings.select(source_file().alias("file")), monitor.process, out, pace)
+        run_batches(readings.select(source_file()), monitor.process, out, pace)
     if close_feed or monitor.is_closed:
         monitor.close()
         decisions = monitor.decisions.read()
