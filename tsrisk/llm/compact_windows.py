@@ -6,11 +6,13 @@ as its min-hash. For passages of w tokens only subtrees of w tokens or more matt
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tsrisk.llm.words import bounds_of, ranges
 
-_PASSAGES_AT_ONCE = 4096
+_PASSAGES_AT_ONCE = 512
 
 
 def compact_windows(values: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int) -> np.ndarray:
@@ -38,17 +40,27 @@ def compact_windows(values: np.ndarray, lefts: np.ndarray, rights: np.ndarray, w
     return np.concatenate(found)
 
 
-def compare_passages(left: np.ndarray, right: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def compare_passages(
+    left: np.ndarray, right: np.ndarray, starts: np.ndarray, width: int, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each start: whether the two sequences' passages there are equal, and whether their sets are similar."""
-    length = min(len(left), len(right))
-    differences = bounds_of(left[:length] != right[:length])
-    equal = differences[width:] == differences[:-width]
-    similar, doubtful = equal.copy(), np.flatnonzero(~equal)
+
+    def per_passage(flags: np.ndarray) -> np.ndarray:
+        totals = bounds_of(flags)
+        return totals[starts + width] - totals[starts]
+
+    equal = per_passage(left != right) == 0
+    # A value that the right has nowhere is in the union and not in the intersection, which rules most passages out.
+    differing = np.flatnonzero(left != right)
+    values, firsts = np.unique(left[differing], return_index=True)
+    foreign = np.zeros(len(left), bool)
+    foreign[differing[firsts]] = ~pc.is_in(values, pa.array(right)).to_numpy(zero_copy_only=False)
+    similar, doubtful = equal.copy(), np.flatnonzero(~equal & (100 * (width - per_passage(foreign)) >= percent * width))
     for at in range(0, len(doubtful), _PASSAGES_AT_ONCE):
-        starts = doubtful[at : at + _PASSAGES_AT_ONCE]
-        ours, theirs = sliding_window_view(left, width)[starts], sliding_window_view(right, width)[starts]
+        some = doubtful[at : at + _PASSAGES_AT_ONCE]
+        ours, theirs = (sliding_window_view(side, width)[starts[some]] for side in (left, right))
         union = _count_distinct(np.hstack([ours, theirs]))
-        similar[starts] = 100 * (_count_distinct(ours) + _count_distinct(theirs) - union) >= percent * union
+        similar[some] = 100 * (_count_distinct(ours) + _count_distinct(theirs) - union) >= percent * union
     return equal, similar
 
 

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tsrisk.errors import InvalidSettingError
+from tsrisk.functions.columns import spare_name
 from tsrisk.llm.bloom import BloomFilter, sparse_left_join
-from tsrisk.llm.columns import spare_name, with_fields
+from tsrisk.llm.columns import with_fields
 from tsrisk.llm.compact_windows import compact_windows, compare_passages
 from tsrisk.llm.tasks import list_column, text_function
-from tsrisk.llm.words import GOLDEN, Words, bounds_of, merge_spans, scramble
+from tsrisk.llm.words import GOLDEN, Words, bounds_of, merge_spans, ranges, scramble
 from tsrisk.storage import Store, scratch_tables, store
 
 
@@ -184,36 +185,43 @@ def _shingles(texts: pa.Array, search: PassageSearch) -> dict:
 
 
 def _compare(texts: pa.Array, intervals: pa.Array, search: PassageSearch) -> dict:
-    words = Words(texts)
+    words, flat = Words(texts), intervals.flatten()
     shingles = words.shingles(search.shingle_words)
-    shared, copied = np.zeros((2, len(shingles)), bool)
-    verified = [[] for _ in words.texts]
-    flat = intervals.flatten()
     owners = np.repeat(np.arange(len(texts)), intervals.value_lengths())
-    places = (flat.field(name).to_pylist() for name in ("source_id", "first", "stop"))
-    for text, source_id, first, stop, theirs in zip(owners, *places, flat.field("shingles")):
-        begin, end = words.bounds[text] + first, max(words.bounds[text + 1] - search.shingle_words + 1, 0)
-        if source_id is None:
-            shared[begin : min(begin + stop - first, end)] = True
-            continue
-        ours = shingles[begin:end].view(np.int64)
-        equal, similar = compare_passages(ours, theirs.values.to_numpy(), search.width, search.percent)
-        copied[begin : begin + len(equal)] |= equal
-        edges = (first + np.flatnonzero(np.diff(similar, prepend=False, append=False))).tolist()
-        verified[text] += [(source_id, a, b) for a, b in zip(edges[::2], edges[1::2])]
-    starts = np.flatnonzero(shared & ~copied & (words.remaining >= search.passage_words))
-    return {"verified": verified, "unsettled": _passage_hashes(words, shingles, starts, search.width)}
-
-
-def _passage_hashes(words: Words, shingles: np.ndarray, starts: np.ndarray, width: int) -> pa.Array:
-    """A hash of the passage at each start; neighbouring starts with the same passage share an entry."""
+    source_ids, firsts, stops = (flat.field(name).fill_null(0).to_numpy() for name in ("source_id", "first", "stop"))
+    begins = words.bounds[owners] + firsts
+    counts = np.clip(words.counts[owners] - firsts - search.passage_words + 1, 0, stops - firsts)
+    sourceless = flat.field("source_id").is_null().to_numpy(zero_copy_only=False)
+    unsettled = np.zeros(len(shingles), bool)
+    unsettled[ranges(begins, counts * sourceless)] = True
+
+    stretches = flat.field("shingles")
+    lengths = stretches.value_lengths().fill_null(0).to_numpy()
+    counts = np.clip(lengths - search.width + 1, 0, counts)
+    ours = np.append(shingles.view(np.int64), 0).take(ranges(begins, lengths), mode="clip")
+    starts, places = ranges(begins, counts), ranges(bounds_of(lengths)[:-1], counts)
+    equal, similar = compare_passages(ours, stretches.flatten().to_numpy(), places, search.width, search.percent)
+    unsettled[starts[equal]] = False
+    rest = np.flatnonzero(unsettled)
+    return {
+        "verified": _runs(words, starts[similar], "source_id", np.repeat(source_ids, counts)[similar]),
+        "unsettled": _runs(words, rest, "passage", _passage_hashes(shingles, rest, search.width)),
+    }
+
+
+def _passage_hashes(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     hashes = np.zeros(len(starts), np.uint64)
     for step in range(width):
-        hashes = hashes * GOLDEN + shingles[starts + step]
+        hashes *= GOLDEN
+        hashes += shingles[step:].take(starts)
+    return hashes.view(np.int64)
+
+
+def _runs(words: Words, starts: np.ndarray, name: str, values: np.ndarray) -> pa.Array:
+    """Per text, the runs from `first` up to `stop` of consecutive starts that have the same value."""
     is_new = np.ones(len(starts), bool)
-    is_new[1:] = (np.diff(hashes) != 0) | (np.diff(starts) > 1) | (np.diff(words.owners[starts]) != 0)
-    firsts, lasts = starts[is_new], starts[np.roll(is_new, -1)]
-    return _per_text(words, {"passage": hashes[is_new].view(np.int64)}, first=firsts, stop=lasts + 1)
+    is_new[1:] = (np.diff(values) != 0) | (np.diff(starts) != 1) | (np.diff(words.owners[starts]) != 0)
+    return _per_text(words, {name: values[is_new]}, first=starts[is_new], stop=starts[np.roll(is_new, -1)] + 1)
 
 
 def _per_text(words: Words, fields: dict, **places: np.ndarray) -> pa.Array:
