@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     stored_rows,
     with_clashing_columns,
 )
+from tsrisk.llm import jaccard_join
 from tsrisk.llm.components import connected_components
 from tsrisk.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 from tsrisk.llm.prefix_tree import build_tree, similar_sets
@@ -74,6 +75,13 @@ def tangled_corpus():
     return list(zip(dice.sample(range(-500, 500), len(texts)), texts))
 
 
+def edited_copies(seed, words, count, edits):
+    dice = random.Random(seed)
+    for _ in range(count):
+        changed = dice.sample(range(len(words)), dice.choice(edits))
+        yield " ".join(dice.choice("xyz") if at in changed else word for at, word in enumerate(words))
+
+
 SETS = st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2)), min_size=1, max_size=12)
 
 
@@ -103,6 +111,31 @@ def test_equals_brute_force(spark, configure, width, percent, tile_sets):
     assert tuples(jaccard_classes(docs, Similarity(width, percent), tile_sets)) == wanted
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_neighbouring_cliques_and_their_strays_equal_brute_force(spark, count_links):
+    words = prose("first", 80)
+    texts = [
+        *edited_copies(1, words, 150, [0, 1, 1, 2, 3, 5]),
+        *edited_copies(2, words[:73] + prose("second", 7), 100, [0, 1, 1, 2, 4]),
+        *edited_copies(3, prose("third", 80), 60, [1, 3]),
+    ]
+    rows = list(enumerate(texts))
+    found = jaccard_classes(as_docs(spark, rows), Similarity(3, 80), tile_sets=12, count_links=count_links)
+    assert tuples(found) == [row if count_links else row[:3] for row in by_brute_force(rows, 3, 80)]
+
+
+@pytest.mark.parametrize(("edits", "count_links"), [(2, True), (4, False)])
+def test_a_close_family_is_settled_without_any_tile(spark, monkeypatch, edits, count_links):
+    def refuse(tile, percent):
+        raise AssertionError(f"{len(tile)} sets were compared")
+
+    monkeypatch.setattr(jaccard_join, "_join_tile", refuse)
+    words = prose("close", 200)
+    rows = list(enumerate([" ".join(words), *edited_copies(0, words, 399, [edits])]))
+    found = jaccard_classes(as_docs(spark, rows), tile_sets=50, count_links=count_links)
+    assert set(tuples(found.drop("doc_id", "n_shingles"))) == {(0, 399) if count_links else (0,)}
+
+
 def test_one_document_of_each_class_stays_and_the_threshold_itself_links(spark):
     words = prose(0, 15)
     ten_shingles, eight_of_them, eleven = (" ".join(words[:count]) for count in (14, 12, 15))

@@ -4,9 +4,10 @@
 2. A set with too many shingles that no other set has can reach the threshold with nothing, and is finished.
 3. The other sets are put in one global order, rarest shingle first. Sets that differ only in shingles of their own,
    like the pages of one template, become one node.
-4. Similar nodes share a shingle among their first few. Nodes are packed into blocks by these prefixes, and each visits
-   only the blocks with which it shares one.
-5. In tiles of bounded size, a block is stored as a prefix tree and walked by its visitors. A tile reports link counts
+4. Similar nodes share a shingle among their first few, and these prefixes group them into families. In a large family,
+   the nodes close to its core are certain to link. They form a clique, and are not compared with each other.
+5. Cliques and families are packed into blocks, and a node visits only the blocks with which it shares a prefix shingle.
+6. In tiles of bounded size, a block is stored as a prefix tree and walked by its visitors. A tile reports link counts
    and a spanning forest, never the pairs, and the forests are merged into connected components.
 
 Shingles are compared by hashes of at least 57 bits; nothing else is approximate.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tsrisk.errors import InvalidSettingError
 from tsrisk.functions.columns import spare_name
 from tsrisk.llm.bloom import BloomFilter, sparse_left_join
+from tsrisk.llm.cliques import find_cliques
 from tsrisk.llm.columns import with_fields
 from tsrisk.llm.components import connected_components
 from tsrisk.llm.prefix_tree import build_tree, similar_sets
@@ -53,7 +55,9 @@ class Similarity:
         return F.expr(f"({self.percent} * {size} + 99) DIV 100")
 
 
-def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS, count_links: bool = True
+) -> DataFrame:
     """One row per `doc_id`: `n_shingles`, `component_id` (the smallest id reachable by links) and `n_links`.
 
     Words are runs between ASCII white space in the whole `text`, with A-Z folded. A text with fewer words than a
@@ -61,8 +65,9 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), tile
     threshold links. Rows with the same id are one document, for which the text with the most shingles stands, and
     rows without an id are left out.
 
-    Counting the links within a family of distinct near copies takes time with the square of its size. It is spread
-    over tiles of `tile_sets` sets a side, whose size never changes the result.
+    Near copies that lie within half the allowed distance of their family's core take linear time. Those further out
+    are compared with the whole family, in tiles of `tile_sets` sets a side, whose size never changes the result.
+    Without `count_links` there is no `n_links`, and the same classes take linear time up to the full distance.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     with scratch_tables(docs.sparkSession) as scratch:
@@ -70,17 +75,12 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), tile
         ordered = scratch(_ordered_sets(texts, sets.where("may_link"), similarity, scratch))
         merged = F.min("set_id").alias("node"), F.sum("copies").alias("weight"), F.first("ranks").alias("ranks")
         nodes = scratch(ordered.groupBy("size", "outline", "n_shared").agg(*merged))
-        tiles = _tiles(nodes, similarity, tile_sets, scratch).join(nodes.hint("merge"), "node")
-        links = scratch(
-            tiles.groupBy("block", "slice").applyInArrow(
-                lambda tile: _join_tile(tile, similarity.percent), "node long, other long, links long"
-            )
-        )
+        links = scratch(_links(nodes, similarity, tile_sets, count_links, scratch))
         per_set = scratch(_classes_of_sets(sets, ordered, nodes, links, similarity, scratch))
         classes = attach(members, per_set, _SET_KEY, "left").selectExpr(
             "doc_id", "size AS n_shingles", "nvl(component_id, doc_id) AS component_id", "nvl(n_links, 0) AS n_links"
         )
-        return store(classes)
+        return store(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -89,7 +89,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of several rows with that id, one with the longest text stays. Rows without an id or without words all stay.
     """
     verdict = spare_name(docs, "is_copy")
-    copies = jaccard_classes(docs, similarity).where("doc_id != component_id").select("doc_id", F.lit(True))
+    classes = jaccard_classes(docs, similarity, count_links=False)
+    copies = classes.where("doc_id != component_id").select("doc_id", F.lit(True))
     repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(False))
     typed_id = F.col("doc_id").cast(docs.select("doc_id").schema[0].dataType)
     flagged = copies.union(repeated).toDF("doc_id", verdict).groupBy(typed_id).agg(F.max(verdict).alias(verdict))
@@ -142,38 +143,76 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity, scr
     return described.where(F.col("n_shared") >= similarity.least_overlap("size"))
 
 
+def _links(nodes: DataFrame, similarity: Similarity, tile_sets: int, count_links: bool, scratch: Store) -> DataFrame:
+    """From each clique and tile, its linked nodes with an `other` that they reach there and their `links` there."""
+    families = scratch(_families(nodes, similarity, scratch))
+    sizes = families.groupBy("family").agg(F.count("*").alias("members"), _parts(tile_sets))
+    large = scratch(sizes.where("parts > 1").drop("parts"))
+    cliques = find_cliques(nodes, families, large, similarity.percent, count_links, scratch)
+    placed = families.join(cliques.select("node", "clique"), "node", "left")
+    tiles = _tiles(placed, similarity, tile_sets, scratch).join(nodes.hint("merge"), "node")
+    walked = tiles.groupBy("block", "slice").applyInArrow(
+        lambda tile: _join_tile(tile, similarity.percent), "node long, other long, links long"
+    )
+    return walked.unionByName(cliques.drop("clique"))
+
+
+def _families(nodes: DataFrame, similarity: Similarity, scratch: Store) -> DataFrame:
+    """Each node's `prefix` shingles that another prefix has too. The most widespread of them names its `family`."""
+    prefix = F.slice("ranks", 1, (F.col("n_shared") - similarity.least_overlap("size") + 1).cast("int"))
+    prefixes = nodes.select("node", "size", F.explode(prefix).alias("rank"))
+    shared = attach(prefixes, scratch(prefixes.groupBy("rank").count().where("count > 1")), ["rank"])
+    family = F.max(F.struct("count", "rank"))["rank"].alias("family")
+    return shared.groupBy("node", "size").agg(family, F.collect_list("rank").alias("prefix"))
+
+
+def _parts(tile_sets: int) -> Column:
+    """The number of tile sides that a group of nodes fills."""
+    return F.ceil(F.sum(F.greatest("size", F.lit(TILE_SHINGLES // tile_sets))) / TILE_SHINGLES).alias("parts")
+
+
 def _tiles(nodes: DataFrame, similarity: Similarity, tile_sets: int, scratch: Store) -> DataFrame:
     """Where each `node` has to go: a `block` and `slice`, as a `resident` of its tree, as a `probe`, or both.
 
-    A node lives with the others whose most widespread prefix shingle is the same, which keeps a family of near copies
-    together. Two nodes meet only in the higher of their blocks and in one slice, so each link is found once.
+    A node lives with its clique, or else with its family. Two nodes meet only in the higher of their blocks and in one
+    slice, so each link is found once. Cliques have the highest blocks, so that a stray node comes to a clique rather
+    than a whole clique to it, and a clique's block is only built where it has visitors.
     """
 
     def dealt(rows: DataFrame, group: str) -> DataFrame:
         """Add the number of `parts` that the group needs, and the node's `part`."""
-        load = F.sum(F.greatest("size", F.lit(TILE_SHINGLES // tile_sets))) / TILE_SHINGLES
-        large = scratch(rows.groupBy(group).agg(F.ceil(load).alias("parts")).where("parts > 1"))
+        large = scratch(rows.groupBy(group).agg(_parts(tile_sets)).where("parts > 1"))
         sized = attach(rows, large, [group], "left").fillna({"parts": 1})
         return sized.withColumn("part", F.pmod(F.xxhash64(group, "node"), F.col("parts")))
 
-    prefix = F.slice("ranks", 1, (F.col("n_shared") - similarity.least_overlap("size") + 1).cast("int"))
-    prefixes = nodes.select("node", "size", F.explode(prefix).alias("rank"))
-    shared = attach(prefixes, scratch(prefixes.groupBy("rank").count().where("count > 1")), ["rank"])
-    home = F.max(F.struct("count", "rank"))["rank"].alias("family"), F.collect_list("rank").alias("prefix")
-    homed = dealt(scratch(shared.groupBy("node", "size").agg(*home)), "family")
-    entries = homed.selectExpr("node", "size", "xxhash64(family, part) AS home", "explode(prefix) AS rank")
+    # Ranks are never negative, so a clique's complement is no family's name.
+    homed = dealt(nodes.withColumn("family", F.expr("nvl(~clique, family)")), "family")
+    number = F.shiftrightunsigned(F.xxhash64("family", "part"), 1)
+    homed = homed.withColumn("home", F.when(F.isnull("clique"), F.bitwise_not(number)).otherwise(number))
+    visits = dealt(scratch(_visits(homed, similarity, scratch)), "block")
+    slices = F.when(F.col("resident"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    visitors = visits.withColumn("slice", F.explode(slices)).selectExpr(
+        "node", "block", "slice", "resident", "slice = part AS probe"
+    )
+    visited = visits.selectExpr("block", "part AS slice").distinct()
+    hosts = homed.where("clique IS NOT NULL").selectExpr("node", "home AS block", "true AS resident", "false AS probe")
+    return visitors.unionByName(hosts.join(visited, "block"))
+
 
+def _visits(homed: DataFrame, similarity: Similarity, scratch: Store) -> DataFrame:
+    """The blocks that each node has to probe. Its own clique is passed over as a whole, not block by block."""
+    entries = homed.selectExpr("node", "size", "clique", "home", "explode(prefix) AS rank")
     extremes = F.min("size").alias("smallest"), F.max("size").alias("largest")
-    directory = scratch(entries.groupBy("rank", F.col("home").alias("block")).agg(*extremes))
+    blocks = entries.groupBy("rank", F.col("clique").alias("host"), F.col("home").alias("block"))
+    directory = scratch(blocks.agg(*extremes))
+    strays = entries.where("clique IS NULL").join(directory, "rank")
+    hosts = directory.select("rank", "host").distinct()
+    guests = entries.join(hosts, "rank").where("clique != host").join(directory, ["rank", "host"])
     sizes_fit = (F.col("largest") >= similarity.least_overlap("size")) & (
         F.col("size") >= similarity.least_overlap("smallest")
     )
-    visits = entries.join(directory, "rank").where((F.col("block") >= F.col("home")) & sizes_fit)
-    visits = dealt(scratch(visits.selectExpr("node", "size", "block", "block = home AS resident").distinct()), "block")
-    slices = F.when(F.col("resident"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    return visits.withColumn("slice", F.explode(slices)).selectExpr(
-        "node", "block", "slice", "resident", "slice = part AS probe"
-    )
+    visits = strays.unionByName(guests).where((F.col("block") >= F.col("home")) & sizes_fit)
+    return visits.selectExpr("node", "size", "block", "block = home AS resident").distinct()
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
