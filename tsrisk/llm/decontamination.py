@@ -63,7 +63,7 @@ def decontaminate(
 
     The items are compiled into a suffix automaton through which every text is streamed where it lies, without a
     shuffle. A benchmark of more than `shard_bytes` is dealt into shards of about that size, each with its own pass
-    over the corpus; the result is the same.
+    over the corpus, and only one shard's automaton is held at a time; the result is the same.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
     (total_bytes,) = items.agg(F.sum(F.octet_length("text"))).first()
@@ -73,11 +73,18 @@ def decontaminate(
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard).toArrow()
         return send_once(docs.sparkSession, ItemMatcher(own, limits))
 
+    def stored_hits(shard: int) -> DataFrame:
+        shared = matcher(shard)
+        try:
+            return store(_hits_by_text(docs, shared))
+        finally:
+            shared.destroy()
+
     digest, earlier = spare_name(docs, "digest"), spare_name(docs, "earlier_hits")
     if n_shards == 1:
         docs = docs.withColumn(earlier, F.lit(None).cast(_HITS))
     else:
-        hits = reduce(DataFrame.union, [store(_hits_by_text(docs, matcher(shard))) for shard in range(1, n_shards)])
+        hits = reduce(DataFrame.union, map(stored_hits, range(1, n_shards)))
         per_text = store(hits.groupBy("digest").agg(F.collect_list("hit")).toDF(digest, earlier))
         docs = sparse_left_join(docs.withColumn(digest, F.sha2("text", 256)), per_text, digest)
     last = matcher(0)
