@@ -27,6 +27,7 @@ from tsrisk.llm.cliques import find_cliques
 from tsrisk.llm.columns import with_fields
 from tsrisk.llm.components import connected_components
 from tsrisk.llm.prefix_tree import build_tree, similar_sets
+from tsrisk.llm.sole_owners import count_own_hashes
 from tsrisk.llm.tasks import list_column, text_function
 from tsrisk.llm.words import Words, bounds_of, scramble
 from tsrisk.operators.skew import attach
@@ -110,14 +111,14 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity, scratch: Store) ->
     Shingles that a set alone has count against every link. It is enough to look for them in a part of the hash range
     twice as large as the share a set can spare: what is found there is certain, and other sets go on to the join.
     """
+    hash_share = min((100 - similarity.percent) / 50, 1.0)
     with scratch_tables(texts.sparkSession) as short_lived:
-        outlines = _shingle_set(similarity, hash_share=(100 - similarity.percent) / 50)
-        sketches = short_lived(with_fields(texts, outlines).drop("text"))
+        sketches = short_lived(with_fields(texts, _shingle_set(similarity, hash_share)).drop("text"))
         largest = F.max(F.struct(*_SET_KEY)).alias("set")
         members = scratch(sketches.groupBy("doc_id").agg(largest).select("doc_id", "set.*"))
-        holders = sketches.select(*_SET_KEY, F.explode("shingles").alias("shingle")).groupBy("shingle")
-        owners = holders.agg(F.min("fingerprint").alias("fingerprint"), F.max("fingerprint").alias("last"))
-        own = owners.where("fingerprint = last").groupBy("fingerprint").agg(F.count("*").alias("n_own"))
+        (n_shingles,) = sketches.agg(F.sum("size")).first()
+        holdings = sketches.selectExpr("fingerprint AS owner", "shingles AS hashes")
+        own = count_own_hashes(holdings, hash_share * (n_shingles or 0)).withColumnRenamed("owner", "fingerprint")
         copies = F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
         sets = members.where("size > 0").groupBy(*_SET_KEY).agg(*copies).join(own, "fingerprint", "left")
         may_link = F.col("size") - F.coalesce("n_own", F.lit(0)) >= similarity.least_overlap("size")
