@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,9 +17,11 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tsrisk.errors import InvalidSettingError
+from tsrisk.llm import passage_tiles
 from tsrisk.llm.compact_windows import compact_windows
 from tsrisk.llm.queries import repeated_passages
 from tsrisk.llm.substring_dedup import PassageSearch, remove_repeated_passages
+from tsrisk.llm.words import GOLDEN, Words, scramble
 
 
 def passages_of(text, length):
@@ -84,6 +87,46 @@ def test_passages_with_a_changed_word_are_caught(spark):
     assert len(found) >= 57
 
 
+def near_repeats_by_brute_force(rows, search):
+    """The (document, word) pairs in near repeats whose min-hashes agree with a source's, and in all near repeats."""
+    earlier, agreeing, every = [], set(), set()
+    seeds = np.arange(search.n_hashes, dtype=np.uint64)[:, None] * GOLDEN
+    for doc_id, text in sorted(rows):
+        shingles = Words(pa.array([text])).shingles(search.shingle_words)
+        passages = [shingles[at : at + search.width] for at in range(len(shingles) - search.passage_words + 1)]
+        own = [(set(passage.tolist()), scramble(passage + seeds).min(axis=1)) for passage in passages]
+        for at, (ours, our_hashes) in enumerate(own):
+            words = {(doc_id, at + n) for n in range(search.passage_words)}
+            for theirs, their_hashes in earlier:
+                if not ours.isdisjoint(theirs) and 100 * len(ours & theirs) >= search.percent * len(ours | theirs):
+                    every |= words
+                    if (our_hashes == their_hashes).sum() >= search.min_hashes:
+                        agreeing |= words
+        earlier += own
+    return agreeing, every
+
+
+@pytest.mark.parametrize("tile_stretches", [passage_tiles.TILE_STRETCHES, 2])
+def test_earlier_fragments_do_not_hide_the_source_of_a_near_copy(spark, monkeypatch, tile_stretches):
+    monkeypatch.setattr(passage_tiles, "TILE_STRETCHES", tile_stretches)
+    # Made-up families: fragments too unlike the passage come first, then the passage, then its variants.
+    texts = []
+    for number in range(20):
+        passage = prose(number, 60)
+        texts += [
+            prose((number, at), 20) + passage[at : at + 30] + prose((number, at, "end"), 20) for at in (0, 15, 30)
+        ]
+        texts += [passage, [*passage[:30], "changed", *passage[31:]], [*passage[:22], "added", *passage[22:]]]
+        texts += [prose((number, "before"), 9) + passage[:38] + passage[39:]]
+    rows = list(enumerate(map(" ".join, texts)))
+    agreeing, every = near_repeats_by_brute_force(rows, PassageSearch())
+    found = remove_repeated_passages(as_docs(spark, rows)).collect()
+    cut = {(row.doc_id, at) for row in found for start, stop in row.repeated_spans for at in range(start, stop)}
+    assert len(cut) >= 0.95 * len(every)
+    assert agreeing <= cut <= every
+    assert all(row.doc_id // 7 * 7 + 3 <= source < row.doc_id for row in found for source in row.source_ids)
+
+
 def test_an_empty_table_and_bad_settings(spark):
     assert remove_repeated_passages(as_docs(spark, [])).collect() == []
     with pytest.raises(InvalidSettingError):

@@ -1,18 +1,21 @@
 """Removing passages that an earlier document already has, word for word or nearly.
 
 1. For each of a few hash functions, a text's passages are grouped into compact windows by their min-hash.
-2. A signature that several documents have points to the earliest of them. Documents are never paired with each other,
+2. A signature that several documents have points to the earliest of them. Documents are not paired at this step,
    so a passage in a million documents costs a million rows.
 3. An interval join within each document finds the passages on which enough hashes point to the same place.
 4. These are compared with the text at that place, by the Jaccard similarity of their shingles.
 5. A signature's earliest holder may share only a phrase and hide the true source. So a passage whose signatures all
    occur elsewhere, and which has not proved an exact copy, is looked up by a hash of all its words.
+6. A passage that still has an uncut word, and enough signatures that earlier documents have, is compared with all the
+   distinct earlier holders of these signatures, at every shift.
 
-Hence every exact repeat is found, and every passage reported has been verified. Only near repeats can be missed, when
-too few of their min-hashes agree.
+Hence every exact repeat is found, and every passage reported has been verified. A near repeat can only be missed when
+fewer than `min_hashes` of its min-hashes agree with those of each of its sources.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from tsrisk.functions.columns import spare_name
 from tsrisk.llm.bloom import BloomFilter, sparse_left_join
 from tsrisk.llm.columns import with_fields
 from tsrisk.llm.compact_windows import compact_windows, compare_passages
+from tsrisk.llm.passage_tiles import similar_passages
 from tsrisk.llm.tasks import list_column, text_function
 from tsrisk.llm.words import GOLDEN, Words, bounds_of, merge_spans, ranges, scramble
 from tsrisk.storage import Store, scratch_tables, store
@@ -61,16 +65,19 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
     Null texts, texts shorter than a passage and rows without an id stay as they are. Repeats within a document, or
     between rows with the same id, don't count; such rows are each cleaned alike. Only documents that share a signature
-    are ever shuffled, and every group is one document's intervals, which its length bounds.
+    are ever shuffled, and every group is one document's intervals, which its length bounds, or one tile.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     key, repeats, is_source = (spare_name(docs, purpose) for purpose in ("document", "repeats", "is_source"))
     with scratch_tables(docs.sparkSession) as scratch:
         with scratch_tables(docs.sparkSession) as short_lived:
-            candidates = scratch(_agreeing_intervals(_shared_windows(texts, search, short_lived), search))
-        checked = scratch(_verify(texts, candidates, search))
-        found = checked.select("doc_id", "text_hash", F.inline("verified"))
-        found = scratch(found.unionByName(_exact_repeats(checked, scratch)))
+            windows = scratch(_shared_windows(texts, search, short_lived))
+        with scratch_tables(docs.sparkSession) as short_lived:
+            candidates = short_lived(_agreeing_intervals(windows.drop("text_hash", "signature", "stretch"), search))
+            checked = short_lived(_verify(texts, candidates, search))
+            found = checked.select("doc_id", "text_hash", F.inline("verified"))
+            found = scratch(found.unionByName(_exact_repeats(checked, short_lived)))
+        found = found.unionByName(scratch(_hidden_repeats(texts, windows, found, search, scratch)))
         as_copy = found.select("doc_id", F.struct("text_hash", "source_id", "first", "stop").alias("repeat"))
         roles = as_copy.unionByName(found.select(F.col("source_id").alias("doc_id")), allowMissingColumns=True)
         per_doc = roles.groupBy("doc_id").agg(F.collect_set("repeat"), F.bool_or(F.isnull("repeat")))
@@ -91,15 +98,16 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 def _shared_windows(texts: DataFrame, search: PassageSearch, scratch: Store) -> DataFrame:
     """The windows whose signature another document has too, with the earliest holder and the `shift` to its place."""
     find = text_function(
-        "windows array<struct<function: long, signature: long, root: int, first: int, stop: int>>",
+        "windows array<struct<function: long, signature: long, stretch: long, root: int, first: int, stop: int>>",
         lambda batch: _windows(batch, search),
     )
-    windows = scratch(with_fields(texts, find("text")).select("doc_id", F.inline("windows")))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    windows = scratch(with_fields(hashed, find("text")).select("doc_id", "text_hash", F.inline("windows")))
     holders = F.min("doc_id").alias("source_id"), F.min_by("root", "doc_id").alias("at"), F.max("doc_id").alias("last")
     sources = scratch(windows.groupBy("signature").agg(*holders).where("source_id < last").drop("last"))
     # Neither side is grouped, so adaptive execution splits the partition of a very frequent signature.
     shared = BloomFilter(sources, "signature").possible_hits(windows).join(sources, "signature")
-    return shared.selectExpr("doc_id", "function", "source_id", "at - root AS shift", "first", "stop")
+    return shared.withColumn("shift", F.expr("at - root")).drop("at", "root")
 
 
 def _agreeing_intervals(windows: DataFrame, search: PassageSearch) -> DataFrame:
@@ -162,6 +170,78 @@ def _exact_repeats(checked: DataFrame, scratch: Store) -> DataFrame:
     return repeats.where("source_id < doc_id").drop("passage")
 
 
+def _hidden_repeats(
+    texts: DataFrame, windows: DataFrame, found: DataFrame, search: PassageSearch, scratch: Store
+) -> DataFrame:
+    """The near repeats of other holders and places than the earliest. Equal stretches are offered only once."""
+    seeking = scratch(_open_windows(windows, found, search))
+    sought = scratch(seeking.groupBy("signature").agg(F.max("doc_id").alias("last"), F.count("*").alias("n_seeking")))
+    offered = BloomFilter(sought, "signature").possible_hits(windows).join(sought, "signature").where("doc_id < last")
+    earliest = F.min(F.struct("doc_id", "text_hash", "first", "stop")).alias("earliest")
+    offered = scratch(offered.groupBy("signature", "stretch").agg(earliest).select("signature", "earliest.*"))
+    sizes = offered.groupBy("signature").agg(F.count("*").alias("n_offered")).join(sought.drop("last"), "signature")
+    wanted = seeking.withColumn("seeks", F.lit(True)).unionByName(offered.withColumn("seeks", F.lit(False)))
+    wanted = wanted.join(scratch(sizes), "signature")
+    window = F.struct(*wanted.drop("doc_id").columns)
+    per_doc = scratch(wanted.groupBy("doc_id").agg(F.collect_set(window).alias("wanted")))
+
+    fetch = text_function(
+        "stretches array<struct<signature: long, n_seeking: long, n_offered: long, "
+        "seeks: boolean, first: int, shingles: array<long>>>",
+        lambda batch, own: _stretches(batch, own, search),
+    )
+    holders = BloomFilter(per_doc, "doc_id").possible_hits(texts).join(per_doc, "doc_id")
+    holders = holders.withColumn("text_hash", F.xxhash64("text"))
+    own = F.filter("wanted", lambda one: one["text_hash"] == F.col("text_hash"))
+    stretches = with_fields(holders, fetch("text", own)).select("doc_id", "text_hash", F.inline("stretches"))
+    return similar_passages(stretches, search.width, search.percent)
+
+
+def _open_windows(windows: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """The windows, narrowed to the passages with an uncut word and `min_hashes` signatures of earlier documents."""
+
+    def narrow(intervals: pa.Array) -> pa.Array:
+        return _narrow(intervals, search)
+
+    both = windows.where("source_id < doc_id").unionByName(found, allowMissingColumns=True)
+    per_text = both.groupBy("doc_id", "text_hash").agg(F.expr("collect_set(struct(signature, first, stop)) AS own"))
+    narrowed = F.arrow_udf(narrow, "array<struct<signature: long, first: int, stop: int>>").asNondeterministic()
+    return per_text.withColumn("own", narrowed("own")).select("doc_id", "text_hash", F.inline("own"))
+
+
+def _narrow(intervals: pa.Array, search: PassageSearch) -> pa.Array:
+    """A text's intervals are its windows and, without a signature, the starts of its known repeats."""
+    flat, length = intervals.flatten(), search.passage_words
+    signatures, firsts, stops = (flat.field(name).fill_null(0).to_numpy() for name in ("signature", "first", "stop"))
+    is_window = flat.field("signature").is_valid().to_numpy(zero_copy_only=False)
+
+    def depth(opens: np.ndarray, closes: np.ndarray, size: int) -> np.ndarray:
+        return np.cumsum(np.bincount(opens, minlength=size) - np.bincount(closes, minlength=size))
+
+    found, bounds = [np.empty((3, 0), np.int32)], bounds_of(intervals.value_lengths().to_numpy())
+    for a, b in pairwise(bounds):
+        windows, repeats = a + np.flatnonzero(is_window[a:b]), a + np.flatnonzero(~is_window[a:b])
+        size = stops[a:b].max() + length
+        starts = np.flatnonzero(depth(firsts[windows], stops[windows], size) >= search.min_hashes)
+        uncut = bounds_of(depth(firsts[repeats], stops[repeats] + length - 1, size) == 0)
+        starts = starts[uncut[starts + length] > uncut[starts]]
+        low, high = np.searchsorted(starts, [firsts[windows], stops[windows]])
+        some = low < high
+        found.append(np.array([windows[some], starts[low[some]], starts[high[some] - 1] + 1], np.int32))
+    kept, first, stop = np.hstack(found)
+    return list_column({"signature": signatures[kept], "first": first, "stop": stop}, np.searchsorted(kept, bounds))
+
+
+def _stretches(texts: pa.Array, windows: pa.Array, search: PassageSearch) -> dict:
+    words, flat, counts = Words(texts), windows.flatten(), windows.value_lengths().to_numpy()
+    firsts, stops = (flat.field(name).to_numpy() for name in ("first", "stop"))
+    lengths = stops - firsts + search.width - 1
+    places = ranges(np.repeat(words.bounds[:-1], counts) + firsts, lengths)
+    shingles = list_column(words.shingles(search.shingle_words)[places].view(np.int64), bounds_of(lengths))
+    fields = {name: flat.field(name) for name in ("signature", "n_seeking", "n_offered", "seeks", "first")}
+    return {"stretches": list_column(fields | {"shingles": shingles}, bounds_of(counts))}
+
+
 def _windows(texts: pa.Array, search: PassageSearch) -> dict:
     words = Words(texts)
     shingles = words.shingles(search.shingle_words)
@@ -173,10 +253,19 @@ def _windows(texts: pa.Array, search: PassageSearch) -> dict:
         found.append([np.full_like(roots, function), values[roots].view(np.int64), roots, firsts, stops])
     found = np.hstack(found)
     functions, signatures, roots, firsts, stops = found[:, np.argsort(found[2], kind="stable")]
-    named = {"function": functions, "signature": signatures}
+    stretches = _stretch_hashes(shingles, firsts, stops + search.width - 1)
+    named = {"function": functions, "signature": signatures, "stretch": stretches}
     return {"windows": _per_text(words, named, root=roots, first=firsts, stop=stops)}
 
 
+def _stretch_hashes(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each stretch of shingles, which is the same wherever the stretch lies."""
+    powers = np.cumprod(np.full(len(shingles), GOLDEN))
+    totals = np.append(np.uint64(0), np.cumsum(shingles * powers))
+    inverses = np.cumprod(np.full(len(shingles), pow(int(GOLDEN), -1, 1 << 64), np.uint64))
+    return ((totals[ends] - totals[starts]) * inverses[starts]).view(np.int64)
+
+
 def _shingles(texts: pa.Array, search: PassageSearch) -> dict:
     words = Words(texts)
     whole = words.remaining >= search.shingle_words
