@@ -11,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, as_docs, assert_clashing_columns_kept, stored_rows, with_clashing_columns
-from tsrisk.llm.pii import default_pii_model, find_spans, redact_personal_data
-from tsrisk.llm.pii_examples import made_up_examples
+from tests.llm.corpus import ODD_TEXTS, as_docs, assert_clashing_columns_kept, prose, stored_rows, with_clashing_columns
+from tsrisk.llm.pii import default_pii_model, find_spans, redact_personal_data, train_pii_model
+from tsrisk.llm.pii_examples import Example, made_up_examples
+from tsrisk.llm.pii_features import Candidates
 from tsrisk.llm.queries import personal_data_spans
 from tsrisk.llm.semi_crf import Lattice, SemiMarkovCrf
 
@@ -93,6 +94,38 @@ def test_held_out_sentences_get_their_boundaries_and_kinds():
     assert len(found & wanted) >= 0.95 * max(len(found), len(wanted))
 
 
+def untitled_names(numbers):
+    """Made-up names in lines without a digit or cue word."""
+    examples = []
+    for number in numbers:
+        given_name, surname, *rest = prose(number, 4, "bcfghjlu")
+        opening, name = ["Please contact ", "It was signed by "][number % 2], f"{given_name} {surname}".title()
+        span = "person", len(opening), len(opening + name)
+        examples.append(Example(" ".join([opening + name, *rest[: number % 3]]), (span,)))
+    return examples
+
+
+@pytest.fixture(scope="module")
+def retrained():
+    pairs = zip(made_up_examples(400), untitled_names(range(400)))
+    return train_pii_model([example for pair in pairs for example in pair])
+
+
+def test_names_without_a_cue_can_be_learned(retrained):
+    examples = [Example("Please contact Ada Quill", (("person", 15, 24),)), *untitled_names(range(1000, 1200))]
+    spans = find_spans(pa.array([example.text for example in examples]), retrained)
+    right = [own == [(*example.spans[0], False)] for own, example in zip(spans, examples)]
+    assert right[0] and np.mean(right) >= 0.95
+    assert find_spans(pa.array(["Please contact the office today"]), retrained) == [[]]
+
+
+def test_pruning_changes_no_segmentation(retrained):
+    lines = [example.text for example in [*made_up_examples(200, seed=5), *untitled_names(range(2000, 2050))]]
+    candidates = Candidates([*lines, " ".join(prose(1, 200)), " ".join(prose(2, 200)).title()])
+    for field in (default_pii_model().field, retrained.field):
+        assert field.decode(candidates.lattice(field)) == field.decode(candidates.lattice())
+
+
 def test_masks_personal_data_and_leaves_the_rest(spark):
     masked = {
         "Ask Dr. Ada Quill, born on 14 March 1971, today.": "Ask Dr. [PERSON], born on [BIRTH_DATE], today.",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tsrisk.errors import NotEnoughDataError
 from tsrisk.llm.columns import with_fields
 from tsrisk.llm.pii_examples import Example, made_up_examples
-from tsrisk.llm.pii_features import CUE_WORDS, SLOT_BITS, Candidates
+from tsrisk.llm.pii_features import N_SLOTS, Candidates
 from tsrisk.llm.semi_crf import SemiMarkovCrf
 from tsrisk.llm.tasks import send_once, text_function
 from tsrisk.llm.words import bounds_of
@@ -50,7 +50,7 @@ EXACT_FORMS = {
     "phone": ("+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 10 <= len(_digits(value)) <= 15),
 }
 
-_HAS_CUE = rf"(?i)[\pN@]|(^|[^a-z])({'|'.join(CUE_WORDS)})([^a-z]|$)"
+_IN_EVERY_EXACT_FORM = "[0-9@]"
 _FINDINGS = "spans array<struct<kind: string, start: int, end: int, exact: boolean>>, redacted_text string"
 
 
@@ -61,7 +61,11 @@ class PiiModel:
 
 
 def train_pii_model(examples: Sequence[Example], epochs: int = 3, batch_size: int = 64) -> PiiModel:
-    """Fit the field to annotated lines. The list is the bounded sample; spans that are no candidate teach nothing."""
+    """Fit the field to annotated lines. The list is the bounded sample.
+
+    A span needs no cue, but teaches nothing unless it is a segment: at most `MAX_ENTITY_TOKENS` whole tokens that
+    begin with a letter, digit, `(` or `+` and end with a letter or digit.
+    """
     kinds = tuple(sorted({kind for example in examples for kind, _, _ in example.spans}))
     if not kinds:
         raise NotEnoughDataError("The examples hold no personal data to learn from.")
@@ -76,7 +80,7 @@ def train_pii_model(examples: Sequence[Example], epochs: int = 3, batch_size: in
         }
         places = zip(found.starts[lattice.starts].tolist(), found.stops[lattice.stops - 1].tolist())
         batches.append((lattice, np.array([truth.get(place, 0) for place in places], np.int64)))
-    field = SemiMarkovCrf(1 << SLOT_BITS, len(kinds))
+    field = SemiMarkovCrf(N_SLOTS, len(kinds))
     field.fit(batches * epochs)
     return PiiModel(kinds, field)
 
@@ -107,25 +111,25 @@ def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def find_spans(texts: pa.Array, model: PiiModel) -> list[list[tuple[str, int, int, bool]]]:
-    """No span crosses a line end and each needs a cue, so only the lines with one are tokenised."""
+    """The spans of each text. Every line is searched, and no span crosses a line end."""
     split = pc.split_pattern(texts.fill_null(""), "\n")
     every_line = split.flatten()
     owners = np.repeat(np.arange(len(texts)), split.value_lengths())
     offsets = bounds_of(pc.utf8_length(every_line).to_numpy() + 1)
     offsets = offsets[:-1] - offsets[split.offsets.to_numpy()[owners]]
-    cued = np.flatnonzero(pc.match_substring_regex(every_line, _HAS_CUE))
-    lines = every_line.take(cued).to_pylist()
+    may_be_exact = np.flatnonzero(pc.match_substring_regex(every_line, _IN_EVERY_EXACT_FORM)).tolist()
+    lines = every_line.to_pylist()
 
     found = [
         (number, *match.span(), kind, True)
         for kind, (sign, pattern, passes) in EXACT_FORMS.items()
-        for number, line in enumerate(lines)
-        if sign in line
-        for match in pattern.finditer(line)
+        for number in may_be_exact
+        if sign in lines[number]
+        for match in pattern.finditer(lines[number])
         if passes(match[0])
     ]
     candidates = Candidates(lines, [span[:3] for span in found])
-    lattice = candidates.lattice(lambda slots: model.field.promising(slots).any(axis=1))
+    lattice = candidates.lattice(model.field)
     for first, stop, label in model.field.decode(lattice):
         number = np.searchsorted(candidates.bounds, first, "right") - 1
         start, end = np.array([candidates.starts[first], candidates.stops[stop - 1]]) - candidates.offsets[number]
@@ -133,8 +137,8 @@ def find_spans(texts: pa.Array, model: PiiModel) -> list[list[tuple[str, int, in
 
     spans = [[] for _ in range(len(texts))]
     for number, start, end, kind, exact in sorted(found, key=lambda span: span[:2]):
-        offset = offsets[cued[number]]
-        spans[owners[cued[number]]].append((kind, int(offset + start), int(offset + end), exact))
+        offset = offsets[number]
+        spans[owners[number]].append((kind, int(offset + start), int(offset + end), exact))
     return spans
 
 

@@ -2,15 +2,17 @@
 
 import re
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from tsrisk.llm.semi_crf import Lattice
+from tsrisk.llm.semi_crf import Lattice, SemiMarkovCrf
 from tsrisk.llm.words import GOLDEN, bounds_of, scramble
 
 MAX_ENTITY_TOKENS = 12
 SLOT_BITS = 17
+# Each feature has one weight for segments with a cue and, in the second half of the table, one for those without.
+N_SLOTS = 2 << SLOT_BITS
 
 # Words that behave alike around personal data, by their role.
 KEYWORDS = {
@@ -23,13 +25,17 @@ KEYWORDS = {
     "month": "january february march april may june july august september october november december",
     "birth": "born birth birthday dob",
 }
-# An entity holds a digit or one of these words, or follows such a word within a few tokens.
+# A segment has a cue if it holds a digit or one of these words, or follows such a word within a few tokens.
 CUE_WORDS = [word for role in ("title", "naming", "credential", "dot") for word in KEYWORDS[role].split()]
 CUE_REACH = 3
 
 _ROLES = {word: role for role, words in KEYWORDS.items() for word in words.split()}
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
 _STARTS_AT_ONCE = 16_384
+_UNCUED = 1 << SLOT_BITS
+# The numbers of the features that a segment's first token fixes, and of those that depend on its length too.
+_OPENING_FEATURES = 0, 6, 7, 10, 11
+_SPAN_FEATURES = 1, 2, 3, 4, 5, 8, 9, 12, 13
 
 
 class Candidates:
@@ -56,52 +62,67 @@ class Candidates:
             first = np.searchsorted(self.stops, self.offsets[line] + start, "right")
             self._barred[first : np.searchsorted(self.starts, self.offsets[line] + stop)] = True
 
-    def lattice(self, worth_keeping: Callable[[np.ndarray], np.ndarray] | None = None) -> Lattice:
-        """The segments near a cue. They are made a few at a time, so with a filter on their slots even a table of
-        numbers needs little memory."""
+    def lattice(self, field: SemiMarkovCrf | None = None) -> Lattice:
+        """The segments of up to `MAX_ENTITY_TOKENS` tokens, with or without a cue.
+
+        Given a field, those that its weights keep off every best path are left out. Segments are made a few at a
+        time, so that even a table of numbers then needs little memory.
+        """
         everywhere = np.arange(len(self.starts))
         cues, cue_words = bounds_of(self._is_cue | (self._digits > 0)), bounds_of(self._is_cue)
         line_starts = np.repeat(self.bounds[:-1], np.diff(self.bounds))
         introduced = cue_words[:-1] > cue_words[np.maximum(everywhere - CUE_REACH, line_starts)]
-        shortest = np.where(introduced, 1, np.searchsorted(cues, cues[:-1], "right") - everywhere)
-        firsts = np.flatnonzero((shortest <= MAX_ENTITY_TOKENS) & (self._edge > 0))
-        openings = np.array([firsts, shortest[firsts], *self._words_before(firsts, line_starts)])
+        cued_from = np.where(introduced, 1, np.searchsorted(cues, cues[:-1], "right") - everywhere)
+        firsts = np.flatnonzero(self._edge > 0)
+        openings = np.array([firsts, cued_from[firsts], *self._words_before(firsts, line_starts)])
+        if field:
+            headroom = len(_SPAN_FEATURES) * field.weights[_UNCUED:].max(axis=0)
+            openings = np.hstack([some[:, self._may_win(field, headroom, *some)] for some in _in_parts(openings)])
         kept = []
-        for some in np.array_split(openings, len(firsts) // _STARTS_AT_ONCE + 1, axis=1):
+        for some in _in_parts(openings):
             for starts, stops, slots in self._segments(*some):
-                wanted = worth_keeping(slots) if worth_keeping else slice(None)
+                wanted = field.promising(slots).any(axis=1) if field else slice(None)
                 kept.append((starts[wanted], stops[wanted], slots[wanted]))
         return Lattice(self.bounds, *map(np.concatenate, zip(*kept)))
 
-    def _segments(self, first: np.ndarray, shortest: np.ndarray, *context: np.ndarray) -> Iterator[tuple]:
+    def _may_win(
+        self, field: SemiMarkovCrf, headroom: np.ndarray, first: np.ndarray, cued_from: np.ndarray, *context: np.ndarray
+    ) -> np.ndarray:
+        """False for a first token out of reach of any cue if even the largest weights can't make up for its score."""
+        slots = _slots(self._opening(first, *context), _OPENING_FEATURES) + _UNCUED
+        return (cued_from <= MAX_ENTITY_TOKENS) | field.promising(slots, headroom).any(axis=1)
+
+    def _opening(self, first: np.ndarray, *context: np.ndarray) -> list[np.ndarray]:
+        before = _pair(self._outline[first - 1], self._spaced[first])
+        return [np.zeros_like(first), before, _pair(before, self._outline[first]), *context]
+
+    def _segments(self, first: np.ndarray, cued_from: np.ndarray, *context: np.ndarray) -> Iterator[tuple]:
         """Starts, stops and feature slots, grown from the `first` tokens one token at a time."""
         shape, outline, digits, spaces = np.zeros((4, len(first)), np.int64)
         for length in range(1, MAX_ENTITY_TOKENS + 1):
             free = ~self._barred[first + length - 1]
-            first, shortest, shape, outline, digits, spaces, *context = (
-                column[free] for column in (first, shortest, shape, outline, digits, spaces, *context)
+            first, cued_from, shape, outline, digits, spaces, *context = (
+                column[free] for column in (first, cued_from, shape, outline, digits, spaces, *context)
             )
             last = first + length - 1
             spaced = self._spaced[last] & (length > 1)
             shape, outline = _pair(shape, self._shape[last] + spaced), _pair(outline, self._outline[last] + spaced)
             digits, spaces = digits + self._digits[last], spaces + spaced
             features = [
-                np.zeros_like(first),
+                *self._opening(first, *context),
                 shape,
                 outline,
                 _pair(spaces, length),
                 _pair(np.minimum(digits, 25), self._outline[first]),
                 _pair(self._outline[first], self._outline[last]),
-                _pair(self._outline[first - 1], self._spaced[first]),
-                _pair(_pair(self._outline[first - 1], self._spaced[first]), self._outline[first]),
                 self._after(last),
                 _pair(self._after(last), self._outline[last]),
-                *context,
                 *(_pair(word, outline) for word in context),
             ]
-            whole = (self._edge[last] == 2) & (length >= shortest)
-            slots = [_pair(feature[whole], number) & ((1 << SLOT_BITS) - 1) for number, feature in enumerate(features)]
-            yield first[whole], last[whole] + 1, np.column_stack(slots).astype(np.int32)
+            whole = self._edge[last] == 2
+            slots = _slots([feature[whole] for feature in features], _OPENING_FEATURES + _SPAN_FEATURES)
+            slots[length < cued_from[whole]] += _UNCUED
+            yield first[whole], last[whole] + 1, slots
 
     def _after(self, last: np.ndarray) -> np.ndarray:
         """What follows a span, which tells a full stop from a dot inside a longer number."""
@@ -115,6 +136,16 @@ class Candidates:
         return [np.where(places >= line_starts[first], self._word[places], 0) for places in before]
 
 
+def _in_parts(openings: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(openings, openings.shape[1] // _STARTS_AT_ONCE + 1, axis=1)
+
+
+def _slots(features: Sequence[np.ndarray], numbers: Sequence[int]) -> np.ndarray:
+    """Each feature's row in the first half of the weight table."""
+    slots = [_pair(feature, number) & (_UNCUED - 1) for feature, number in zip(features, numbers, strict=True)]
+    return np.column_stack(slots).astype(np.int32)
+
+
 def _describe(token: str) -> tuple[int, ...]:
     """Hashes of the token's word, fine shape and rough shape; its digits; whether it can only open (1) or also close
     (2) an entity; whether it is a word; and whether it is a cue."""

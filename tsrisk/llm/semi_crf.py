@@ -35,11 +35,14 @@ class SemiMarkovCrf:
         """The score of each candidate under each label from 1 on."""
         return sum(self.weights[column] for column in slots.T).astype(np.float64)
 
-    def promising(self, slots: np.ndarray) -> np.ndarray:
-        """For each candidate and label, false if it scores so low that no transitions could put it on a best path."""
+    def promising(self, slots: np.ndarray, headroom: np.ndarray | float = 0.0) -> np.ndarray:
+        """For each candidate and label, false if it scores so low that no transitions could put it on a best path.
+
+        If the slots are only some of a candidate's, `headroom` is the most that the others can add under each label.
+        """
         into = (self.transitions[:, 1:] - self.transitions[:, :1]).max(axis=0)
         out_of = (self.transitions[1:] - self.transitions[:1]).max(axis=1)
-        return self.scores(slots) + into + out_of > 0
+        return self.scores(slots) + (headroom + into + out_of) > 0
 
     def fit(self, batches: Iterable[tuple[Lattice, np.ndarray]], learning_rate: float = 0.3) -> None:
         """Climb the conditional log-likelihood with AdaGrad. A batch gives each candidate its true label, or 0."""
