@@ -72,6 +72,15 @@ def test_odd_rows_mixed_texts_and_an_absent_domain(spark):
     assert_clashing_columns_kept(mixed)
 
 
+def test_a_rare_domain_is_repeated_until_it_has_its_weight(spark):
+    texts = {"common": " ".join(prose(1, 40, "abc")), "rare": " ".join(prose(2, 40, "xyz"))}
+    names = ["common"] * 196 + ["rare"] * 4
+    docs = local_table(spark, [(number, texts[name], name) for number, name in enumerate(names)], DOCS)
+    rates = mixing_rates(docs, docs, {"common": 0.8, "rare": 0.2})
+    assert [row.rate for row in rates.where("doc_id >= 196").collect()] == pytest.approx([10] * 4, rel=0.01)
+    assert resample(docs, rates).where("doc_id >= 196").count() == pytest.approx(40, abs=4)
+
+
 def test_bad_weights_are_refused(spark):
     docs = local_table(spark, [], DOCS)
     for weights in ({}, {"a": 0}, {"a": 2, "b": -1}):

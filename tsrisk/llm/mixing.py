@@ -2,7 +2,7 @@
 
 A naive Bayes classifier, learned from a labelled table, gives each document a posterior over the domains. A document
 of t tokens with posterior p that is used r times adds r * t * p[d] expected tokens to domain d. Projected gradient
-descent finds the rates r, between 0 and a limit, that bring these totals closest to the targets in least squares.
+descent finds the nonnegative rates r that bring these totals closest to the targets in least squares.
 """
 
 import logging
@@ -162,7 +162,7 @@ def mixing_rates(
     labelled: DataFrame,
     weights: Mapping[str, float],
     budget: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     seed: int = 0,
     max_labelled: int = MAX_LABELLED,
 ) -> DataFrame:
@@ -170,7 +170,8 @@ def mixing_rates(
 
     `n_copies` is the rate, rounded up or down by a seeded hash so that its expectation is the rate. Of equally likely
     domains the first in `weights` is named. Domains that the corpus lacks give up their weight to the others. A text
-    without tokens gets the rate 0. A null id is an id like any other.
+    without tokens gets the rate 0. A null id is an id like any other. Rates have no upper limit unless `max_rate` sets
+    one, so a rare domain is repeated as often as its weight needs.
     """
     if min(weights.values(), default=0) < 0 or not sum(weights.values()) > 0 or budget <= 0 or max_rate <= 0:
         raise InvalidSettingError("Weights must not be negative or all 0, and budget and max_rate must be above 0.")
