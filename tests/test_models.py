@@ -5,6 +5,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, at, documents, expected, tuples, write_tables
 from tsrisk.errors import MissingInputError, NotEnoughDataError
+from tsrisk.models import block_boosting
 from tsrisk.models.boosting import TASK_FIT_ROWS_SETTING, fit_boosted
 from tsrisk.models.pooled import Pool, load_pooled_model, save_pooled_model
 from tsrisk.models.prediction import predict, predict_boosted
@@ -153,6 +154,38 @@ class TestTrees:
         assert set(forest_predictions(constant, unseen[:, :-1])) == {1.0}
 
 
+class TestBlocks:
+    @pytest.fixture
+    def long_site(self, spark, configure):
+        configure(TASK_FIT_ROWS_SETTING, 100)
+        sample = np.random.default_rng(5).normal(size=(950, len(FEATURES) + 1))
+        columns = {"location": ["long"] * len(sample), "position": np.arange(len(sample)) + 1}
+        return sample, spark.createDataFrame(pa.table(columns | dict(zip([*FEATURES, "demand_mw"], sample.T))))
+
+    @staticmethod
+    def check_forest(fitted, sample, settings):
+        (wanted,) = fit_forests([sample], settings)
+        assert all(np.array_equal(fitted[name], values) for name, values in wanted.items())
+
+    def test_a_level_costs_one_stage(self, spark, long_site):
+        sample, rows = long_site
+        context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+        def stages(trees):
+            context.setLocalProperty("spark.jobGroup.id", f"{trees} trees")
+            fitted = fit_boosted(rows, Boosting(trees=trees))
+            context.setLocalProperty("spark.jobGroup.id", None)
+            self.check_forest(fitted.first(), sample, Boosting(trees=trees))
+            return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(f"{trees} trees"))
+
+        assert stages(7) - stages(1) < 1.5 * 6 * Boosting().depth
+
+    def test_histograms_added_up_on_executors_give_the_same_forest(self, long_site, monkeypatch):
+        monkeypatch.setattr(block_boosting, "MAX_COLLECTED_HISTOGRAMS", 0)
+        sample, rows = long_site
+        self.check_forest(fit_boosted(rows, TWO_TREES).first(), sample, TWO_TREES)
+
+
 class TestPerSite:
     def check_published(self, spark, data, out, results):
         sites = trainable_sites(data)
