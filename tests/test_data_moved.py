@@ -62,3 +62,12 @@ def test_training_shuffles_no_forest(run, stepped_site):
     trained, plans = run("train_and_publish_per_site", stepped_site, boosting=Boosting(trees=3, learning_rate=1.0))
     assert tuples(trained, "model_type", "test_rows", "test_rmse") == [("GradientBoosting", 36, 0.0)]
     assert shuffles_of("leaf_values", *plans) == 0
+
+
+def test_all_dashboard_panels_share_one_pass_over_the_forests(run, stepped_site):
+    run("train_and_publish_per_site", stepped_site, stepped_site, boosting=Boosting(trees=3, learning_rate=1.0))
+    paths = {"run_dir": stepped_site, "history_path": f"{stepped_site}/site_hours.parquet"}
+    panels, plans = run("dashboard_over_stored_run", stepped_site, **paths)
+    (row,) = panels.collect()
+    assert (row.predicted_demand_mw, len(row.forecast_risk), len(row.decision_lines)) == (100.0, 24, 24)
+    assert shuffles_of("leaf_values", *plans) == 1
