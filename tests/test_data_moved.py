@@ -13,6 +13,7 @@ from tests.cases import demand, history, model, site, temperature
 from tests.helpers import as_frame, at, documents, text_lines, tuples, write_tables
 from tsrisk.cli import find_jobs
 from tsrisk.models.trees import Boosting
+from tsrisk.operators.polls import most_polls, poll_results
 from tsrisk.operators.skew import BLOCK_ROWS_SETTING
 
 
@@ -51,6 +52,26 @@ def run(spark, monkeypatch):
     return run_job
 
 
+def test_the_live_monitor_shuffles_a_batch_once(run, tmp_path):
+    readings = [temperature(hour, hour, 20.0) for hour in range(4)]
+    data = write_tables(tmp_path, temp_readings=readings, sites=[site(poll_seconds=3600)], site_models=[model()])
+    decisions, plans = run("agent_live_stream", data)
+    assert tuples(decisions, "polled_at") == [(at(hour),) for hour in range(5)]
+    assert [shuffles_of("ts", plan) for plan in plans if "first_poll" in plan] == [1, 1]
+
+
+def test_a_busy_site_is_thinned_out_without_changing_a_poll(spark, configure):
+    # Each time comes thrice, and a lower id, which may be empty, arrives later.
+    rows = [temperature(n, n // 3 / 4, None if n % 7 == 0 else float(n), delay=(2 - n % 3) / 5) for n in range(90)]
+    readings = as_frame(spark, "temp_readings", [*rows, temperature(100, 1, 5.0, "quiet")])
+    sites = as_frame(spark, "sites", [site()])
+    whole = tuples(poll_results(readings, sites))
+    configure(BLOCK_ROWS_SETTING, 10)
+    assert tuples(poll_results(readings, sites)) == whole
+    for location, most in most_polls(readings, sites).collect():
+        assert 0 < sum(poll[0] == location for poll in whole) <= most <= 100
+
+
 @pytest.fixture
 def stepped_site(tmp_path):
     """A site whose demand is high at middling temperatures, which only trees can follow."""

@@ -31,8 +31,11 @@ class Scorer(Protocol):
     def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Score a few rows per site. Those of a site without a model are dropped, or kept at the level `unknown`."""
 
-    def score_series(self, rows: DataFrame, order: Sequence[str]) -> Series:
-        """Score any number of rows per site and put them in order. Rows that can't be scored are dropped."""
+    def score_series(self, rows: DataFrame, order: Sequence[str], sized_by: DataFrame | None = None) -> Series:
+        """Score any number of rows per site and put them in order. Rows that can't be scored are dropped.
+
+        For rows that are costly to compute, pass `sized_by` as for `Series.of`.
+        """
 
     def frozen(self) -> Self:
         """A copy that is read once and stays as it is, even if the models are replaced while a stream runs."""
@@ -53,8 +56,8 @@ class DeployedModels:
     def score_few(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         return apply_attached_model(rows.join(self.models, "location", "left" if keep_unknown else "inner"))
 
-    def score_series(self, rows: DataFrame, order: Sequence[str]) -> Series:
-        return _measured_series(rows, order).join(self.models).transform(apply_attached_model)
+    def score_series(self, rows: DataFrame, order: Sequence[str], sized_by: DataFrame | None = None) -> Series:
+        return _measured_series(rows, order, sized_by).join(self.models).transform(apply_attached_model)
 
     def frozen(self) -> Self:
         return DeployedModels(pin(self.models))
@@ -81,7 +84,8 @@ class TrainedModels:
         unknown = rows.join(self.models, "location", "left_anti")
         return scored.unionByName(unknown, allowMissingColumns=True).fillna("unknown", "risk_level")
 
-    def score_series(self, rows: DataFrame, order: Sequence[str]) -> Series:
+    def score_series(self, rows: DataFrame, order: Sequence[str], sized_by: DataFrame | None = None) -> Series:
+        rows = rows if sized_by is None else pin(rows)
         return Series.of(self.score(rows), SITE, order, sized_by=rows)
 
     def frozen(self) -> Self:
@@ -106,8 +110,8 @@ class PooledModel:
         predicted = self.model.transform(with_serving_features(rows)).withColumns(curve)
         return with_risk(predicted, F.col("prediction")).select(*rows.columns, *RISK_COLUMNS)
 
-    def score_series(self, rows: DataFrame, order: Sequence[str]) -> Series:
-        return _measured_series(rows, order).transform(self.score_few)
+    def score_series(self, rows: DataFrame, order: Sequence[str], sized_by: DataFrame | None = None) -> Series:
+        return _measured_series(rows, order, sized_by).transform(self.score_few)
 
     def frozen(self) -> Self:
         return self
@@ -141,5 +145,5 @@ def load_scorer(spark: SparkSession, data_dir: str, model_dir: str | None = None
     return PooledModel(model, load_thresholds(spark, model_dir).select(*DEFAULT_BREAK_POINTS).first().asDict())
 
 
-def _measured_series(rows: DataFrame, order: Sequence[str]) -> Series:
-    return Series.of(rows.where(is_finite("temp_f")), SITE, order, sized_by=rows)
+def _measured_series(rows: DataFrame, order: Sequence[str], sized_by: DataFrame | None) -> Series:
+    return Series.of(rows.where(is_finite("temp_f")), SITE, order, rows if sized_by is None else sized_by)

@@ -9,7 +9,7 @@ from tsrisk.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_mic
 from tsrisk.operators.cleaning import first_arrivals
 from tsrisk.operators.history import SITE
 from tsrisk.operators.settings import DEFAULT_POLL_SECONDS
-from tsrisk.operators.skew import attach
+from tsrisk.operators.skew import STANDS_FOR, attach, deal_out, find_busy_keys
 
 FRESH_FOR_HOURS = 1
 
@@ -23,13 +23,38 @@ def poll_results(readings: DataFrame, sites: DataFrame) -> DataFrame:
     Each reading is reduced to the range of polls at which it stands for its time, and of readings with the same range
     only the newest is repeated per poll, so a site that reports every millisecond yields no more rows there than one
     that reports at every poll.
+
+    The readings are shuffled once, by site, and the result stays dealt out that way. Those of a site that has too many
+    for one task are first thinned out across the cluster, to the one that each poll finds.
     """
+    sightings = _sightings(readings, sites)
+    if busy := find_busy_keys(readings, SITE):
+        names = F.broadcast(busy.sizes.select(*SITE))
+        # With ids that fall as polls go on, none of these displaces another.
+        thinned = _found(sightings.join(names, "location", "left_semi")).selectExpr(
+            "* EXCEPT (poll)", "-poll AS reading_id", "poll AS first_poll", "poll AS last_poll"
+        )
+        sightings = sightings.join(names, "location", "left_anti").unionByName(thinned)
+    found = _found(deal_out(sightings, SITE, sized_by=readings))
+    return found.select("location", from_epoch_micros("poll").alias("ts"), F.col("ts").alias("reading_ts"), "temp_f")
+
+
+def most_polls(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site, an upper bound on its rows in `poll_results`, by which work on them can be sized beforehand."""
+    one_by_one = "sum((last_poll - first_poll) DIV period + 1)"
+    first_to_last = "(max(last_poll) - min(first_poll)) DIV min(period) + 1"
+    bound = F.expr(f"least({one_by_one}, {first_to_last})")
+    return _sightings(readings, sites).groupBy(*SITE).agg(bound.alias(STANDS_FOR))
+
+
+def _sightings(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """The readings that any poll can see, with the first and last such poll."""
     period = f"bigint(IF(poll_seconds > 0, poll_seconds, {DEFAULT_POLL_SECONDS})) * {MICROS_PER_SECOND} AS period"
     times = each_once(measured=epoch_micros("ts"), visible=epoch_micros(F.greatest("ts", "received_at")))
     configured = attach(readings.where("ts IS NOT NULL"), sites.select("location", "poll_seconds"), SITE, "left")
     timed = configured.select("*", F.expr(period), times)
     expires = f"(measured + {FRESH_FOR_HOURS * MICROS_PER_HOUR})"
-    sightings = timed.selectExpr(
+    return timed.selectExpr(
         "location",
         "ts",
         "reading_id",
@@ -39,6 +64,8 @@ def poll_results(readings: DataFrame, sites: DataFrame) -> DataFrame:
         f"{expires} - pmod({expires}, period) AS last_poll",
     ).where("first_poll <= last_poll")
 
+
+def _found(sightings: DataFrame) -> DataFrame:
     # What is left per location and time is at most one row for each poll of an hour.
     rivals = first_arrivals(sightings, ["location", "ts", "first_poll"], ["reading_id"])
     lower_ids = Window.partitionBy("location", "ts").orderBy("reading_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,5 +75,4 @@ def poll_results(readings: DataFrame, sites: DataFrame) -> DataFrame:
     newest = [F.max("ts").alias("ts"), F.max_by("temp_f", "ts").alias("temp_f")]
     ranges = standing.where(is_finite("temp_f")).groupBy("location", "first_poll", "last_poll", "period").agg(*newest)
     polls = ranges.withColumn("poll", F.expr("explode(sequence(first_poll, last_poll, period))"))
-    found = polls.groupBy("location", "poll").agg(*newest)
-    return found.select("location", from_epoch_micros("poll").alias("ts"), F.col("ts").alias("reading_ts"), "temp_f")
+    return polls.groupBy("location", "poll", "period").agg(*newest)

@@ -17,6 +17,9 @@ LARGEST_UNCUT_ROWS = 5_000_000
 # Blocks grow rather than exceed this number, so it also bounds the busy keys and every table with a row per block.
 MAX_BLOCKS = 100_000
 
+# A table that only serves to size another may say in this column how many rows each of its own stands for.
+STANDS_FOR = "_stands_for"
+
 
 @dataclass(frozen=True)
 class BusyKeys:
@@ -34,7 +37,7 @@ def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> BusyKeys | None:
     `LARGEST_UNCUT_ROWS`: cutting it would cost more than it saves.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).count()
+    sizes = rows.groupBy(*keys).agg((F.sum(STANDS_FOR) if STANDS_FOR in rows.columns else F.count("*")).alias("count"))
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     if not total:
         return None
@@ -53,6 +56,14 @@ def block_count(spark: SparkSession, rows: int) -> int:
     return min(max(math.ceil(rows / _block_rows(spark, rows)), spark.sparkContext.defaultParallelism), MAX_BLOCKS)
 
 
+def deal_out(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame) -> DataFrame:
+    """Shuffle rows that will grow a lot afterwards. Spark may merge their partitions only while there are few rows."""
+    spark = rows.sparkSession
+    if block_count(spark, sized_by.count()) <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
 ) -> DataFrame:

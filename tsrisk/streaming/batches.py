@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tsrisk.sinks.tables import period_folders, periods_of, replace_partitions, replace_table, with_period
+from tsrisk.sinks.tables import COMPACT, period_folders, periods_of, replace_partitions, replace_table, with_period
 from tsrisk.sources.schemas import SCHEMAS
 from tsrisk.sources.tables import no_rows, require_inputs, table_path, table_paths
 from tsrisk.storage import exists, matching_paths, pin
@@ -86,7 +86,7 @@ class AppendedTable:
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the declared columns of the rows and return the stored copy."""
-        return replace_table(rows.select(self.columns), batch_folder(self.path, batch))
+        return replace_table(rows.select(self.columns), batch_folder(self.path, batch), COMPACT)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""

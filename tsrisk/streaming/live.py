@@ -11,15 +11,16 @@ from tsrisk.functions.times import hours
 from tsrisk.models.serving import Scorer
 from tsrisk.operators.alerts import decision_alerts
 from tsrisk.operators.decisions import decide, with_trigger
-from tsrisk.operators.polls import FRESH_FOR_HOURS, poll_results
+from tsrisk.operators.polls import FRESH_FOR_HOURS, most_polls, poll_results
 from tsrisk.operators.settings import checked_count
+from tsrisk.operators.skew import STANDS_FOR
 from tsrisk.parallel import side_by_side
 from tsrisk.sinks.documents import warn_about
 from tsrisk.sinks.logs import DECISION_LOG_SCHEMA, write_alert_log, write_decision_log
 from tsrisk.sinks.state import StateTable
 from tsrisk.sinks.tables import replace_table
 from tsrisk.sources.schemas import SCHEMAS
-from tsrisk.sources.tables import local_table
+from tsrisk.sources.tables import local_table, no_rows
 from tsrisk.storage import exists, pin, write_marker
 from tsrisk.streaming.batches import AppendedTable, batch_folder
 from tsrisk.streaming.deliveries import Delivery, Ledger, clock_of
@@ -30,6 +31,7 @@ DECISION = """
     location string, region string, ts timestamp_ntz, temp_f double, predicted_demand_mw double, risk_score double,
     risk_level string, threshold double, alert_triggered boolean, alert_sent boolean"""
 
+_POLL_RESULTS = "location string, ts timestamp_ntz, reading_ts timestamp_ntz, temp_f double"
 _POLL_DECISIONS = f"{DECISION}, reading_ts timestamp_ntz, line string, line_no bigint"
 _POLL_PROGRESS = f"{DECISION_LOG_SCHEMA}, last_sent_ts timestamp_ntz, polls bigint"
 _POLL = ["location", "ts"]
@@ -66,13 +68,15 @@ class LiveMonitor:
         readings = arrived.unionByName(self.fresh_readings.read(batch - 1))
         since, until = clock_of(known), _literal(clock_of(deliveries))
         polls = poll_results(readings, self.sites).where(F.col("ts") < until)
+        sizes = most_polls(readings, self.sites)
         if since:
             missed = self._missed_polls(arrived, earlier, since, batch)
             polls = polls.where(F.col("ts") >= _literal(since)).unionByName(missed)
+            sizes = sizes.unionByName(missed.select("location", F.lit(1).alias(STANDS_FOR)))
         still_fresh = readings.where(F.col("ts") >= until - hours(FRESH_FOR_HOURS))
         side_by_side(
             self.spark,
-            lambda: self._settle(polls, batch),
+            lambda: self._settle(polls, sizes, batch),
             lambda: self.fresh_readings.write(still_fresh, batch),
             lambda: self._name_unreadable(deliveries),
         )
@@ -80,7 +84,7 @@ class LiveMonitor:
     def open_tail(self) -> DataFrame:
         """The decisions that the remaining polls would get if nothing more came. None is logged or sent."""
         batch = self.fresh_readings.latest_version()
-        tail = self._decided(self._remaining_polls(batch), self.progress.read(batch))
+        tail = self._decided(*self._remaining_polls(batch), self.progress.read(batch))
         return replace_table(tail.select(self.decisions.columns), f"{self.out}/provisional_decisions")
 
     def close(self) -> None:
@@ -88,15 +92,16 @@ class LiveMonitor:
         write_marker(self.spark, f"{self.out}/state/_closed")
         batch = self.fresh_readings.latest_version()
         if not exists(self.spark, f"{self.out}/state/_settled"):
-            self._settle(self._remaining_polls(batch), batch + 1)
+            self._settle(*self._remaining_polls(batch), batch + 1)
             write_marker(self.spark, f"{self.out}/state/_settled")
         settled = [one for one in self.ledger.after(batch) if one.batch is not None or not one.readings]
         for file in self.ledger.unknown_files(settled):
             logger.warning("The feed was closed before this delivery was taken in, so it is ignored: %s", file)
 
-    def _remaining_polls(self, batch: int) -> DataFrame:
-        clock = _literal(clock_of(self.ledger.after(batch)))
-        return poll_results(self.fresh_readings.read(batch), self.sites).where(F.col("ts") >= clock)
+    def _remaining_polls(self, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The polls from the clock on, and the most that each site can have."""
+        clock, readings = _literal(clock_of(self.ledger.after(batch))), self.fresh_readings.read(batch)
+        return poll_results(readings, self.sites).where(F.col("ts") >= clock), most_polls(readings, self.sites)
 
     def _missed_polls(self, arrived: DataFrame, earlier: list[Delivery], clock: datetime, batch: int) -> DataFrame:
         """The polls before the clock that found nothing at the time, but do with a delivery that came out of order.
@@ -108,7 +113,7 @@ class LiveMonitor:
         late = arrived.where(overdue & (F.col("received_at") <= F.col("ts") + hours(FRESH_FOR_HOURS)))
         first, last = late.agg(F.min("ts"), F.max("ts")).first()
         if first is None:
-            return poll_results(arrived.limit(0), self.sites)
+            return no_rows(self.spark, _POLL_RESULTS)
 
         def between(start: datetime, end: datetime) -> Column:
             return F.col("ts").between(_literal(start), _literal(end))
@@ -123,17 +128,17 @@ class LiveMonitor:
         warn_about(too_late, self.out, batch_folder("readings_too_late", batch))
         return polls.join(decided, _POLL, "left_anti")
 
-    def _decided(self, polls: DataFrame, progress: DataFrame) -> DataFrame:
+    def _decided(self, polls: DataFrame, sizes: DataFrame, progress: DataFrame) -> DataFrame:
         located = polls.join(self.sites.select("location", "region"), "location", "left").fillna("", "region")
-        due = pin(located.join(progress.select("location", "polls"), "location", "left"))
-        series = with_trigger(self.scorer.score_series(due, ["ts"]), self.sites, self.threshold)
+        due = located.join(progress.select("location", "polls"), "location", "left")
+        series = with_trigger(self.scorer.score_series(due, ["ts"], sizes), self.sites, self.threshold)
         if self.steps is not None:
             series = series.numbered("step").where(f"coalesce(polls, 0) + step <= {self.steps}")
         return decide(series, progress, progress)
 
-    def _settle(self, polls: DataFrame, batch: int) -> None:
+    def _settle(self, polls: DataFrame, sizes: DataFrame, batch: int) -> None:
         progress = self.progress.read(batch - 1)
-        decided = self.decisions.append(self._decided(polls, progress), batch)
+        decided = self.decisions.append(self._decided(polls, sizes, progress), batch)
         alerts = decision_alerts(decided.where("alert_sent"))
         side_by_side(
             self.spark,
