@@ -5,7 +5,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, at, documents, expected, tuples, write_tables
 from tsrisk.errors import MissingInputError, NotEnoughDataError
-from tsrisk.models import block_boosting
+from tsrisk.models import block_boosting, trees
 from tsrisk.models.boosting import TASK_FIT_ROWS_SETTING, fit_boosted
 from tsrisk.models.pooled import Pool, load_pooled_model, save_pooled_model
 from tsrisk.models.prediction import predict, predict_boosted
@@ -153,6 +153,12 @@ class TestTrees:
         assert rmse(predictions - unseen[:, -1]) < 0.15 * unseen[:, -1].std()
         assert set(forest_predictions(constant, unseen[:, :-1])) == {1.0}
 
+    def test_only_the_bins_in_use_are_searched(self, monkeypatch):
+        searched, search = [], trees.best_splits
+        monkeypatch.setattr(trees, "best_splits", lambda *given: searched.append(given[0].size) or search(*given))
+        fit_forests([self.sample(1, 300)], Boosting(trees=1))
+        assert searched == [2 * nodes * 3 * 12 for nodes in (1, 2, 4, 8)]
+
 
 class TestBlocks:
     @pytest.fixture
@@ -171,12 +177,12 @@ class TestBlocks:
         sample, rows = long_site
         context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
 
-        def stages(trees):
-            context.setLocalProperty("spark.jobGroup.id", f"{trees} trees")
-            fitted = fit_boosted(rows, Boosting(trees=trees))
+        def stages(count):
+            context.setLocalProperty("spark.jobGroup.id", f"{count} trees")
+            fitted = fit_boosted(rows, Boosting(trees=count))
             context.setLocalProperty("spark.jobGroup.id", None)
-            self.check_forest(fitted.first(), sample, Boosting(trees=trees))
-            return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(f"{trees} trees"))
+            self.check_forest(fitted.first(), sample, Boosting(trees=count))
+            return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(f"{count} trees"))
 
         assert stages(7) - stages(1) < 1.5 * 6 * Boosting().depth
 
