@@ -92,3 +92,22 @@ def test_all_dashboard_panels_share_one_pass_over_the_forests(run, stepped_site)
     (row,) = panels.collect()
     assert (row.predicted_demand_mw, len(row.forecast_risk), len(row.decision_lines)) == (100.0, 24, 24)
     assert shuffles_of("leaf_values", *plans) == 1
+
+
+@pytest.fixture
+def answers(tmp_path):
+    """The grid operator answers properly for `r`; for `s` one answer is deliberately cut off, and one empty."""
+    grid = json.dumps({"data": [{"OprDt": "2025-08-11", "HourEnding": 1, "TOTAL": 5}]})
+    page = json.dumps({"response": {"data": [{"period": "2025-08-11T00", "value": 7}]}})
+    bodies = [("r", grid), ("s", grid), ("s", grid[:9]), ("s", "{}")]
+    return write_tables(
+        tmp_path,
+        grid_responses=[{"response_id": n, "region": region, "body": body} for n, (region, body) in enumerate(bodies)],
+        agency_pages=[{"page_id": 1, "region": "s", "body": page}],
+    )
+
+
+def test_choosing_a_provider_holds_no_parsed_answers(run, answers):
+    chosen, plans = run("fetch_demand_with_fallback", answers)
+    assert tuples(chosen, "region", "source", "demand_mw") == [("r", "GRID", 5.0), ("s", "AGENCY", 7.0)]
+    assert "InMemoryRelation" not in "".join(plans)

@@ -135,10 +135,10 @@ def chosen_demands(spark: SparkSession, data_dir: str, out: str | None, dates: D
     responses, pages = read_tables(spark, data_dir, "grid_responses", "agency_pages")
     verdicts, offers = {}, []
 
-    def consider(source: str, answers: DataFrame, entries_of: Callable[[DataFrame], DataFrame]) -> None:
-        with cached(answers):
-            entries = pin(demand.usable_entries(entries_of(answers)))
-            verdicts[source] = store(fallback.provider_verdicts(answers, entries))
+    def consider(source: str, answers: DataFrame, entries_of: Callable[..., DataFrame]) -> None:
+        parsed = store(entries_of(answers, keep_empty=True).drop("body"))
+        entries = demand.usable_entries(parsed).drop(*demand.ANSWER_COLUMNS)
+        verdicts[source] = store(fallback.provider_verdicts(parsed, entries))
         qualified = attach(_within(dates, entries), verdicts[source].where("qualifies"), ["region"])
         offers.append(qualified.withColumn("source", F.lit(source)))
 

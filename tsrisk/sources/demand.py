@@ -24,6 +24,9 @@ GRID_ENTRY = "map<string, string>"
 AGENCY_BODY = "response: struct<data: array<{entry}>>"
 AGENCY_ENTRY = "struct<period: string, value: string>"
 
+# Whether an entry's answer is a JSON object, whether it has a list, and its text if it has none.
+ANSWER_COLUMNS = ("readable", "has_list", "body")
+
 
 def parse_grid(responses: DataFrame) -> DataFrame:
     return _answers(responses, "response_id", GRID_BODY, GRID_ENTRY, "data")
@@ -33,16 +36,19 @@ def parse_agency(pages: DataFrame) -> DataFrame:
     return _answers(pages, "page_id", AGENCY_BODY, AGENCY_ENTRY, "response.data")
 
 
-def grid_entries(answers: DataFrame, time_zone: str | None = None) -> DataFrame:
+def grid_entries(answers: DataFrame, time_zone: str | None = None, keep_empty: bool = False) -> DataFrame:
     """The operator's entries. `ts` and `demand_mw` are null where an entry has no usable time or number.
 
     An entry without a value for its zone takes the system total. By default the operating day counts as UTC and
     hour 24 is stamped with the next midnight, as in the stored histories. Given a `time_zone`, every hour is
     stamped with its start on that zone's clock (`local_ts`) and `ts` is the true UTC instant.
+
+    With `keep_empty`, an answer without elements leaves one unusable row, and all rows have the `ANSWER_COLUMNS`.
     """
     entry = F.col("entry")
     zone_value = entry[F.col("region")]
-    entries = _elements(answers, "response_id").select(
+    entries = _elements(answers, "response_id", keep_empty).select(
+        *(ANSWER_COLUMNS if keep_empty else ()),
         "region",
         "arrival",
         "position",
@@ -62,9 +68,10 @@ def grid_entries(answers: DataFrame, time_zone: str | None = None) -> DataFrame:
     return entries.withColumns({**times, "demand_mw": finite_or_null("value")}).drop("day", "ending", "value")
 
 
-def agency_entries(answers: DataFrame) -> DataFrame:
-    """The agency's entries. `ts` and `demand_mw` are null where an entry has no usable time or number."""
-    entries = _elements(answers, "page_id").select(
+def agency_entries(answers: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The agency's entries. Their nulls and `keep_empty` are as in `grid_entries`."""
+    entries = _elements(answers, "page_id", keep_empty).select(
+        *(ANSWER_COLUMNS if keep_empty else ()),
         "region",
         "arrival",
         "position",
@@ -102,5 +109,10 @@ def _answers(responses: DataFrame, id_column: str, body: str, entry: str, list_m
     )
 
 
-def _elements(answers: DataFrame, id_column: str) -> DataFrame:
-    return answers.selectExpr("region", f"{id_column} AS arrival", "posexplode(elements) AS (position, entry)")
+def _elements(answers: DataFrame, id_column: str, keep_empty: bool) -> DataFrame:
+    described = answers.withColumns(
+        {"has_list": F.isnotnull("elements"), "body": F.expr("IF(elements IS NULL, body, NULL)")}
+    )
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    arrival = F.col(id_column).alias("arrival")
+    return described.select("region", arrival, *ANSWER_COLUMNS, explode("elements").alias("position", "entry"))
