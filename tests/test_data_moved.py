@@ -111,3 +111,11 @@ def test_choosing_a_provider_holds_no_parsed_answers(run, answers):
     chosen, plans = run("fetch_demand_with_fallback", answers)
     assert tuples(chosen, "region", "source", "demand_mw") == [("r", "GRID", 5.0), ("s", "AGENCY", 7.0)]
     assert "InMemoryRelation" not in "".join(plans)
+
+
+def test_ingesting_holds_no_parsed_answers_and_parses_once(run, answers, tmp_path):
+    stored, plans = run("ingest_grid_responses", answers, f"{answers}/out")
+    assert tuples(stored, "region", "demand_mw") == [("r", 5.0), ("s", 5.0)]
+    assert documents(tmp_path / "out/quarantine") == [{"response_id": 2, "region": "s", "body": '{"data": '}]
+    assert "InMemoryRelation" not in "".join(plans)
+    assert sum("grid_responses.parquet" in plan or "from_json" in plan for plan in plans) == 1

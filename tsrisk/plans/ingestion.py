@@ -50,13 +50,16 @@ def ingest_tile_snapshots(spark: SparkSession, data_dir: str, out_dir: str | Non
 def ingest_grid_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the grid operator's demand per region and hour, and report where the system total had to stand in."""
     out = output_folder(spark, out_dir)
-    with cached(demand.parse_grid(read_table(spark, data_dir, "grid_responses"))) as answers:
-        readings = demand.provider_demand(demand.grid_entries(answers))
-        stored, _ = side_by_side(
-            spark,
-            lambda: replace_table(readings.select(*DEMAND_COLUMNS), f"{out}/grid_demand"),
-            lambda: quarantine(_unreadable(answers, "response_id", "region"), out, "grid_responses"),
-        )
+    answers = demand.parse_grid(read_table(spark, data_dir, "grid_responses"))
+    # Parsed answers are many times the size of their files, so only their typed entries are kept for both outputs.
+    entries = store(demand.grid_entries(answers, keep_empty=True))
+    readings = demand.provider_demand(entries.drop(*demand.ANSWER_COLUMNS))
+    unreadable = _unreadable(entries.withColumnRenamed("arrival", "response_id"), "response_id", "region")
+    stored, _ = side_by_side(
+        spark,
+        lambda: replace_table(readings.select(*DEMAND_COLUMNS), f"{out}/grid_demand"),
+        lambda: quarantine(unreadable, out, "grid_responses"),
+    )
     totals = stored.where(F.col("region_source") == demand.TOTAL_FALLBACK)
     warn_about(totals.groupBy("region").agg(F.count("*").alias("hours")), out, "system_total_used")
     return stored
@@ -65,14 +68,15 @@ def ingest_grid_responses(spark: SparkSession, data_dir: str, out_dir: str | Non
 def ingest_agency_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the demand from all the agency's pages as one table, and set unreadable pages aside."""
     out = output_folder(spark, out_dir)
-    with cached(demand.parse_agency(read_table(spark, data_dir, "agency_pages"))) as answers:
-        readings = demand.provider_demand(demand.agency_entries(answers))
-        without_list = answers.where("elements IS NULL").select("page_id", "region", "body")
-        stored, _ = side_by_side(
-            spark,
-            lambda: replace_table(readings.select(*DEMAND_COLUMNS), f"{out}/agency_demand"),
-            lambda: quarantine(without_list, out, "agency_pages"),
-        )
+    answers = demand.parse_agency(read_table(spark, data_dir, "agency_pages"))
+    entries = store(demand.agency_entries(answers, keep_empty=True))
+    readings = demand.provider_demand(entries.drop(*demand.ANSWER_COLUMNS))
+    without_list = entries.where("NOT has_list").selectExpr("arrival AS page_id", "region", "body")
+    stored, _ = side_by_side(
+        spark,
+        lambda: replace_table(readings.select(*DEMAND_COLUMNS), f"{out}/agency_demand"),
+        lambda: quarantine(without_list, out, "agency_pages"),
+    )
     return stored
 
 
