@@ -119,3 +119,15 @@ def test_ingesting_holds_no_parsed_answers_and_parses_once(run, answers, tmp_pat
     assert documents(tmp_path / "out/quarantine") == [{"response_id": 2, "region": "s", "body": '{"data": '}]
     assert "InMemoryRelation" not in "".join(plans)
     assert sum("grid_responses.parquet" in plan or "from_json" in plan for plan in plans) == 1
+
+
+def test_a_merge_cleans_and_rolls_up_in_one_shuffle_per_feed(run, tmp_path):
+    data = write_tables(
+        tmp_path,
+        temp_readings=[temperature(1, 0, 10.0), temperature(2, 0.5, 20.0, delay=600)],
+        demand_readings=[demand(1, 0, 5.0)],
+        sites=[site()],
+    )
+    merged, plans = run("combined_incremental_upsert", data)
+    assert tuples(merged, "temp_f", "action") == [(15.0, "updated")]
+    assert [shuffles_of("(?:location|region)", plan) for plan in plans if "is_new" in plan] == [2, 2]

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tsrisk.functions.numbers import finite_or_null
 from tsrisk.functions.times import calendar
-from tsrisk.operators.alignment import COMBINED_CALENDAR, align, hourly_demands, hourly_temperatures
+from tsrisk.operators.alignment import (
+    COMBINED_CALENDAR,
+    HOUR_START,
+    align,
+    dealt_by_hour,
+    hourly_demands,
+    hourly_temperatures,
+)
 from tsrisk.operators.cleaning import DEMAND, TEMPERATURE, Feed
 from tsrisk.parallel import side_by_side
 from tsrisk.sinks.tables import periods_of, read_periods, replace_partitions, replace_table, with_period
@@ -108,7 +115,7 @@ def _first_readings(ledger: DataFrame, feed: Feed, batch: int, *columns: str) ->
     """
     valid = feed.is_valid()
     id_without_batch = F.when(F.col("batch") != batch, F.col("reading_id"))
-    return ledger.groupBy(feed.key, "ts").agg(
+    return dealt_by_hour(ledger, feed.key).groupBy(feed.key, HOUR_START, "ts").agg(
         *(F.min_by(F.when(valid, F.col(name)), "reading_id").alias(name) for name in (feed.measure, *columns)),
         F.min_by(valid, id_without_batch).alias("existed"),
         (~F.min("reading_id").eqNullSafe(F.min(id_without_batch))).alias("is_new"),
