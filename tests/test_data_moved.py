@@ -94,6 +94,16 @@ def test_all_dashboard_panels_share_one_pass_over_the_forests(run, stepped_site)
     assert shuffles_of("leaf_values", *plans) == 1
 
 
+def test_the_live_monitor_saves_its_progress_without_reading_lines(spark, run, tmp_path):
+    readings = [temperature(hour, hour, 20.0 - hour) for hour in range(4)]
+    data = write_tables(tmp_path, temp_readings=readings, sites=[site(poll_seconds=3600)], site_models=[model()])
+    _, plans = run("agent_live_stream", data, f"{data}/out")
+    (progress,) = spark.read.parquet(f"{data}/out/state/progress/even").collect()
+    assert f"a\t{progress.line_no}\t{progress.line}" == text_lines(tmp_path / "out/logs/decisions")[-1]
+    assert (progress.polls, progress.last_sent_ts) == (3, at(2))
+    assert not any("line:" in read for read in re.findall("ReadSchema: .*alert_sent.*", "".join(plans)))
+
+
 @pytest.fixture
 def answers(tmp_path):
     """The grid operator answers properly for `r`; for `s` one answer is deliberately cut off, and one empty."""

@@ -12,6 +12,8 @@ from tsrisk.functions.columns import ColumnOrName, as_column
 BREAK_POINT_SCORES = {"p50": 30, "p75": 60, "p90": 80, "p95": 90}
 DEFAULT_BREAK_POINTS = {"p50": 10000.0, "p75": 15000.0, "p90": 20000.0, "p95": 25000.0}
 
+RISK_LEVELS = ("unknown", "normal", "elevated", "high", "critical")
+
 # The scores at which each level begins.
 ELEVATED_FROM = 50
 HIGH_FROM = 70

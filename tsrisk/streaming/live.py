@@ -7,11 +7,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tsrisk.functions.messages import decision_line
+from tsrisk.functions.risk import RISK_LEVELS
 from tsrisk.functions.times import hours
 from tsrisk.models.serving import Scorer
 from tsrisk.operators.alerts import decision_alerts
 from tsrisk.operators.decisions import decide, with_trigger
 from tsrisk.operators.polls import FRESH_FOR_HOURS, most_polls, poll_results
+from tsrisk.operators.scoring import RISK_COLUMNS
 from tsrisk.operators.settings import checked_count
 from tsrisk.operators.skew import STANDS_FOR
 from tsrisk.parallel import side_by_side
@@ -32,7 +35,7 @@ DECISION = """
     risk_level string, threshold double, alert_triggered boolean, alert_sent boolean"""
 
 _POLL_RESULTS = "location string, ts timestamp_ntz, reading_ts timestamp_ntz, temp_f double"
-_POLL_DECISIONS = f"{DECISION}, reading_ts timestamp_ntz, line string, line_no bigint"
+_POLL_DECISIONS = f"{DECISION}, reading_ts timestamp_ntz, line_no bigint"
 _POLL_PROGRESS = f"{DECISION_LOG_SCHEMA}, last_sent_ts timestamp_ntz, polls bigint"
 _POLL = ["location", "ts"]
 
@@ -140,9 +143,10 @@ class LiveMonitor:
         progress = self.progress.read(batch - 1)
         decided = self.decisions.append(self._decided(polls, sizes, progress), batch)
         alerts = decision_alerts(decided.where("alert_sent"))
+        lines = decided.withColumn("line", decision_line("alert_triggered"))
         side_by_side(
             self.spark,
-            lambda: write_decision_log(decided, batch_folder(f"{self.out}/logs/decisions", batch), "overwrite"),
+            lambda: write_decision_log(lines, batch_folder(f"{self.out}/logs/decisions", batch), "overwrite"),
             lambda: write_alert_log(alerts, batch_folder(f"{self.out}/logs/alerts", batch), "overwrite"),
             lambda: self.progress.write(_advanced(progress, decided), batch),
         )
@@ -157,7 +161,17 @@ def _literal(moment: datetime | None) -> Column:
 
 
 def _advanced(progress: DataFrame, decided: DataFrame) -> DataFrame:
-    steps = decided.selectExpr("location", "line_no", "line", "IF(alert_sent, ts, NULL) AS last_sent_ts", "1L AS polls")
+    # Only each site's last line is put into words. With numbers alone to keep, Spark need not sort the decisions.
+    levels = F.lit(list(RISK_LEVELS))
+    numbered = decided.withColumn("risk_level", F.array_position(levels, F.col("risk_level")).cast("int"))
+    latest = numbered.groupBy("location").agg(
+        *(F.max_by(name, "line_no").alias(name) for name in ("ts", "temp_f", *RISK_COLUMNS, "alert_triggered")),
+        F.max("line_no").alias("line_no"),
+        F.expr("max(IF(alert_sent, ts, NULL)) AS last_sent_ts"),
+        F.count("*").alias("polls"),
+    )
+    named = latest.withColumn("risk_level", F.element_at(levels, F.col("risk_level")))
+    steps = named.withColumn("line", decision_line("alert_triggered")).select(progress.columns)
     return progress.unionByName(steps).groupBy("location").agg(
         *(F.max(name).alias(name) for name in ("line_no", "last_sent_ts")),
         F.max_by("line", "line_no").alias("line"),
