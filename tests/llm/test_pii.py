@@ -1,7 +1,10 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
+import cProfile
 import hashlib
+import pstats
 import re
+import sys
 import time
 import tracemalloc
 
@@ -171,3 +174,16 @@ def test_the_job_equals_the_plain_patterns_and_adds_only_to_documents_with_secre
         assert ",".join(span for span in row.spans.split(",") if span.split(":")[0] in PLAIN_FORMS) == listed
         assert row.spans.count("secret") >= texts[row.doc_id].count('token = "')
         assert row.spans == listed or re.search(r"(?i)[0-9a-f]{40}|\d{3}-\d{4}", texts[row.doc_id])
+
+
+def test_tokens_are_runs_of_letters_and_digits_or_single_signs_in_every_script():
+    line = "".join(f"a{chr(code)}" for code in range(sys.maxunicode + 1) if chr(code).isprintable() or code < 0x3100)
+    found = Candidates([line])
+    wanted = [match.span() for match in re.finditer(r"[^\W_]+|\S|\n", f"{line}\n")]
+    assert list(zip(found.starts.tolist(), found.stops.tolist())) == wanted
+
+
+def test_a_repeated_token_costs_no_python_call():
+    with cProfile.Profile() as profile:
+        Candidates(["the same few words, again and again. " * 2000])
+    assert pstats.Stats(profile).total_calls < 1000

@@ -1,10 +1,10 @@
 """Turning lines of text into the candidate segments and whole-span features of the personal-data model."""
 
-import re
 import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from tsrisk.llm.semi_crf import Lattice, SemiMarkovCrf
 from tsrisk.llm.words import GOLDEN, bounds_of, scramble
@@ -30,7 +30,7 @@ CUE_WORDS = [word for role in ("title", "naming", "credential", "dot") for word
 CUE_REACH = 3
 
 _ROLES = {word: role for role, words in KEYWORDS.items() for word in words.split()}
-_TOKEN = re.compile(r"[^\W_]+|\S|\n")
+_SPACE, _SIGN, _LETTER_OR_DIGIT = range(3)
 _STARTS_AT_ONCE = 16_384
 _UNCUED = 1 << SLOT_BITS
 # The numbers of the features that a segment's first token fixes, and of those that depend on its length too.
@@ -47,11 +47,9 @@ class Candidates:
     """
 
     def __init__(self, lines: Sequence[str], taken: Sequence[tuple[int, int, int]] = ()):
-        self.offsets, numbers = bounds_of([len(line) + 1 for line in lines]), {}
-        matches = _TOKEN.finditer("".join(f"{line}\n" for line in lines))
-        tokens = ((*match.span(), numbers.setdefault(match[0], len(numbers))) for match in matches)
-        self.starts, self.stops, uses = np.fromiter(tokens, (np.int64, 3)).T.copy()
-        described = np.array([_describe(token) for token in numbers], np.int64).reshape(-1, 7)[uses].T
+        self.offsets = bounds_of([len(line) + 1 for line in lines])
+        self.starts, self.stops, uses, tokens = _tokenise("\n".join([*lines, ""]))
+        described = np.array([_describe(token) for token in tokens], np.int64).reshape(-1, 7).T.take(uses, axis=1)
         self._word, self._shape, self._outline, self._digits, self._edge, self._is_word, self._is_cue = described
 
         self.bounds = np.searchsorted(self.starts, self.offsets)
@@ -72,7 +70,7 @@ class Candidates:
         cues, cue_words = bounds_of(self._is_cue | (self._digits > 0)), bounds_of(self._is_cue)
         line_starts = np.repeat(self.bounds[:-1], np.diff(self.bounds))
         introduced = cue_words[:-1] > cue_words[np.maximum(everywhere - CUE_REACH, line_starts)]
-        cued_from = np.where(introduced, 1, np.searchsorted(cues, cues[:-1], "right") - everywhere)
+        cued_from = np.where(introduced, 1, np.flatnonzero(np.diff(cues, append=-1))[cues[:-1]] + 1 - everywhere)
         firsts = np.flatnonzero(self._edge > 0)
         openings = np.array([firsts, cued_from[firsts], *self._words_before(firsts, line_starts)])
         if field:
@@ -132,10 +130,31 @@ class Candidates:
     def _words_before(self, first: np.ndarray, line_starts: np.ndarray) -> list[np.ndarray]:
         """The last two words before each token in its line, whatever punctuation stands between."""
         words = np.concatenate([[-1, -1], np.flatnonzero(self._is_word)])
-        before = [words[np.searchsorted(words, first) - back] for back in (1, 2)]
+        earlier = bounds_of(self._is_word)[first]
+        before = words[earlier + 1], words[earlier]
         return [np.where(places >= line_starts[first], self._word[places], 0) for places in before]
 
 
+def _tokenise(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Each token's start, stop and number among the distinct tokens; and those. Python never visits a repeat."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    classes = _character_classes(codes.max(initial=0)).take(codes)
+    in_token, in_word = classes != _SPACE, classes == _LETTER_OR_DIGIT
+    is_cut = np.ones(len(codes) + 1, bool)
+    is_cut[1:-1] = ~(in_word[:-1] & in_word[1:])
+    starts, stops = np.flatnonzero(in_token & is_cut[:-1]), np.flatnonzero(in_token & is_cut[1:]) + 1
+    buffers = [None, pa.py_buffer(bounds_of(stops - starts) * codes.itemsize), pa.py_buffer(codes[in_token])]
+    tokens = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    return starts, stops, tokens.indices.to_numpy(), [own.decode("utf-32-le") for own in tokens.dictionary.to_pylist()]
+
+
+def _character_classes(highest: int) -> np.ndarray:
+    """The class of every code point up to the highest. A line feed is a sign, since it closes a line."""
+    characters = np.arange(highest + 1, dtype=np.uint32).view("U1")
+    is_space = np.strings.isspace(characters) & (characters != "\n")
+    return np.select([np.strings.isalnum(characters), is_space], [_LETTER_OR_DIGIT, _SPACE], _SIGN).astype(np.uint8)
+
+
 def _in_parts(openings: np.ndarray) -> list[np.ndarray]:
     return np.array_split(openings, openings.shape[1] // _STARTS_AT_ONCE + 1, axis=1)
 

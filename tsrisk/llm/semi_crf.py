@@ -33,7 +33,7 @@ class SemiMarkovCrf:
 
     def scores(self, slots: np.ndarray) -> np.ndarray:
         """The score of each candidate under each label from 1 on."""
-        return sum(self.weights[column] for column in slots.T).astype(np.float64)
+        return sum(self.weights.take(column, axis=0) for column in slots.T).astype(np.float64)
 
     def promising(self, slots: np.ndarray, headroom: np.ndarray | float = 0.0) -> np.ndarray:
         """For each candidate and label, false if it scores so low that no transitions could put it on a best path.
