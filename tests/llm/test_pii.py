@@ -184,6 +184,7 @@ def test_tokens_are_runs_of_letters_and_digits_or_single_signs_in_every_script()
 
 
 def test_a_repeated_token_costs_no_python_call():
+    Candidates(["Arrow imports further modules on first use."])
     with cProfile.Profile() as profile:
         Candidates(["the same few words, again and again. " * 2000])
     assert pstats.Stats(profile).total_calls < 1000
