@@ -85,6 +85,12 @@ def test_training_shuffles_no_forest(run, stepped_site):
     assert shuffles_of("leaf_values", *plans) == 0
 
 
+def test_the_pool_is_numbered_in_one_shuffle(run, stepped_site):
+    curve, plans = run("boosting_learning_curve", stepped_site, boosting=Boosting(trees=3, learning_rate=1.0))
+    assert tuples(curve, "train_rows", "test_rows", "test_rmse") == [(140, 36, pytest.approx(0, abs=1e-6))]
+    assert shuffles_of("temp_delta_24h", *(plan for plan in plans if "leaf_values" not in plan)) == 1
+
+
 def test_all_dashboard_panels_share_one_pass_over_the_forests(run, stepped_site):
     run("train_and_publish_per_site", stepped_site, stepped_site, boosting=Boosting(trees=3, learning_rate=1.0))
     paths = {"run_dir": stepped_site, "history_path": f"{stepped_site}/site_hours.parquet"}

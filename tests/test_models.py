@@ -5,7 +5,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, at, documents, expected, tuples, write_tables
 from tsrisk.errors import MissingInputError, NotEnoughDataError
-from tsrisk.models import block_boosting, trees
+from tsrisk.models import block_boosting, blocks, trees
 from tsrisk.models.boosting import TASK_FIT_ROWS_SETTING, fit_boosted
 from tsrisk.models.pooled import Pool, load_pooled_model, save_pooled_model
 from tsrisk.models.prediction import predict, predict_boosted
@@ -191,6 +191,27 @@ class TestBlocks:
         sample, rows = long_site
         self.check_forest(fit_boosted(rows, TWO_TREES).first(), sample, TWO_TREES)
 
+    def test_only_smaller_children_are_counted(self, long_site, monkeypatch):
+        shares = []
+
+        def watched(counted, nodes, parents):
+            shares.append(counted[1].sum() / parents[1].sum())
+            return blocks.with_siblings(counted, nodes, parents)
+
+        monkeypatch.setattr(block_boosting, "with_siblings", watched, raising=False)
+        sample, rows = long_site
+        self.check_forest(fit_boosted(rows, TWO_TREES).first(), sample, TWO_TREES)
+        assert len(shares) == 2 * (TWO_TREES.depth - 1)
+        assert max(shares) <= 0.5
+
+    def test_levels_are_stored_only_when_enough_have_gathered(self, long_site, monkeypatch):
+        stored, table = [], block_boosting.local_table
+        monkeypatch.setattr(block_boosting, "local_table", lambda *given: stored.append(len(given[1])) or table(*given))
+        monkeypatch.setattr(block_boosting, "LEVELS_PER_TABLE", 23, raising=False)
+        sample, rows = long_site
+        self.check_forest(fit_boosted(rows, Boosting(trees=6)).first(), sample, Boosting(trees=6))
+        assert stored == [23, 1]
+
 
 class TestPerSite:
     def check_published(self, spark, data, out, results):
