@@ -91,6 +91,12 @@ def test_the_pool_is_numbered_in_one_shuffle(run, stepped_site):
     assert shuffles_of("temp_delta_24h", *(plan for plan in plans if "leaf_values" not in plan)) == 1
 
 
+def test_pooled_thresholds_take_one_shuffle(run, stepped_site):
+    trained, plans = run("train_and_publish_pooled", stepped_site, boosting=Boosting(trees=1))
+    assert [row.thresholds for row in trained.collect()] == [[100.0] * 7 + [900.0] * 2] * 2
+    assert shuffles_of("demand_mw", *plans) - shuffles_of("temp_f", *plans) == 1
+
+
 def test_all_dashboard_panels_share_one_pass_over_the_forests(run, stepped_site):
     run("train_and_publish_per_site", stepped_site, stepped_site, boosting=Boosting(trees=3, learning_rate=1.0))
     paths = {"run_dir": stepped_site, "history_path": f"{stepped_site}/site_hours.parquet"}

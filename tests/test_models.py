@@ -159,6 +159,13 @@ class TestTrees:
         fit_forests([self.sample(1, 300)], Boosting(trees=1))
         assert searched == [2 * nodes * 3 * 12 for nodes in (1, 2, 4, 8)]
 
+    def test_many_rows_are_predicted_without_lookups_and_exactly_like_few(self, monkeypatch):
+        (forest,) = fit_forests([self.sample(1, 300)], Boosting())
+        rows = self.sample(2, 13_000)
+        few_at_a_time = np.concatenate([forest_predictions(forest, few) for few in np.split(rows, 26)])
+        monkeypatch.delattr(np, "take_along_axis")
+        assert np.array_equal(forest_predictions(forest, rows), few_at_a_time)
+
 
 class TestBlocks:
     @pytest.fixture

@@ -17,8 +17,7 @@ from tsrisk.models.metrics import baseline_rmse, error_metrics, with_winner
 from tsrisk.models.registry import MODEL_SCHEMA
 from tsrisk.models.trees import TREE_ARRAYS, Boosting, leaves_by_tree, sum_of_trees
 from tsrisk.operators.features import FEATURES, MIN_FEATURE_ROWS, TARGET, split_pooled
-from tsrisk.operators.percentiles import demand_thresholds
-from tsrisk.operators.series import Series
+from tsrisk.operators.percentiles import pooled_demand_thresholds
 from tsrisk.parallel import side_by_side
 from tsrisk.sinks.tables import replace_table
 from tsrisk.sources.tables import require_inputs
@@ -108,12 +107,11 @@ class Pool:
 
     def compare_models(self, settings: Boosting) -> tuple[PooledFit, DataFrame]:
         """Fit both kinds of model. Returns the winner, and one row of facts to publish with it."""
-        demands = self.rows.select("position", TARGET)
         linear, boosted, thresholds = side_by_side(
             self.rows.sparkSession,
             self.fit_linear,
             lambda: self.fit_boosted(settings),
-            lambda: demand_thresholds(Series.single(demands, ["position"])).drop("row_count").first(),
+            lambda: pooled_demand_thresholds(self.rows).drop("row_count").first(),
         )
         models = {LINEAR: linear, BOOSTED: boosted}
         predicted = self.test

@@ -15,7 +15,9 @@ import numpy as np
 
 TREE_ARRAYS = ("split_features", "split_values", "leaf_values")
 
-_PREDICTION_ROWS = 1024
+_PREDICTION_ROWS = 10_000
+# Up to this many rows are looked up in all trees at once; more are compared column by column, tree after tree.
+_LOOKUP_ROWS = 2048
 # A sum of residuals stays this many bits long, which leaves a margin below the 53 that a double holds exactly.
 _SUM_BITS = 50
 
@@ -202,6 +204,11 @@ def reached_leaves(
     tree = np.arange(trees)
     for start in range(0, len(features), _PREDICTION_ROWS):
         rows = features[start : start + _PREDICTION_ROWS]
+        if len(rows) > _LOOKUP_ROWS:
+            leaves = leaves_by_tree(np.ascontiguousarray(rows.T), split_features, split_values, leaf_values)
+            # In the same layout as below, a row's leaves add up to the very same number.
+            yield slice(start, start + len(rows)), np.ascontiguousarray(np.array(list(leaves)).T)
+            continue
         node = np.zeros((len(rows), trees), dtype=np.intp)
         for _ in range(inner_nodes.bit_length()):
             slot = tree * inner_nodes + node

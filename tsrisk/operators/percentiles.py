@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tsrisk.operators.series import Series
+from tsrisk.operators.series import Series, numbered_in_order
 
 # The percentiles kept with a model, and those shown in the analysis report.
 THRESHOLD_PERCENTS = (50, 60, 70, 75, 80, 85, 90, 95, 99)
 REPORT_PERCENTS = (70, 85, 95)
 
+_DEMAND_RANGE = {"lowest": "demand_min", "highest": "demand_max"}
+
 
 def percentile_names(percents: Sequence[int]) -> list[str]:
     return [f"p{percent}" for percent in percents]
@@ -23,23 +25,30 @@ def exact_percentiles(series: Series, value: str, percents: Sequence[int]) -> Da
     picking the two around each position needs no such thing. Positions are worked out in whole numbers, so one
     that falls on a value gives exactly that value.
     """
+    return series.sorted_by(value).numbered("_rank", "_count").aggregate(*_from_ranks(value, percents))
+
+
+def demand_thresholds(series: Series) -> DataFrame:
+    """The demand percentiles that go with a model, between `demand_min` and `demand_max`."""
+    return exact_percentiles(series, "demand_mw", THRESHOLD_PERCENTS).withColumnsRenamed(_DEMAND_RANGE)
+
 
+def pooled_demand_thresholds(rows: DataFrame) -> DataFrame:
+    """One row of `demand_thresholds` for all the rows together. Only their demand is shuffled, and only once."""
+    ranked = numbered_in_order(rows.select("demand_mw"), ["demand_mw"], "_rank", "_count")
+    return ranked.agg(*_from_ranks("demand_mw", THRESHOLD_PERCENTS)).withColumnsRenamed(_DEMAND_RANGE)
+
+
+def _from_ranks(value: str, percents: Sequence[int]) -> list[Column]:
     def percentile(percent: int) -> str:
         hundredths = f"(_count - 1) * {percent}"
         below = f"max(IF(_rank = {hundredths} div 100 + 1, {value}, NULL))"
         above = f"max(IF(_rank = ({hundredths} + 99) div 100 + 1, {value}, NULL))"
         return f"{below} + ({above} - {below}) * ((count(*) - 1) * {percent} % 100 / 100) AS p{percent}"
 
-    ranked = series.sorted_by(value).numbered("_rank", "_count")
-    return ranked.aggregate(
+    return [
         F.count("*").alias("row_count"),
         *(F.expr(percentile(percent)) for percent in percents),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
-    )
-
-
-def demand_thresholds(series: Series) -> DataFrame:
-    """The demand percentiles that go with a model, between `demand_min` and `demand_max`."""
-    percentiles = exact_percentiles(series, "demand_mw", THRESHOLD_PERCENTS)
-    return percentiles.withColumnsRenamed({"lowest": "demand_min", "highest": "demand_max"})
+    ]
