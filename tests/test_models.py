@@ -166,6 +166,23 @@ class TestTrees:
         monkeypatch.delattr(np, "take_along_axis")
         assert np.array_equal(forest_predictions(forest, rows), few_at_a_time)
 
+    def test_short_sites_are_counted_in_integers_with_the_same_forests(self, monkeypatch):
+        samples = [self.sample(rows, rows) for rows in (2048, 2047, 90)]
+        kinds, weigh = {}, trees.as_weights
+
+        def watched(residuals, most_rows):
+            weights = weigh(residuals, most_rows)
+            kinds[len(weights)] = weights.dtype
+            return weights
+
+        monkeypatch.setattr(trees, "as_weights", watched)
+        settings = Boosting(trees=12, learning_rate=1.0, subsample=1.0)
+        forests = fit_forests(samples, settings)
+        assert kinds == {2047 + 90: np.int64, 2048: complex}
+        monkeypatch.setattr(trees, "as_weights", lambda residuals, _: residuals + 1j)
+        for forest, sample in zip(forests, samples):
+            np.testing.assert_equal([forest], fit_forests([sample], settings))
+
 
 class TestBlocks:
     @pytest.fixture

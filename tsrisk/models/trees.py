@@ -20,6 +20,8 @@ _PREDICTION_ROWS = 10_000
 _LOOKUP_ROWS = 2048
 # A sum of residuals stays this many bits long, which leaves a margin below the 53 that a double holds exactly.
 _SUM_BITS = 50
+# Beside such a sum, its sign and a margin, a 64-bit integer has room for a count of this many bits.
+_COUNT_BITS = 11
 
 
 @dataclass(frozen=True)
@@ -93,18 +95,24 @@ class Cells:
         edge, feature = np.nonzero(np.arange(max(widths))[:, None] < widths)
         return cls(starts, starts[feature] + edge, feature, edge)
 
-    def histograms(self, slots: np.ndarray, residuals: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
-        """Some rows' totals up to each bin, by [sum of residuals or count, node, cell]. `slots` is used up."""
-        counted = np.zeros((nodes, len(self.order)), complex)
-        slots += node * len(self.order)
-        # As a complex number, a row adds to the sum and to the count in one step.
-        weights = residuals + 1j
+    def add_up(self, slots: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> None:
+        """Fill in some rows' `totals` up to each bin, by [sum of residuals or count, node, cell]. See `as_weights`."""
+        counted = np.zeros(totals.shape[1:], weights.dtype)
         for own in slots:
             np.add.at(counted.ravel(), own, weights)
         # With a node's total taken off each further feature's first bin, one running sum serves all features.
         counted[:, self.starts[1:-1]] -= counted[:, : self.starts[1]].sum(axis=1, keepdims=True)
-        totals = counted.cumsum(axis=1).take(self.order, axis=1)
-        return np.array([totals.real, totals.imag])
+        running = counted.cumsum(axis=1).take(self.order, axis=1)
+        if np.iscomplexobj(running):
+            totals[0], totals[1] = running.real, running.imag
+        else:
+            np.right_shift(running, _COUNT_BITS, out=totals[0])
+            np.bitwise_and(running, (1 << _COUNT_BITS) - 1, out=totals[1])
+
+
+def as_weights(residuals: np.ndarray, most_rows: int) -> np.ndarray:
+    """Numbers by which a row adds to a sum and to a count of up to `most_rows` in one step. Integers are faster."""
+    return residuals + 1j if most_rows >> _COUNT_BITS else (residuals.astype(np.int64) << _COUNT_BITS) + 1
 
 
 def best_splits(totals: np.ndarray, cells: Cells, settings: Boosting) -> tuple[np.ndarray, ...]:
@@ -128,15 +136,23 @@ def best_splits(totals: np.ndarray, cells: Cells, settings: Boosting) -> tuple[n
     return cells.feature[best], np.where(splits, cells.edge[best], settings.bins - 1), leaves, child_rows
 
 
-def descend(bins: np.ndarray, node: np.ndarray, feature: np.ndarray, edge: np.ndarray) -> np.ndarray:
-    """Each row's node on the next level."""
-    return 2 * node + (bins.take(feature.take(node) + np.arange(0, bins.size, bins.shape[1])) > edge.take(node))
-
-
 def fit_forests(samples: Sequence[np.ndarray], settings: Boosting) -> list[dict]:
     """One forest for each sample, a matrix whose last column is the target.
 
-    All forests grow in step, so that every array operation covers many groups. None depends on the others.
+    Short samples grow apart from long ones, which need slower weights. No forest depends on the others.
+    """
+    forests = {}
+    for is_long in (False, True):
+        if own := {no: sample for no, sample in enumerate(samples) if bool(len(sample) >> _COUNT_BITS) == is_long}:
+            forests.update(zip(own, _fit_in_step(list(own.values()), settings)))
+    return [forests[number] for number in range(len(samples))]
+
+
+def _fit_in_step(samples: Sequence[np.ndarray], settings: Boosting) -> list[dict]:
+    """Grow the forests together, so that every array operation covers many of them.
+
+    Only each node's smaller child is counted, and gets a new place in `totals`. The other is the parent less that one,
+    and keeps the parent's place. `number` says which node of the level is at each place.
     """
     sizes = [len(sample) for sample in samples]
     forest = np.repeat(np.arange(len(samples)), sizes)
@@ -147,29 +163,37 @@ def fit_forests(samples: Sequence[np.ndarray], settings: Boosting) -> list[dict]
     starts = np.rint(np.bincount(forest, targets) / sizes)
     residuals = targets - starts[forest]
     cells = Cells.of(bins.max(axis=0).astype(np.intp) + 1)
-    slots = np.ascontiguousarray((bins + cells.starts[:-1]).T)
-
-    def histograms(rows: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
-        return cells.histograms(slots.take(rows, axis=1), residuals.take(rows), node.take(rows), nodes)
+    slots = np.ascontiguousarray((bins + cells.starts[:-1]).T, np.min_scalar_type(len(cells.order)))
+    root_slots = slots + forest * len(cells.order)
+    # With negated bins beside the plain ones, "greater than" can pick either side of a split.
+    signed = np.hstack([bins, -bins.astype(int)]).astype(np.min_scalar_type(-settings.bins))
+    row_starts = np.arange(0, signed.size, signed.shape[1])
+    totals = np.empty((2, len(samples) << settings.depth - 1, len(cells.order)))
 
     trees = []
     for tree in range(settings.trees):
         drawn = settings.draws(tree, 0, max(sizes)).take(position)
-        node, splits = forest, []
-        totals = histograms(np.flatnonzero(drawn), node, len(samples))
+        weights = as_weights(residuals, max(sizes)) * drawn
+        place, number, splits = forest.copy(), np.arange(len(samples)), []
+        cells.add_up(root_slots, weights, totals[:, : len(samples)])
         for levels_left in reversed(range(settings.depth)):
-            *split, leaves, child_rows = best_splits(totals, cells, settings)
-            parent, node = node, descend(bins, node, *split)
-            splits.append(np.reshape(split, (2, len(samples), -1)))
+            nodes = len(number)
+            feature, edge, leaves, child_rows = best_splits(totals[:, :nodes], cells, settings)
+            splits.append(np.array([feature, edge]).take(number.argsort(), axis=1).reshape(2, len(samples), -1))
+            left = child_rows[::2] <= child_rows[1::2]
+            column, limit = feature + left * len(slots), np.where(left, -1 - edge, edge).astype(signed.dtype)
+            moved = np.flatnonzero(signed.take(column.take(place) + row_starts) > limit.take(place))
+            parent = place.take(moved)
+            place[moved] = parent + nodes
+            number = np.concatenate([2 * number + left, 2 * number + ~left])
             if levels_left:
-                # Only each node's smaller child is counted: the other is the parent less that one.
-                smaller = np.arange(0, len(leaves), 2) + (child_rows[::2] > child_rows[1::2])
-                is_smaller = np.bincount(smaller, minlength=len(leaves)) > 0
-                counted = histograms(np.flatnonzero(is_smaller.take(node) & drawn), parent, len(smaller))
-                rest, totals = np.subtract(totals, counted, out=totals), np.empty((2, len(leaves), len(cells.order)))
-                totals[:, smaller], totals[:, smaller ^ 1] = counted, rest
-        residuals -= leaves[node]
-        trees.append((*np.concatenate(splits, axis=2), leaves.reshape(len(samples), -1)))
+                smaller = totals[:, nodes : 2 * nodes]
+                cells.add_up(slots.take(moved, axis=1) + parent * len(cells.order), weights.take(moved), smaller)
+                for parents, children in zip(totals[:, :nodes], smaller):
+                    parents -= children
+        leaves = leaves.take(np.arange(2 * nodes) % nodes * 2 + number % 2)
+        residuals -= leaves.take(place)
+        trees.append((*np.concatenate(splits, axis=2), leaves.take(number.argsort()).reshape(len(samples), -1)))
     per_forest = (np.stack(arrays, axis=1) for arrays in zip(*trees))
     return [own.forest(*fitted) for own, *fitted in zip(encodings, starts, *per_forest)]
 
