@@ -135,6 +135,21 @@ def test_choosing_a_provider_holds_no_parsed_answers(run, answers):
     assert "InMemoryRelation" not in "".join(plans)
 
 
+def test_the_combined_build_parses_answers_once_and_caches_none(run, answers, tmp_path):
+    weather = json.dumps({"hourly": {"time": ["2025-08-11T00:00"], "temperature_2m": [50]}})
+    write_tables(
+        tmp_path,
+        sites=[site(temp_mode="archive")],
+        weather_responses=[{"response_id": 1, "location": "a", "body": weather}],
+        tile_snapshots=[],
+    )
+    combined, plans = run("build_combined_from_responses", answers)
+    assert tuples(combined, "location", "temp_f", "demand_mw") == [("a", 50.0, 5.0)]
+    parsing = [plan for plan in plans if "from_json" in plan]
+    assert len(parsing) == 3
+    assert "InMemoryRelation" not in "".join(parsing)
+
+
 def test_ingesting_holds_no_parsed_answers_and_parses_once(run, answers, tmp_path):
     stored, plans = run("ingest_grid_responses", answers, f"{answers}/out")
     assert tuples(stored, "region", "demand_mw") == [("r", 5.0), ("s", 5.0)]
